@@ -39,10 +39,9 @@ def with_car_condition(laps: DataFrame, compounds: DataFrame, races: DataFrame)
     return with_percentages(join_summary(laps, races.join(wear_limits, "race_id", "full"), ["race_id"], "left"))
 
 
-def with_compound_name(rows: DataFrame, compounds: DataFrame, number: str) -> DataFrame:
-    """Add the ``compound_name`` of the compound in column ``number``; null if it is unknown."""
-    names = compounds.select("race_id", F.col("tire_compound").alias(number), "compound_name")
-    return rows.join(names, ["race_id", number], "left")
+def with_compound(rows: DataFrame, compounds: DataFrame, number: str) -> DataFrame:
+    """Add the name and the figures of the compound in column ``number``; null if it is unknown."""
+    return rows.join(compounds.withColumnRenamed("tire_compound", number), ["race_id", number], "left")
 
 
 def with_end_position(laps: DataFrame) -> DataFrame:

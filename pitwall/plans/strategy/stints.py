@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.clock import seconds
 from pitwall.operators.races import competitive
-from pitwall.plans.strategy.laps import feed_laps, with_compound_name
+from pitwall.plans.strategy.laps import feed_laps, with_compound
 from pitwall.sources.tables import DRIVE, read_tables
 
 
@@ -31,7 +31,7 @@ def cut_stints(car_events: DataFrame, compounds: DataFrame) -> DataFrame:
     )
     extent = ["stint_no", "first_lap", "last_lap", "lap_count"]
     figures = ["mean_lap_time", "best_lap_time", "tire_used", "fuel_used"]
-    named = with_compound_name(stints, compounds, "tire_compound")
+    named = with_compound(stints, compounds, "tire_compound")
     return named.select(*DRIVE, *extent, "tire_compound", "compound_name", *figures)
 
 

@@ -44,24 +44,26 @@ def pair_pit_events(car_events: DataFrame) -> DataFrame:
     )
 
 
-def stop_losses(laps: DataFrame) -> DataFrame:
-    """Per stop, the ``loss`` in ticks: its in-lap and out-lap against twice the driver's median regular lap.
+def usual_lap_ticks() -> Column:
+    """On each lap of a drive, the median of that drive's regular laps."""
+    return F.median(F.when(is_regular_lap(), F.col("lap_ticks"))).over(Window.partitionBy(*DRIVE))
 
-    Stops on lap 1 and stops on successive laps are left out, because other delays are mixed into them.
+
+def stop_loss() -> Column:
+    """On an in-lap, the ticks that the stop cost: in-lap and out-lap together against two usual laps.
+
+    It is null for stops on lap 1 and stops on successive laps, because other delays are mixed into them.
     """
-    by_lap = Window.partitionBy(*DRIVE).orderBy("lap")
     only_in, only_out = F.col("is_inlap") & ~F.col("is_outlap"), F.col("is_outlap") & ~F.col("is_inlap")
-    outlap = F.lead(F.when(only_out, F.struct("lap", "lap_ticks"))).over(by_lap)
+    outlap = F.lead(F.when(only_out, F.struct("lap", "lap_ticks"))).over(Window.partitionBy(*DRIVE).orderBy("lap"))
     is_stop = only_in & (F.col("lap") > 1) & (outlap["lap"] == F.col("lap") + 1)
-    usual = F.median(F.when(is_regular_lap(), F.col("lap_ticks"))).over(Window.partitionBy(*DRIVE))
-    loss = F.when(is_stop, F.col("lap_ticks") + outlap["lap_ticks"] - (2 * usual).cast("bigint"))
-    return laps.select(*DRIVE, "lap", loss.alias("loss")).filter(F.col("loss").isNotNull())
+    return F.when(is_stop, F.col("lap_ticks") + outlap["lap_ticks"] - (2 * usual_lap_ticks()).cast("bigint"))
 
 
 def measure_pit_loss(car_events: DataFrame, races: DataFrame) -> DataFrame:
     """Per track, the mean and the exact median of the seconds that a stop costs."""
-    losses = with_track(stop_losses(feed_laps(car_events)), races)
-    return exact_median(losses, ["track_id"], "loss").select(
+    stops = feed_laps(car_events).withColumn("loss", stop_loss()).filter(F.col("loss").isNotNull())
+    return exact_median(with_track(stops, races), ["track_id"], "loss").select(
         "track_id",
         F.col("size").alias("stop_count"),
         seconds("mean").alias("mean_loss"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.car import FULL_HIT_POINTS, fuel_percentage, health_percentage
-from pitwall.plans.strategy.laps import feed_laps, is_regular_lap, with_car_condition, with_compound_name
+from pitwall.plans.strategy.laps import feed_laps, is_regular_lap, with_car_condition, with_compound
 from pitwall.sources.tables import DRIVE, read_table, read_tables
 
 MIN_LAPS_FOR_A_FIT = 5
@@ -27,7 +27,7 @@ def fit_degradation(car_events: DataFrame, compounds: DataFrame, races: DataFram
         .filter(F.col("peers") > 0)
     )
     points = (
-        with_compound_name(with_car_condition(laps, compounds, races), compounds, "tire_compound_start")
+        with_compound(with_car_condition(laps, compounds, races), compounds, "tire_compound_start")
         .select(
             "track_id",
             F.lower("compound_name").alias("compound"),

@@ -12,9 +12,9 @@ from pitwall.sources.tables import DRIVE, read_table, read_tables
 POINT = ["race_id", "lap", "cp"]
 
 
-def distinct_passes(checkpoints: DataFrame) -> DataFrame:
+def distinct_passes(checkpoints: DataFrame, *other_columns: str) -> DataFrame:
     """Every timed pass once, however often it was sent."""
-    return timed(checkpoints).select(*DRIVE, "lap", "cp", "cp_ticks").distinct()
+    return timed(checkpoints).select(*DRIVE, "lap", "cp", "cp_ticks", *other_columns).distinct()
 
 
 def trace_gaps(checkpoints: DataFrame) -> DataFrame:

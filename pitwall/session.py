@@ -5,9 +5,10 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -58,17 +59,24 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder and read it back.
 
     This cuts the lineage in a way that survives lost executors. It also gives Spark the table's true
     size, so later joins broadcast it only when it really is small.
     """
     path = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_with_totals(rows: DataFrame, label: str, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`materialize`, and aggregate the rows as they are written, which saves an iteration a job."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *(total.alias(name) for name, total in totals.items())), label)
+    return stored, observation.get
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the actions inside a ``with`` block. Blocks lost with an executor are recomputed."""
@@ -79,9 +87,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def run_together(spark: SparkSession, actions: Sequence[Callable[[], None]]) -> None:
+def run_together(spark: SparkSession, actions: Sequence[Callable[[], Any]]) -> list[Any]:
     """Submit independent actions at once, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for future in futures:
-        future.result()
+    return [future.result() for future in futures]
