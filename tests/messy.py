@@ -174,7 +174,7 @@ def _deliver(dice, suffixes, make_text):
             "file_id": file_id,
             "file_name": dice.choice(stems) + dice.choice(suffixes),
             "received_at": EPOCH + timedelta(hours=dice.randrange(3)),
-            "file_text": dice.mostly(make_text(dice), None, "", " \n ", "\n", odd=0.12),
+            "file_text": dice.mostly(make_text(dice), None, "", " \n\u00a0", "\n", odd=0.12),
         }
         for file_id in range(90)
     ]
