@@ -2,6 +2,7 @@
 
 from pitwall.jobs.convert import convert_logs, convert_results
 from pitwall.jobs.exports import combine_laps, export_race_sheets, reload_exported_drivers
+from pitwall.jobs.feed_import import import_race_files
 from pitwall.jobs.name_history import player_name_history
 from pitwall.jobs.quarantine import log_rejects, validate_result_files
 from pitwall.jobs.race_store import reconvert_changed_races
@@ -32,7 +33,7 @@ from pitwall.plans.results.tables import (
 )
 from pitwall.plans.strategy.laps import feed_lap_details
 from pitwall.plans.strategy.stints import strategy_outcomes, tire_stints
-from pitwall.plans.strategy.stops import pit_stops, pit_time_loss, undercut_attempts
+from pitwall.plans.strategy.stops import pit_box_locations, pit_stops, pit_time_loss, undercut_attempts
 from pitwall.plans.strategy.wear import damage_pace_cost, fuel_range, tire_degradation
 from pitwall.plans.timing.battles import close_battles, lead_spells
 from pitwall.plans.timing.laps import feed_lap_results, lap_consistency, sector_times
@@ -40,7 +41,7 @@ from pitwall.plans.timing.passing import overtakes
 from pitwall.plans.timing.quality import feed_completeness, suspected_shortcuts
 from pitwall.plans.timing.trace import car_state_at_checkpoints, checkpoint_gaps
 from pitwall.plans.tracks.activity import activity_rollup, approx_active_players
-from pitwall.plans.tracks.outcomes import grid_advantage, retirement_hotspots
+from pitwall.plans.tracks.outcomes import grid_advantage, overtaking_zones, retirement_hotspots
 from pitwall.plans.tracks.pace import approx_lap_percentiles, collision_draft_effect, vehicle_balance
 from pitwall.plans.tracks.records import ideal_laps, track_leaderboards, track_record_history
 from pitwall.streaming.cars import stream_lap_details, stream_pit_times
@@ -83,6 +84,7 @@ SUBJECTS = {
         combine_laps,
         export_race_sheets,
         reload_exported_drivers,
+        import_race_files,
         player_name_history,
         validate_result_files,
         log_rejects,
@@ -106,6 +108,7 @@ SUBJECTS = {
         strategy_outcomes,
         pit_stops,
         pit_time_loss,
+        pit_box_locations,
         undercut_attempts,
         tire_degradation,
         fuel_range,
@@ -115,6 +118,7 @@ SUBJECTS = {
         activity_rollup,
         approx_active_players,
         grid_advantage,
+        overtaking_zones,
         retirement_hotspots,
         vehicle_balance,
         collision_draft_effect,

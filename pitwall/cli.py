@@ -4,12 +4,16 @@ import argparse
 from collections.abc import Sequence
 from inspect import signature
 
+from pyspark.sql import DataFrame
+
 from pitwall.catalog import QUERIES, SUBJECTS
 from pitwall.jobs.convert import LOGS, RESULTS, convert_to_csv
 from pitwall.jobs.exports import export_combined_laps, export_sheets
+from pitwall.jobs.feed_import import write_feed_tables
 from pitwall.jobs.race_store import RaceStore
+from pitwall.plans.logs.lines import ParsedLogs, parse_logs
 from pitwall.session import build_session
-from pitwall.sources.deliveries import current_logs, read_deliveries, stream_deliveries
+from pitwall.sources.deliveries import read_deliveries, stream_deliveries
 from pitwall.sources.documents import current_documents
 from pitwall.streaming.files import start_conversion
 
@@ -40,14 +44,17 @@ def convert(args: argparse.Namespace) -> None:
 
 def combine(args: argparse.Namespace) -> None:
     """Write one CSV lap table from both kinds of file."""
-    spark = build_session()
-    documents = current_documents(read_deliveries(spark, args.results, RESULTS.pattern))
-    export_combined_laps(documents, current_logs(read_deliveries(spark, args.logs, LOGS.pattern)), args.output)
+    export_combined_laps(*_read_both_kinds(args), args.output)
 
 
 def sheets(args: argparse.Namespace) -> None:
     """Write a CSV lap sheet for each logged race."""
-    export_sheets(current_logs(read_deliveries(build_session(), args.logs, LOGS.pattern)), args.output)
+    export_sheets(parse_logs(read_deliveries(build_session(), args.logs, LOGS.pattern)), args.output)
+
+
+def import_files(args: argparse.Namespace) -> None:
+    """Make a data folder from exported files, so that the feed queries can run on them."""
+    write_feed_tables(*_read_both_kinds(args), args.output).show(truncate=False)
 
 
 def update(args: argparse.Namespace) -> None:
@@ -59,7 +66,8 @@ def update(args: argparse.Namespace) -> None:
 def watch(args: argparse.Namespace) -> None:
     """Merge files into maintained tables as they arrive."""
     store = _open_store(args)
-    start_conversion(stream_deliveries(store.spark, args.inbox, store.kind.pattern), store, args.every).awaitTermination()
+    arriving = stream_deliveries(store.spark, args.inbox, store.kind.pattern)
+    start_conversion(arriving, store, args.every).awaitTermination()
 
 
 def compact(args: argparse.Namespace) -> None:
@@ -86,6 +94,12 @@ def list_queries(_: argparse.Namespace) -> None:
             print(f"  {query.__name__:26}{query.__doc__.splitlines()[0]}")
 
 
+def _read_both_kinds(args: argparse.Namespace) -> tuple[DataFrame, ParsedLogs]:
+    spark = build_session()
+    documents = current_documents(read_deliveries(spark, args.results, RESULTS.pattern))
+    return documents, parse_logs(read_deliveries(spark, args.logs, LOGS.pattern))
+
+
 def _open_store(args: argparse.Namespace) -> RaceStore:
     return RaceStore(build_session(), KINDS[args.kind], args.store)
 
@@ -94,6 +108,7 @@ COMMANDS = {
     "convert": (convert, ["kind", "input", "output"]),
     "combine": (combine, ["results", "logs", "output"]),
     "sheets": (sheets, ["logs", "output"]),
+    "import": (import_files, ["results", "logs", "output"]),
     "update": (update, ["kind", "input", "store", "batch"]),
     "watch": (watch, ["kind", "inbox", "store", "--every"]),
     "compact": (compact, ["kind", "store", "output"]),

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from pitwall.plans.archive.pairing import combined_lap_table
 from pitwall.plans.logs.laps import lap_detail_table
-from pitwall.plans.logs.lines import read_logs
+from pitwall.plans.logs.lines import ParsedLogs, read_logs
 from pitwall.plans.results.tables import driver_table, read_documents
 from pitwall.session import materialize, scratch_folder
 from pitwall.sources.csv_files import read_csv, write_csv, write_csv_per_race
 
 
-def export_combined_laps(documents: DataFrame, logs: DataFrame, output_dir: str) -> DataFrame:
+def export_combined_laps(documents: DataFrame, logs: ParsedLogs, output_dir: str) -> DataFrame:
     """Write the laps of both kinds of file as one CSV table, ``combined_laps``, and return that table.
 
     The returned rows are the ones handed to the writer, because CSV cannot tell an empty name from none.
@@ -21,7 +21,7 @@ def export_combined_laps(documents: DataFrame, logs: DataFrame, output_dir: str)
     return laps
 
 
-def export_sheets(logs: DataFrame, output_dir: str) -> DataFrame:
+def export_sheets(logs: ParsedLogs, output_dir: str) -> DataFrame:
     """Write each race's lap details, by lap and driver, to ``race_sheets/race=<race_id>``.
 
     Only the sheets of races that have laps in ``logs`` are replaced. Returns an index of all sheets in
@@ -32,7 +32,7 @@ def export_sheets(logs: DataFrame, output_dir: str) -> DataFrame:
     write_csv_per_race(details, path, ["lap", "driver_id"])
 
     # One task reads a sheet from top to bottom, so these ids rise along its lines.
-    lines = read_csv(logs.sparkSession, path, details.schema).withColumn("read_at", F.monotonically_increasing_id())
+    lines = read_csv(details.sparkSession, path, details.schema).withColumn("read_at", F.monotonically_increasing_id())
     row_no = F.row_number().over(Window.partitionBy("race_id").orderBy("read_at"))
     return lines.select("race_id", row_no.alias("row_no"), "lap", "driver_id", "lap_time", "position_end")
 

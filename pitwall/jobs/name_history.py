@@ -78,8 +78,8 @@ class NameHistory:
         write_batch(build_versions(affected), batch, f"{self.root}/versions")
 
     def read(self) -> DataFrame:
-        """The history as it stands."""
-        return read_current(self.spark, f"{self.root}/versions", ["steam_id"])
+        """The history as it stands. A merge never lowers an account's number of versions, so none is left over."""
+        return read_current(self.spark, f"{self.root}/versions", ["steam_id", "version_no"])
 
 
 def player_name_history(

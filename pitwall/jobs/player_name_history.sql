@@ -1,5 +1,6 @@
 WITH seen AS (
-    SELECT steam_id, driver_name, clan, flag, utc_start_time + to_microseconds(coalesce(start_ticks, 0) * 100) AS seen_at,
+    SELECT steam_id, driver_name, clan, flag,
+        utc_start_time + to_microseconds(coalesce(start_ticks, 0) * 100) AS seen_at,
         row_number() OVER (PARTITION BY steam_id ORDER BY seen_at, race_id, driver_index) AS n
     FROM race_entrants
     JOIN races USING (race_id)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.plans.archive.catalogue import file_statuses, file_verdicts
-from pitwall.plans.logs.lines import read_logs, rejected_lines
+from pitwall.plans.logs.lines import ParsedLogs, read_logs, rejected_lines
 from pitwall.session import materialize, scratch_folder
 from pitwall.sources.documents import parse_documents, unreadable_files
 from pitwall.sources.tables import read_table
@@ -16,17 +16,18 @@ def quarantine_files(result_files: DataFrame, output_dir: str) -> DataFrame:
     return file_statuses(verdicts)
 
 
-def quarantine_lines(logs: DataFrame, output_dir: str) -> DataFrame:
+def quarantine_lines(logs: ParsedLogs, output_dir: str) -> DataFrame:
     """Write malformed log lines, with their reason, to ``rejected_lines``, and return that table."""
     path = f"{output_dir}/rejected_lines"
     rejects = rejected_lines(logs)
     rejects.write.parquet(path, mode="overwrite")
-    return logs.sparkSession.read.schema(rejects.schema).parquet(path)
+    return rejects.sparkSession.read.schema(rejects.schema).parquet(path)
 
 
 def validate_result_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Whether each delivered result file is in use, replaced or rejected."""
-    return quarantine_files(read_table(spark, data_dir, "result_files"), output_dir or scratch_folder(spark, "quarantine"))
+    result_files = read_table(spark, data_dir, "result_files")
+    return quarantine_files(result_files, output_dir or scratch_folder(spark, "quarantine"))
 
 
 def log_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

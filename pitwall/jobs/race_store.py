@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.jobs.convert import MANIFEST, REJECTS, RESULTS, FileKind
+from pitwall.jobs.convert import MANIFEST, REJECTS, RESULTS, Conversion, FileKind
 from pitwall.session import run_together, scratch_folder
 from pitwall.sources.batches import read_batches, write_batch
 from pitwall.sources.deliveries import DELIVERY, arrival, latest_per_race, race_id
@@ -29,9 +29,8 @@ class RaceStore:
 
     def apply(self, deliveries: DataFrame, batch: str) -> None:
         """Merge ``deliveries``. ``batch`` names this run: keep it for a retry, and take a new one for new files."""
-        with self.kind.triage(deliveries) as (current, rejects):
-            tables = {name: table.build(current) for name, table in self.kind.tables.items()}
-            self._write({**tables, REJECTS: rejects}, current, batch)
+        with self.kind.convert(deliveries) as converted:
+            self._write(converted, batch)
 
     def current_files(self) -> DataFrame:
         """Per race, the delivery in force and the ``batch`` that brought it."""
@@ -51,15 +50,16 @@ class RaceStore:
         """Start a new store that holds the rows in force as one batch, without those they replaced."""
         target = RaceStore(self.spark, self.kind, root)
         tables = {name: self.read(name).drop("file_id", "batch") for name in self.kind.tables}
-        target._write({**tables, REJECTS: self.rejects()}, self.current_files(), "compacted")
+        target._write(Conversion(self.current_files().select(*DELIVERY), tables, self.rejects()), "compacted")
         return target
 
     def _batches(self, table: str) -> DataFrame:
         return read_batches(self.spark, f"{self.root}/{table}")
 
-    def _write(self, tables: dict[str, DataFrame], files: DataFrame, batch: str) -> None:
-        run_together(self.spark, [partial(write_batch, t, batch, f"{self.root}/{name}") for name, t in tables.items()])
-        write_batch(files.select(*DELIVERY), batch, f"{self.root}/{MANIFEST}")
+    def _write(self, converted: Conversion, batch: str) -> None:
+        tables = {**converted.tables, REJECTS: converted.rejects}.items()
+        run_together(self.spark, [partial(write_batch, rows, batch, f"{self.root}/{name}") for name, rows in tables])
+        write_batch(converted.files, batch, f"{self.root}/{MANIFEST}")
 
 
 def reconvert_changed_races(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -13,8 +13,8 @@ from pitwall.functions.clock import TICKS_PER_SECOND, seconds
 from pitwall.operators.joins import join_summary
 from pitwall.operators.ordered import max_before, min_after, value_slice, with_running
 from pitwall.operators.races import in_competition
+from pitwall.operators.spans import distinct_passes
 from pitwall.plans.strategy.laps import feed_laps
-from pitwall.plans.timing.trace import distinct_passes
 from pitwall.session import materialize
 from pitwall.sources.tables import DRIVE, read_tables
 
@@ -26,66 +26,63 @@ CONTACT_TICKS = 3 * TICKS_PER_SECOND // 2
 # A smaller loss is ordinary scatter, and a stretch that could not be timed is then the likelier place.
 SCATTER_TICKS = TICKS_PER_SECOND // 10
 
+# The norm of a stretch is its median to within one percent of the passes.
+NORM_ACCURACY = 100
+
 # The parts of a suspect's score, which add up to 1. They order the suspects; they are not probabilities.
 CLOSENESS_WEIGHT = 0.4
 SAME_PLACE_WEIGHT = 0.45
 BOTH_DAMAGED_WEIGHT = 0.15
 
 
-def time_stretches(checkpoints: DataFrame, car_events: DataFrame) -> DataFrame:
-    """One row per pass, with the ticks ``lost`` on the way to the next checkpoint.
+def time_stretches(passes: DataFrame, car_events: DataFrame) -> DataFrame:
+    """One row per pass, with the ``ticks`` to the car's next timed pass, at ``exit_cp``, and the lap's ``damage``.
 
-    The loss is measured against the field's median there, scaled to the driver's own pace. It is null where
-    the next time is missing or the car stopped in its pit box.
+    ``ticks`` is null where that pass is missing or laps away, or where the car stopped in its pit box.
     """
+    lost_hit_points = (F.col("hit_points_start") - F.col("hit_points_end")).alias("damage")
+    damage = feed_laps(car_events).groupBy(*DRIVE).agg(F.collect_list(F.struct("lap", lost_hit_points)).alias("laps"))
+    pits = car_events.filter(is_pit_event("event_type")).groupBy(*DRIVE).agg(F.collect_set("event_ticks").alias("pits"))
+
     along = Window.partitionBy(*DRIVE).orderBy("lap", "cp")
-    following = F.lead(F.struct("lap", "cp", "cp_ticks")).over(along)
-    pit_times = car_events.filter(is_pit_event("event_type")).groupBy(*DRIVE).agg(F.collect_set("event_ticks").alias("pits"))
-    in_the_pits = F.coalesce(F.exists("pits", lambda t: t.between(F.col("cp_ticks"), F.col("to.cp_ticks"))), F.lit(False))
-    stretches = materialize(
-        distinct_passes(checkpoints, "lap_c_flag")
-        .withColumn("to", following)
-        .join(pit_times, DRIVE, "left")
+    to = F.col("to")
+    in_the_pits = F.coalesce(F.exists("pits", lambda t: t.between(F.col("cp_ticks"), to["cp_ticks"])), F.lit(False))
+    within_the_lap = to["lap"] == F.col("lap") + (to["cp"] == 0).cast("int")
+    return (
+        passes.withColumn("to", F.lead(F.struct("lap", "cp", "cp_ticks")).over(along))
+        .join(damage.select(*DRIVE, F.map_from_entries("laps").alias("damage")), DRIVE, "left")
+        .join(pits, DRIVE, "left")
         .select(
-            *LAP,
-            "cp",
-            "lap_c_flag",
-            "cp_ticks",
-            F.col("to.cp_ticks").alias("exit_ticks"),
-            F.when(~in_the_pits, F.col("to.cp_ticks") - F.col("cp_ticks")).alias("ticks"),
-            (F.col("to.lap") - F.col("lap")).alias("laps_on"),
-            F.col("to.cp").alias("exit_cp"),
-        ),
-        "stretches",
-    )
-    to_next_cp = (F.col("laps_on") == 0) & (F.col("exit_cp") == F.col("cp") + 1)
-    to_the_line = (F.col("laps_on") == 1) & (F.col("exit_cp") == 0)
-    norms = (
-        stretches.groupBy("race_id", "cp")
-        .agg(F.percentile_approx(F.when(to_next_cp | to_the_line, F.col("ticks")), 0.5, 100).alias("norm"))
-        .withColumn("is_last", F.col("cp") == F.max("cp").over(Window.partitionBy("race_id")))
-    )
-    ticks = F.when(to_next_cp | (to_the_line & F.col("is_last")), F.col("ticks"))
-    own_pace = F.median(F.try_divide(ticks, "norm")).over(Window.partitionBy(*DRIVE))
-    return join_summary(stretches, norms, ["race_id", "cp"]).select(
-        *LAP, "cp", "lap_c_flag", "cp_ticks", "exit_ticks", (ticks - own_pace * F.col("norm")).alias("lost")
+            *passes.columns,
+            to["cp"].alias("exit_cp"),
+            to["cp_ticks"].alias("exit_ticks"),
+            F.when(within_the_lap & ~in_the_pits, to["cp_ticks"] - F.col("cp_ticks")).alias("ticks"),
+            F.try_element_at("damage", "lap").alias("damage"),
+        )
     )
 
 
-def locate_impacts(stretches: DataFrame, car_events: DataFrame) -> DataFrame:
-    """The stretches of laps with a collision flag or lost hit points; one per lap ``is_impact``."""
-    damage = feed_laps(car_events).select(*LAP, (F.col("hit_points_start") - F.col("hit_points_end")).alias("damage"))
+def locate_impacts(stretches: DataFrame) -> DataFrame:
+    """The stretches of laps with a collision flag or damage. The one on which most time was ``lost`` ``is_impact``.
+
+    The loss is measured against the field's median on that stretch, scaled to the car's pace on that lap.
+    """
+    stretch = ["race_id", "cp", "exit_cp"]
+    norms = stretches.groupBy(*stretch).agg(F.percentile_approx("ticks", 0.5, NORM_ACCURACY).alias("norm"))
+    in_hit_laps = stretches.filter(had_collision("lap_c_flag") | (F.col("damage") > 0))
+    own_pace = F.median(F.try_divide("ticks", "norm")).over(Window.partitionBy(*LAP))
     worst_first = Window.partitionBy(*LAP).orderBy(F.coalesce("lost", F.lit(SCATTER_TICKS)).desc(), "cp")
     return (
-        stretches.join(damage, LAP, "left")
-        .filter(had_collision("lap_c_flag") | (F.col("damage") > 0))
+        join_summary(in_hit_laps, norms, stretch, "left")
+        .withColumn("lost", F.col("ticks") - own_pace * F.col("norm"))
         .withColumn("is_impact", F.row_number().over(worst_first) == 1)
     )
 
 
 def name_suspects(stretches: DataFrame) -> DataFrame:
     """For each impact, the best suspect among the nearest cars at the entry and at the exit of its stretch."""
-    gates = stretches.select("*", F.posexplode(F.array("cp_ticks", "exit_ticks")).alias("gate", "at"))
+    both_ends = F.array_compact(F.array("cp_ticks", "exit_ticks"))
+    gates = stretches.select("*", F.posexplode(both_ends).alias("gate", "at"))
     order = ["at", "driver_index", "lap"]
     car = F.struct(*order, "is_impact", "lost", "damage")
     hit_here = F.when(F.col("is_impact"), car)
@@ -95,7 +92,7 @@ def name_suspects(stretches: DataFrame) -> DataFrame:
         "hit_ahead": max_before(hit_here),
         "hit_behind": min_after(hit_here),
     }
-    in_traffic = with_running(gates.filter(F.col("at").isNotNull()), ["race_id", "cp", "gate"], order, value_slice("at"), **nearest)
+    in_traffic = with_running(gates, ["race_id", "cp", "gate"], order, value_slice("at"), **nearest)
 
     def suspect(other: Column) -> Column:
         gap = F.abs(other["at"] - F.col("at"))
@@ -136,9 +133,9 @@ def infer_contacts(checkpoints: DataFrame, car_events: DataFrame, races: DataFra
     The ``verdict`` is ``mutual`` if the other car's collision was placed on the same stretch, ``possible`` if
     that car was merely close, and ``solo`` if no such car was near, which points to a barrier.
     """
-    car_events = in_competition(car_events, races)
-    stretches = time_stretches(in_competition(checkpoints, races), car_events)
-    return name_suspects(materialize(locate_impacts(stretches, car_events), "collision-laps"))
+    passes = in_competition(distinct_passes(checkpoints, "lap_c_flag"), races)
+    stretches = materialize(time_stretches(passes, car_events), "stretches")
+    return name_suspects(materialize(locate_impacts(stretches), "collision-laps"))
 
 
 def attribute_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pitwall.functions.car import FULL_HIT_POINTS
-from pitwall.models.learning import TEST_FROM, as_features, fit_linear, is_test, predict_probability, ramps
-from pitwall.operators.races import in_competition
-from pitwall.plans.strategy.laps import feed_laps, is_regular_lap, with_car_condition, with_compound
+from pitwall.models.learning import TEST_FROM, as_features, clamp, fit_linear, is_test, predict_probability, ramps
+from pitwall.plans.strategy.laps import competitive_laps, is_regular_lap, with_car_condition, with_compound
 from pitwall.session import materialize, materialize_with_totals
 from pitwall.sources.tables import DRIVE, read_tables
 
@@ -24,13 +23,16 @@ CRASH_LAP_WEIGHT = 0.1
 # A lap that misses the driver's pace by more than this share is an incident, not a lesson about the car.
 INCIDENT_SHARE = 0.1
 
+# Keeps a nonsensical reading from turning into a nonsensical forecast; a factor of e either way.
+MAX_CORRECTION = 1.0
+
 # The guess for a first recorded lap when there are no earlier races at all.
 UNKNOWN_LAP_SECONDS = 60
 
 
 def racing_laps(car_events: DataFrame, compounds: DataFrame, races: DataFrame) -> DataFrame:
     """The laps of competitive races, with percentages, the race's settings and the compound that each began on."""
-    laps = with_car_condition(feed_laps(in_competition(car_events, races)), compounds, races)
+    laps = with_car_condition(competitive_laps(car_events, races), compounds, races)
     return with_compound(laps, compounds, "tire_compound_start")
 
 
@@ -44,51 +46,78 @@ def fuel_aboard(end: str) -> Column:
     return F.when(F.col("max_fuel") > 0, F.col(f"fuel_perc_{end}") / 100)
 
 
+def damage(end: str) -> Column:
+    """The share of its hit points that the car lacks at a lap's ``start`` or ``end``, or on ``avg``."""
+    return 1 - F.col(f"hit_points_{end}") / FULL_HIT_POINTS
+
+
 def _earlier_laps() -> WindowSpec:
     return Window.partitionBy(*DRIVE).orderBy("lap").rowsBetween(Window.unboundedPreceding, -1)
 
 
-def forecast_lap_times(
-    car_events: DataFrame, compounds: DataFrame, races: DataFrame, test_from: datetime = TEST_FROM
-) -> DataFrame:
-    """Predict each regular lap: the driver's pace so far, corrected for how the car has changed since.
+def _damage_taken() -> Column:
+    return F.greatest(F.col("hit_points_start") - F.col("hit_points_end"), F.lit(0)) / FULL_HIT_POINTS
 
-    Working relative to the driver's own laps takes care of track, vehicle and talent, seen before or not.
-    A lap with no earlier one gets the usual time of its track.
-    """
-    log_time = F.log("lap_time")
-    damage_taken = F.greatest(F.col("hit_points_start") - F.col("hit_points_end"), F.lit(0)) / FULL_HIT_POINTS
-    trust = F.when(F.col("is_inlap") | F.col("is_outlap"), PIT_LAP_WEIGHT).when(damage_taken > 0, CRASH_LAP_WEIGHT)
-    weight = F.when(log_time.isNotNull(), trust.otherwise(1.0))
 
-    def so_far(value: Column) -> Column:
-        known_weight = F.sum(F.when(value.isNotNull(), weight)).over(_earlier_laps())
-        return F.sum(weight * value.cast("double")).over(_earlier_laps()) / known_weight
+def _so_far(value: Column) -> Column:
+    """The mean of ``value`` over the driver's earlier laps, in which eventful ones count for little."""
+    trust = F.when(F.col("is_inlap") | F.col("is_outlap"), PIT_LAP_WEIGHT).when(_damage_taken() > 0, CRASH_LAP_WEIGHT)
+    weight = F.when(value.isNotNull() & (F.col("lap_ticks") > 0), trust.otherwise(1.0))
+    return F.sum(weight * value.cast("double")).over(_earlier_laps()) / F.sum(weight).over(_earlier_laps())
 
+
+def _lap_time_features(pace: Column) -> dict[str, Column]:
+    """How the car differs from the laps behind ``pace``, and how much of that pace was down to one-off delays."""
     condition = {
         "wear": tire_worn("start"),
         "fuel": fuel_aboard("start"),
-        "health": F.col("hit_points_start") / FULL_HIT_POINTS,
+        "damage": damage("start"),
         "grip": F.col("max_performance"),
     }
-    delays = {"standing_start": F.col("lap") == 1, "inlaps": F.col("is_inlap"), "outlaps": F.col("is_outlap"), "crashes": damage_taken}
-    pace = so_far(log_time)
-    features = {
-        **{name: value - so_far(value) for name, value in condition.items()},
-        **{name: so_far(value) for name, value in delays.items()},
-        "best_lap": F.min(log_time).over(_earlier_laps()) - pace,
+    delays = {
+        "standing_start": F.col("lap") == 1,
+        "inlaps": F.col("is_inlap"),
+        "outlaps": F.col("is_outlap"),
+        "crashes": _damage_taken(),
     }
-    columns = [*DRIVE, "lap", "track_id", "lap_time", is_test(test_from), is_regular_lap().alias("regular")]
+    return {
+        **{name: value - _so_far(value) for name, value in condition.items()},
+        **{name: _so_far(value) for name, value in delays.items()},
+        "best_lap": F.min(F.log("lap_time")).over(_earlier_laps()) - pace,
+    }
+
+
+def forecast_lap_times(
+    car_events: DataFrame, compounds: DataFrame, races: DataFrame, test_from: datetime = TEST_FROM
+) -> DataFrame:
+    """Predict each regular lap: the driver's pace so far, corrected for how the car has changed since.
+
+    Working relative to the driver's own laps, in logarithms, takes care of track, vehicle and talent, seen
+    before or not. A lap with no earlier one gets the usual time of its track.
+    """
+    log_time, in_training = F.log("lap_time"), ~F.col("is_test")
+    pace = _so_far(log_time)
+    features = _lap_time_features(pace)
     described = racing_laps(car_events, compounds, races).select(
-        *columns, (damage_taken > 0).alias("crashed"), pace.alias("pace"), (log_time - pace).alias("off_pace"), *as_features(features)
+        *DRIVE,
+        "lap",
+        "track_id",
+        "lap_time",
+        is_test(test_from),
+        is_regular_lap().alias("regular"),
+        (_damage_taken() > 0).alias("crashed"),
+        pace.alias("pace"),
+        *as_features(features),
+    )
+    laps, totals = materialize_with_totals(
+        described.filter("regular"), "lap-features", pace=F.avg(F.when(in_training, log_time))
     )
-    earlier = ~F.col("is_test")
-    laps, totals = materialize_with_totals(described.filter("regular"), "lap-features", usual=F.avg(F.when(earlier, log_time)))
 
-    uneventful = laps.filter(earlier & ~F.col("crashed") & (F.abs("off_pace") < INCIDENT_SHARE))
-    correction = F.least(F.greatest(fit_linear(uneventful, list(features), "off_pace").score(), F.lit(-1.0)), F.lit(1.0))
-    track_paces = materialize(laps.filter(earlier).groupBy("track_id").agg(F.avg(log_time).alias("track_pace")), "track-paces")
-    expected = F.coalesce(F.col("pace") + correction, "track_pace", F.lit(totals["usual"] or log(UNKNOWN_LAP_SECONDS)))
+    training = laps.filter(in_training).withColumn("off_pace", log_time - F.col("pace"))
+    uneventful = training.filter(~F.col("crashed") & (F.abs("off_pace") < INCIDENT_SHARE))
+    correction = clamp(fit_linear(uneventful, list(features), "off_pace").score(), -MAX_CORRECTION, MAX_CORRECTION)
+    track_paces = materialize(training.groupBy("track_id").agg(F.avg(log_time).alias("track_pace")), "track-paces")
+    expected = F.coalesce(F.col("pace") + correction, "track_pace", F.lit(totals["pace"] or log(UNKNOWN_LAP_SECONDS)))
     return laps.join(track_paces, "track_id", "left").select(
         *DRIVE, "lap", "is_test", "lap_time", F.exp(expected).alias("predicted_time")
     )
@@ -113,7 +142,7 @@ def forecast_pit_calls(
         **ramps("wear", F.col("worn_after_lap"), [0.2, 0.5, 0.7, 0.85, 1.0]),
         **ramps("wear_at_finish", F.col("worn_at_finish"), [0.7, 1.0, 1.5]),
         **ramps("fuel", F.when(short_of_fuel, F.col("laps_of_fuel")), [6.0, 2.5, 2.0, 1.5]),
-        **ramps("damage", 1 - F.col("hit_points_start") / FULL_HIT_POINTS, [0.0, 0.4, 0.55, 0.7]),
+        **ramps("damage", damage("start"), [0.0, 0.4, 0.55, 0.7]),
         **ramps("near_finish", laps_after, [6, 2, 1, 0]),
         "short_of_fuel": short_of_fuel,
         "tires_wear": F.col("wear_limits").isNotNull(),

@@ -48,12 +48,15 @@ def as_features(features: Mapping[str, Column]) -> list[Column]:
     return [F.coalesce(value.cast("double"), F.lit(0.0)).alias(name) for name, value in features.items()]
 
 
+def clamp(value: Column, low: float, high: float) -> Column:
+    """``value`` kept within bounds; a null becomes ``low``."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
 def ramps(name: str, value: Column, knots: Sequence[float]) -> dict[str, Column]:
     """Features that rise from 0 to 1 between successive knots, so that a linear model can bend at each."""
-    return {
-        f"{name}_{i}": F.least(F.greatest((value - start) / (end - start), F.lit(0.0)), F.lit(1.0))
-        for i, (start, end) in enumerate(pairwise(knots))
-    }
+    spans = enumerate(pairwise(knots))
+    return {f"{name}_{i}": clamp((value - start) / (end - start), 0.0, 1.0) for i, (start, end) in spans}
 
 
 def fit_linear(training: DataFrame, features: Sequence[str], label: str) -> LinearFit:

@@ -45,7 +45,11 @@ def fit_pace_factors(
 
 
 def _solve(cells: DataFrame, tolerance: float, max_steps: int) -> DataFrame:
-    """Per term, ``residual`` is the sum over its laps, and ``change`` what a unit step along ``direction`` takes off."""
+    """Conjugate gradients, with one pass over the cells per step.
+
+    Per term, ``residual`` is summed over its laps, and ``change`` is what a unit step along ``direction`` takes
+    off it. The energy left after a step follows from totals of the same pass, so it needs no second one.
+    """
     laps, effect, residual, direction, change = map(F.col, ["laps", "effect", "residual", "direction", "change"])
     each_term = F.explode(F.array(*FACTORS)).alias("term")
     cell_change = (laps * sum(F.col(f"{factor}_direction") for factor in FACTORS)).alias("change")

@@ -8,9 +8,8 @@ cheapest sequence of stints is found exactly, by dynamic programming over the la
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitwall.functions.car import FULL_HIT_POINTS
 from pitwall.functions.clock import TICKS_PER_SECOND, seconds
-from pitwall.models.lap_forecasts import INCIDENT_SHARE, fuel_aboard, racing_laps, tire_worn
+from pitwall.models.lap_forecasts import INCIDENT_SHARE, damage, fuel_aboard, racing_laps, tire_worn
 from pitwall.models.learning import LinearFit, as_features, fit_linear
 from pitwall.plans.strategy.laps import is_regular_lap
 from pitwall.plans.strategy.stops import stop_loss, usual_lap_ticks
@@ -30,7 +29,7 @@ RESERVE_LAPS = 0.5
 
 def observe_laps(car_events: DataFrame, compounds: DataFrame, races: DataFrame) -> DataFrame:
     """Racing laps reduced to what the plan learns from. ``*_shift`` is the lap against the drive's uneventful ones."""
-    handicaps = [tire_worn("avg"), fuel_aboard("avg"), 1 - F.col("hit_points_avg") / FULL_HIT_POINTS, 1 - F.col("max_performance")]
+    handicaps = [tire_worn("avg"), fuel_aboard("avg"), damage("avg"), 1 - F.col("max_performance")]
     uneventful = (
         is_regular_lap()
         & (F.col("hit_points_end") >= F.col("hit_points_start"))
@@ -60,7 +59,7 @@ def observe_laps(car_events: DataFrame, compounds: DataFrame, races: DataFrame)
 
 
 def learn_handicaps(laps: DataFrame) -> LinearFit:
-    """What each handicap adds to the logarithm of lap time, from differences within drives. None makes a car quicker."""
+    """What each handicap adds to the logarithm of lap time, from differences within drives; never below 0."""
     fit = fit_linear(laps.filter("uneventful"), [f"{name}_shift" for name in HANDICAPS], "log_time_shift")
     return LinearFit({name: max(fit.weights[f"{name}_shift"], 0.0) for name in HANDICAPS}, 0.0)
 
@@ -90,8 +89,8 @@ def learn_conditions(laps: DataFrame, handicaps: LinearFit) -> DataFrame:
         .groupBy(*SCENARIO, "compound")
         .agg(F.avg("worn").alias("wear_rate"), F.avg("grip_deficit").alias("grip_deficit"))
     )
-    known = scenarios.filter("completed").drop("completed").join(tracks.filter(F.col("base_lap").isNotNull()), "track_id")
-    return known.join(tires, SCENARIO, "left")
+    known = scenarios.join(tracks, "track_id").filter(F.col("completed") & F.col("base_lap").isNotNull())
+    return known.drop("completed").join(tires, SCENARIO, "left")
 
 
 def price_stints(conditions: DataFrame, handicaps: LinearFit) -> DataFrame:

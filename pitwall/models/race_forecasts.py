@@ -34,27 +34,34 @@ def with_past_outcomes(entries: DataFrame, **outcomes: Column) -> DataFrame:
     return entries.join(records.drop("then"), moment, "left").fillna(0.0, list(outcomes))
 
 
-def forecast_podiums(
-    races: DataFrame, entrants: DataFrame, ranking: DataFrame, test_from: datetime = TEST_FROM
-) -> DataFrame:
-    """Each player's chance of a top-three finish, from the grid, the field's size and their form against its form."""
+def entries_with_form(races: DataFrame, entrants: DataFrame, ranking: DataFrame) -> DataFrame:
+    """The entrants of competitive races with the number of ``cars``, their ``place`` and their ``form`` beforehand.
+
+    Form is the mean of a player's earlier finishes, on a scale from +0.5 for a win to -0.5 for last place.
+    """
     places = player_results(races, entrants, ranking).select(*DRIVE, "place")
+    placed = entrants.select(*DRIVE, "steam_id", "start_position").join(places, DRIVE, "left")
     sizes = entrants.groupBy("race_id").agg(F.count("*").alias("cars"))
     starts = competitive(races).select("race_id", "utc_start_time").join(sizes, "race_id")
-    entries = materialize(
-        join_summary(entrants.select(*DRIVE, "steam_id", "start_position").join(places, DRIVE, "left"), starts, ["race_id"]),
-        "entries",
-    )
+    entries = materialize(join_summary(placed, starts, ["race_id"]), "entries")
 
-    cars, place, slot = F.col("cars"), F.col("place"), F.col("start_position")
-    # From +0.5 for a win to -0.5 for last place.
+    cars, place = F.col("cars"), F.col("place")
     finish = ((cars + 1) / 2 - place) / F.greatest(cars - 1, place - 1, F.lit(1))
-    form = F.col("finishes") / (F.col("results") + PRIOR_RESULTS)
-    rated = materialize(with_past_outcomes(entries, results=place.isNotNull(), finishes=finish).withColumn("form", form), "form")
-    fields = rated.groupBy("race_id").agg(
+    recorded = with_past_outcomes(entries, results=place.isNotNull(), finishes=finish)
+    return recorded.withColumn("form", F.col("finishes") / (F.col("results") + PRIOR_RESULTS))
+
+
+def forecast_podiums(
+    races: DataFrame, entrants: DataFrame, ranking: DataFrame, test_from: datetime = TEST_FROM
+) -> DataFrame:
+    """Each player's chance of a top-three finish, from the grid, the field's size and their form against its form."""
+    cars, place, slot = F.col("cars"), F.col("place"), F.col("start_position")
+    entries = materialize(entries_with_form(races, entrants, ranking), "form")
+    fields = entries.groupBy("race_id").agg(
         F.sum("form").alias("field_form"), F.avg(F.col("steam_id").isNull().cast("int")).alias("computer_share")
     )
-    results = join_summary(rated.filter(place.isNotNull()), fields, ["race_id"]).withColumn("podium", place <= PODIUM_PLACES)
+    placed = entries.filter(place.isNotNull()).withColumn("podium", place <= PODIUM_PLACES)
+    results = join_summary(placed, fields, ["race_id"])
     features = {
         "field_size": F.log(cars),
         "room_for_all": cars <= PODIUM_PLACES,

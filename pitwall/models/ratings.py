@@ -1,6 +1,5 @@
 """Two ratings from who finished ahead of whom: Elo follows form, Bradley-Terry weighs a whole career."""
 
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,45 +15,48 @@ ELO_SCALE = 400
 WEEKLY_STEP = 64
 
 BALANCE_TOLERANCE = 0.009
-MOMENTUM = 0.4
-MAX_STEPS = 500
+MAX_STEPS = 1000
 
 
 def rate_by_week(results: DataFrame) -> DataFrame:
-    """Each player's Elo rating after every week in which they had a duel.
+    """Each player's Elo rating after every week in which they had a duel. A dead heat is half a win.
 
     All duels of a week are judged on the ratings from before it, so a week is one distributed step whatever
-    the number of its races. A rating moves by the player's mean surprise, not its sum: racing often does
-    not inflate it.
+    the number of its races.
     """
-    pairings = materialize(
+    score_a = (F.col("outcome") + 1) / 2
+    records = materialize(
         duels(results)
         .groupBy(utc_week("utc_start_time").alias("week_start"), "player_a", "player_b")
-        .agg(F.count("*").alias("duels"), F.sum((F.col("outcome") + 1) / 2).alias("score_a")),
+        .agg(F.sum(score_a).alias("wins_a"), F.sum(1 - score_a).alias("wins_b"))
+        .hint("rebalance", "week_start"),
         "weekly-duels",
         partition_by="week_start",
     )
-    weeks = sorted(week for (week,) in pairings.select("week_start").distinct().collect())
-
-    rating_a, rating_b, rating = (F.coalesce(name, F.lit(INITIAL_RATING)) for name in ["rating_a", "rating_b", "rating"])
-    surprise = F.col("score_a") - F.col("duels") / (1 + F.pow(10.0, (rating_b - rating_a) / ELO_SCALE))
-    both_sides = F.inline(
-        F.array(
-            F.struct(F.col("player_a").alias("steam_id"), "duels", surprise.alias("surprise")),
-            F.struct(F.col("player_b").alias("steam_id"), "duels", (-surprise).alias("surprise")),
-        )
-    )
-    change = F.coalesce(WEEKLY_STEP * F.sum("surprise") / F.sum("duels"), F.lit(0.0))
-    after_the_week = [F.sum("duels").alias("duels"), (F.coalesce(F.max("rating"), F.lit(INITIAL_RATING)) + change).alias("rating")]
+    weeks = sorted(week for (week,) in records.select("week_start").distinct().collect())
 
-    nobody = pairings.limit(0).select(F.col("player_a").alias("steam_id"), "week_start", "duels", F.lit(0.0).alias("rating"))
-    history = [nobody]
+    nobody = records.filter(F.lit(False))
+    ratings = nobody.selectExpr("player_a AS steam_id", "week_start", "0L AS duels", "0D AS rating")
+    history = [ratings]
     for week in weeks:
-        ratings = history[-1].select("steam_id", "rating")
-        surprises = _with_both_players(pairings.filter(F.col("week_start") == week), ratings, ["rating"]).select(both_sides)
-        rated = surprises.unionByName(ratings, allowMissingColumns=True).groupBy("steam_id")
-        history.append(materialize(rated.agg(F.lit(week).alias("week_start"), *after_the_week), "elo"))
-    return reduce(DataFrame.union, history).filter(F.col("duels") > 0)
+        ratings = materialize(_elo_step(records.filter(F.col("week_start") == week), ratings), "elo")
+        history.append(ratings.withColumn("week_start", F.lit(week)))
+    return reduce(DataFrame.unionByName, history).filter(F.col("duels") > 0)
+
+
+def _elo_step(records: DataFrame, ratings: DataFrame) -> DataFrame:
+    """A rating moves by the player's mean surprise, not its sum, so racing often does not inflate it."""
+    own, rival = (F.coalesce(name, F.lit(INITIAL_RATING)) for name in ["own", "rival"])
+    played = F.col("won") + F.col("lost")
+    surprise = F.col("won") - played / (1 + F.pow(10.0, (rival - own) / ELO_SCALE))
+    change = F.coalesce(WEEKLY_STEP * F.sum(surprise) / F.sum(played), F.lit(0.0))
+    everybody = ratings.select("steam_id", F.col("rating").alias("own"))
+    return (
+        _from_both_sides(records, ratings, "rating")
+        .unionByName(everybody, allowMissingColumns=True)
+        .groupBy("steam_id")
+        .agg(F.sum(played).cast("bigint").alias("duels"), (F.max(own) + change).alias("rating"))
+    )
 
 
 def fit_strengths(results: DataFrame, tolerance: float = BALANCE_TOLERANCE, max_steps: int = MAX_STEPS) -> DataFrame:
@@ -62,8 +64,7 @@ def fit_strengths(results: DataFrame, tolerance: float = BALANCE_TOLERANCE, max_
 
     Everybody is credited with one win and one loss against a strength of 1, which keeps the unbeaten finite
     and fixes the scale. The fit ends when every player's expected wins are within ``tolerance`` of their
-    actual ones. It uses the fixed-point iteration of Newman, "Efficient Computation of Rankings from Pairwise
-    Comparisons" (2023), with momentum.
+    actual ones.
     """
     records = materialize(
         duels(results)
@@ -72,45 +73,58 @@ def fit_strengths(results: DataFrame, tolerance: float = BALANCE_TOLERANCE, max_
         .agg(F.count_if(F.col("outcome") > 0).alias("wins_a"), F.count_if(F.col("outcome") < 0).alias("wins_b")),
         "duel-records",
     )
-    sides = ["ab", "ba"]
-    tallies = [F.struct(F.col(f"player_{x}").alias("steam_id"), F.col(f"wins_{x}").alias("won"), F.col(f"wins_{y}").alias("lost")) for x, y in sides]
-    players = records.select(F.inline(F.array(*tallies))).groupBy("steam_id").agg(F.sum("won").alias("won"), F.sum("lost").alias("lost"))
-    odds = (F.col("won") + 1) / (F.col("lost") + 1)
-    state = materialize(players.withColumns({"strength": odds, "proposal": odds}), "strengths")
-
-    both = F.col("proposal_a") + F.col("proposal_b")
-    terms = [
-        F.struct(
-            F.col(f"player_{x}").alias("steam_id"),
-            (F.col(f"wins_{x}") * F.col(f"proposal_{y}") / both).alias("up"),
-            (F.col(f"wins_{y}") * F.col(f"proposal_{x}") / both).alias("down"),
+    players = records.select(F.explode(F.array("player_a", "player_b")).alias("steam_id")).distinct()
+    state = materialize(players.withColumns({"strength": F.lit(1.0), "proposal": F.lit(1.0)}), "strengths")
+    for step in range(max_steps):
+        state, totals = materialize_with_totals(
+            _strength_step(records, state, _momentum(step)), "strengths", worst=F.max("imbalance")
         )
-        for x, y in sides
-    ]
-    # Wins beyond expectation pull a strength up and losses beyond expectation pull it down.
-    strength = F.max("proposal")
-    up, down = F.sum("up") + 1 / (strength + 1), F.sum("down") + strength / (strength + 1)
-    step = [
-        F.max("won").alias("won"),
-        F.max("lost").alias("lost"),
-        strength.alias("strength"),
-        (strength * up / down * F.pow(strength / F.max("strength"), MOMENTUM)).alias("proposal"),
-        (F.abs(up - down) / (F.max("won") + 1)).alias("imbalance"),
-    ]
-    for _ in range(max_steps):
-        pulls = _with_both_players(records, state, ["proposal"]).select(F.inline(F.array(*terms)))
-        stepped = pulls.unionByName(state, allowMissingColumns=True).groupBy("steam_id").agg(*step)
-        state, totals = materialize_with_totals(stepped, "strengths", unsettled=F.count_if(F.col("imbalance") > tolerance))
-        if not totals["unsettled"]:
-            return state.select("steam_id", (F.col("won") + F.col("lost")).alias("duels"), F.col("won").alias("duels_won"), "strength")
+        if (totals["worst"] or 0.0) <= tolerance:
+            return state.select("steam_id", "duels", "duels_won", "strength")
     raise RuntimeError(f"The strengths did not balance within {max_steps} steps.")
 
 
-def _with_both_players(pairs: DataFrame, players: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _momentum(step: int) -> float:
+    """Some momentum stops two rivals from swapping strengths for ever; more of it gets lopsided records to settle.
+
+    The first step is a leap to each player's plain odds of winning, which must not be carried on.
+    """
+    return 0.0 if step < 2 else min(max(step / (step + 15), 0.4), 0.95)
+
+
+def _strength_step(records: DataFrame, state: DataFrame, momentum: float) -> DataFrame:
+    """Adopt each ``proposal`` as the ``strength``, measure its ``imbalance`` and propose the next.
+
+    This is the iteration of Newman, "Efficient Computation of Rankings from Pairwise Comparisons" (2023):
+    unexpected wins pull a strength up and unexpected losses pull it down.
+    """
+    own, rival = F.col("own"), F.col("rival")
+    up, down = F.sum(F.col("won") * rival / (own + rival)), F.sum(F.col("lost") * own / (own + rival))
+    strength = F.max(own)
+    credited = state.selectExpr("steam_id", "1 AS won", "1 AS lost", "proposal AS own", "1D AS rival", "strength")
+    return (
+        _from_both_sides(records, state, "proposal")
+        .unionByName(credited, allowMissingColumns=True)
+        .groupBy("steam_id")
+        .agg(
+            (F.sum("won") + F.sum("lost") - 2).alias("duels"),
+            (F.sum("won") - 1).alias("duels_won"),
+            strength.alias("strength"),
+            (strength * up / down * F.pow(strength / F.max("strength"), momentum)).alias("proposal"),
+            (F.abs(up - down) / F.sum("won")).alias("imbalance"),
+        )
+    )
+
+
+def _from_both_sides(records: DataFrame, players: DataFrame, value: str) -> DataFrame:
+    """Each record as each of its two players sees it, with their ``own`` and the ``rival``'s ``value``."""
     for side in "ab":
-        renamed = players.select("steam_id", *columns).toDF(f"player_{side}", *(f"{name}_{side}" for name in columns))
-        pairs = pairs.join(renamed, f"player_{side}", "left")
-    return pairs
+        values = players.select(F.col("steam_id").alias(f"player_{side}"), F.col(value).alias(side))
+        records = records.join(values, f"player_{side}", "left")
+    return records.selectExpr(
+        """stack(2, player_a, wins_a, wins_b, a, b,
+                    player_b, wins_b, wins_a, b, a) AS (steam_id, won, lost, own, rival)"""
+    )
 
 
 def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,11 @@ def profile_players(checkpoints: DataFrame, races: DataFrame, entrants: DataFram
     drives = (
         flying_laps(checkpoints)
         .groupBy(*DRIVE)
-        .agg(F.count("*").alias("laps"), F.sum("ticks").alias("ticks"), F.count_if(had_collision("c_flag")).alias("hits"))
+        .agg(
+            F.count("*").alias("laps"),
+            F.sum("ticks").alias("ticks"),
+            F.count_if(had_collision("c_flag")).alias("hits"),
+        )
     )
     fields = drives.groupBy("race_id").agg((F.sum("ticks") / F.sum("laps")).alias("field_pace"))
     return (

@@ -92,28 +92,34 @@ def assemble_laps(events: DataFrame, drive: Sequence[str], *, compound_from_pit_
     show the compound fitted in the box instead of the one that crossed the line.
     """
 
-    def role(lap: Column, name: Column | str) -> Column:
-        return F.struct(lap.cast("bigint").alias("lap"), F.lit(name).alias("role"))
-
-    counter = F.col("laps").cast("bigint")
-    roles = F.when(is_pit_event("type"), F.array(role(F.col("target_lap"), F.col("type")))).otherwise(
-        F.array(role(counter + 1, "opens"), role(counter, "closes"))
-    )
-    snapshot = F.struct(event_order().alias("order"), *READINGS).alias("snapshot")
-    booked = book_pit_events(events, drive).select(*drive, snapshot, F.inline(roles)).filter(F.col("lap") > 0)
-    names = ["opens", "closes", PIT_IN, PIT_OUT]
-    laps = booked.groupBy(*drive, "lap").agg(
-        *(F.max(F.when(F.col("role") == name, F.col("snapshot"))).alias(name) for name in names)
+    def latest(condition: Column) -> Column:
+        return F.max(F.when(condition, F.struct("time", "line_no", *READINGS)))
+
+    # Every event belongs to one crossing of the line, numbered by the lap that it ends.
+    crossing = F.when(is_pit_event("type"), F.col("laps") + F.col("before_line").cast("int")).otherwise(F.col("laps"))
+    crossings = (
+        book_pit_events(events, drive)
+        .withColumn("lap", crossing)
+        .filter(F.col("lap") >= 0)
+        .groupBy(*drive, "lap")
+        .agg(
+            latest(~is_pit_event("type")).alias("boundary"),
+            latest(F.col("type") == PIT_IN).alias("pit_in"),
+            latest(F.col("type") == PIT_OUT).alias("pit_out"),
+        )
     )
+    previous = F.lag(F.struct("lap", "boundary", "pit_out")).over(Window.partitionBy(*drive).orderBy("lap"))
+    opens, pit_out, pit_in, closes = map(F.col, ["previous.boundary", "previous.pit_out", "pit_in", "boundary"])
+    is_complete = (F.col("previous.lap") == F.col("lap") - 1) & (closes > opens)
+    laps = crossings.withColumn("previous", previous).filter(is_complete)
 
-    opens, closes, pit_in, pit_out = map(F.col, names)
     start, end = F.coalesce(pit_out, opens), F.coalesce(pit_in, closes)
-    lap_ticks = F.try_subtract(closes["order"]["time"], opens["order"]["time"])
-    return laps.filter(closes["order"] > opens["order"]).select(
+    lap_ticks = F.try_subtract(closes["time"], opens["time"])
+    return laps.select(
         *drive,
-        F.col("lap").cast("int"),
-        opens["order"]["time"].alias("time_start"),
-        closes["order"]["time"].alias("time_end"),
+        "lap",
+        opens["time"].alias("time_start"),
+        closes["time"].alias("time_end"),
         lap_ticks.alias("lap_ticks"),
         seconds(lap_ticks).alias("lap_time"),
         pit_in.isNotNull().alias("is_inlap"),

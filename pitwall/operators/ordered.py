@@ -71,7 +71,7 @@ def with_running(
 
     ``order`` must identify a row within its group, and ``slice_by`` must never fall as the order rises.
     """
-    sliced = rows.withColumn(SLICE, slice_by)
+    sliced = _sliced(rows, slice_by)
     keys = [*group, SLICE]
     totals = sliced.groupBy(*keys).agg(*(m.aggregate(m.value).alias(name) for name, m in measures.items()))
     carried = totals.select(
@@ -85,6 +85,11 @@ def with_running(
     return local.join(carried, keys).withColumns(merged).select(*rows.columns, *measures)
 
 
+def _sliced(rows: DataFrame, slice_by: Column) -> DataFrame:
+    # A nullable key would get a null check on one side of the join only, and the sides would share no shuffle.
+    return rows.withColumn(SLICE, F.coalesce(slice_by, F.lit(0)))
+
+
 def _side(keys: Sequence[str], order: Sequence[str], measure: Running) -> WindowSpec:
     direction = F.asc if measure.looks_back else F.desc
     return Window.partitionBy(*keys).orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)
@@ -98,7 +103,7 @@ def with_ranks(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """
     keys = [*group, SLICE]
     in_slice = Window.partitionBy(*keys).orderBy(value)
-    local = rows.withColumn(SLICE, value_slice(value)).withColumns(
+    local = _sliced(rows, value_slice(value)).withColumns(
         {
             "rank": F.rank().over(in_slice),
             "dense_rank": F.dense_rank().over(in_slice),

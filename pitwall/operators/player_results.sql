@@ -1,4 +1,4 @@
-SELECT *, entry_index + 1 AS place
+SELECT *, entry_index + 1 AS place, place <= 3 AS podium
 FROM ranking_entries
 JOIN race_entrants USING (race_id, driver_index)
 JOIN races USING (race_id)

@@ -18,18 +18,21 @@ def timed(checkpoints: DataFrame) -> DataFrame:
     return checkpoints.filter(F.col("cp_ticks").isNotNull())
 
 
+def distinct_passes(checkpoints: DataFrame, *other_columns: str) -> DataFrame:
+    """Every timed pass once. Do this before any join, so that copies are combined map-side and never shuffled."""
+    return timed(checkpoints).select(*DRIVE, "lap", "cp", "cp_ticks", *other_columns).distinct()
+
+
 def line_crossings(checkpoints: DataFrame) -> DataFrame:
     """Timed passes of the start/finish line. The crossing that opens a lap closes the lap before it."""
     return timed(checkpoints).filter(F.col("cp") == 0)
 
 
-def join_ends(ends: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge passes marked ``opens`` or not into spans with ``open_ticks``, ``close_ticks`` and ``ticks``.
-
-    ``c_flag`` holds the lap flags of the opening pass. A missing end leaves nulls.
-    """
+def _to_next(passes: DataFrame, within: Sequence[str], counter: str) -> DataFrame:
+    """Spans from each pass to the one with the next ``counter``. A missing end leaves nulls."""
     opens = F.col("opens")
-    spans = ends.groupBy(*keys).agg(
+    ends = passes.withColumn("opens", F.explode(F.lit([True, False])))
+    spans = ends.groupBy(*within, (F.col(counter) - (~opens).cast("int")).alias(counter)).agg(
         F.max(F.when(opens, F.col("cp_ticks"))).alias("open_ticks"),
         F.max(F.when(~opens, F.col("cp_ticks"))).alias("close_ticks"),
         F.max(F.when(opens, F.col("lap_c_flag"))).alias("c_flag"),
@@ -37,13 +40,8 @@ def join_ends(ends: DataFrame, keys: Sequence[str]) -> DataFrame:
     return spans.withColumn("ticks", F.col("close_ticks") - F.col("open_ticks"))
 
 
-def _to_next(passes: DataFrame, within: Sequence[str], counter: str) -> DataFrame:
-    ends = passes.withColumn("opens", F.explode(F.array(F.lit(True), F.lit(False))))
-    return join_ends(ends.withColumn(counter, F.col(counter) - (~F.col("opens")).cast("int")), [*within, counter])
-
-
 def lap_spans(checkpoints: DataFrame) -> DataFrame:
-    """Every lap of which at least one line crossing is known."""
+    """Every lap with a known crossing: ``open_ticks``, ``close_ticks``, the ``ticks`` between, and its ``c_flag``."""
     return _to_next(line_crossings(checkpoints), DRIVE, "lap")
 
 
@@ -60,3 +58,33 @@ def flying_laps(checkpoints: DataFrame) -> DataFrame:
 def legs(checkpoints: DataFrame) -> DataFrame:
     """The stretches from checkpoint ``cp`` to the next one of the same lap, however long they took."""
     return _to_next(timed(checkpoints), [*DRIVE, "lap"], "cp").filter(F.col("ticks").isNotNull())
+
+
+def sectors(checkpoints: DataFrame, races: DataFrame, tracks: DataFrame) -> DataFrame:
+    """The ``ticks`` of every sector driven, with ``track_id``. A lap's last sector ends at the next line crossing.
+
+    Passes are first folded into one row per lap, which holds as many as the track has checkpoints, so the
+    layout is looked up once per lap.
+    """
+    closes = F.col("closes")
+    roles = F.when(F.col("cp") == 0, F.lit([False, True])).otherwise(F.lit([False]))
+    laps = (
+        timed(checkpoints)
+        .withColumn("closes", F.explode(roles))
+        .groupBy(*DRIVE, (F.col("lap") - closes.cast("int")).alias("lap"))
+        .agg(
+            F.map_from_entries(F.collect_set(F.when(~closes, F.struct("cp", "cp_ticks")))).alias("passes"),
+            F.max(F.when(closes, F.col("cp_ticks"))).alias("close_ticks"),
+        )
+    )
+    starts = F.col("sector_to_checkpoint")
+    layouts = races.join(tracks, "track_id").select("race_id", "track_id", starts)
+    next_sector = F.col("sector") + 1
+    end = F.when(next_sector < F.array_size(starts), F.try_element_at("passes", starts[next_sector]))
+    ticks = end.otherwise(F.col("close_ticks")) - F.try_element_at("passes", "first_cp")
+    return (
+        laps.join(layouts, "race_id")
+        .select("*", F.posexplode(starts).alias("sector", "first_cp"))
+        .select(*DRIVE, "lap", "sector", "track_id", ticks.alias("ticks"))
+        .filter(F.col("ticks") > 0)
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.plans.logs.laps import lap_detail_table
-from pitwall.plans.logs.lines import read_logs
+from pitwall.plans.logs.lines import ParsedLogs, read_logs
 from pitwall.plans.logs.preamble import roster_table
 from pitwall.plans.results.tables import driver_table, lap_table, read_documents
 from pitwall.session import materialize
@@ -13,7 +13,7 @@ from pitwall.sources.tables import DRIVE
 CAR_FIGURES = ["tire_compound_start", "tire_perc_avg", "fuel_used", "hit_points_avg", "is_inlap", "is_outlap"]
 
 
-def compare_rosters(documents: DataFrame, logs: DataFrame) -> DataFrame:
+def compare_rosters(documents: DataFrame, logs: ParsedLogs) -> DataFrame:
     """For races with both files, whether each driver index means the same account in both."""
     # A roster is part of one file, so it is small enough to be held as a map in its race's row.
     rosters = (
@@ -25,7 +25,7 @@ def compare_rosters(documents: DataFrame, logs: DataFrame) -> DataFrame:
     )
     races = (
         documents.select("race_id", F.col("players.player.id").alias("listed"))
-        .join(logs, "race_id", "left_semi")
+        .join(logs.files, "race_id", "left_semi")
         .join(rosters, "race_id", "left")
     )
     listed_indexes = F.coalesce(F.transform("listed", lambda _, index: index), F.array())
@@ -42,7 +42,7 @@ def compare_rosters(documents: DataFrame, logs: DataFrame) -> DataFrame:
     )
 
 
-def combined_lap_table(documents: DataFrame, logs: DataFrame) -> DataFrame:
+def combined_lap_table(documents: DataFrame, logs: ParsedLogs) -> DataFrame:
     """Every lap found in either file, with timing from both and the state of the car from the log.
 
     Where the two files disagree, both values are shown.

@@ -1,11 +1,12 @@
 """Logs as numbered, classified and typed lines.
 
 A log has a preamble (players, tire compounds, tank size) and, from its first ``Events`` line on, the
-events. The two parts are unnested separately, so that a query pays only for the part it reads. The
-transforms take ``current_logs``, one file per race, and keep its partitioning by race.
+events. The two parts are unnested separately, so that a query pays only for the part it reads. All lines
+keep the partitioning by race of ``current_logs``, and a window over a race works on one file.
 """
 
-from functools import reduce
+from dataclasses import dataclass
+from functools import cached_property, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,15 +25,116 @@ EVENTS_HEADER = "Events"
 LINE = ["race_id", "line_no", "line", "section", "kind"]
 
 
-def read_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+@dataclass(frozen=True)
+class ParsedLogs:
+    """The current log of each race, in ``files``, and its lines by type.
+
+    A typed line has a ``reason`` if it is unusable: ``short``, ``bad_number`` or ``tag_only``.
+    """
+
+    files: DataFrame
+
+    @cached_property
+    def preamble(self) -> DataFrame:
+        """The lines before the events. Each belongs to the section of the last header above it."""
+        line = F.col("line")
+        opened = F.when(line.startswith(PLAYERS_HEADER), "players").when(line.startswith(TIRES_HEADER), "tires")
+        so_far = Window.partitionBy("race_id").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+        kind = F.when(opened.isNotNull(), "header").when(line.startswith(FUEL_HEADER), "max_fuel")
+        return _unnest(self.files, F.lit(0), F.col("preamble_length")).withColumns(
+            {
+                "section": F.coalesce(F.last(opened, ignorenulls=True).over(so_far), F.lit("none")),
+                "kind": kind.otherwise(_content_kind(line)),
+            }
+        )
+
+    @cached_property
+    def body(self) -> DataFrame:
+        """The lines from the first ``Events`` header on. No other header has an effect here."""
+        line = F.col("line")
+        kind = F.when(line.startswith(EVENTS_HEADER), "header").otherwise(_content_kind(line))
+        lines = _unnest(self.files, F.col("preamble_length"), F.col("line_count") - F.col("preamble_length"))
+        return lines.withColumns({"section": F.lit("events"), "kind": kind})
+
+    @cached_property
+    def players(self) -> DataFrame:
+        """Player lines: index, account, team number, then a name that may start with a clan tag."""
+        fields = {
+            "driver_id": to_integer(_token(1)),
+            "steam_id": _token(2),
+            "team_id": _token(3),
+            "first_word": _token(4),
+        }
+        players = _typed(_data(self.preamble, "players"), fields, limit=5).withColumns(
+            {"tagged": F.col("first_word").startswith("["), "other_words": _token(5)}
+        )
+        tag_only = F.when(F.col("tagged") & F.col("other_words").isNull(), "tag_only")
+        return players.withColumn("reason", F.coalesce("reason", tag_only))
+
+    @cached_property
+    def tires(self) -> DataFrame:
+        """Compound lines: index, name, wear limit and grip."""
+        fields = {
+            "compound_index": to_integer(_token(1)),
+            "name": _token(2),
+            "max_wear": to_number(_token(3)),
+            "max_performance": to_number(_token(4)),
+        }
+        return _typed(_data(self.preamble, "tires"), fields)
+
+    @cached_property
+    def tanks(self) -> DataFrame:
+        """Tank size lines: the header and a number."""
+        fields = {"header": _token(1), "max_fuel": to_number(_token(2))}
+        return _typed(self.preamble.filter(F.col("kind") == "max_fuel"), fields)
+
+    @cached_property
+    def events(self) -> DataFrame:
+        """Event lines: a time in ticks, a type, a driver, and the state of the car."""
+        fields = {
+            "time": to_integer(_token(1), "bigint"),
+            "type": _token(2),
+            "driver_id": to_integer(_token(3)),
+            "laps": to_integer(_token(4)),
+            "fuel": to_number(_token(5)),
+            "tire_wear": to_number(_token(6)),
+            "tire_compound": to_integer(_token(7)),
+            "hit_points": to_integer(_token(8)),
+        }
+        return _typed(_data(self.body, "events"), fields).drop("tokens")
+
+
+def parse_logs(log_files: DataFrame) -> ParsedLogs:
+    """Choose each race's current log among the deliveries, and parse it lazily."""
+    return ParsedLogs(current_logs(log_files))
+
+
+def read_logs(spark: SparkSession, data_dir: str) -> ParsedLogs:
     """The current log of every race in a data folder."""
-    return current_logs(read_table(spark, data_dir, "log_files"))
+    return parse_logs(read_table(spark, data_dir, "log_files"))
+
+
+def usable(typed_lines: DataFrame) -> DataFrame:
+    """The typed lines without a fault."""
+    return typed_lines.filter(F.col("reason").isNull())
+
+
+def section_lines(logs: ParsedLogs) -> DataFrame:
+    """Every line, stripped and numbered from 1, with its section and kind."""
+    return logs.preamble.unionByName(logs.body)
+
+
+def rejected_lines(logs: ParsedLogs) -> DataFrame:
+    """Every line that is skipped as malformed, so that nothing is lost silently."""
+    columns = ["race_id", "line_no", "section", "reason", F.col("line").alias("raw")]
+    typed = (lines.select(*columns) for lines in [logs.players, logs.tires, logs.tanks, logs.events])
+    return reduce(DataFrame.union, typed).filter(F.col("reason").isNotNull())
 
 
-def _split(logs: DataFrame) -> DataFrame:
+def _split(files: DataFrame) -> DataFrame:
     """Each log as an array of ``lines``, with the number of them that precede the events."""
     text = F.col("file_text")
-    pieces = logs.select("race_id", text, F.split(text, LINE_END).alias("lines"))
+    pieces = files.select("race_id", text, F.split(text, LINE_END).alias("lines"))
     line_count = F.array_size("lines") - (text.endswith("\n") | text.endswith("\r")).cast("int")
 
     def opens_events(line: Column) -> Column:
@@ -47,8 +149,8 @@ def _split(logs: DataFrame) -> DataFrame:
     )
 
 
-def _unnest(logs: DataFrame, skipped: Column, count: Column) -> DataFrame:
-    part = _split(logs).select(
+def _unnest(files: DataFrame, skipped: Column, count: Column) -> DataFrame:
+    part = _split(files).select(
         "race_id", skipped.alias("skipped"), F.posexplode(F.slice("lines", skipped + 1, count)).alias("offset", "raw")
     )
     line_no = F.col("skipped") + F.col("offset") + 1
@@ -59,33 +161,6 @@ def _content_kind(line: Column) -> Column:
     return F.when(line == "", "blank").when(line.startswith("#"), "comment").otherwise("data")
 
 
-def preamble_lines(logs: DataFrame) -> DataFrame:
-    """The lines before the events. Each belongs to the section of the last header above it."""
-    line = F.col("line")
-    opened = F.when(line.startswith(PLAYERS_HEADER), "players").when(line.startswith(TIRES_HEADER), "tires")
-    so_far = Window.partitionBy("race_id").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    kind = F.when(opened.isNotNull(), "header").when(line.startswith(FUEL_HEADER), "max_fuel")
-    return _unnest(logs, F.lit(0), F.col("preamble_length")).withColumns(
-        {
-            "section": F.coalesce(F.last(opened, ignorenulls=True).over(so_far), F.lit("none")),
-            "kind": kind.otherwise(_content_kind(line)),
-        }
-    )
-
-
-def event_lines(logs: DataFrame) -> DataFrame:
-    """The lines from the first ``Events`` header on. No other header has an effect here."""
-    line = F.col("line")
-    kind = F.when(line.startswith(EVENTS_HEADER), "header").otherwise(_content_kind(line))
-    lines = _unnest(logs, F.col("preamble_length"), F.col("line_count") - F.col("preamble_length"))
-    return lines.withColumns({"section": F.lit("events"), "kind": kind})
-
-
-def section_lines(logs: DataFrame) -> DataFrame:
-    """Every line, stripped and numbered from 1, with its section and kind."""
-    return preamble_lines(logs).unionByName(event_lines(logs))
-
-
 def _token(number: int) -> Column:
     return F.get("tokens", number - 1)
 
@@ -105,60 +180,6 @@ def _data(lines: DataFrame, section: str) -> DataFrame:
     return lines.filter((F.col("section") == section) & (F.col("kind") == "data"))
 
 
-def parse_players(preamble: DataFrame) -> DataFrame:
-    """Player lines: index, account, team number, then a name that may start with a clan tag."""
-    fields = {"driver_id": to_integer(_token(1)), "steam_id": _token(2), "team_id": _token(3), "first_word": _token(4)}
-    players = _typed(_data(preamble, "players"), fields, limit=5).withColumns(
-        {"tagged": F.col("first_word").startswith("["), "other_words": _token(5)}
-    )
-    tag_only = F.when(F.col("tagged") & F.col("other_words").isNull(), "tag_only")
-    return players.withColumn("reason", F.coalesce("reason", tag_only))
-
-
-def parse_tires(preamble: DataFrame) -> DataFrame:
-    """Compound lines: index, name, wear limit and grip."""
-    fields = {
-        "compound_index": to_integer(_token(1)),
-        "name": _token(2),
-        "max_wear": to_number(_token(3)),
-        "max_performance": to_number(_token(4)),
-    }
-    return _typed(_data(preamble, "tires"), fields)
-
-
-def parse_fuel(preamble: DataFrame) -> DataFrame:
-    """Tank size lines: the header and a number."""
-    return _typed(preamble.filter(F.col("kind") == "max_fuel"), {"header": _token(1), "max_fuel": to_number(_token(2))})
-
-
-def parse_events(lines: DataFrame) -> DataFrame:
-    """Event lines: a time in ticks, a type, a driver, and the state of the car."""
-    fields = {
-        "time": to_integer(_token(1), "bigint"),
-        "type": _token(2),
-        "driver_id": to_integer(_token(3)),
-        "laps": to_integer(_token(4)),
-        "fuel": to_number(_token(5)),
-        "tire_wear": to_number(_token(6)),
-        "tire_compound": to_integer(_token(7)),
-        "hit_points": to_integer(_token(8)),
-    }
-    return _typed(_data(lines, "events"), fields)
-
-
-def usable(parsed: DataFrame) -> DataFrame:
-    """The parsed lines without a fault."""
-    return parsed.filter(F.col("reason").isNull())
-
-
-def rejected_lines(logs: DataFrame) -> DataFrame:
-    """Every line that the parsers above skip, so that nothing is lost silently."""
-    preamble = preamble_lines(logs)
-    parts = [parse_players(preamble), parse_tires(preamble), parse_fuel(preamble), parse_events(event_lines(logs))]
-    columns = ["race_id", "line_no", "section", "reason", F.col("line").alias("raw")]
-    return reduce(DataFrame.union, (part.select(*columns) for part in parts)).filter(F.col("reason").isNotNull())
-
-
 def log_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of every current log, with its section and kind."""
     return section_lines(read_logs(spark, data_dir))

@@ -3,7 +3,8 @@ SELECT *, (rank() OVER championship)::INTEGER AS standing, max(points) OVER cham
 FROM (
     SELECT host, date_trunc('month', make_timestamp(epoch_us(utc_start_time)))::DATE AS month, steam_id,
         count(*) AS starts, count(*) FILTER (place = 1) AS wins,
-        sum((SELECT count(*) FROM ranking_entries e WHERE e.race_id = r.race_id AND e.entry_index > r.entry_index))::BIGINT
+        sum((SELECT count(*)
+            FROM ranking_entries e WHERE e.race_id = r.race_id AND e.entry_index > r.entry_index))::BIGINT
             AS points
     FROM player_results r
     WHERE host IS NOT NULL AND finished_state = 'Finished'

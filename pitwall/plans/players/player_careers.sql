@@ -1,6 +1,7 @@
 -- uses: player_results
 WITH numbered AS (
-    SELECT *, row_number() OVER (PARTITION BY steam_id ORDER BY utc_start_time DESC, race_id DESC) AS age FROM player_results
+    SELECT *, row_number() OVER (PARTITION BY steam_id ORDER BY utc_start_time DESC, race_id DESC) AS age
+    FROM player_results
 ), streaks AS (
     SELECT *, age - coalesce(max(age) FILTER (place <> 1) OVER (PARTITION BY steam_id ORDER BY age), 0) AS streak
     FROM numbered

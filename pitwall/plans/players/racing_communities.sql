@@ -1,5 +1,6 @@
 WITH RECURSIVE entries AS (
-    SELECT DISTINCT race_id, steam_id FROM race_entrants JOIN races USING (race_id) WHERE steam_id IS NOT NULL AND NOT hotlapping
+    SELECT DISTINCT race_id, steam_id
+    FROM race_entrants JOIN races USING (race_id) WHERE steam_id IS NOT NULL AND NOT hotlapping
 ), linked AS (
     SELECT a.steam_id AS player, b.steam_id AS other
     FROM entries a

@@ -1,6 +1,6 @@
 """Who races whom: head-to-head records and communities of regulars."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.operators.components import connected_components
@@ -28,6 +28,34 @@ def tally_rivalries(races: DataFrame, entrants: DataFrame, ranking: DataFrame) -
     )
 
 
+def link_regulars(entries: DataFrame, min_shared_races: int) -> DataFrame:
+    """The players ``a`` and ``b`` who share at least ``min_shared_races`` of the distinct ``entries``.
+
+    Two such players still share a race after each sets their ``min_shared_races - 1`` largest ones aside (prefix
+    filtering; Chaudhuri et al., 2006). Only the remaining races are paired, so a huge race, or an occasional
+    player, produces no pairs. The races set aside are then looked up for the candidates alone.
+    """
+    entry, pair = ["race_id", "steam_id"], ["a", "b"]
+    sized = join_summary(entries, entries.groupBy("race_id").count(), ["race_id"])
+    largest_first = F.row_number().over(Window.partitionBy("steam_id").orderBy(F.desc("count"), "race_id"))
+    set_aside = materialize(sized.withColumn("n", largest_first).filter(F.col("n") < min_shared_races), "largest-races")
+    candidates = materialize(
+        meetings(entries.join(set_aside, entry, "left_anti"), *entry)
+        .groupBy(*(F.col(f"{side}.steam_id").alias(side) for side in pair))
+        .agg(F.count("*").alias("shared")),
+        "candidate-links",
+    )
+
+    def set_aside_by(one: str, other: str) -> DataFrame:
+        undecided = candidates.filter(F.col("shared") < min_shared_races)
+        races = undecided.join(set_aside.select(*entry).toDF("race_id", one), one)
+        return races.join(entries.select(*entry).toDF("race_id", other), ["race_id", other]).select(*pair, "race_id")
+
+    also_shared = set_aside_by("a", "b").union(set_aside_by("b", "a")).distinct().select(*pair, F.lit(1))
+    totals = candidates.union(also_shared).groupBy(*pair).agg(F.sum("shared").alias("shared"))
+    return totals.filter(F.col("shared") >= min_shared_races).select(*pair)
+
+
 def find_communities(races: DataFrame, entrants: DataFrame, min_shared_races: int = RACES_FOR_A_LINK) -> DataFrame:
     """Link players who entered ``min_shared_races`` of the same races, and group those joined by chains of links.
 
@@ -35,17 +63,8 @@ def find_communities(races: DataFrame, entrants: DataFrame, min_shared_races: in
     """
     accounts = entrants.filter(F.col("steam_id").isNotNull()).select("race_id", "steam_id")
     entries = materialize(in_competition(accounts, races).distinct(), "entries")
-    players = entries.groupBy("steam_id").agg(F.count("*").alias("races"))
-
-    # A player with too few races cannot be linked to anybody and is not paired at all.
-    regulars = join_summary(entries, players.filter(F.col("races") >= min_shared_races), ["steam_id"], "left_semi")
-    links = materialize(
-        meetings(regulars, "race_id", "steam_id")
-        .groupBy(F.col("a.steam_id").alias("a"), F.col("b.steam_id").alias("b"))
-        .count()
-        .filter(F.col("count") >= min_shared_races),
-        "links",
-    )
+    players = entries.select("steam_id").distinct()
+    links = materialize(link_regulars(entries, min_shared_races), "links")
     degrees = links.select(F.explode(F.array("a", "b")).alias("steam_id")).groupBy("steam_id").count()
     members = (
         players.join(connected_components(links, "a", "b").withColumnRenamed("node", "steam_id"), "steam_id", "left")

@@ -47,21 +47,19 @@ def classify(documents: DataFrame) -> DataFrame:
 def audit(documents: DataFrame) -> DataFrame:
     """Compare each driver's listed lap count and best lap with those measured from checkpoint times."""
 
-    def or_empty(indexes: Column) -> Column:
-        return F.coalesce(indexes, F.array())
-
     def lap_ticks(stats: Column) -> Column:
-        return F.transform(completed_laps(stats["checkpointTimes"]), lambda lap: F.try_subtract(lap["end"], lap["start"]))
+        laps = completed_laps(stats["checkpointTimes"])
+        return F.transform(laps, lambda lap: F.try_subtract(lap["end"], lap["start"]))
 
     def own(ranking: str) -> Column:
         return F.filter(ranking, lambda entry: entry["playerIndex"] == F.col("driver_index"))
 
     with_laps = F.transform("lap_ticks", lambda laps, index: F.when(F.array_size(laps) > 0, index))
-    mentioned = F.concat(*map(or_empty, [F.col("race_ranking.playerIndex"), F.col("lap_ranking.playerIndex"), with_laps]))
+    index_lists = F.array_compact(F.array("race_ranking.playerIndex", "lap_ranking.playerIndex", with_laps))
     measured = F.get("lap_ticks", "driver_index")
     drivers = (
-        documents.select("race_id", "race_ranking", "lap_ranking", F.transform("player_stats", lap_ticks).alias("lap_ticks"))
-        .withColumn("driver_index", F.explode(F.array_distinct(F.array_compact(mentioned))))
+        documents.withColumn("lap_ticks", F.transform("player_stats", lap_ticks))
+        .withColumn("driver_index", F.explode(F.array_distinct(F.array_compact(F.flatten(index_lists)))))
         .select(
             "race_id",
             "driver_index",

@@ -8,5 +8,6 @@ FROM race_results r
 JOIN race_results w ON w.race_id = r.race_id AND w.entry_index = 0
 LEFT JOIN result_drivers d ON d.race_id = r.race_id AND d."index" = r.driver_index
 LEFT JOIN (
-    SELECT race_id, driver_index, min(lap_time) AS best_lap, min(position) AS best_position FROM fastest_laps GROUP BY ALL
+    SELECT race_id, driver_index, min(lap_time) AS best_lap, min(position) AS best_position
+    FROM fastest_laps GROUP BY ALL
 ) f ON f.race_id = r.race_id AND f.driver_index = r.driver_index

@@ -82,7 +82,7 @@ def fastest_lap_table(documents: DataFrame) -> DataFrame:
 
 def checkpoint_table(documents: DataFrame) -> DataFrame:
     """The time on the session's clock and the dense position at every checkpoint passed."""
-    return _passes(documents).select(
+    return unnest_passes(documents).select(
         "race_id",
         "driver_index",
         "lap",
@@ -96,7 +96,7 @@ def checkpoint_table(documents: DataFrame) -> DataFrame:
 
 def decoded_checkpoint_table(documents: DataFrame) -> DataFrame:
     """Checkpoints for people: time since the driver's countdown, the sector begun, and named flags."""
-    return _passes(documents).select(
+    return unnest_passes(documents).select(
         "race_id",
         "driver_index",
         "lap",
@@ -141,8 +141,8 @@ def lap_table(documents: DataFrame, *, own_lap_flags: bool = False) -> DataFrame
         "driver_index",
         F.get("players", "driver_index")["startPosition"].alias("grid_position"),
         F.col("stats.checkpointTimes.cFlags").alias("flags"),
-        "stats",
-    ).select("race_id", "driver_index", "grid_position", "flags", F.inline(completed_laps(F.col("stats.checkpointTimes"))))
+        F.inline(completed_laps(F.col("stats.checkpointTimes"))),
+    )
     ranked = laps.withColumn("position_end", _position(F.col("end"), "lap"))
     previous = F.lag("position_end").over(Window.partitionBy("race_id", "driver_index").orderBy("lap"))
     return ranked.select(
@@ -158,7 +158,7 @@ def lap_table(documents: DataFrame, *, own_lap_flags: bool = False) -> DataFrame
     )
 
 
-def _passes(documents: DataFrame) -> DataFrame:
+def unnest_passes(documents: DataFrame) -> DataFrame:
     """Unnest drivers, laps and checkpoints. Laps count from 1, the other two from 0."""
     race = ["race_id", "sector_starts", "checkpoint_to_sector"]
     drivers = documents.withColumn("sector_starts", F.array_compact("sector_to_checkpoint")).select(

@@ -13,6 +13,7 @@ from pitwall.operators.lap_assembly import (
     with_percentages,
 )
 from pitwall.operators.ordered import with_ranks
+from pitwall.operators.races import in_competition
 from pitwall.sources.tables import DRIVE, read_tables
 
 
@@ -26,6 +27,11 @@ def feed_laps(car_events: DataFrame) -> DataFrame:
     return assemble_laps(as_events(car_events).distinct(), DRIVE, compound_from_pit_out=True)
 
 
+def competitive_laps(car_events: DataFrame, races: DataFrame) -> DataFrame:
+    """Like :func:`feed_laps`, for competitive races only."""
+    return assemble_laps(in_competition(as_events(car_events).distinct(), races), DRIVE, compound_from_pit_out=True)
+
+
 def is_regular_lap() -> Column:
     """A lap at racing speed: no standing start and no visit to the pits."""
     return (F.col("lap") > 1) & (F.col("lap_ticks") > 0) & ~F.col("is_inlap") & ~F.col("is_outlap")

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.car import PIT_IN, PIT_OUT, is_pit_event
 from pitwall.functions.clock import seconds
-from pitwall.operators.lap_assembly import READINGS
+from pitwall.operators.lap_assembly import READINGS, book_pit_events
 from pitwall.operators.ordered import exact_median
-from pitwall.operators.races import in_competition, with_track
-from pitwall.plans.strategy.laps import as_events, feed_laps, is_regular_lap, with_end_position
+from pitwall.operators.races import with_track
+from pitwall.plans.strategy.laps import as_events, competitive_laps, feed_laps, is_regular_lap, with_end_position
 from pitwall.session import materialize
 from pitwall.sources.tables import DRIVE, read_table, read_tables
 
@@ -71,13 +71,34 @@ def measure_pit_loss(car_events: DataFrame, races: DataFrame) -> DataFrame:
     )
 
 
+def locate_pit_boxes(car_events: DataFrame, races: DataFrame) -> DataFrame:
+    """Per track, on which ``side`` of the finish line most cars stop, and the share of stops that agree.
+
+    The side decides whether an in-lap or an out-lap carries the time lost. Low ``agreement`` means that the
+    boxes straddle the line, or that faulty lap counters are getting stops booked to the wrong lap.
+    """
+    booked = book_pit_events(as_events(car_events).distinct(), DRIVE)
+    entries = booked.filter((F.col("type") == PIT_IN) & F.col("before_line").isNotNull())
+    before, after = F.count_if("before_line"), F.count_if(~F.col("before_line"))
+    return (
+        with_track(entries, races)
+        .groupBy("track_id")
+        .agg(
+            before.alias("stops_before"),
+            after.alias("stops_after"),
+            F.when(before > after, "before").when(before < after, "after").otherwise("unclear").alias("side"),
+            (F.greatest(before, after) / F.count("*")).alias("agreement"),
+        )
+    )
+
+
 def find_undercuts(car_events: DataFrame, races: DataFrame, window_laps: int = UNDERCUT_WINDOW_LAPS) -> DataFrame:
     """Stops made shortly before the car directly ahead made its own, with the gap before and after both.
 
     Every lap carries the few that follow it, so one join of neighbours in the running order is enough.
     """
     coming = Window.partitionBy(*DRIVE).orderBy("lap").rangeBetween(1, window_laps + 2)
-    laps = feed_laps(in_competition(car_events, races)).select(
+    laps = competitive_laps(car_events, races).select(
         *DRIVE,
         "lap",
         "time_end",
@@ -125,6 +146,11 @@ def pit_time_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_pit_loss(*read_tables(spark, data_dir, "car_events", "races"))
 
 
+def pit_box_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each track's pit boxes lie before or after the finish line."""
+    return locate_pit_boxes(*read_tables(spark, data_dir, "car_events", "races"))
+
+
 def undercut_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every attempt to gain a place by pitting first."""
     return find_undercuts(*read_tables(spark, data_dir, "car_events", "races"))

@@ -1,6 +1,7 @@
 -- uses: regular_laps
 WITH points AS (
-    SELECT race_id, tire_compound_start AS tire_compound, 100 - tire_perc_avg AS x, lap_time / avg(lap_time) OVER drive AS y
+    SELECT race_id, tire_compound_start AS tire_compound, 100 - tire_perc_avg AS x,
+        lap_time / avg(lap_time) OVER drive AS y
     FROM regular_laps
     WINDOW drive AS (PARTITION BY race_id, driver_index)
     QUALIFY count(*) OVER drive > 1

@@ -2,7 +2,8 @@
 WITH attempts AS (
     SELECT s.race_id, s.driver_index AS attacker, r.driver_index AS rival, s.lap AS pit_lap,
         (SELECT min(lap) FROM feed_lap_details x
-            WHERE x.race_id = r.race_id AND x.driver_index = r.driver_index AND x.is_inlap AND x.lap >= s.lap) AS rival_pit_lap,
+            WHERE x.race_id = r.race_id AND x.driver_index = r.driver_index AND x.is_inlap
+                AND x.lap >= s.lap) AS rival_pit_lap,
         (a.time_end - r.time_end) / 10000 AS gap_before
     FROM feed_lap_details s
     JOIN races USING (race_id)

@@ -21,10 +21,9 @@ def fit_degradation(car_events: DataFrame, compounds: DataFrame, races: DataFram
     laps = (
         feed_laps(car_events)
         .filter(is_regular_lap())
-        .withColumns(
-            {"relative_time": F.col("lap_ticks") / F.avg("lap_ticks").over(drive), "peers": F.count("*").over(drive) - 1}
-        )
-        .filter(F.col("peers") > 0)
+        .withColumn("relative_time", F.col("lap_ticks") / F.avg("lap_ticks").over(drive))
+        .withColumn("own_laps", F.count("*").over(drive))
+        .filter(F.col("own_laps") > 1)
     )
     points = (
         with_compound(with_car_condition(laps, compounds, races), compounds, "tire_compound_start")

@@ -17,9 +17,8 @@ BATTLE_LAPS = 3
 
 def _lap_ends(checkpoints: DataFrame, races: DataFrame) -> DataFrame:
     """When each car ended each lap of a competitive race, and when it ended the one after."""
-    return in_competition(lap_spans(checkpoints), races).filter(
-        (F.col("lap") > 1) & F.col("open_ticks").isNotNull()
-    ).select(
+    begun = lap_spans(checkpoints).filter((F.col("lap") > 1) & F.col("open_ticks").isNotNull())
+    return in_competition(begun, races).select(
         *DRIVE,
         (F.col("lap") - 1).alias("lap"),
         F.col("open_ticks").alias("ticks"),
@@ -45,7 +44,11 @@ def find_lead_spells(checkpoints: DataFrame, races: DataFrame) -> DataFrame:
         leaders.repartition("race_id")
         .withColumn("run", _run_of_laps(DRIVE))
         .groupBy(*DRIVE, "run")
-        .agg(F.min("lap").alias("first_lap"), F.max("lap").alias("last_lap"), seconds(F.max("lead")).alias("largest_lead"))
+        .agg(
+            F.min("lap").alias("first_lap"),
+            F.max("lap").alias("last_lap"),
+            seconds(F.max("lead")).alias("largest_lead"),
+        )
     )
     spell_no = F.row_number().over(Window.partitionBy("race_id").orderBy("first_lap"))
     return spells.select("race_id", spell_no.alias("spell_no"), "driver_index", "first_lap", "last_lap", "largest_lead")

@@ -1,12 +1,13 @@
 """Lap times, positions, sector times and consistency."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.clock import seconds
 from pitwall.operators.joins import join_summary
 from pitwall.operators.ordered import with_dense_rank
-from pitwall.operators.spans import join_ends, timed, timed_laps
+from pitwall.operators.spans import sectors, timed_laps
+from pitwall.session import materialize
 from pitwall.sources.tables import DRIVE, read_table, read_tables
 
 
@@ -30,10 +31,11 @@ def laps_with_positions(checkpoints: DataFrame, entrants: DataFrame) -> DataFram
             "c_flag": F.when(F.lag("lap").over(by_lap) == ended_lap, F.lag("flags").over(by_lap)),
         }
     ).select(*DRIVE, "lap", "end", "c_flag")
+    laps = materialize(ended.filter(F.col("end") != 0), "lap-ends")
 
     start = F.lag("end", default=0).over(by_lap)
     return (
-        with_dense_rank(ended.filter(F.col("end") != 0), ["race_id", "lap"], "end")
+        with_dense_rank(laps, ["race_id", "lap"], "end")
         .join(entrants.select(*DRIVE, "start_position"), DRIVE, "left")
         .select(
             *DRIVE,
@@ -48,29 +50,11 @@ def laps_with_positions(checkpoints: DataFrame, entrants: DataFrame) -> DataFram
     )
 
 
-def sector_spans(checkpoints: DataFrame, races: DataFrame, tracks: DataFrame) -> DataFrame:
-    """The ``ticks`` of every sector driven, with ``track_id``. A lap's last sector ends at the next line crossing."""
-
-    def mark(cp: Column, opens: bool, laps_on: Column) -> Column:
-        return F.struct(cp.alias("cp"), F.lit(opens).alias("opens"), laps_on.cast("int").alias("laps_on"))
-
-    starts = F.col("sector_to_checkpoint")
-    is_last = F.col("sector") == F.array_size(starts) - 1
-    closing_cp = F.when(is_last, 0).otherwise(F.get(starts, F.col("sector") + 1))
-    marks = tracks.select("track_id", starts, F.posexplode(starts).alias("sector", "first_cp")).select(
-        "track_id", "sector", F.inline(F.array(mark(F.col("first_cp"), True, F.lit(0)), mark(closing_cp, False, is_last)))
-    )
-    race_marks = races.select("race_id", "track_id").join(marks, "track_id")
-    ends = timed(checkpoints).join(race_marks, ["race_id", "cp"]).withColumn("lap", F.col("lap") - F.col("laps_on"))
-    keys = [*DRIVE, "lap", "sector", "track_id"]
-    return join_ends(ends, keys).filter(F.col("ticks") > 0).select(*keys, "ticks")
-
-
 def mark_best_sectors(checkpoints: DataFrame, races: DataFrame, tracks: DataFrame) -> DataFrame:
     """Sector times, marked where they equal the driver's best or anybody's best of the race."""
-    sectors = sector_spans(checkpoints, races, tracks)
-    race_bests = sectors.groupBy("race_id", "sector").agg(F.min("ticks").alias("race_best"))
-    return join_summary(sectors, race_bests, ["race_id", "sector"]).select(
+    driven = sectors(checkpoints, races, tracks)
+    race_bests = driven.groupBy("race_id", "sector").agg(F.min("ticks").alias("race_best"))
+    return join_summary(driven, race_bests, ["race_id", "sector"]).select(
         *DRIVE,
         "lap",
         "sector",

@@ -13,8 +13,8 @@ from pitwall.functions.car import PIT_IN
 from pitwall.functions.clock import seconds
 from pitwall.operators.pairs import inversions
 from pitwall.operators.races import in_competition
-from pitwall.operators.spans import timed
-from pitwall.plans.timing.trace import POINT, distinct_passes
+from pitwall.operators.spans import distinct_passes
+from pitwall.plans.timing.trace import POINT
 from pitwall.session import materialize
 from pitwall.sources.tables import DRIVE, read_tables
 
@@ -28,7 +28,7 @@ def find_overtakes(checkpoints: DataFrame, races: DataFrame, car_events: DataFra
     Cars are compared on the same lap, so lapping is no overtake. ``during_stop`` tells whether the passed
     car entered its pit box in between.
     """
-    trace = materialize(_numbered_trace(in_competition(checkpoints, races)), "race-trace")
+    trace = materialize(_numbered_trace(in_competition(distinct_passes(checkpoints), races)), "race-trace")
     changes = materialize(_changes_of_place(trace), "changes-of-place")
     leads = changes.filter(~F.col("certain")).select(*PAIR).distinct()
     found = changes.filter("certain").select(*OVERTAKE).union(_settle(leads, trace))
@@ -48,10 +48,9 @@ def find_overtakes(checkpoints: DataFrame, races: DataFrame, car_events: DataFra
     )
 
 
-def _numbered_trace(checkpoints: DataFrame) -> DataFrame:
+def _numbered_trace(passes: DataFrame) -> DataFrame:
     step = F.row_number().over(Window.partitionBy("race_id").orderBy("lap", "cp"))
-    steps = timed(checkpoints).select(*POINT).distinct().withColumn("step", step)
-    return distinct_passes(checkpoints).join(steps, POINT)
+    return passes.join(passes.select(*POINT).distinct().withColumn("step", step), POINT)
 
 
 def _changes_of_place(trace: DataFrame) -> DataFrame:
@@ -109,9 +108,8 @@ def _settle(leads: DataFrame, trace: DataFrame) -> DataFrame:
     along = Window.partitionBy(*PAIR).orderBy("step")
     ahead = F.col("passer_ticks") < F.col("passed_ticks")
     across_gap = F.lag("step").over(along) < F.col("step") - 1
-    compared = told_apart.withColumns(
-        {"passed_before": F.lag("passed_ticks").over(along), "got_ahead": ahead & ~F.lag(ahead).over(along) & across_gap}
-    )
+    got_ahead = ahead & ~F.lag(ahead).over(along) & across_gap
+    compared = told_apart.withColumns({"passed_before": F.lag("passed_ticks").over(along), "got_ahead": got_ahead})
     return compared.filter("got_ahead").select(*OVERTAKE)
 
 

@@ -23,10 +23,9 @@ def find_shortcuts(checkpoints: DataFrame, races: DataFrame, min_legs: int = MIN
     driven = materialize(with_track(legs(checkpoints), races).select(*DRIVE, "lap", *stretch, "ticks"), "legs")
     # Once stored, the norms have a known size, which spares the legs a shuffle when that size is small.
     norms = materialize(exact_median(driven, stretch, "ticks").filter(F.col("size") >= min_legs), "leg-norms")
-    return (
-        driven.join(norms, stretch)
-        .filter(F.col("ticks") * 2 < F.col("median"))
-        .select(*DRIVE, "lap", "cp", "track_id", seconds("ticks").alias("leg_time"), seconds("median").alias("median_time"))
+    too_quick = driven.join(norms, stretch).filter(F.col("ticks") * 2 < F.col("median"))
+    return too_quick.select(
+        *DRIVE, "lap", "cp", "track_id", seconds("ticks").alias("leg_time"), seconds("median").alias("median_time")
     )
 
 

@@ -6,17 +6,12 @@ from pyspark.sql import functions as F
 from pitwall.functions.clock import seconds
 from pitwall.operators.lap_assembly import READINGS
 from pitwall.operators.ordered import with_ranks
-from pitwall.operators.spans import timed
+from pitwall.operators.spans import distinct_passes
 from pitwall.sources.tables import DRIVE, read_table, read_tables
 
 POINT = ["race_id", "lap", "cp"]
 
 
-def distinct_passes(checkpoints: DataFrame, *other_columns: str) -> DataFrame:
-    """Every timed pass once, however often it was sent."""
-    return timed(checkpoints).select(*DRIVE, "lap", "cp", "cp_ticks", *other_columns).distinct()
-
-
 def trace_gaps(checkpoints: DataFrame) -> DataFrame:
     """Dense position, gap to the leader and interval to the car ahead, at every timed pass."""
     position = F.col("dense_rank").cast("int")
@@ -38,9 +33,9 @@ def attach_car_state(checkpoints: DataFrame, car_events: DataFrame) -> DataFrame
     This as-of join interleaves both tables in one timeline per drive and carries snapshots forward whole,
     so an unknown reading is not papered over with an older one.
     """
-    passes = timed(checkpoints).select(*DRIVE, F.col("cp_ticks").alias("ticks"), "lap", "cp")
+    passes = distinct_passes(checkpoints).withColumnRenamed("cp_ticks", "ticks")
     snapshots = car_events.select(*DRIVE, F.col("event_ticks").alias("ticks"), "line_no", *READINGS)
-    timeline = passes.distinct().unionByName(snapshots.distinct(), allowMissingColumns=True)
+    timeline = passes.unionByName(snapshots.distinct(), allowMissingColumns=True)
 
     snapshots_first = Window.partitionBy(*DRIVE).orderBy("ticks", F.asc_nulls_last("line_no"))
     snapshot = F.when(F.col("line_no").isNotNull(), F.struct("ticks", "line_no", *READINGS))

@@ -1,9 +1,11 @@
-"""How a track shapes results: the worth of a grid slot, and where cars drop out."""
+"""How a track shapes results: the worth of a grid slot, where cars pass and where they drop out."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitwall.operators.races import PODIUM_PLACES, finishers_and_retirements, run_to_the_finish, with_track
+from pitwall.operators.races import PODIUM_PLACES, competitive, finishers_and_retirements, run_to_the_finish, with_track
+from pitwall.operators.spans import distinct_passes
+from pitwall.plans.timing.passing import find_overtakes
 from pitwall.sources.tables import DRIVE, read_tables
 
 
@@ -25,6 +27,28 @@ def measure_grid_advantage(races: DataFrame, entrants: DataFrame, ranking: DataF
     )
 
 
+def locate_overtakes(checkpoints: DataFrame, races: DataFrame, car_events: DataFrame) -> DataFrame:
+    """Per track and checkpoint, the overtakes made on the stretch leading up to it, for every 100 cars that raced it.
+
+    Passing a car that stands in its pit box says nothing about the track and is left out.
+    """
+    on_track = find_overtakes(checkpoints, races, car_events).filter(~F.col("during_stop"))
+    traffic = distinct_passes(checkpoints).groupBy("race_id", "cp").agg(F.count("*").alias("cars"))
+    passing = on_track.groupBy("race_id", "cp").agg(F.count("*").alias("overtakes"))
+    zones = (
+        with_track(traffic.join(passing, ["race_id", "cp"], "left"), competitive(races))
+        .groupBy("track_id", "cp")
+        .agg(F.sum("cars").alias("cars"), F.coalesce(F.sum("overtakes"), F.lit(0)).alias("overtakes"))
+    )
+    on_whole_track = F.sum("overtakes").over(Window.partitionBy("track_id"))
+    return zones.withColumns(
+        {
+            "per_100_cars": 100 * F.col("overtakes") / F.col("cars"),
+            "overtake_share": F.try_divide("overtakes", on_whole_track),
+        }
+    )
+
+
 def locate_retirements(races: DataFrame, ranking: DataFrame, tracks: DataFrame) -> DataFrame:
     """Retirements per track and last checkpoint reached, with the sector in which that checkpoint lies."""
     spots = (
@@ -33,12 +57,12 @@ def locate_retirements(races: DataFrame, ranking: DataFrame, tracks: DataFrame)
         .groupBy("track_id", "last_checkpoint")
         .agg(F.count("*").alias("retirements"), F.count_if(F.col("laps_completed") == 0).alias("first_lap_retirements"))
     )
-    sectors_begun = F.filter("checkpoint_to_sector", lambda sector, cp: (sector >= 0) & (cp <= F.col("last_checkpoint")))
+    begun = F.filter("checkpoint_to_sector", lambda sector, cp: (sector >= 0) & (cp <= F.col("last_checkpoint")))
     share = F.col("retirements") / F.sum("retirements").over(Window.partitionBy("track_id"))
     return spots.join(tracks, "track_id", "left").select(
         "track_id",
         "last_checkpoint",
-        F.array_max(sectors_begun).alias("sector"),
+        F.array_max(begun).alias("sector"),
         "retirements",
         "first_lap_retirements",
         share.alias("retirement_share"),
@@ -50,6 +74,11 @@ def grid_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_grid_advantage(*read_tables(spark, data_dir, "races", "race_entrants", "ranking_entries"))
 
 
+def overtaking_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where passing is possible on each track, for track makers and commentators."""
+    return locate_overtakes(*read_tables(spark, data_dir, "checkpoint_times", "races", "car_events"))
+
+
 def retirement_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where drivers give up on each track."""
     return locate_retirements(*read_tables(spark, data_dir, "races", "ranking_entries", "tracks"))

@@ -7,8 +7,7 @@ from pitwall.functions.clock import epoch_hour, instant, seconds
 from pitwall.operators.joins import join_summary
 from pitwall.operators.ordered import min_before, with_dense_rank, with_running
 from pitwall.operators.races import with_player
-from pitwall.operators.spans import timed_laps
-from pitwall.plans.timing.laps import sector_spans
+from pitwall.operators.spans import sectors, timed_laps
 from pitwall.session import materialize
 from pitwall.sources.tables import DRIVE, read_tables
 
@@ -30,7 +29,10 @@ def rank_best_laps(checkpoints: DataFrame, races: DataFrame, entrants: DataFrame
     bests = (
         _dated(with_player(drive_bests, entrants), races)
         .groupBy("track_id", "steam_id")
-        .agg(F.min(F.struct("ticks", "set_at", *DRIVE, "lap", "c_flag")).alias("best"), F.sum("laps").alias("lap_count"))
+        .agg(
+            F.min(F.struct("ticks", "set_at", *DRIVE, "lap", "c_flag")).alias("best"),
+            F.sum("laps").alias("lap_count"),
+        )
         .select("track_id", "steam_id", "best.*", "lap_count")
     )
     return with_dense_rank(materialize(bests, "best-laps"), ["track_id"], "ticks").select(
@@ -70,18 +72,18 @@ def trace_records(checkpoints: DataFrame, races: DataFrame, entrants: DataFrame)
 
 def build_ideal_laps(checkpoints: DataFrame, races: DataFrame, tracks: DataFrame, entrants: DataFrame) -> DataFrame:
     """Per track and player, their best sectors added up, and the sector furthest off the track's best."""
-    drive_bests = (
-        sector_spans(checkpoints, races, tracks).groupBy(*DRIVE, "track_id", "sector").agg(F.min("ticks").alias("ticks"))
-    )
-    bests = with_player(drive_bests, entrants).groupBy("track_id", "steam_id", "sector").agg(F.min("ticks").alias("own"))
-    track_bests = bests.groupBy("track_id", "sector").agg(F.min("own").alias("overall"))
-    loss = F.col("own") - F.col("overall")
+    driven = sectors(checkpoints, races, tracks)
+    own_best = F.min("ticks").alias("ticks")
+    drive_bests = driven.groupBy(*DRIVE, "track_id", "sector").agg(own_best)
+    bests = with_player(drive_bests, entrants).groupBy("track_id", "steam_id", "sector").agg(own_best)
+    track_bests = bests.groupBy("track_id", "sector").agg(F.min("ticks").alias("overall"))
+    loss = F.col("ticks") - F.col("overall")
     laps = (
         join_summary(bests, track_bests, ["track_id", "sector"])
         .groupBy("track_id", "steam_id")
         .agg(
             F.count("*").cast("int").alias("sectors"),
-            seconds(F.sum("own")).alias("ideal_lap"),
+            seconds(F.sum("ticks")).alias("ideal_lap"),
             seconds(F.sum("overall")).alias("track_ideal_lap"),
             F.min_by("sector", F.struct(-loss, "sector")).alias("weakest_sector"),
             seconds(F.max(loss)).alias("weakest_loss"),

@@ -8,5 +8,6 @@ WITH clean AS (
 )
 SELECT track_id, vehicle_guid, count(*) AS race_count, sum(laps)::BIGINT AS lap_count, avg(own / field) AS pace_ratio
 FROM (SELECT race_id, track_id, vehicle_guid, count(*) AS laps, median(ticks) AS own FROM clean GROUP BY ALL)
-JOIN (SELECT race_id, median(ticks) AS field FROM clean GROUP BY ALL HAVING count(DISTINCT vehicle_guid) > 1) USING (race_id)
+JOIN (SELECT race_id, median(ticks) AS field
+    FROM clean GROUP BY ALL HAVING count(DISTINCT vehicle_guid) > 1) USING (race_id)
 GROUP BY ALL

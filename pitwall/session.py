@@ -12,14 +12,30 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-# Spark leaves a skewed join alone when a later window would reuse its partitioning. One race can
-# hold a large share of the feed, so splitting the join is always worth the extra shuffle.
-SQL_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+# Applied to any session that reads a table, unless it sets them itself. They change plans, never results.
+SQL_DEFAULTS = {
+    # Spark leaves a skewed join alone when a later window would reuse its partitioning. One race can
+    # hold a large share of the feed, so splitting the join is always worth the extra shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A megabyte of compressed race files is seconds of work, too much for one task while cores are idle.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Spark guesses sizes from files, which the feed's tables outgrow some twentyfold in memory. Trust a guess
+    # only for tiny tables; anything larger is broadcast only after its shuffle has measured it.
+    "spark.sql.autoBroadcastJoinThreshold": "512k",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+}
+
+APPLICATION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python line behind every column expression doubles the time that it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def build_session(app_name: str = "pitwall", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and the resources come from ``spark-submit`` or ``settings``."""
-    chosen = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC", **(settings or {})}
+    chosen = {**APPLICATION_DEFAULTS, **(settings or {})}
     spark = SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
     apply_defaults(spark)
     return spark

@@ -6,10 +6,11 @@ A race can be delivered many times, and the latest usable delivery stands for it
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitwall.sources.tables import DELIVERY_SCHEMA
+from pitwall.sources.tables import DELIVERY_SCHEMA, FILE_STREAM_OPTIONS
 
 RESULT_FILES = "*.json"
 LOG_FILES = "*.log"
+SUFFIX = r"(\.details\.log|\.log|\.json)\z"
 
 DELIVERY = ["race_id", "file_id", "received_at"]
 
@@ -27,7 +28,7 @@ def read_deliveries(spark: SparkSession, path: str, pattern: str) -> DataFrame:
     return _as_deliveries(files)
 
 
-def stream_deliveries(spark: SparkSession, folder: str, pattern: str, max_files_per_batch: int = 100_000) -> DataFrame:
+def stream_deliveries(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """Exported files as they appear in a folder tree.
 
     Spark reads every path once, so a corrected file has to arrive in a new subfolder.
@@ -38,7 +39,7 @@ def stream_deliveries(spark: SparkSession, folder: str, pattern: str, max_files_
         schema="path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY",
         pathGlobFilter=pattern,
         recursiveFileLookup=True,
-        maxFilesPerTrigger=max_files_per_batch,
+        **FILE_STREAM_OPTIONS,
     )
     return _as_deliveries(files)
 
@@ -54,7 +55,7 @@ def _as_deliveries(files: DataFrame) -> DataFrame:
 
 def race_id() -> Column:
     """The file name without its suffix. Names hold other dots, so only a known suffix is cut."""
-    return F.regexp_replace("file_name", r"(\.details\.log|\.log|\.json)\z", "").alias("race_id")
+    return F.coalesce(F.regexp_replace("file_name", SUFFIX, ""), F.lit("")).alias("race_id")
 
 
 def arrival() -> Column:

@@ -36,13 +36,23 @@ SCHEMAS = {
 # A drive is one car in one race, or one visit to a hotlapping session.
 DRIVE = ["race_id", "driver_index"]
 
-MAX_BYTES_PER_BATCH = 8 << 30
+KEY_COLUMNS = ["file_id", *DRIVE, "lap", "cp", "line_no"]
+
+# A backlog is worked off in batches of 8 GB. By default Spark would ignore a file that is dated more than a
+# week before the newest one it has seen.
+FILE_STREAM_OPTIONS = {"maxBytesPerTrigger": str(8 << 30), "maxFileAge": "36500d"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table, read with its declared schema."""
+    """One table, read with its declared schema.
+
+    Key columns are never null, but Parquet does not tell Spark so. Stating it here keeps joins from adding
+    their own null checks to some scans and not others, which would stop two branches from sharing a shuffle.
+    """
     apply_defaults(spark)
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    table = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    present = [f"{key} IS NOT NULL" for key in KEY_COLUMNS if key in table.columns]
+    return table.filter(" AND ".join(present)) if present else table
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -50,11 +60,9 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
-) -> DataFrame:
-    """One table as a stream of its files. A backlog is worked off in batches of bounded size."""
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table as a stream of its files."""
     apply_defaults(spark)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", max_bytes_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**FILE_STREAM_OPTIONS)
     # A file stream refuses the path of a single file but takes a pattern that matches one.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -10,12 +10,13 @@ from pitwall.functions.car import PIT_IN, PIT_OUT, is_pit_event
 from pitwall.functions.clock import TICKS_PER_SECOND, seconds
 from pitwall.operators.lap_assembly import EVENT, assemble_laps
 from pitwall.plans.strategy.laps import as_events, with_car_condition
-from pitwall.session import cached, scratch_folder
+from pitwall.session import scratch_folder
 from pitwall.sources.batches import read_current, write_batch
 from pitwall.sources.tables import DRIVE, read_tables, stream_table
 from pitwall.streaming.runner import for_each_change
 
 LIVE_LAPS = "live_laps"
+CHANGED_BLOCKS = "staging/changed_blocks"
 PIT_TIMES = "pit_times"
 
 LAP_FIGURES = [
@@ -59,13 +60,16 @@ def start_live_laps(
     )
 
     def reassemble(changed: DataFrame, batch: int) -> None:
-        with cached(changed.repartition(*DRIVE)) as held:
-            events = held.select(*block, F.inline("events"))
-            closed = held.select(*block, F.explode(F.array_distinct("events.laps")).alias("lap"))
-            owned = closed.filter((F.col("lap") > 0) & (_block(F.col("lap")) == F.col("block")))
-            laps = owned.join(assemble_laps(events, block, compound_from_pit_out=True), [*block, "lap"], "left")
-            figures = with_car_condition(laps, compounds, races).select(*DRIVE, "lap", *LAP_FIGURES)
-            write_batch(figures.withColumn("removed", F.col("time_end").isNull()), batch, f"{output_dir}/{LIVE_LAPS}")
+        # Read back through the job's own session, where adaptive execution is on.
+        changed.write.parquet(f"{output_dir}/{CHANGED_BLOCKS}", mode="overwrite")
+        staged = races.sparkSession.read.schema(changed.schema).parquet(f"{output_dir}/{CHANGED_BLOCKS}")
+
+        completed = assemble_laps(staged.select(*block, F.inline("events")), block, compound_from_pit_out=True)
+        closed = staged.select(*block, F.explode(F.array_distinct("events.laps")).alias("lap"))
+        owned = closed.filter((F.col("lap") > 0) & (_block(F.col("lap")) == F.col("block")))
+        laps = with_car_condition(owned.join(completed, [*block, "lap"], "left"), compounds, races)
+        removed = F.col("time_end").isNull().alias("removed")
+        write_batch(laps.select(*DRIVE, "lap", *LAP_FIGURES, removed), batch, f"{output_dir}/{LIVE_LAPS}")
 
     return for_each_change(blocks, reassemble, output_dir, LIVE_LAPS, every)
 
@@ -90,12 +94,13 @@ def start_pit_times(
     def standing_ticks(leaving: Column) -> Column:
         return leaving["event_ticks"] - F.col("entry.event_ticks")
 
+    matching_exits = F.filter("exits", lambda leaving: standing_ticks(leaving).between(0, longest_stop_ticks))
     stops = (
         car_events.filter(is_pit_event("event_type"))
         .groupBy(*DRIVE, "laps")
         .agg(events_of(PIT_IN).alias("entries"), events_of(PIT_OUT).alias("exits"))
         .withColumn("entry", F.explode("entries"))
-        .withColumn("exit", F.explode_outer(F.filter("exits", lambda e: standing_ticks(e).between(0, longest_stop_ticks))))
+        .withColumn("exit", F.explode_outer(matching_exits))
         .select(
             *DRIVE,
             "laps",

@@ -11,34 +11,50 @@ from pitwall.functions.clock import SECONDS_PER_HOUR, epoch_hour, instant, later
 from pitwall.session import scratch_folder
 from pitwall.sources.batches import latest_batch, read_batches, read_current, write_batch
 from pitwall.sources.tables import DRIVE, read_table, stream_table
-from pitwall.streaming.runner import for_each_change
+from pitwall.streaming.runner import append_to_table, follow_table, for_each_change
 
+HOSTED_EVENTS = "hosted_events"
 HOST_LOAD = "host_load"
 HOST_HOURS = "host_hours"
 RACE_NIGHTS = "race_nights"
 
+HOSTED_EVENT_SCHEMA = """
+    race_id BIGINT, driver_index BIGINT, line_no BIGINT, event_type STRING, host STRING, happened_at TIMESTAMP,
+    late BOOLEAN"""
+
 LOAD_WINDOW = "10 minutes"
 LOAD_SLIDE = "5 minutes"
 LATE_AFTER_SECONDS = 60
 
 
-def start_host_load(car_events: DataFrame, races: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
-    """Count events, cars, pit entries and late events per host in sliding windows of the time they happened.
+def start_hosted_events(
+    car_events: DataFrame, races: DataFrame, output_dir: str, every: str | None = None
+) -> StreamingQuery:
+    """Append each event whose host is known to ``hosted_events``, with the moment at which it happened."""
+    happened_at = instant("utc_start_time", "event_ticks")
+    hosted = races.filter(F.col("host").isNotNull()).select("race_id", "host", "utc_start_time")
+    events = car_events.join(hosted, "race_id").select(
+        *DRIVE,
+        "line_no",
+        "event_type",
+        "host",
+        happened_at.alias("happened_at"),
+        later_by_over("sent_at", happened_at, LATE_AFTER_SECONDS).alias("late"),
+    )
+    return append_to_table(events, output_dir, HOSTED_EVENTS, every)
+
+
+def start_host_load(spark: SparkSession, output_dir: str, every: str | None = None) -> StreamingQuery:
+    """From ``hosted_events``, count events, cars, pit entries and late events per host in sliding windows.
 
     Cars are counted exactly without holding a set per window: the first sight of a car in a window passes
     a second deduplication and adds one.
     """
-    happened_at = instant("utc_start_time", "event_ticks")
-
-    def windowed(events: DataFrame) -> DataFrame:
-        hosted = events.join(races.filter(F.col("host").isNotNull()).select("race_id", "host", "utc_start_time"), "race_id")
-        return hosted.withColumn("window_start", F.window(happened_at, LOAD_WINDOW, LOAD_SLIDE)["start"])
-
+    hosted = follow_table(spark, output_dir, HOSTED_EVENTS, HOSTED_EVENT_SCHEMA)
     keys = ["host", "window_start"]
-    events = windowed(car_events.dropDuplicates(["race_id", "line_no"])).select(
-        *keys, "event_type", later_by_over("sent_at", happened_at, LATE_AFTER_SECONDS).alias("late")
-    )
-    cars = windowed(car_events).select(*keys, *DRIVE).distinct()
+    window_start = F.window("happened_at", LOAD_WINDOW, LOAD_SLIDE)["start"].alias("window_start")
+    events = hosted.dropDuplicates(["race_id", "line_no"]).select("host", window_start, "event_type", "late")
+    cars = hosted.select("host", window_start, *DRIVE).distinct()
     load = (
         events.unionByName(cars, allowMissingColumns=True)
         .groupBy(*keys)
@@ -112,7 +128,8 @@ def stream_host_load(spark: SparkSession, data_dir: str, output_dir: str | None
     """Bring the traffic counts up to date with a data folder's car events."""
     output_dir = output_dir or scratch_folder(spark, "live-hosts")
     car_events = stream_table(spark, data_dir, "car_events")
-    start_host_load(car_events, read_table(spark, data_dir, "races"), output_dir).awaitTermination()
+    start_hosted_events(car_events, read_table(spark, data_dir, "races"), output_dir).awaitTermination()
+    start_host_load(spark, output_dir).awaitTermination()
     return read_host_load(spark, output_dir)
 
 

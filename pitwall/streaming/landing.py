@@ -36,7 +36,7 @@ def start_landing(checkpoints: DataFrame, output_dir: str, every: str | None = N
             if batch > 0:
                 known = read_batches(rows.sparkSession, path, before=batch).filter(_sent_on_the_days_of(arrived))
                 fresh = fresh.join(known, PASS, "left_anti")
-            write_batch(fresh, batch, path)
+            write_batch(fresh.sortWithinPartitions("sent_at", *PASS), batch, path)
 
     return for_each_change(checkpoints, land, output_dir, "landing", every)
 
@@ -53,11 +53,13 @@ def _sent_on_the_days_of(rows: DataFrame) -> Column:
 
 def read_landing_report(spark: SparkSession, output_dir: str) -> DataFrame:
     """Per race and UTC day of sending, the rows in both tables and the latest time stored."""
-    stored, quarantined = (
-        read_batches(spark, f"{output_dir}/{table}").withColumn("table", F.lit(table)) for table in [STORED, QUARANTINED]
-    )
+
+    def rows_of(table: str) -> DataFrame:
+        return read_batches(spark, f"{output_dir}/{table}").withColumn("table", F.lit(table))
+
     return (
-        stored.unionByName(quarantined)
+        rows_of(STORED)
+        .unionByName(rows_of(QUARANTINED))
         .groupBy("race_id", utc_date("sent_at").alias("sent_day"))
         .agg(
             F.count_if(F.col("table") == STORED).alias("stored_rows"),

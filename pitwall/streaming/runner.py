@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pitwall.session import temporary_defaults
+from pitwall.sources.tables import FILE_STREAM_OPTIONS
 
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The row count is only a metric, and keeping it costs a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -29,7 +32,14 @@ def append_to_table(rows: DataFrame, output_dir: str, name: str, every: str | No
     return _start(rows.sparkSession, writer, output_dir, name, every)
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter, output_dir: str, name: str, every: str | None) -> StreamingQuery:
+def follow_table(spark: SparkSession, output_dir: str, name: str, schema: str) -> DataFrame:
+    """The rows that :func:`append_to_table` commits, as the input of a further stream."""
+    return spark.readStream.schema(schema).options(**FILE_STREAM_OPTIONS).parquet(f"{output_dir}/{name}")
+
+
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, output_dir: str, name: str, every: str | None
+) -> StreamingQuery:
     """Run a batch ``every`` interval, such as ``"10 seconds"``, or else work off what has arrived and stop."""
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     # State partitions are fixed at the first start and never coalesced, so by default there is one per core.

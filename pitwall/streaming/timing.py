@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitwall.functions.clock import seconds
-from pitwall.operators.races import in_competition, with_player, with_track
+from pitwall.operators.races import in_competition, with_track
 from pitwall.operators.spans import line_crossings, timed
-from pitwall.session import cached, scratch_folder
+from pitwall.session import cached, materialize, scratch_folder
 from pitwall.sources.batches import read_batches, read_current, write_batch
-from pitwall.sources.tables import DRIVE, MAX_BYTES_PER_BATCH, read_table, read_tables, stream_table
-from pitwall.streaming.runner import append_to_table, for_each_change
+from pitwall.sources.tables import DRIVE, read_table, read_tables, stream_table
+from pitwall.streaming.runner import append_to_table, follow_table, for_each_change
 
 LAP_TIMES = "lap_times"
 PERSONAL_BESTS = "personal_bests"
@@ -50,19 +50,16 @@ def read_lap_times(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.schema(LAP_TIME_SCHEMA).parquet(f"{output_dir}/{LAP_TIMES}")
 
 
-def follow_lap_times(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The published laps as a stream, each exactly once."""
-    reader = spark.readStream.schema(LAP_TIME_SCHEMA).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
-    return reader.parquet(f"{output_dir}/{LAP_TIMES}")
-
-
 def start_personal_bests(
-    lap_times: DataFrame, races: DataFrame, entrants: DataFrame, output_dir: str, every: str | None = None
+    races: DataFrame, entrants: DataFrame, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """From :func:`follow_lap_times`, keep each player's best clean lap per track and their count of clean laps."""
-    clean = with_track(with_player(lap_times.filter(F.col("c_flag") == 0), entrants), races)
+    """From ``lap_times``, keep each player's best clean lap per track and their count of clean laps."""
+    drives = materialize(with_track(entrants.select(*DRIVE, "steam_id").dropna(), races), "drives")
     bests = (
-        clean.groupBy("track_id", "steam_id")
+        follow_table(races.sparkSession, output_dir, LAP_TIMES, LAP_TIME_SCHEMA)
+        .filter(F.col("c_flag") == 0)
+        .join(drives, DRIVE)
+        .groupBy("track_id", "steam_id")
         .agg(
             F.min(F.struct(F.col("lap_time").alias("best_lap"), *DRIVE, "lap")).alias("best"),
             F.count("*").alias("clean_laps"),
@@ -127,7 +124,7 @@ def stream_personal_bests(spark: SparkSession, data_dir: str, output_dir: str |
     output_dir = output_dir or scratch_folder(spark, "live-timing")
     races, entrants = read_tables(spark, data_dir, "races", "race_entrants")
     start_lap_times(stream_table(spark, data_dir, "checkpoint_times"), output_dir).awaitTermination()
-    start_personal_bests(follow_lap_times(spark, output_dir), races, entrants, output_dir).awaitTermination()
+    start_personal_bests(races, entrants, output_dir).awaitTermination()
     return read_personal_bests(spark, output_dir)
 
 

@@ -63,7 +63,9 @@ def document():
             "raceRanking": entries(
                 "playerIndex time lapsCompleted lastCheckpoint", (0, 620000, 2, 0), (1, 630000, 2, 0), (2, 460000, 1, 1)
             ),
-            "lapRanking": entries("playerIndex lap time cFlags", (0, 2, 290000, 2), (1, 1, 300000, 0), (2, 1, 320000, 2)),
+            "lapRanking": entries(
+                "playerIndex lap time cFlags", (0, 2, 290000, 2), (1, 1, 300000, 0), (2, 1, 320000, 2)
+            ),
             "checkpoints": {"checkpointToSector": [0, -1, 1], "sectorToCheckpoint": [0, 2]},
             "playerStats": [
                 stats((1, [30000, 130000, 230000]), (2, [330000, 425000, 520000]), (0, [620000])),

@@ -30,11 +30,11 @@ def arrow_table(name, rows):
     return pa.Table.from_pylist(rows, pa.schema((column, ARROW_TYPES[kind]) for column, kind in fields))
 
 
-def write_tables(folder, tables):
+def write_tables(folder, tables, row_group_size=None):
     """Write a data folder in which the tables that are not given are empty."""
     Path(folder).mkdir(exist_ok=True)
     for name in SCHEMAS:
-        pq.write_table(arrow_table(name, tables.get(name, [])), f"{folder}/{name}.parquet")
+        pq.write_table(arrow_table(name, tables.get(name, [])), f"{folder}/{name}.parquet", row_group_size)
     return str(folder)
 
 
@@ -62,17 +62,12 @@ def values(rows, *columns):
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
-def connect(folder):
-    """DuckDB with a view of each table in a data folder."""
-    connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
-    return connection
-
-
 def stated_result(folder, name):
     """What the plain SQL called ``name`` gives for a data folder."""
-    return connect(folder).sql(statement(name)).to_arrow_table()
+    connection = duckdb.connect()
+    for table in SCHEMAS:
+        connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+    return connection.sql(statement(name)).to_arrow_table()
 
 
 def assert_same_rows(actual, expected):

@@ -3,7 +3,7 @@
 import pytest
 
 from pitwall.models.collisions import attribute_collisions
-from tests.support import NOON, connect, values, write_tables
+from tests.support import NOON, stated_result, values, write_tables
 
 LEG_TICKS = 100_000
 CHECKPOINTS = 4
@@ -63,13 +63,10 @@ def test_planted_incidents_are_found(spark, tmp_path):
 
 @pytest.mark.parametrize("data", ["small", "messy"])
 def test_every_flagged_lap_is_reported_once(spark, folders, data):
-    flagged = connect(folders[data]).sql(
-        """SELECT race_id, driver_index, lap FROM checkpoint_times JOIN races USING (race_id)
-        WHERE NOT hotlapping AND cp_ticks IS NOT NULL AND lap_c_flag IN (1, 3)"""
-    )
+    flagged = {tuple(row.values()) for row in stated_result(folders[data], "flagged_laps").to_pylist()}
     found = attribute_collisions(spark, folders[data]).collect()
     laps = {(row.race_id, row.driver_index, row.lap) for row in found}
-    assert len(laps) == len(found) and laps >= set(flagged.fetchall())
+    assert len(laps) == len(found) and laps >= flagged
     for row in found:
         if row.verdict != "solo":
             assert (row.race_id, row.other_driver_index, row.other_lap) in laps

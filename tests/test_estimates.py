@@ -7,7 +7,7 @@ import pytest
 
 from pitwall.plans.tracks.activity import approx_active_players
 from pitwall.plans.tracks.pace import approx_lap_percentiles
-from tests.support import NOON, connect, stated_result, values, write_tables
+from tests.support import NOON, stated_result, values, write_tables
 
 
 @pytest.mark.parametrize("data", ["large", "messy"])
@@ -23,17 +23,8 @@ def test_percentiles_are_within_one_percent_of_their_rank(spark, folders, data):
 
 
 def assert_audiences_are_close(spark, folder):
-    exact = connect(folder).sql(
-        """WITH visits AS (
-            SELECT track_id, steam_id,
-                make_timestamp(epoch_us(utc_start_time) + coalesce(start_ticks, 0) * 100)::DATE AS day
-            FROM race_entrants JOIN races USING (race_id) WHERE steam_id IS NOT NULL)
-        SELECT track_id, day, count(*), count(DISTINCT steam_id),
-            (SELECT count(DISTINCT steam_id) FROM visits w
-                WHERE w.track_id = v.track_id AND w.day BETWEEN v.day - 27 AND v.day)
-        FROM visits v GROUP BY track_id, day ORDER BY ALL"""
-    )
-    expected = [(*row[:3], *(pytest.approx(n, rel=0.05, abs=2) for n in row[3:])) for row in exact.fetchall()]
+    exact = sorted(tuple(row.values()) for row in stated_result(folder, "exact_active_players").to_pylist())
+    expected = [(*row[:3], *(pytest.approx(n, rel=0.05, abs=2) for n in row[3:])) for row in exact]
     assert values(approx_active_players(spark, folder)) == expected
 
 

@@ -58,7 +58,8 @@ def test_every_query_is_listed(capsys):
 
 def test_running_a_query_stores_its_rows(spark, folders, tmp_path):
     run("run", "grid_advantage", folders["small"], "--output", tmp_path)
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/result").toArrow(), stated_result(folders["small"], "grid_advantage"))
+    stored = spark.read.parquet(f"{tmp_path}/result")
+    assert_same_rows(stored.toArrow(), stated_result(folders["small"], "grid_advantage"))
 
 
 def test_converting_a_folder_of_results(spark, tmp_path):
@@ -84,11 +85,13 @@ def test_converting_a_folder_of_logs(spark, tmp_path):
     run("convert", "logs", inbox, out)
     assert csv_rows(out / "lap_details", "lap", "driver_id") == [tuple(key) for key in ["10", "11", "12", "20", "21"]]
     assert csv_rows(out / "tire_compounds", "name") == [("Soft",), ("Hard",)]
-    assert values(spark.read.parquet(f"{out}/rejects"), "line_no", "reason") == [(23, "bad_number"), (26, "unfinished_lap")]
+    rejects = spark.read.parquet(f"{out}/rejects")
+    assert values(rejects, "line_no", "reason") == [(23, "bad_number"), (26, "unfinished_lap")]
 
 
 def test_combining_both_files(spark, tmp_path):
-    inbox = put(tmp_path / "in", {"a.json": RESULT, "a.details.log": LOG.replace("630000 Finished 1", "630000 Finished 2")})
+    disagreeing_log = LOG.replace("630000 Finished 1", "630000 Finished 2")
+    inbox = put(tmp_path / "in", {"a.json": RESULT, "a.details.log": disagreeing_log})
     run("combine", inbox, inbox, tmp_path)
     assert csv_rows(tmp_path / "combined_laps", "name", "found_in", "result_lap_time", "fuel_used") == [
         ("Ada One", "both", "30.0", "40.0"),
@@ -179,7 +182,8 @@ def test_watching_a_folder_after_a_backfill(spark, tmp_path):
     run("update", "logs", archive, root, "backfill")
     for day, text, laps in [("day1", LOG[: LOG.index("620000")], 3), ("day2", LOG, 5)]:
         run("watch", "logs", put(inbox, {f"{day}/{ODD_NAME}.log": text}), root)
-        assert values(RaceStore(spark, LOGS, str(root)).read("lap_details"), "race_id") == [ODD_NAME] * laps + ["old"] * 5
+        stored = RaceStore(spark, LOGS, str(root)).read("lap_details")
+        assert values(stored, "race_id") == [ODD_NAME] * laps + ["old"] * 5
 
 
 def test_name_history_is_the_same_however_it_was_merged(spark, folders, tmp_path):

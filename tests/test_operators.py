@@ -80,7 +80,8 @@ def test_inversions_of_every_order_of_six(spark):
     table = spark.createDataFrame(
         [(g, old, new) for g, order in enumerate(orders) for old, new in enumerate(order)], "g INT, old INT, new INT"
     )
-    expected = [(g, a, b) for g, order in enumerate(orders) for a, b in combinations(range(6), 2) if order[a] > order[b]]
+    pairs = list(combinations(range(6), 2))
+    expected = [(g, a, b) for g, order in enumerate(orders) for a, b in pairs if order[a] > order[b]]
     assert values(inversions(table, ["g"], [F.asc("old")], [F.asc("new")]), "g", "faller.old", "riser.old") == expected
 
 

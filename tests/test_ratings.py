@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pitwall.models.pace import pace_factors
 from pitwall.models.ratings import elo_ratings, fit_strengths, player_strengths
 from pitwall.models.styles import cluster_styles, driving_styles
-from tests.support import NOON, connect, stated_result, values
+from tests.support import NOON, stated_result, values
 
 DATA = ["small", "messy"]
 
@@ -23,14 +23,7 @@ def all_duels(folder):
 
 
 def flying_laps(folder):
-    connection = connect(folder)
-    connection.register("laps", stated_result(folder, "timed_laps"))
-    return connection.sql(
-        """SELECT race_id, ticks, c_flag, hotlapping, track_id::TEXT AS track, vehicle_guid AS vehicle,
-            steam_id::TEXT AS player
-        FROM laps JOIN races USING (race_id) LEFT JOIN race_entrants USING (race_id, driver_index)
-        WHERE lap > 1 AND c_flag IS NOT NULL"""
-    ).df()
+    return stated_result(folder, "flying_laps").to_pandas()
 
 
 @pytest.mark.parametrize("data", DATA)
@@ -97,7 +90,8 @@ def test_pace_factors_leave_no_member_with_a_mean_residual(spark, folders, data)
 
 @pytest.mark.parametrize("data", ["small", "large"])
 def test_styles_are_tight_clusters_of_the_right_profiles(spark, folders, data):
-    styles = driving_styles(spark, folders[data]).toPandas().astype({"steam_id": str}).set_index("steam_id").sort_index()
+    styles = driving_styles(spark, folders[data]).toPandas()
+    styles = styles.astype({"steam_id": str}).set_index("steam_id").sort_index()
     laps = flying_laps(folders[data]).query("not hotlapping")
     profiles = (
         laps.assign(hit=laps.c_flag % 2, pace=laps.ticks / laps.groupby("race_id").ticks.transform("mean"))

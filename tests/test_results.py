@@ -138,7 +138,8 @@ def test_shifting_one_clock_keeps_even_the_tie(spark):
 def test_a_late_start_shortens_the_first_lap(spark):
     race = document()
     laps_of(race, 2)[0]["times"][0] = 60000
-    assert values(tables.lap_table(read(spark, race)).filter("driver_index = 2"), "lap_time", "position_end") == [(29, 1)]
+    laps = tables.lap_table(read(spark, race)).filter("driver_index = 2")
+    assert values(laps, "lap_time", "position_end") == [(29, 1)]
 
 
 def test_a_stuck_clock_ends_no_lap(spark):

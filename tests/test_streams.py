@@ -1,5 +1,8 @@
 """The streams end up with the batch answer, whatever the order of arrival and wherever they are interrupted."""
 
+import os
+from datetime import timedelta
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,6 +13,8 @@ from pitwall.sources.tables import SCHEMAS, stream_table
 from pitwall.streaming import cars, files, hosts, landing, timing
 from tests.support import NOON, arrow_table, assert_same_rows, read_rows, stated_result, values
 
+CAR = {"race_id": 1, "driver_index": 0}
+
 FEEDS = {
     files.stream_convert_results: "result_files",
     files.stream_convert_logs: "log_files",
@@ -36,8 +41,11 @@ class Feed:
             pq.write_table(arrow_table(name, lookups.get(name, [])), self.folder / f"{name}.parquet")
 
     def send(self, rows):
-        pq.write_table(arrow_table(self.table, rows), self.folder / "uploading")
-        (self.folder / "uploading").rename(self.inbox / f"{len(list(self.inbox.iterdir()))}.parquet")
+        """Deliver one file. Each is dated a month before the last, as if it had been stuck on its way."""
+        number, upload = len(list(self.inbox.iterdir())), self.folder / "uploading"
+        pq.write_table(arrow_table(self.table, rows), upload)
+        os.utime(upload, (0, (NOON - timedelta(days=30 * number)).timestamp()))
+        upload.rename(self.inbox / f"{number}.parquet")
         return self
 
     def resume(self):
@@ -59,7 +67,7 @@ def crash_after_writing(monkeypatch):
 
 
 def event(line_no, ticks, event_type, laps):
-    return {"race_id": 1, "driver_index": 0, "line_no": line_no, "event_ticks": ticks, "event_type": event_type, "laps": laps}
+    return CAR | {"line_no": line_no, "event_ticks": ticks, "event_type": event_type, "laps": laps}
 
 
 @pytest.mark.parametrize("query", SUBJECTS["Streams"])
@@ -99,7 +107,8 @@ def test_a_car_in_the_box_is_reported_until_it_leaves(spark, tmp_path):
 
 def test_a_late_race_joins_two_nights(spark, tmp_path):
     feed = Feed(spark, hosts.stream_race_nights, tmp_path, {})
-    races = [{"race_id": hour, "host": "Cup", "track_id": 1, "utc_start_time": NOON.replace(hour=hour)} for hour in [1, 3, 2]]
+    cup = {"host": "Cup", "track_id": 1}
+    races = [cup | {"race_id": hour, "utc_start_time": NOON.replace(hour=hour)} for hour in [1, 3, 2]]
     assert values(feed.send(races[:2]).resume(), "race_count") == [1, 1]
     assert values(feed.send(races[2:]).resume(), "race_count", "track_count") == [(3, 1)]
 
@@ -110,7 +119,7 @@ def test_a_running_stream_publishes_a_lap_once_both_crossings_are_in(spark, tmp_
     running = timing.start_lap_times(checkpoints, str(feed.output), every="100 milliseconds")
     try:
         for lap, published in [(2, []), (1, [30.0]), (2, [30.0])]:
-            feed.send([{"race_id": 1, "driver_index": 0, "lap": lap, "cp": 0, "cp_ticks": 300_000 * lap, "sent_at": NOON}])
+            feed.send([CAR | {"lap": lap, "cp": 0, "cp_ticks": 300_000 * lap, "sent_at": NOON}])
             running.processAllAvailable()
             assert values(timing.read_lap_times(spark, str(feed.output)), "lap_time") == published
     finally:
