@@ -38,7 +38,7 @@ ARGUMENTS = {
 def convert(args: argparse.Namespace) -> None:
     """Convert exported files to CSV tables."""
     kind = KINDS[args.kind]
-    counts = convert_to_csv(kind, read_deliveries(build_session(), args.input, kind.pattern), args.output)
+    counts = convert_to_csv(kind, _read(kind, args.input), args.output)
     counts.groupBy("table_name").sum("row_count").toDF("table", "rows").orderBy("table").show(truncate=False)
 
 
@@ -49,7 +49,7 @@ def combine(args: argparse.Namespace) -> None:
 
 def sheets(args: argparse.Namespace) -> None:
     """Write a CSV lap sheet for each logged race."""
-    export_sheets(parse_logs(read_deliveries(build_session(), args.logs, LOGS.pattern)), args.output)
+    export_sheets(parse_logs(_read(LOGS, args.logs)), args.output)
 
 
 def import_files(args: argparse.Namespace) -> None:
@@ -60,7 +60,7 @@ def import_files(args: argparse.Namespace) -> None:
 def update(args: argparse.Namespace) -> None:
     """Merge new and corrected files into maintained tables."""
     store = _open_store(args)
-    store.apply(read_deliveries(store.spark, args.input, store.kind.pattern), f"run-{args.batch}")
+    store.apply(_read(store.kind, args.input), f"run-{args.batch}")
 
 
 def watch(args: argparse.Namespace) -> None:
@@ -94,10 +94,19 @@ def list_queries(_: argparse.Namespace) -> None:
             print(f"  {query.__name__:26}{query.__doc__.splitlines()[0]}")
 
 
+def _read(kind: FileKind, path: str) -> DataFrame:
+    """The deliveries at ``path``. Finding none is a mistake that must not replace earlier output with nothing."""
+    try:
+        deliveries = read_deliveries(build_session(), path, kind.pattern)
+    except AnalysisException as error:
+        raise argparse.ArgumentError(None, f"cannot read {path}: {error.getCondition()}") from error
+    if deliveries.isEmpty():
+        raise argparse.ArgumentError(None, f"no {kind.pattern} files in {path}")
+    return deliveries
+
+
 def _read_both_kinds(args: argparse.Namespace) -> tuple[DataFrame, ParsedLogs]:
-    spark = build_session()
-    documents = current_documents(read_deliveries(spark, args.results, RESULTS.pattern))
-    return documents, parse_logs(read_deliveries(spark, args.logs, LOGS.pattern))
+    return current_documents(_read(RESULTS, args.results)), parse_logs(_read(LOGS, args.logs))
 
 
 def _open_store(args: argparse.Namespace) -> RaceStore:
@@ -118,13 +127,16 @@ COMMANDS = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. Missing arguments end the process with a usage message before Spark is started."""
+    """Run one command. Missing arguments or missing input end the process with a usage message."""
     parser = argparse.ArgumentParser(prog="pitwall", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (action, arguments) in COMMANDS.items():
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
-        command.set_defaults(action=action)
+        command.set_defaults(action=action, fail=command.error)
         for argument in arguments:
             command.add_argument(argument, **ARGUMENTS[argument])
     args = parser.parse_args(argv)
-    args.action(args)
+    try:
+        args.action(args)
+    except argparse.ArgumentError as error:
+        args.fail(str(error))

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -10,6 +11,7 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
 
     Spark splits a skewed join only if both sides come straight out of a shuffle of the join's own. An
     aggregate is already partitioned by its keys and would pin every hot key to one task, so the summary
-    gives up that partitioning first. Spark broadcasts it only if it measures small enough.
+    gives up that partitioning first. It is spread by another hash of the keys and not in turns, so that a task
+    that is run again sends each row where it went before.
     """
-    return rows.join(summary.hint("rebalance"), list(keys), how)
+    return rows.join(summary.repartition(F.xxhash64(*keys)), list(keys), how)

@@ -7,7 +7,7 @@ and no race or driver is ever gathered in one task.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.sources.tables import DRIVE
@@ -66,6 +66,10 @@ def sectors(checkpoints: DataFrame, races: DataFrame, tracks: DataFrame) -> Data
     Passes are first folded into one row per lap, which holds as many as the track has checkpoints, so the
     layout is looked up once per lap.
     """
+
+    def ticks_at(cp: Column) -> Column:
+        return F.array_max(F.filter("passes", lambda passed: passed["cp"] == cp)["cp_ticks"])
+
     closes = F.col("closes")
     roles = F.when(F.col("cp") == 0, F.lit([False, True])).otherwise(F.lit([False]))
     laps = (
@@ -73,15 +77,15 @@ def sectors(checkpoints: DataFrame, races: DataFrame, tracks: DataFrame) -> Data
         .withColumn("closes", F.explode(roles))
         .groupBy(*DRIVE, (F.col("lap") - closes.cast("int")).alias("lap"))
         .agg(
-            F.map_from_entries(F.collect_set(F.when(~closes, F.struct("cp", "cp_ticks")))).alias("passes"),
+            F.collect_set(F.when(~closes, F.struct("cp", "cp_ticks"))).alias("passes"),
             F.max(F.when(closes, F.col("cp_ticks"))).alias("close_ticks"),
         )
     )
     starts = F.col("sector_to_checkpoint")
     layouts = races.join(tracks, "track_id").select("race_id", "track_id", starts)
     next_sector = F.col("sector") + 1
-    end = F.when(next_sector < F.array_size(starts), F.try_element_at("passes", starts[next_sector]))
-    ticks = end.otherwise(F.col("close_ticks")) - F.try_element_at("passes", "first_cp")
+    end = F.when(next_sector < F.array_size(starts), ticks_at(starts[next_sector])).otherwise(F.col("close_ticks"))
+    ticks = end - ticks_at(F.col("first_cp"))
     return (
         laps.join(layouts, "race_id")
         .select("*", F.posexplode(starts).alias("sector", "first_cp"))

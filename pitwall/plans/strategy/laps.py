@@ -40,7 +40,7 @@ def is_regular_lap() -> Column:
 def with_car_condition(laps: DataFrame, compounds: DataFrame, races: DataFrame) -> DataFrame:
     """Add tire and fuel percentages, and the columns of the race, which are null if it is unknown."""
     wear_limits = compounds.groupBy("race_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("tire_compound", "max_wear"))).alias("wear_limits")
+        F.map_from_entries(F.collect_set(F.struct("tire_compound", "max_wear"))).alias("wear_limits")
     )
     return with_percentages(join_summary(laps, races.join(wear_limits, "race_id", "full"), ["race_id"], "left"))
 

@@ -19,6 +19,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A megabyte of compressed race files is seconds of work, too much for one task while cores are idle.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Exported files are about 10 KB each. At the default of 4 MB per file, a task would read just 32 of them.
+    "spark.sql.files.openCostInBytes": "256k",
     # Spark guesses sizes from files, which the feed's tables outgrow some twentyfold in memory. Trust a guess
     # only for tiny tables; anything larger is broadcast only after its shuffle has measured it.
     "spark.sql.autoBroadcastJoinThreshold": "512k",

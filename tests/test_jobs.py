@@ -51,6 +51,15 @@ def test_missing_arguments_give_the_usage(capsys, arguments):
     assert "usage:" in capsys.readouterr().err
 
 
+@pytest.mark.parametrize("folder", ["only-logs", "nowhere"])
+def test_missing_input_gives_the_usage_and_writes_nothing(spark, tmp_path, capsys, folder):
+    put(tmp_path, {"only-logs/a.log": LOG})
+    with pytest.raises(SystemExit):
+        run("convert", "results", tmp_path / folder, tmp_path / "out")
+    assert "usage:" in capsys.readouterr().err
+    assert not (tmp_path / "out").exists()
+
+
 def test_every_query_is_listed(capsys):
     run("list")
     assert set(QUERIES) <= set(capsys.readouterr().out.split())
