@@ -4,10 +4,11 @@ import argparse
 from collections.abc import Sequence
 from inspect import signature
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from pitwall.catalog import QUERIES, SUBJECTS
-from pitwall.jobs.convert import LOGS, RESULTS, convert_to_csv
+from pitwall.jobs.convert import LOGS, RESULTS, FileKind, convert_to_csv
 from pitwall.jobs.exports import export_combined_laps, export_sheets
 from pitwall.jobs.feed_import import write_feed_tables
 from pitwall.jobs.race_store import RaceStore
