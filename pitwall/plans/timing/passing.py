@@ -4,22 +4,23 @@ The points of a race, its (lap, checkpoint) pairs, are numbered as steps. An ove
 changing places from one step to the next. Where a car's time is missing, an interpolated one stands in,
 and drawing level counts as a change of places, so no overtake can hide in a gap or behind a tie. A change
 that rests on such a stand-in or tie is only a lead: it is settled from the two cars' measured times.
+
+Each drive travels as one row. Its size follows the length of the race and not the size of the field.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.functions.car import PIT_IN
 from pitwall.functions.clock import seconds
 from pitwall.operators.pairs import inversions
 from pitwall.operators.races import in_competition
-from pitwall.operators.spans import distinct_passes
-from pitwall.plans.timing.trace import POINT
+from pitwall.operators.spans import timed
 from pitwall.session import materialize
 from pitwall.sources.tables import DRIVE, read_tables
 
 PAIR = ["race_id", "passer", "passed"]
-OVERTAKE = [*PAIR, "lap", "cp", "passer_ticks", "passed_ticks", "passed_before"]
+OVERTAKE = [*PAIR, "step", "passer_ticks", "passed_ticks", "passed_before"]
 
 
 def find_overtakes(checkpoints: DataFrame, races: DataFrame, car_events: DataFrame) -> DataFrame:
@@ -28,10 +29,11 @@ def find_overtakes(checkpoints: DataFrame, races: DataFrame, car_events: DataFra
     Cars are compared on the same lap, so lapping is no overtake. ``during_stop`` tells whether the passed
     car entered its pit box in between.
     """
-    trace = materialize(_numbered_trace(in_competition(distinct_passes(checkpoints), races)), "race-trace")
-    changes = materialize(_changes_of_place(trace), "changes-of-place")
+    courses = materialize(in_competition(_courses(checkpoints), races), "courses")
+    traces = materialize(_traces(checkpoints, courses), "traces")
+    changes = materialize(_changes_of_place(traces), "changes-of-place")
     leads = changes.filter(~F.col("certain")).select(*PAIR).distinct()
-    found = changes.filter("certain").select(*OVERTAKE).union(_settle(leads, trace))
+    found = changes.filter("certain").select(*OVERTAKE).union(_settle(leads, traces))
 
     stops = (
         car_events.filter(F.col("event_type") == PIT_IN)
@@ -39,43 +41,65 @@ def find_overtakes(checkpoints: DataFrame, races: DataFrame, car_events: DataFra
         .agg(F.collect_set("event_ticks").alias("stops"))
     )
     stopped = F.exists("stops", lambda ticks: (ticks > F.col("passed_before")) & (ticks <= F.col("passed_ticks")))
-    return found.join(stops, ["race_id", "passed"], "left").select(
-        *PAIR,
-        "lap",
-        "cp",
-        seconds(F.col("passed_ticks") - F.col("passer_ticks")).alias("margin"),
-        F.coalesce(stopped, F.lit(False)).alias("during_stop"),
+    step, steps_per_lap = F.col("step"), F.array_size("cps")
+    return (
+        found.join(stops, ["race_id", "passed"], "left")
+        .join(courses, "race_id")
+        .select(
+            *PAIR,
+            F.get("laps", F.floor(step / steps_per_lap).cast("int")).alias("lap"),
+            F.get("cps", step % steps_per_lap).alias("cp"),
+            seconds(F.col("passed_ticks") - F.col("passer_ticks")).alias("margin"),
+            F.coalesce(stopped, F.lit(False)).alias("during_stop"),
+        )
     )
 
 
-def _numbered_trace(passes: DataFrame) -> DataFrame:
-    step = F.row_number().over(Window.partitionBy("race_id").orderBy("lap", "cp"))
-    return passes.join(passes.select(*POINT).distinct().withColumn("step", step), POINT)
+def _courses(checkpoints: DataFrame) -> DataFrame:
+    """Per race, the ``laps`` and the ``cps`` that occur, in order. Steps count through both, from 0."""
+    in_order = (F.sort_array(F.collect_set(name)).alias(f"{name}s") for name in ["lap", "cp"])
+    return timed(checkpoints).groupBy("race_id").agg(*in_order)
 
 
-def _changes_of_place(trace: DataFrame) -> DataFrame:
-    along = Window.partitionBy(*DRIVE).orderBy("step")
-    hops = trace.withColumns(
-        {"from_step": F.lag("step").over(along), "from_ticks": F.lag("cp_ticks").over(along)}
-    ).withColumnRenamed("step", "to_step")
-    length = F.col("to_step") - F.col("from_step")
+def _traces(checkpoints: DataFrame, courses: DataFrame) -> DataFrame:
+    """Per drive, its ``passes`` in order, each with ``step`` and ``ticks``."""
 
-    def ticks_at(step: Column) -> Column:
-        elapsed = (F.col("cp_ticks") - F.col("from_ticks")) * (step - F.col("from_step"))
-        return F.col("from_ticks") + F.call_function("div", elapsed, length)
+    def numbered(passed: Column) -> Column:
+        lap_offset, cp_offset = F.array_position("laps", passed["lap"]) - 1, F.array_position("cps", passed["cp"]) - 1
+        step = lap_offset * F.array_size("cps") + cp_offset
+        return F.struct(step.cast("int").alias("step"), passed["cp_ticks"].alias("ticks"))
 
-    moves = hops.withColumn("step", F.explode(F.sequence(F.col("from_step") + 1, "to_step"))).select(
-        *DRIVE,
-        "step",
-        "lap",
-        "cp",
-        ticks_at(F.col("step") - 1).alias("before"),
-        ticks_at(F.col("step")).alias("after"),
-        (length == 1).alias("measured"),
+    drives = timed(checkpoints).groupBy(*DRIVE).agg(F.collect_set(F.struct("lap", "cp", "cp_ticks")).alias("passes"))
+    return drives.join(courses, "race_id").select(*DRIVE, F.sort_array(F.transform("passes", numbered)).alias("passes"))
+
+
+def _moves(traces: DataFrame) -> DataFrame:
+    """Each car's time ``before`` and ``after`` every step from its first pass to its last, ``measured`` or not."""
+    start, end = F.col("start"), F.col("end")
+    length = end["step"] - start["step"]
+
+    def ticks_at(step: Column) -> Column:
+        elapsed = (end["ticks"] - start["ticks"]) * (step - start["step"])
+        return start["ticks"] + F.call_function("div", elapsed, length)
+
+    hops = F.transform("passes", lambda passed, i: F.struct(F.get("passes", i - 1).alias("start"), passed.alias("end")))
+    return (
+        traces.select(*DRIVE, F.inline(hops))
+        .withColumn("step", F.explode(F.sequence(start["step"] + 1, end["step"])))
+        .select(
+            *DRIVE,
+            "step",
+            ticks_at(F.col("step") - 1).alias("before"),
+            ticks_at(F.col("step")).alias("after"),
+            (length == 1).alias("measured"),
+        )
     )
+
+
+def _changes_of_place(traces: DataFrame) -> DataFrame:
     # Cars that were level keep their order, and cars that draw level reverse it.
     swaps = inversions(
-        moves,
+        _moves(traces),
         ["race_id", "step"],
         before=[F.asc("before"), F.asc("after"), F.asc("driver_index")],
         after=[F.asc("after"), F.desc("before"), F.asc("driver_index")],
@@ -85,8 +109,7 @@ def _changes_of_place(trace: DataFrame) -> DataFrame:
         "race_id",
         riser["driver_index"].alias("passer"),
         faller["driver_index"].alias("passed"),
-        "riser.lap",
-        "riser.cp",
+        "step",
         riser["after"].alias("passer_ticks"),
         faller["after"].alias("passed_ticks"),
         faller["before"].alias("passed_before"),
@@ -94,23 +117,27 @@ def _changes_of_place(trace: DataFrame) -> DataFrame:
     )
 
 
-def _settle(leads: DataFrame, trace: DataFrame) -> DataFrame:
+def _settle(leads: DataFrame, traces: DataFrame) -> DataFrame:
     """The overtakes of these pairs that span more than one step; the others are already certain."""
 
-    def times_of(role: str) -> DataFrame:
-        return trace.withColumnsRenamed({"driver_index": role, "cp_ticks": f"{role}_ticks"})
+    def after_its_gap(passed: Column, index: Column) -> Column:
+        missed = passed["step"] - F.coalesce(F.get("passes", index - 1)["step"] + 1, F.lit(0))
+        return F.array_append(F.array_repeat(F.lit(None).cast("bigint"), missed), passed["ticks"])
 
-    told_apart = (
-        leads.join(times_of("passer"), ["race_id", "passer"])
-        .join(times_of("passed").drop("lap", "cp"), ["race_id", "passed", "step"])
-        .filter(F.col("passer_ticks") != F.col("passed_ticks"))
-    )
-    along = Window.partitionBy(*PAIR).orderBy("step")
-    ahead = F.col("passer_ticks") < F.col("passed_ticks")
-    across_gap = F.lag("step").over(along) < F.col("step") - 1
-    got_ahead = ahead & ~F.lag(ahead).over(along) & across_gap
-    compared = told_apart.withColumns({"passed_before": F.lag("passed_ticks").over(along), "got_ahead": got_ahead})
-    return compared.filter("got_ahead").select(*OVERTAKE)
+    def side_by_side(ticks: Column, step: Column) -> Column:
+        return F.struct(step.alias("step"), ticks.alias("passer"), F.get("passed_times", step).alias("passed"))
+
+    def overtake(now: Column, index: Column) -> Column:
+        then = F.get("told_apart", index - 1)
+        swapped = (then["passer"] > then["passed"]) & (now["passer"] < now["passed"])
+        return F.when(swapped & (then["step"] < now["step"] - 1), now.withField("passed_before", then["passed"]))
+
+    times_by_step = traces.select(*DRIVE, F.flatten(F.transform("passes", after_its_gap)))
+    for role in ["passer", "passed"]:
+        leads = leads.join(times_by_step.toDF("race_id", role, f"{role}_times"), ["race_id", role])
+    told_apart = F.filter(F.transform("passer_times", side_by_side), lambda at: at["passer"] != at["passed"])
+    compared = leads.select(*PAIR, told_apart.alias("told_apart"))
+    return compared.select(*PAIR, F.inline(F.array_compact(F.transform("told_apart", overtake)))).toDF(*OVERTAKE)
 
 
 def overtakes(spark: SparkSession, data_dir: str) -> DataFrame:

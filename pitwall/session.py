@@ -43,8 +43,18 @@ def build_session(app_name: str = "pitwall", settings: Mapping[str, str] | None
     return spark
 
 
-def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = SQL_DEFAULTS) -> list[str]:
-    """Set each of ``defaults`` that the session does not set itself, and return the keys set."""
+def apply_defaults(spark: SparkSession) -> None:
+    """Give the session those of ``SQL_DEFAULTS`` that it lacks. A local one also gets a shuffle partition per core."""
+    _set_missing(spark, SQL_DEFAULTS)
+    if _is_local(spark):
+        _set_missing(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.conf.get("spark.master").startswith("local")
+
+
+def _set_missing(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
     missing = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in missing:
         spark.conf.set(key, defaults[key])
@@ -53,8 +63,8 @@ def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = SQL_DEFAUL
 
 @contextmanager
 def temporary_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Like :func:`apply_defaults`, for the length of a ``with`` block."""
-    added = apply_defaults(spark, defaults)
+    """Set those of ``defaults`` that the session lacks, for the length of a ``with`` block."""
+    added = _set_missing(spark, defaults)
     try:
         yield
     finally:
@@ -70,7 +80,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     """
     root = spark.conf.get(CHECKPOINT_DIR, None)
     if not root:
-        if not spark.conf.get("spark.master").startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
         root = tempfile.mkdtemp(prefix="pitwall-")
         spark.conf.set(CHECKPOINT_DIR, root)

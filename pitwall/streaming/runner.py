@@ -42,7 +42,5 @@ def _start(
 ) -> StreamingQuery:
     """Run a batch ``every`` interval, such as ``"10 seconds"``, or else work off what has arrived and stop."""
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    # State partitions are fixed at the first start and never coalesced, so by default there is one per core.
-    defaults = {**STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with temporary_defaults(spark, defaults):
+    with temporary_defaults(spark, STATE_DEFAULTS):
         return writer.option("checkpointLocation", f"{output_dir}/checkpoints/{name}").start()
