@@ -40,8 +40,10 @@ def time_stretches(passes: DataFrame, car_events: DataFrame) -> DataFrame:
 
     ``ticks`` is null where that pass is missing or laps away, or where the car stopped in its pit box.
     """
-    lost_hit_points = (F.col("hit_points_start") - F.col("hit_points_end")).alias("damage")
-    damage = feed_laps(car_events).groupBy(*DRIVE).agg(F.collect_list(F.struct("lap", lost_hit_points)).alias("laps"))
+    # A car that gained hit points was repaired in a stop whose events were lost, so its damage is unknown.
+    lost = (F.col("hit_points_start") - F.col("hit_points_end")).alias("damage")
+    damaged = feed_laps(car_events).select(*LAP, lost).filter(F.col("damage") >= 0)
+    damage = damaged.groupBy(*DRIVE).agg(F.map_from_entries(F.collect_list(F.struct("lap", "damage"))).alias("damage"))
     pits = car_events.filter(is_pit_event("event_type")).groupBy(*DRIVE).agg(F.collect_set("event_ticks").alias("pits"))
 
     along = Window.partitionBy(*DRIVE).orderBy("lap", "cp")
@@ -50,7 +52,7 @@ def time_stretches(passes: DataFrame, car_events: DataFrame) -> DataFrame:
     within_the_lap = to["lap"] == F.col("lap") + (to["cp"] == 0).cast("int")
     return (
         passes.withColumn("to", F.lead(F.struct("lap", "cp", "cp_ticks")).over(along))
-        .join(damage.select(*DRIVE, F.map_from_entries("laps").alias("damage")), DRIVE, "left")
+        .join(damage, DRIVE, "left")
         .join(pits, DRIVE, "left")
         .select(
             *passes.columns,

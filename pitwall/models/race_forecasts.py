@@ -35,13 +35,19 @@ def with_past_outcomes(entries: DataFrame, **outcomes: Column) -> DataFrame:
 
 
 def entries_with_form(races: DataFrame, entrants: DataFrame, ranking: DataFrame) -> DataFrame:
-    """The entrants of competitive races with the number of ``cars``, their ``place`` and their ``form`` beforehand.
+    """Each account in a competitive race, with the number of ``cars``, its ``place`` and its ``form`` beforehand.
 
-    Form is the mean of a player's earlier finishes, on a scale from +0.5 for a win to -0.5 for last place.
+    Form is the mean of a player's earlier finishes, on a scale from +0.5 for a win to -0.5 for last place. An
+    account that is entered twice gets its better grid slot, whichever of the two went on to finish ahead.
     """
-    places = player_results(races, entrants, ranking).select(*DRIVE, "place")
-    placed = entrants.select(*DRIVE, "steam_id", "start_position").join(places, DRIVE, "left")
-    sizes = entrants.groupBy("race_id").agg(F.count("*").alias("cars"))
+    places = player_results(races, entrants, ranking).select("race_id", "steam_id", "place")
+    placed = (
+        entrants.filter(F.col("steam_id").isNotNull())
+        .groupBy("race_id", "steam_id")
+        .agg(F.min("start_position").alias("start_position"))
+        .join(places, ["race_id", "steam_id"], "left")
+    )
+    sizes = entrants.groupBy("race_id").agg(F.count("*").alias("cars"), F.count_if("ai").alias("computers"))
     starts = competitive(races).select("race_id", "utc_start_time").join(sizes, "race_id")
     entries = materialize(join_summary(placed, starts, ["race_id"]), "entries")
 
@@ -57,15 +63,13 @@ def forecast_podiums(
     """Each player's chance of a top-three finish, from the grid, the field's size and their form against its form."""
     cars, place, slot = F.col("cars"), F.col("place"), F.col("start_position")
     entries = materialize(entries_with_form(races, entrants, ranking), "form")
-    fields = entries.groupBy("race_id").agg(
-        F.sum("form").alias("field_form"), F.avg(F.col("steam_id").isNull().cast("int")).alias("computer_share")
-    )
+    fields = entries.groupBy("race_id").agg(F.sum("form").alias("field_form"))
     placed = entries.filter(place.isNotNull()).withColumn("podium", place <= PODIUM_PLACES)
     results = join_summary(placed, fields, ["race_id"])
     features = {
         "field_size": F.log(cars),
         "room_for_all": cars <= PODIUM_PLACES,
-        "computer_share": F.col("computer_share"),
+        "computer_share": F.col("computers") / cars,
         "grid_depth": F.log(slot / cars),
         "starts_on_podium": slot <= PODIUM_PLACES,
         "no_grid_slot": slot.isNull(),

@@ -21,8 +21,12 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Exported files are about 10 KB each. At the default of 4 MB per file, a task would read just 32 of them.
     "spark.sql.files.openCostInBytes": "256k",
-    # Spark guesses sizes from files, which the feed's tables outgrow some twentyfold in memory. Trust a guess
-    # only for tiny tables; anything larger is broadcast only after its shuffle has measured it.
+}
+
+# Spark guesses sizes from files, which the feed's tables outgrow many times over in memory. Trust a guess only
+# for tiny tables; anything larger is broadcast only after its shuffle has measured it. A session that sets
+# either limit keeps its own policy.
+BROADCAST_DEFAULTS = {
     "spark.sql.autoBroadcastJoinThreshold": "512k",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
 }
@@ -30,7 +34,7 @@ SQL_DEFAULTS = {
 APPLICATION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Recording the Python line behind every column expression doubles the time that it takes to build a plan.
+    # Recording the Python line behind every column expression costs several more calls into the JVM for each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -44,8 +48,10 @@ def build_session(app_name: str = "pitwall", settings: Mapping[str, str] | None
 
 
 def apply_defaults(spark: SparkSession) -> None:
-    """Give the session those of ``SQL_DEFAULTS`` that it lacks. A local one also gets a shuffle partition per core."""
+    """Give the session the planner settings that it lacks. A local one also gets a shuffle partition per core."""
     _set_missing(spark, SQL_DEFAULTS)
+    if all(spark.conf.get(key, None) is None for key in BROADCAST_DEFAULTS):
+        _set_missing(spark, BROADCAST_DEFAULTS)
     if _is_local(spark):
         _set_missing(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
 
@@ -90,8 +96,8 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder and read it back.
 
-    This cuts the lineage in a way that survives lost executors. It also gives Spark the table's true
-    size, so later joins broadcast it only when it really is small.
+    This cuts the lineage in a way that survives lost executors. Later joins also start from the table's size
+    on disk instead of an estimate that has compounded over the plan.
     """
     path = scratch_folder(rows.sparkSession, label)
     rows.write.parquet(path, partitionBy=partition_by)

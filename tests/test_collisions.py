@@ -68,6 +68,7 @@ def test_every_flagged_lap_is_reported_once(spark, folders, data):
     laps = {(row.race_id, row.driver_index, row.lap) for row in found}
     assert len(laps) == len(found) and laps >= flagged
     for row in found:
+        assert row.hit_points_lost is None or row.hit_points_lost >= 0
         if row.verdict != "solo":
             assert (row.race_id, row.other_driver_index, row.other_lap) in laps
             assert row.other_driver_index != row.driver_index and 0 <= row.score <= 1

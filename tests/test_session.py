@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from pitwall.session import CHECKPOINT_DIR, materialize, scratch_folder, temporary_defaults
+from pitwall.session import CHECKPOINT_DIR, apply_defaults, materialize, scratch_folder, temporary_defaults
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
@@ -24,3 +24,10 @@ def test_defaults_give_way_to_the_session_and_are_taken_back(spark):
     with temporary_defaults(spark, {"spark.sql.shuffle.partitions": "3", "pitwall.example": "on"}):
         assert [spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("pitwall.example")] == ["8", "on"]
     assert spark.conf.get("pitwall.example", None) is None
+
+
+def test_a_session_that_forbids_broadcasts_is_left_that_way(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    apply_defaults(session)
+    assert session.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None) is None
