@@ -52,7 +52,7 @@ def laps_with_positions(checkpoints: DataFrame, entrants: DataFrame) -> DataFram
 
 def mark_best_sectors(checkpoints: DataFrame, races: DataFrame, tracks: DataFrame) -> DataFrame:
     """Sector times, marked where they equal the driver's best or anybody's best of the race."""
-    driven = sectors(checkpoints, races, tracks)
+    driven = materialize(sectors(checkpoints, races, tracks).drop("track_id"), "sectors")
     race_bests = driven.groupBy("race_id", "sector").agg(F.min("ticks").alias("race_best"))
     return join_summary(driven, race_bests, ["race_id", "sector"]).select(
         *DRIVE,
