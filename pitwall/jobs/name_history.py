@@ -10,7 +10,7 @@ from pitwall.functions.clock import epoch_hour, instant
 from pitwall.operators.joins import join_summary
 from pitwall.operators.ordered import max_before, min_after, sum_after, sum_before, with_running
 from pitwall.session import materialize, scratch_folder
-from pitwall.sources.batches import read_batches, read_current, write_batch
+from pitwall.sources.batches import read_batch, read_batches, read_current, write_batch
 from pitwall.sources.tables import DRIVE, read_tables
 
 IDENTITY = ["driver_name", "clan", "flag"]
@@ -73,7 +73,7 @@ class NameHistory:
         path = f"{self.root}/sightings"
         write_batch(find_sightings(races, entrants), batch, path)
         stored = read_batches(self.spark, path, before=batch + 1)
-        seen_now = stored.filter(F.col("batch") == batch).select("steam_id").distinct()
+        seen_now = read_batch(self.spark, path, batch).select("steam_id").distinct()
         affected = join_summary(stored.drop("batch"), seen_now, ["steam_id"], "left_semi").distinct()
         write_batch(build_versions(affected), batch, f"{self.root}/versions")
 

@@ -36,12 +36,16 @@ def _to_next(passes: DataFrame, within: Sequence[str], counter: str) -> DataFram
         F.max(F.when(opens, F.col("cp_ticks"))).alias("open_ticks"),
         F.max(F.when(~opens, F.col("cp_ticks"))).alias("close_ticks"),
         F.max(F.when(opens, F.col("lap_c_flag"))).alias("c_flag"),
+        F.max("sent_at").alias("known_at"),
     )
     return spans.withColumn("ticks", F.col("close_ticks") - F.col("open_ticks"))
 
 
 def lap_spans(checkpoints: DataFrame) -> DataFrame:
-    """Every lap with a known crossing: ``open_ticks``, ``close_ticks``, the ``ticks`` between, and its ``c_flag``."""
+    """Every lap with a known crossing: ``open_ticks``, ``close_ticks`` and the ``ticks`` between.
+
+    ``c_flag`` holds the lap's own flags, and ``known_at`` is when the later of its crossings was sent.
+    """
     return _to_next(line_crossings(checkpoints), DRIVE, "lap")
 
 

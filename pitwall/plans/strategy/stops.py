@@ -79,15 +79,18 @@ def locate_pit_boxes(car_events: DataFrame, races: DataFrame) -> DataFrame:
     """
     booked = book_pit_events(as_events(car_events).distinct(), DRIVE)
     entries = booked.filter((F.col("type") == PIT_IN) & F.col("before_line").isNotNull())
-    before, after = F.count_if("before_line"), F.count_if(~F.col("before_line"))
+    per_race = entries.groupBy("race_id").agg(
+        F.count_if("before_line").alias("before"), F.count_if(~F.col("before_line")).alias("after")
+    )
+    before, after = F.sum("before"), F.sum("after")
     return (
-        with_track(entries, races)
+        with_track(per_race, races)
         .groupBy("track_id")
         .agg(
             before.alias("stops_before"),
             after.alias("stops_after"),
             F.when(before > after, "before").when(before < after, "after").otherwise("unclear").alias("side"),
-            (F.greatest(before, after) / F.count("*")).alias("agreement"),
+            (F.greatest(before, after) / (before + after)).alias("agreement"),
         )
     )
 

@@ -8,5 +8,5 @@ Hosts send rows days late and every row counts, so no job sets a watermark. Stat
 evicted. It lives in RocksDB under small keys, or in the output table itself.
 
 Spark runs a stateful stream without adaptive execution and would not split a join on a hot race there. So
-races are looked up outside the stateful part: beforehand, in a stateless stream, or in the batch handler.
+races are looked up outside the stateful part: in a stateless stream before it, or in the batch handler.
 """

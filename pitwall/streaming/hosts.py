@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pitwall.functions.car import PIT_IN
 from pitwall.functions.clock import SECONDS_PER_HOUR, epoch_hour, instant, later_by_over
 from pitwall.session import scratch_folder
-from pitwall.sources.batches import latest_batch, read_batches, read_current, write_batch
+from pitwall.sources.batches import latest_batch, read_batch, read_batches, read_current, write_batch
 from pitwall.sources.tables import DRIVE, read_table, stream_table
 from pitwall.streaming.runner import append_to_table, follow_table, for_each_change
 
@@ -92,10 +92,10 @@ def start_race_nights(races: DataFrame, output_dir: str, every: str | None = Non
     )
 
     def update_nights(changed: DataFrame, batch: int) -> None:
-        write_batch(changed, batch, f"{output_dir}/{HOST_HOURS}")
-        stored = read_batches(races.sparkSession, f"{output_dir}/{HOST_HOURS}")
-        hosts = stored.filter(F.col("batch") == batch).select("host").distinct()
-        affected = latest_batch(stored.join(hosts, "host", "left_semi"), ["host", "hour"])
+        spark, path = races.sparkSession, f"{output_dir}/{HOST_HOURS}"
+        write_batch(changed, batch, path)
+        hosts = read_batch(spark, path, batch).select("host").distinct()
+        affected = latest_batch(read_batches(spark, path).join(hosts, "host", "left_semi"), ["host", "hour"])
         write_batch(_chain_nights(affected), batch, f"{output_dir}/{RACE_NIGHTS}")
 
     return for_each_change(hours, update_nights, output_dir, RACE_NIGHTS, every)

@@ -7,72 +7,74 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitwall.functions.clock import seconds
-from pitwall.operators.races import in_competition, with_track
-from pitwall.operators.spans import line_crossings, timed
-from pitwall.session import cached, materialize, scratch_folder
-from pitwall.sources.batches import read_batches, read_current, write_batch
+from pitwall.operators.races import in_competition, with_player, with_track
+from pitwall.operators.spans import timed, timed_laps
+from pitwall.session import cached, scratch_folder
+from pitwall.sources.batches import latest_batch, read_batch, read_batches, read_current, write_batch
 from pitwall.sources.tables import DRIVE, read_table, read_tables, stream_table
-from pitwall.streaming.runner import append_to_table, follow_table, for_each_change
+from pitwall.streaming.runner import for_each_change
 
 LAP_TIMES = "lap_times"
+CLEAN_LAPS = "clean_laps"
 PERSONAL_BESTS = "personal_bests"
 RUNNING_ORDER = "running_order"
 
-LAP_TIME_SCHEMA = "race_id BIGINT, driver_index BIGINT, lap INT, lap_time DOUBLE, c_flag INT, known_at TIMESTAMP"
+PLAYER_ON_TRACK = ["track_id", "steam_id"]
+
+
+def _completed_laps(checkpoints: DataFrame) -> DataFrame:
+    """Each lap once, in the batch that brings its second crossing. A repeated crossing would emit it again."""
+    # Spark 4.1 cannot open a second state store in an aggregation's task. A struct key gets its own shuffle.
+    laps = timed_laps(checkpoints).withColumn("key", F.struct(*DRIVE, "lap")).dropDuplicates(["key"])
+    return laps.select(*DRIVE, "lap", seconds("ticks").alias("lap_time"), "c_flag", "known_at")
 
 
 def start_lap_times(checkpoints: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
     """Append a lap to ``lap_times`` as soon as both of its line crossings are in, in whichever order they came."""
-    lap = [*DRIVE, "lap"]
-    opening = line_crossings(checkpoints).dropDuplicates(lap)
-    closing = opening.select(
-        *DRIVE,
-        (F.col("lap") - 1).alias("lap"),
-        F.col("cp_ticks").alias("close_ticks"),
-        F.col("sent_at").alias("close_sent_at"),
-    )
-    ticks = F.col("close_ticks") - F.col("cp_ticks")
-    laps = (
-        opening.join(closing, lap)
-        .filter(ticks > 0)
-        .select(
-            *lap,
-            seconds(ticks).alias("lap_time"),
-            F.col("lap_c_flag").alias("c_flag"),
-            F.greatest("sent_at", "close_sent_at").alias("known_at"),
-        )
-    )
-    return append_to_table(laps, output_dir, LAP_TIMES, every)
+    append = partial(write_batch, path=f"{output_dir}/{LAP_TIMES}")
+    return for_each_change(_completed_laps(checkpoints), append, output_dir, LAP_TIMES, every)
 
 
 def read_lap_times(spark: SparkSession, output_dir: str) -> DataFrame:
     """The laps published so far."""
-    return spark.read.schema(LAP_TIME_SCHEMA).parquet(f"{output_dir}/{LAP_TIMES}")
+    return read_batches(spark, f"{output_dir}/{LAP_TIMES}").drop("batch")
 
 
 def start_personal_bests(
-    races: DataFrame, entrants: DataFrame, output_dir: str, every: str | None = None
+    checkpoints: DataFrame, races: DataFrame, entrants: DataFrame, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """From ``lap_times``, keep each player's best clean lap per track and their count of clean laps."""
-    drives = materialize(with_track(entrants.select(*DRIVE, "steam_id").dropna(), races), "drives")
-    bests = (
-        follow_table(races.sparkSession, output_dir, LAP_TIMES, LAP_TIME_SCHEMA)
-        .filter(F.col("c_flag") == 0)
-        .join(drives, DRIVE)
-        .groupBy("track_id", "steam_id")
-        .agg(
-            F.min(F.struct(F.col("lap_time").alias("best_lap"), *DRIVE, "lap")).alias("best"),
-            F.count("*").alias("clean_laps"),
+    """Keep each player's best clean lap per track, and their count of clean laps.
+
+    A batch appends its laps to ``clean_laps`` and merges them into the rows that earlier batches stored for
+    the same players and tracks, so replaying it counts nothing twice.
+    """
+    spark, laps_path, path = races.sparkSession, f"{output_dir}/{CLEAN_LAPS}", f"{output_dir}/{PERSONAL_BESTS}"
+
+    def update_bests(laps: DataFrame, batch: int) -> None:
+        write_batch(laps, batch, laps_path)
+        candidates = with_track(with_player(read_batch(spark, laps_path, batch), entrants), races).select(
+            *PLAYER_ON_TRACK, F.col("lap_time").alias("best_lap"), *DRIVE, "lap", F.lit(1).alias("clean_laps")
         )
-        .select("track_id", "steam_id", "best.*", "clean_laps")
+        bests = _best_laps(candidates)
+        if batch > 0:
+            stored = read_batches(spark, path, before=batch).join(bests, PLAYER_ON_TRACK, "left_semi")
+            bests = _best_laps(bests.unionByName(latest_batch(stored, PLAYER_ON_TRACK)))
+        write_batch(bests, batch, path)
+
+    clean_laps = _completed_laps(checkpoints).filter(F.col("c_flag") == 0)
+    return for_each_change(clean_laps, update_bests, output_dir, PERSONAL_BESTS, every)
+
+
+def _best_laps(candidates: DataFrame) -> DataFrame:
+    bests = candidates.groupBy(*PLAYER_ON_TRACK).agg(
+        F.min(F.struct("best_lap", *DRIVE, "lap")).alias("best"), F.sum("clean_laps").alias("clean_laps")
     )
-    store = partial(write_batch, path=f"{output_dir}/{PERSONAL_BESTS}")
-    return for_each_change(bests, store, output_dir, PERSONAL_BESTS, every)
+    return bests.select(*PLAYER_ON_TRACK, "best.*", "clean_laps")
 
 
 def read_personal_bests(spark: SparkSession, output_dir: str) -> DataFrame:
     """The personal bests as they stand."""
-    return read_current(spark, f"{output_dir}/{PERSONAL_BESTS}", ["track_id", "steam_id"])
+    return read_current(spark, f"{output_dir}/{PERSONAL_BESTS}", PLAYER_ON_TRACK)
 
 
 def start_running_order(
@@ -120,11 +122,11 @@ def stream_lap_times(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def stream_personal_bests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the lap times of a data folder's feed, and bring the personal bests up to date with them."""
+    """Bring the personal bests up to date with a data folder's feed."""
     output_dir = output_dir or scratch_folder(spark, "live-timing")
     races, entrants = read_tables(spark, data_dir, "races", "race_entrants")
-    start_lap_times(stream_table(spark, data_dir, "checkpoint_times"), output_dir).awaitTermination()
-    start_personal_bests(races, entrants, output_dir).awaitTermination()
+    checkpoints = stream_table(spark, data_dir, "checkpoint_times")
+    start_personal_bests(checkpoints, races, entrants, output_dir).awaitTermination()
     return read_personal_bests(spark, output_dir)
 
 

@@ -77,10 +77,9 @@ def test_shuffled_batches_with_restarts_and_a_crash(spark, folders, tmp_path, mo
     last, *rows = tables[feed.table]
     feed.send(rows[0::3]).resume()
     feed.send(rows[1::3])
-    if query is not timing.stream_lap_times:
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-            crash_after_writing(patch)
-            feed.resume()
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        crash_after_writing(patch)
+        feed.resume()
     feed.send(rows[2::3]).resume()
     feed.send([]).resume()
     assert_same_rows(feed.send([last]).resume().toArrow(), stated_result(folders["messy"], query.__name__))
