@@ -6,6 +6,8 @@ from pitwall.jobs.feed_import import import_race_files
 from pitwall.jobs.name_history import player_name_history
 from pitwall.jobs.quarantine import log_rejects, validate_result_files
 from pitwall.jobs.race_store import reconvert_changed_races
+from pitwall.jobs.race_tables import export_race_tables
+from pitwall.jobs.repair import repair_checkpoint_times
 from pitwall.models.collisions import attribute_collisions
 from pitwall.models.lap_forecasts import predict_lap_times, predict_pit_calls
 from pitwall.models.pace import pace_factors
@@ -13,13 +15,16 @@ from pitwall.models.pit_strategy import recommend_pit_strategy
 from pitwall.models.race_forecasts import predict_podiums, predict_retirements
 from pitwall.models.ratings import elo_ratings, player_strengths
 from pitwall.models.styles import driving_styles
+from pitwall.models.track_picks import recommend_tracks
 from pitwall.plans.archive.catalogue import race_file_inventory
+from pitwall.plans.archive.fields import profile_result_fields
 from pitwall.plans.archive.pairing import reconcile_rosters
 from pitwall.plans.logs.events import best_lap_time, lap_counter_faults, start_grid, telemetry_events
 from pitwall.plans.logs.laps import attribute_pit_events, lap_details
 from pitwall.plans.logs.lines import log_sections
 from pitwall.plans.logs.preamble import log_drivers, max_fuel, tire_compounds
 from pitwall.plans.players.careers import championship_standings, player_careers
+from pitwall.plans.players.retention import player_retention
 from pitwall.plans.players.rivals import head_to_head, racing_communities
 from pitwall.plans.results.classification import audit_rankings, race_classification
 from pitwall.plans.results.tables import (
@@ -32,6 +37,7 @@ from pitwall.plans.results.tables import (
     result_drivers,
 )
 from pitwall.plans.strategy.laps import feed_lap_details
+from pitwall.plans.strategy.losses import explain_race_gaps
 from pitwall.plans.strategy.stints import strategy_outcomes, tire_stints
 from pitwall.plans.strategy.stops import pit_box_locations, pit_stops, pit_time_loss, undercut_attempts
 from pitwall.plans.strategy.wear import damage_pace_cost, fuel_range, tire_degradation
@@ -39,6 +45,7 @@ from pitwall.plans.timing.battles import close_battles, lead_spells
 from pitwall.plans.timing.laps import feed_lap_results, lap_consistency, sector_times
 from pitwall.plans.timing.passing import overtakes
 from pitwall.plans.timing.quality import feed_completeness, suspected_shortcuts
+from pitwall.plans.timing.replay import race_replay
 from pitwall.plans.timing.trace import car_state_at_checkpoints, checkpoint_gaps
 from pitwall.plans.tracks.activity import activity_rollup, approx_active_players
 from pitwall.plans.tracks.outcomes import grid_advantage, overtaking_zones, retirement_hotspots
@@ -77,15 +84,18 @@ SUBJECTS = {
     "The file archive": [
         race_file_inventory,
         reconcile_rosters,
+        profile_result_fields,
     ],
     "Jobs that write tables": [
         convert_results,
         convert_logs,
         combine_laps,
         export_race_sheets,
+        export_race_tables,
         reload_exported_drivers,
         import_race_files,
         player_name_history,
+        repair_checkpoint_times,
         validate_result_files,
         log_rejects,
         reconvert_changed_races,
@@ -100,12 +110,14 @@ SUBJECTS = {
         suspected_shortcuts,
         feed_completeness,
         checkpoint_gaps,
+        race_replay,
         car_state_at_checkpoints,
     ],
     "Tires, fuel and pit stops": [
         feed_lap_details,
         tire_stints,
         strategy_outcomes,
+        explain_race_gaps,
         pit_stops,
         pit_time_loss,
         pit_box_locations,
@@ -130,6 +142,7 @@ SUBJECTS = {
     "Players": [
         player_careers,
         championship_standings,
+        player_retention,
         head_to_head,
         racing_communities,
     ],
@@ -144,6 +157,7 @@ SUBJECTS = {
         elo_ratings,
         player_strengths,
         driving_styles,
+        recommend_tracks,
     ],
     "Streams": [
         stream_lap_details,

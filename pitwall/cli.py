@@ -12,11 +12,12 @@ from pitwall.jobs.convert import LOGS, RESULTS, FileKind, convert_to_csv
 from pitwall.jobs.exports import export_combined_laps, export_sheets
 from pitwall.jobs.feed_import import write_feed_tables
 from pitwall.jobs.race_store import RaceStore
+from pitwall.jobs.race_tables import convert_per_race
 from pitwall.plans.logs.lines import ParsedLogs, parse_logs
 from pitwall.session import build_session
-from pitwall.sources.deliveries import read_deliveries, stream_deliveries
+from pitwall.sources.deliveries import read_deliveries
 from pitwall.sources.documents import current_documents
-from pitwall.streaming.files import start_conversion
+from pitwall.streaming.files import watch_folder
 
 KINDS = {"results": RESULTS, "logs": LOGS}
 
@@ -32,6 +33,7 @@ ARGUMENTS = {
     "query": {"choices": QUERIES, "metavar": "query", "help": "a name that 'list' shows"},
     "data": {"help": "the folder that holds the tables as <name>.parquet"},
     "--every": {"metavar": "INTERVAL", "help": "keep running with a batch every INTERVAL, such as '30 seconds'"},
+    "--per-race": {"action": "store_true", "help": "write files for each race, and leave other races' files alone"},
     "--output": {"help": "write the rows to OUTPUT/result as Parquet, and a job's own tables beside it"},
 }
 
@@ -39,6 +41,9 @@ ARGUMENTS = {
 def convert(args: argparse.Namespace) -> None:
     """Convert exported files to CSV tables."""
     kind = KINDS[args.kind]
+    if args.per_race:
+        convert_per_race(kind, _read(kind, args.input), args.output)
+        return
     counts = convert_to_csv(kind, _read(kind, args.input), args.output)
     counts.groupBy("table_name").sum("row_count").toDF("table", "rows").orderBy("table").show(truncate=False)
 
@@ -66,9 +71,7 @@ def update(args: argparse.Namespace) -> None:
 
 def watch(args: argparse.Namespace) -> None:
     """Merge files into maintained tables as they arrive."""
-    store = _open_store(args)
-    arriving = stream_deliveries(store.spark, args.inbox, store.kind.pattern)
-    start_conversion(arriving, store, args.every).awaitTermination()
+    watch_folder(args.inbox, _open_store(args), args.every)
 
 
 def compact(args: argparse.Namespace) -> None:
@@ -115,7 +118,7 @@ def _open_store(args: argparse.Namespace) -> RaceStore:
 
 
 COMMANDS = {
-    "convert": (convert, ["kind", "input", "output"]),
+    "convert": (convert, ["kind", "input", "output", "--per-race"]),
     "combine": (combine, ["results", "logs", "output"]),
     "sheets": (sheets, ["logs", "output"]),
     "import": (import_files, ["results", "logs", "output"]),

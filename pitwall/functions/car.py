@@ -12,6 +12,7 @@ DRAFT_BIT = 2
 # Event types with a meaning of their own. Every type but the two pit events ends a lap.
 START = "Start"
 LAP = "Lap"
+FINISHED = "Finished"
 PIT_IN = "PitIn"
 PIT_OUT = "PitOut"
 

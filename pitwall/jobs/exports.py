@@ -1,14 +1,15 @@
 """CSV exports for people: the combined lap table, a sheet per race, and the driver list."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.plans.archive.pairing import combined_lap_table
 from pitwall.plans.logs.laps import lap_detail_table
 from pitwall.plans.logs.lines import ParsedLogs, read_logs
 from pitwall.plans.results.tables import driver_table, read_documents
 from pitwall.session import materialize, scratch_folder
-from pitwall.sources.csv_files import read_csv, write_csv, write_csv_per_race
+from pitwall.sources.csv_files import read_csv, read_csv_per_race, write_csv, write_csv_per_race
+
+RACE_SHEETS = "race_sheets"
 
 
 def export_combined_laps(documents: DataFrame, logs: ParsedLogs, output_dir: str) -> DataFrame:
@@ -21,20 +22,12 @@ def export_combined_laps(documents: DataFrame, logs: ParsedLogs, output_dir: str
     return laps
 
 
-def export_sheets(logs: ParsedLogs, output_dir: str) -> DataFrame:
+def export_sheets(logs: ParsedLogs, output_dir: str) -> None:
     """Write each race's lap details, by lap and driver, to ``race_sheets/race=<race_id>``.
 
-    Only the sheets of races that have laps in ``logs`` are replaced. Returns an index of all sheets in
-    the folder, with ``row_no`` counting the lines as they stand in each file.
+    Only the sheets of the races in ``logs`` are replaced, also where a corrected log has no laps left.
     """
-    path = f"{output_dir}/race_sheets"
-    details = lap_detail_table(logs)
-    write_csv_per_race(details, path, ["lap", "driver_id"])
-
-    # One task reads a sheet from top to bottom, so these ids rise along its lines.
-    lines = read_csv(details.sparkSession, path, details.schema).withColumn("read_at", F.monotonically_increasing_id())
-    row_no = F.row_number().over(Window.partitionBy("race_id").orderBy("read_at"))
-    return lines.select("race_id", row_no.alias("row_no"), "lap", "driver_id", "lap_time", "position_end")
+    write_csv_per_race(lap_detail_table(logs), logs.files, output_dir, RACE_SHEETS, ["lap", "driver_id"])
 
 
 def export_drivers(documents: DataFrame, output_dir: str) -> DataFrame:
@@ -52,8 +45,11 @@ def combine_laps(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def export_race_sheets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export a lap sheet for the organiser of every logged race."""
-    return export_sheets(read_logs(spark, data_dir), output_dir or scratch_folder(spark, "exports"))
+    """Export a lap sheet for the organiser of every logged race, and list the lines of all sheets in the folder."""
+    logs, output_dir = read_logs(spark, data_dir), output_dir or scratch_folder(spark, "exports")
+    export_sheets(logs, output_dir)
+    lines = read_csv_per_race(spark, f"{output_dir}/{RACE_SHEETS}", lap_detail_table(logs).schema)
+    return lines.select("race_id", "row_no", "lap", "driver_id", "lap_time", "position_end")
 
 
 def reload_exported_drivers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -24,17 +24,19 @@ RACE_NAMES = "race_names"
 OUTPUT_SCHEMAS = {**SCHEMAS, RACE_NAMES: "race_id BIGINT, race_name STRING"}
 
 
+def race_number() -> Column:
+    """The id in the feed of the race that ``race_id`` names."""
+    return F.shiftrightunsigned(F.xxhash64("race_id"), 1)
+
+
 def feed_tables(documents: DataFrame, logs: ParsedLogs) -> dict[str, DataFrame]:
     """The feed's tables, and ``race_names``.
 
-    A race's id is the file id of its document, or the complement of its log's if it has only that. A row counts
-    as sent when its file arrived. A race whose track is unknown has no ``races`` row, as in the live feed.
+    A race's id is a hash of its name, so it stays the same whichever delivery is imported. A row counts as sent
+    when its file arrived. A race whose track is unknown has no ``races`` row, as in the live feed.
     """
-    sent_at = F.col("received_at").alias("sent_at")
-    by_document = documents.select("race_id", F.col("file_id").alias("number"), sent_at)
-    by_log = logs.files.join(by_document.drop("sent_at"), "race_id", "left").select(
-        "race_id", F.coalesce("number", F.bitwise_not("file_id")).alias("number"), sent_at
-    )
+    numbered = ["race_id", race_number().alias("number"), F.col("received_at").alias("sent_at")]
+    by_document, by_log = documents.select(*numbered), logs.files.select(*numbered)
     named = {
         "races": _races(documents).join(tank_table(logs), "race_id", "left").join(by_document, "race_id"),
         "race_entrants": _entrants(documents).join(by_document, "race_id"),
@@ -132,11 +134,15 @@ def _car_events(logs: ParsedLogs) -> DataFrame:
 def write_feed_tables(documents: DataFrame, logs: ParsedLogs, output_dir: str) -> DataFrame:
     """Write the feed's tables to the data folder ``output_dir``, and count their rows.
 
-    Tables that are already there are an error, so that an import cannot replace a live feed.
+    Tables that are already there are an error, so that an import cannot replace a live feed. So are two names
+    with the same id, which takes billions of races to become likely.
     """
     spark = documents.sparkSession
     with cached(documents), cached(logs.files), cached(logs.preamble):
         tables = feed_tables(documents, logs)
+        names = tables[RACE_NAMES].groupBy("race_id").agg(F.collect_set("race_name").alias("names"))
+        if clash := names.filter(F.size("names") > 1).first():
+            raise ValueError(f"The races {clash['names']} would get the same id. Rename one of them.")
         paths = {name: f"{output_dir}/{name}.parquet" for name in tables}
         run_together(spark, [partial(rows.write.parquet, paths[name]) for name, rows in tables.items()])
     written = (

@@ -1,21 +1,27 @@
 """The names, clans and countries under which each account has raced, as a slowly changing dimension."""
 
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from pitwall.functions.clock import epoch_hour, instant
+from pitwall.functions.clock import epoch_hour, instant, utc_week
 from pitwall.operators.joins import join_summary
 from pitwall.operators.ordered import max_before, min_after, sum_after, sum_before, with_running
 from pitwall.session import materialize, scratch_folder
-from pitwall.sources.batches import read_batch, read_batches, read_current, write_batch
+from pitwall.sources.buckets import PLAYER_BUCKETS, BucketUpdate, buckets_of, player_bucket, read_buckets, remember
+from pitwall.sources.folders import matching_names
 from pitwall.sources.tables import DRIVE, read_tables
 
 IDENTITY = ["driver_name", "clan", "flag"]
 IN_TIME = ["seen_at", *DRIVE]
 
+VERSION_SCHEMA = """
+    steam_id BIGINT, version_no INT, driver_name STRING, clan STRING, flag STRING, valid_from TIMESTAMP,
+    valid_to TIMESTAMP, sightings BIGINT"""
+
 FIRST_LOAD_END = datetime(2025, 5, 1, tzinfo=UTC)
 
 
@@ -27,7 +33,10 @@ def find_sightings(races: DataFrame, entrants: DataFrame) -> DataFrame:
 
 
 def build_versions(sightings: DataFrame) -> DataFrame:
-    """One row per run of sightings with the same identity, valid until the next run begins."""
+    """One row per run of sightings with the same identity, valid until the next run begins.
+
+    A row stands for as many consecutive sightings as its ``weight`` says.
+    """
     hour = epoch_hour("seen_at")
     identity = F.struct(*IDENTITY)
     compared = with_running(
@@ -36,9 +45,10 @@ def build_versions(sightings: DataFrame) -> DataFrame:
         IN_TIME,
         hour,
         previous=max_before(F.struct(*IN_TIME, identity.alias("identity"))),
-        to_come=sum_after(F.lit(1)),
+        to_come=sum_after("weight"),
     )
     changes = compared.filter(~identity.eqNullSafe(F.col("previous.identity"))).drop("previous")
+    changes = changes.withColumn("to_come", F.col("to_come") + F.col("weight"))
     versions = with_running(
         materialize(changes, "name-changes"),
         ["steam_id"],
@@ -53,7 +63,7 @@ def build_versions(sightings: DataFrame) -> DataFrame:
         *IDENTITY,
         F.col("seen_at").alias("valid_from"),
         F.col("next.seen_at").alias("valid_to"),
-        (F.col("to_come") - F.coalesce("next.to_come", F.lit(-1))).alias("sightings"),
+        (F.col("to_come") - F.coalesce("next.to_come", F.lit(0))).alias("sightings"),
     )
 
 
@@ -61,25 +71,58 @@ def build_versions(sightings: DataFrame) -> DataFrame:
 class NameHistory:
     """The history table under ``root``.
 
-    The sightings are stored beside it, because one that is reported late can fall inside an old version
-    and split it, and the counts on either side cannot be told from the version alone.
+    The sightings are stored beside it by week, because one that is reported late can fall inside an old version
+    and split it, and the counts on either side cannot be told from the version alone. A merge reads them only
+    from its earliest week on. Keep ``player_buckets`` for the life of the table.
     """
 
     spark: SparkSession
     root: str
+    player_buckets: int = PLAYER_BUCKETS
 
     def merge(self, races: DataFrame, entrants: DataFrame, batch: int) -> None:
         """Add the sightings of ``races`` and rebuild the accounts seen in them. ``batch`` rises from run to run."""
-        path = f"{self.root}/sightings"
-        write_batch(find_sightings(races, entrants), batch, path)
-        stored = read_batches(self.spark, path, before=batch + 1)
-        seen_now = read_batch(self.spark, path, batch).select("steam_id").distinct()
-        affected = join_summary(stored.drop("batch"), seen_now, ["steam_id"], "left_semi").distinct()
-        write_batch(build_versions(affected), batch, f"{self.root}/versions")
+        path, bucket = f"{self.root}/sightings", player_bucket(self.player_buckets)
+        news = materialize(find_sightings(races, entrants).withColumn("bucket", _week("seen_at")), "sightings")
+        weeks = buckets_of(news)
+        first_week = min(weeks, default=str(date.max))
+        stored_weeks = [name.removeprefix("bucket=") for name in matching_names(self.spark, f"{path}/bucket=*")]
+        reopened = BucketUpdate(self.spark, path, batch, [week for week in stored_weeks if week >= first_week])
+        remember(news, batch, path, weeks)
+
+        accounts = news.select("steam_id").distinct()
+        update = BucketUpdate(self.spark, f"{self.root}/versions", batch, buckets_of(news.select(bucket)))
+        versions = update.stored(StructType.fromDDL(VERSION_SCHEMA))
+        recent = join_summary(reopened.stored(news.schema), accounts, ["steam_id"], "left_semi")
+        settled = _settled(versions.join(accounts, "steam_id", "left_semi"), recent, first_week)
+        replayed = recent.unionByName(news).distinct().drop("bucket").withColumn("weight", F.lit(1))
+        rebuilt = build_versions(replayed.unionByName(settled))
+        update.replace(rebuilt.unionByName(versions.join(accounts, "steam_id", "left_anti")).select("*", bucket))
 
     def read(self) -> DataFrame:
-        """The history as it stands. A merge never lowers an account's number of versions, so none is left over."""
-        return read_current(self.spark, f"{self.root}/versions", ["steam_id", "version_no"])
+        """The history as it stands."""
+        return read_buckets(self.spark, f"{self.root}/versions")
+
+
+def _week(timestamp: str) -> Column:
+    return utc_week(timestamp).cast("string")
+
+
+def _settled(versions: DataFrame, recent: DataFrame, first_week: str) -> DataFrame:
+    """The versions that began before ``first_week``, each as one sighting that weighs what it had by then."""
+    begun = _week("valid_from") < first_week
+    later = versions.filter(~begun).select("steam_id", -F.col("sightings"))
+    balance = recent.select("steam_id", F.lit(1).alias("n")).union(later)
+    overhang = balance.groupBy("steam_id").agg(F.sum("n").alias("n"))
+    surplus = F.when(_week("valid_to") < first_week, 0).otherwise(F.coalesce("n", F.lit(0)))
+    return join_summary(versions.filter(begun), overhang, ["steam_id"], "left").select(
+        "steam_id",
+        F.col("valid_from").alias("seen_at"),
+        # Versions that began at the same instant keep their order.
+        *(F.col("version_no").alias(tie_breaker) for tie_breaker in DRIVE),
+        *IDENTITY,
+        (F.col("sightings") - surplus).alias("weight"),
+    )
 
 
 def player_name_history(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pitwall.jobs.convert import MANIFEST, REJECTS, RESULTS, Conversion, FileKind
 from pitwall.session import run_together, scratch_folder
 from pitwall.sources.batches import read_batches, write_batch
-from pitwall.sources.deliveries import DELIVERY, arrival, latest_per_race, race_id
+from pitwall.sources.deliveries import DELIVERY, first_and_later, latest_per_race
 from pitwall.sources.tables import read_table
 
 
@@ -67,10 +67,9 @@ def reconvert_changed_races(spark: SparkSession, data_dir: str, output_dir: str
 
     Returns the stored rankings, each with the file and the run that it came from.
     """
-    files = read_table(spark, data_dir, "result_files")
-    firsts = files.groupBy(race_id()).agg(F.min(arrival())["file_id"].alias("file_id"))
+    firsts, redeliveries = first_and_later(read_table(spark, data_dir, "result_files"))
     store = RaceStore(spark, RESULTS, output_dir or scratch_folder(spark, "result-store"))
-    store.apply(files.join(firsts, "file_id", "left_semi"), "run-1")
-    store.apply(files.join(firsts, "file_id", "left_anti"), "run-2")
+    store.apply(firsts, "run-1")
+    store.apply(redeliveries, "run-2")
     run_no = F.substring_index("batch", "-", -1).cast("int")
     return store.read("race_results").withColumn("run_no", run_no).drop("batch")

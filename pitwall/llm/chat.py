@@ -34,6 +34,10 @@ class TurnFormat:
     loss: bool = False
     closing_loss: bool = False
 
+    def segments(self, text: Column) -> Column:
+        """An escaped text between its markers."""
+        return F.array(_segment(self.opening), _segment(text, self.loss), _segment(self.closing, self.closing_loss))
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -87,13 +91,7 @@ class ChatTemplate:
         """What the machine emits for a turn: its opening marker, its escaped text and its closing marker."""
         escaped = self.escape(text)
         before, after, closing = self.other_role
-        known = [
-            F.when(
-                role == name,
-                F.array(_segment(turn.opening), _segment(escaped, turn.loss), _segment(turn.closing, turn.closing_loss)),
-            )
-            for name, turn in self.formats.items()
-        ]
+        known = [F.when(role == name, turn.segments(escaped)) for name, turn in self.formats.items()]
         named = F.concat(F.lit(before), self.escape(role), F.lit(after))
         return F.coalesce(*known, F.array(_segment(named), _segment(escaped), _segment(closing)))
 
@@ -153,7 +151,7 @@ def _check_order(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     exits = F.transform(states, lambda state: F.aggregate("roles", _outcome(state), take_turn))
     parts = turns.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("turn", "role"))).alias("roles"))
     summary = F.struct("key", F.map_from_arrays(states, exits).alias("exits"))
-    in_order = F.array_sort(F.collect_list(summary), lambda one, other: F.when(one["key"] < other["key"], -1).otherwise(1))
+    in_order = F.array_sort(F.collect_list(summary), lambda a, b: F.when(a["key"] < b["key"], -1).otherwise(1))
     conversations = parts.groupBy("key.conv_id").agg(in_order.alias("parts"))
     walked = conversations.select(
         F.col("parts.key").alias("keys"), F.aggregate("parts", _outcome(states[0]), take_part).alias("outcome")

@@ -4,9 +4,9 @@ Jaccard similarity cannot see twenty words inside twenty thousand. As in LSH Ens
 are therefore partitioned by size, and each partition turns the containment threshold into a Jaccard threshold of its
 own. A document is cut into windows as long as the largest items of a partition, and MinHashed window by window.
 
-If a document holds ``c`` of an item's ``s`` shingles, wherever they lie, one permutation gives the item the same minimum
-as one of the windows with a chance of at least ``c / (s + window - 1)``. The number of permutations, and how many must
-agree, follow from that bound. Candidates are then verified on the shingles themselves.
+If a document holds ``c`` of an item's ``s`` shingles, wherever they lie, one permutation gives the item the same
+minimum as one of the windows with a chance of at least ``c / (s + window - 1)``. The number of permutations, and how
+many must agree, follow from that bound. Candidates are then verified on the shingles themselves.
 
 The items travel to the documents in blocks of measured size, so the corpus is scanned and never shuffled.
 """
@@ -113,7 +113,9 @@ class ItemIndex:
                 window = 1 << (len(hashes) - 1).bit_length()
                 by_window[window][at] = hashes
                 self.votes_needed[at] = search.votes_needed(len(hashes), window)
-        self.partitions = [SizePartition(size, search.permutations(size), by_window[size]) for size in sorted(by_window)]
+        self.partitions = [
+            SizePartition(window, search.permutations(window), by_window[window]) for window in sorted(by_window)
+        ]
         self.multipliers = _multipliers(max((part.permutations for part in self.partitions), default=0))
 
     def candidates(self, words: list[bytes]) -> Sequence[int]:

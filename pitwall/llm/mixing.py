@@ -76,7 +76,7 @@ def source_targets(sized: DataFrame, recipe: Recipe) -> DataFrame:
 def mix_thresholds(sized: DataFrame, recipe: Recipe) -> DataFrame:
     """The targets with their full ``epochs``, and the ``threshold`` below which a ticket is taken once more.
 
-    The document on the boundary is taken if that comes nearer, so a source misses its target by half a document at most.
+    The document on the boundary is taken if that comes nearer, so a target is missed by half a document at most.
     """
     mix, left, size = ["source", "budget"], F.col("left"), F.col("size")
     wanted = F.round("target").cast("long")

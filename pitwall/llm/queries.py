@@ -47,7 +47,7 @@ def _span_report(spans: Column, base: Column, base_kinds: list[str]) -> list[Col
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's quality counts, and whether it is fit to train on by the standards of its language and source."""
+    """Every document's quality counts, and whether it is good by the standards of its language and source."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     outlier = F.array_join("outlier", ",").alias("outlier")
     return judge_quality(_documents(spark, data_dir)).select("doc_id", *counts, "base_failed", "kept", outlier)

@@ -112,7 +112,8 @@ class BlobLedger:
         blobs = addresses.groupBy("blob").agg(F.min("place").alias("place"))
         pending = stored(self._pending(blobs, rules), "pending-blobs")
         if not pending.isEmpty():
-            found = [only_if(F.array_contains("versions", rule.version), rule.findings(F.col("text"))) for rule in rules]
+            text = F.col("text")
+            found = [only_if(F.array_contains("versions", rule.version), rule.findings(text)) for rule in rules]
             # Each blob is read from one of its places, so its other copies are neither scanned nor brought together.
             scanned = rows.join(pending, ["blob", "place"]).withColumn("findings", F.concat(*found))
             self._append(scanned.select(*LEDGER_COLUMNS).distinct())

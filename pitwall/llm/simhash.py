@@ -130,7 +130,10 @@ def near_duplicate_groups(
     leaders = grouped.groupBy("component").agg(F.min("first").alias("first"))
     led = join_summary(grouped.drop("first"), leaders, ["component"])
     return prints.join(led, "fingerprint").select(
-        *DOCUMENT, "fingerprint", F.col("first.doc_id").alias("component_id"), (rank == F.col("first")).alias("is_first")
+        *DOCUMENT,
+        "fingerprint",
+        F.col("first.doc_id").alias("component_id"),
+        (rank == F.col("first")).alias("is_first"),
     )
 
 

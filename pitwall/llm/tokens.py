@@ -42,7 +42,7 @@ def load_ranks(model_file: str, folder: str | None = None) -> dict[str, float]:
         for piece in every
         if not (model.is_control(piece) or model.is_unknown(piece) or model.is_byte(piece))
     }
-    probe = "A  ﬁ\t"
+    probe = "A  \ufb01\t"
     leaves_text_alone = model.normalize(probe) == f" {probe}".replace(" ", SPACE_MARK)
     if not (leaves_text_alone and any(map(model.is_byte, every)) and all(map(SPACED_WORD.fullmatch, ranks))):
         raise ValueError(f"{path} is not a word-by-word model with byte fallback and without normalisation.")

@@ -52,7 +52,8 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray) -> LabelModel:
     prior = PRIOR_CANDIDATES + PRIOR_SHARE * counts.sum()
 
     def firing(weights: np.ndarray, side: int) -> np.ndarray:
-        rates = (weights @ fired + prior * np.where(leaning == side, RIGHT_FIRING, WRONG_FIRING)) / (weights.sum() + prior)
+        expected = np.where(leaning == side, RIGHT_FIRING, WRONG_FIRING)
+        rates = (weights @ fired + prior * expected) / (weights.sum() + prior)
         # The silence of a labeler that never fires says nothing.
         return np.where(leaning == 0, WRONG_FIRING, rates)
 

@@ -1,17 +1,17 @@
 """Who touched whom, and where. The game only flags a whole lap of one car, so the rest is inferred.
 
-The place is the stretch between two checkpoints on which the car lost most time. The other car is the
-nearest one on the road there that also had a collision in its current lap, whichever lap that was. Nearest
-cars are neighbours in the order of passing, so no pairs of cars are listed.
+The place is the stretch between two checkpoints on which the car lost most time. Every car that was within
+reach there and also had a collision in its current lap, whichever lap that was, is scored as a suspect. Cars
+meet in short slots of time, so only those that really were close are paired.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.car import had_collision, is_pit_event
 from pitwall.functions.clock import TICKS_PER_SECOND, seconds
 from pitwall.operators.joins import join_summary
-from pitwall.operators.ordered import max_before, min_after, value_slice, with_running
+from pitwall.operators.ordered import exact_median
 from pitwall.operators.races import in_competition
 from pitwall.operators.spans import distinct_passes
 from pitwall.plans.strategy.laps import feed_laps
@@ -26,9 +26,6 @@ CONTACT_TICKS = 3 * TICKS_PER_SECOND // 2
 # A smaller loss is ordinary scatter, and a stretch that could not be timed is then the likelier place.
 SCATTER_TICKS = TICKS_PER_SECOND // 10
 
-# The norm of a stretch is its median to within one percent of the passes.
-NORM_ACCURACY = 100
-
 # The parts of a suspect's score, which add up to 1. They order the suspects; they are not probabilities.
 CLOSENESS_WEIGHT = 0.4
 SAME_PLACE_WEIGHT = 0.45
@@ -70,7 +67,8 @@ def locate_impacts(stretches: DataFrame) -> DataFrame:
     The loss is measured against the field's median on that stretch, scaled to the car's pace on that lap.
     """
     stretch = ["race_id", "cp", "exit_cp"]
-    norms = stretches.groupBy(*stretch).agg(F.percentile_approx("ticks", 0.5, NORM_ACCURACY).alias("norm"))
+    medians = exact_median(stretches.filter(F.col("ticks").isNotNull()), stretch, "ticks")
+    norms = medians.select(*stretch, F.col("median").alias("norm"))
     in_hit_laps = stretches.filter(had_collision("lap_c_flag") | (F.col("damage") > 0))
     own_pace = F.median(F.try_divide("ticks", "norm")).over(Window.partitionBy(*LAP))
     worst_first = Window.partitionBy(*LAP).orderBy(F.coalesce("lost", F.lit(SCATTER_TICKS)).desc(), "cp")
@@ -82,44 +80,39 @@ def locate_impacts(stretches: DataFrame) -> DataFrame:
 
 
 def name_suspects(stretches: DataFrame) -> DataFrame:
-    """For each impact, the best suspect among the nearest cars at the entry and at the exit of its stretch."""
+    """For each impact, the best suspect among all cars in reach at the entry or at the exit of its stretch."""
     both_ends = F.array_compact(F.array("cp_ticks", "exit_ticks"))
     gates = stretches.select("*", F.posexplode(both_ends).alias("gate", "at"))
-    order = ["at", "driver_index", "lap"]
-    car = F.struct(*order, "is_impact", "lost", "damage")
-    hit_here = F.when(F.col("is_impact"), car)
-    nearest = {
-        "ahead": max_before(car),
-        "behind": min_after(car),
-        "hit_ahead": max_before(hit_here),
-        "hit_behind": min_after(hit_here),
-    }
-    in_traffic = with_running(gates, ["race_id", "cp", "gate"], order, value_slice("at"), **nearest)
-
-    def suspect(other: Column) -> Column:
-        gap = F.abs(other["at"] - F.col("at"))
-        both_damaged = F.coalesce((F.col("damage") > 0) & (other["damage"] > 0), F.lit(False))
-        score = (
-            CLOSENESS_WEIGHT * (1 - gap / CONTACT_TICKS)
-            + SAME_PLACE_WEIGHT * other["is_impact"].cast("int")
-            + BOTH_DAMAGED_WEIGHT * both_damaged.cast("int")
-        )
-        in_reach = (gap <= CONTACT_TICKS) & (other["driver_index"] != F.col("driver_index"))
-        return F.when(in_reach, F.struct(score.alias("score"), gap.alias("gap"), other.alias("car")))
-
-    impacts = (
-        in_traffic.filter("is_impact")
-        .groupBy(*LAP, "cp", "cp_ticks", "lost", "damage")
-        .agg(F.max(F.greatest(*(suspect(F.col(name)) for name in nearest))).alias("suspect"))
+    gates = gates.withColumn("slot", F.floor(F.col("at") / CONTACT_TICKS))
+    meeting = ["race_id", "cp", "gate", "slot"]
+    cars = gates.select(*meeting, F.struct("driver_index", "lap", "at", "is_impact", "lost", "damage").alias("car"))
+    around = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1))
+    in_traffic = gates.filter("is_impact").withColumn("slot", around).join(cars, meeting, "left")
+
+    car = F.col("car")
+    gap = F.abs(car["at"] - F.col("at"))
+    both_damaged = F.coalesce((F.col("damage") > 0) & (car["damage"] > 0), F.lit(False))
+    score = (
+        CLOSENESS_WEIGHT * (1 - gap / CONTACT_TICKS)
+        + SAME_PLACE_WEIGHT * car["is_impact"].cast("int")
+        + BOTH_DAMAGED_WEIGHT * both_damaged.cast("int")
     )
+    in_reach = (gap <= CONTACT_TICKS) & (car["driver_index"] != F.col("driver_index"))
+    best = F.max(F.when(in_reach, F.struct(score.alias("score"), gap.alias("gap"), car))).alias("suspect")
+    accusations = materialize(in_traffic.groupBy(*LAP, "cp", "cp_ticks", "lost", "damage").agg(best), "accusations")
+
     other = F.col("suspect.car")
+    own_lap, other_lap = F.struct("driver_index", "lap"), other.dropFields("at", "is_impact", "lost", "damage")
+    answers = accusations.select("race_id", "cp", own_lap.alias("accused"), other_lap.alias("accuses"))
+    impacts = accusations.withColumn("accused", other_lap).join(answers, ["race_id", "cp", "accused"], "left")
+    verdict = F.when(other.isNull(), "solo").when(F.col("accuses") == own_lap, "mutual").otherwise("possible")
     return impacts.select(
         *LAP,
         "cp",
         seconds("cp_ticks").alias("cp_time"),
         seconds("lost").alias("time_lost"),
         F.col("damage").alias("hit_points_lost"),
-        F.when(other.isNull(), "solo").when(other["is_impact"], "mutual").otherwise("possible").alias("verdict"),
+        verdict.alias("verdict"),
         other["driver_index"].alias("other_driver_index"),
         other["lap"].alias("other_lap"),
         seconds("suspect.gap").alias("gap"),
@@ -132,8 +125,8 @@ def name_suspects(stretches: DataFrame) -> DataFrame:
 def infer_contacts(checkpoints: DataFrame, car_events: DataFrame, races: DataFrame) -> DataFrame:
     """One row per lap with a collision in a competitive race: the checkpoint after which it came, and with whom.
 
-    The ``verdict`` is ``mutual`` if the other car's collision was placed on the same stretch, ``possible`` if
-    that car was merely close, and ``solo`` if no such car was near, which points to a barrier.
+    The ``verdict`` is ``mutual`` if two cars name each other on the same stretch, ``possible`` if the other
+    car was merely close, and ``solo`` if no such car was near, which points to a barrier.
     """
     passes = in_competition(distinct_passes(checkpoints, "lap_c_flag"), races)
     stretches = materialize(time_stretches(passes, car_events), "stretches")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pitwall.functions.car import FULL_HIT_POINTS
-from pitwall.models.learning import TEST_FROM, as_features, clamp, fit_linear, is_test, predict_probability, ramps
+from pitwall.models.learning import TEST_FROM, as_features, fit_robust, is_test, predict_probability, ramps
 from pitwall.plans.strategy.laps import competitive_laps, is_regular_lap, with_car_condition, with_compound
 from pitwall.session import materialize, materialize_with_totals
 from pitwall.sources.tables import DRIVE, read_tables
@@ -20,11 +20,8 @@ from pitwall.sources.tables import DRIVE, read_tables
 PIT_LAP_WEIGHT = 0.01
 CRASH_LAP_WEIGHT = 0.1
 
-# A lap that misses the driver's pace by more than this share is an incident, not a lesson about the car.
-INCIDENT_SHARE = 0.1
-
-# Keeps a nonsensical reading from turning into a nonsensical forecast; a factor of e either way.
-MAX_CORRECTION = 1.0
+# The share by which ordinary laps scatter. One that is much further off was an incident and teaches little.
+LAP_SCATTER = 0.02
 
 # The guess for a first recorded lap when there are no earlier races at all.
 UNKNOWN_LAP_SECONDS = 60
@@ -88,12 +85,17 @@ def _lap_time_features(pace: Column) -> dict[str, Column]:
 
 
 def forecast_lap_times(
-    car_events: DataFrame, compounds: DataFrame, races: DataFrame, test_from: datetime = TEST_FROM
+    car_events: DataFrame,
+    compounds: DataFrame,
+    races: DataFrame,
+    test_from: datetime = TEST_FROM,
+    scatter: float = LAP_SCATTER,
 ) -> DataFrame:
     """Predict each regular lap: the driver's pace so far, corrected for how the car has changed since.
 
     Working relative to the driver's own laps, in logarithms, takes care of track, vehicle and talent, seen
-    before or not. A lap with no earlier one gets the usual time of its track.
+    before or not. A lap with no earlier one gets the usual time of its track. The fit uses every training lap
+    that has a pace, under a loss that discounts laps much more than ``scatter`` off.
     """
     log_time, in_training = F.log("lap_time"), ~F.col("is_test")
     pace = _so_far(log_time)
@@ -105,7 +107,6 @@ def forecast_lap_times(
         "lap_time",
         is_test(test_from),
         is_regular_lap().alias("regular"),
-        (_damage_taken() > 0).alias("crashed"),
         pace.alias("pace"),
         *as_features(features),
     )
@@ -114,8 +115,9 @@ def forecast_lap_times(
     )
 
     training = laps.filter(in_training).withColumn("off_pace", log_time - F.col("pace"))
-    uneventful = training.filter(~F.col("crashed") & (F.abs("off_pace") < INCIDENT_SHARE))
-    correction = clamp(fit_linear(uneventful, list(features), "off_pace").score(), -MAX_CORRECTION, MAX_CORRECTION)
+    fit = fit_robust(training.filter(F.col("pace").isNotNull()), list(features), "off_pace", scatter)
+    # The same as the score for any real car, and yet no reading is wild enough to overflow the forecast.
+    correction = F.signum(fit.score()) * F.asinh(F.abs(fit.score()))
     track_paces = materialize(training.groupBy("track_id").agg(F.avg(log_time).alias("track_pace")), "track-paces")
     expected = F.coalesce(F.col("pace") + correction, "track_pace", F.lit(totals["pace"] or log(UNKNOWN_LAP_SECONDS)))
     return laps.join(track_paces, "track_id", "left").select(

@@ -25,6 +25,8 @@ TEST_FROM = datetime(2025, 5, 1, tzinfo=UTC)
 LOGISTIC_PENALTY = 1e-3
 LINEAR_PENALTY = 1e-6
 
+ROBUST_PASSES = 4
+
 
 @dataclass(frozen=True)
 class LinearFit:
@@ -59,13 +61,28 @@ def ramps(name: str, value: Column, knots: Sequence[float]) -> dict[str, Column]
     return {f"{name}_{i}": clamp((value - start) / (end - start), 0.0, 1.0) for i, (start, end) in spans}
 
 
-def fit_linear(training: DataFrame, features: Sequence[str], label: str) -> LinearFit:
-    """Least squares in one pass. Without any variation to learn from, every weight is 0."""
+def cauchy_weight(residual: Column, scale: float) -> Column:
+    """1 for no residual, a half at ``scale``, and ever less beyond it, but never 0."""
+    return 1 / (1 + (residual / scale) ** 2)
+
+
+def fit_robust(
+    training: DataFrame, features: Sequence[str], label: str, scale: float, trust: Column | float = 1.0
+) -> LinearFit:
+    """A linear fit to all rows, in which those that miss it by much more than ``scale`` count for little.
+
+    This is least squares, reweighted a few times for the Cauchy loss. Without any variation, every weight is 0.
+    """
     low, high = training.agg(F.min(label), F.max(label)).first()
     if low == high:
         return LinearFit(dict.fromkeys(features, 0.0), low or 0.0)
-    model = LinearRegression(solver="normal", regParam=LINEAR_PENALTY).fit(_examples(training, features, label))
-    return LinearFit(dict(zip(features, map(float, model.coefficients))), model.intercept)
+    fit = LinearFit(dict.fromkeys(features, 0.0), 0.0)
+    regression = LinearRegression(solver="normal", regParam=LINEAR_PENALTY, weightCol="weight")
+    for _ in range(ROBUST_PASSES):
+        weight = (trust * cauchy_weight(F.col(label) - fit.score(), scale)).alias("weight")
+        model = regression.fit(_examples(training, features, label, weight))
+        fit = LinearFit(dict(zip(features, map(float, model.coefficients))), model.intercept)
+    return fit
 
 
 def fit_logistic(training: DataFrame, features: Sequence[str], label: str) -> LinearFit:
@@ -77,9 +94,9 @@ def fit_logistic(training: DataFrame, features: Sequence[str], label: str) -> Li
     return LinearFit(dict(zip(features, map(float, model.coefficients))), model.intercept)
 
 
-def _examples(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+def _examples(rows: DataFrame, features: Sequence[str], label: str, *others: Column) -> DataFrame:
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
-    return vectors.select("features", F.col(label).cast("double").alias("label"))
+    return vectors.select("features", F.col(label).cast("double").alias("label"), *others)
 
 
 def predict_probability(

@@ -12,7 +12,7 @@ from pitwall.functions.clock import seconds
 from pitwall.operators.joins import join_summary
 from pitwall.operators.races import with_track
 from pitwall.operators.spans import flying_laps
-from pitwall.session import materialize, materialize_with_totals
+from pitwall.session import IterationState, materialize
 from pitwall.sources.tables import DRIVE, read_tables
 
 FACTORS = {"track": "track_id", "vehicle": "vehicle_guid", "player": "steam_id"}
@@ -20,6 +20,9 @@ FACTORS = {"track": "track_id", "vehicle": "vehicle_guid", "player": "steam_id"}
 RESIDUAL_TOLERANCE = 0.00045
 MAX_STEPS = 1000
 
+# A factor with no more members than this, a few megabytes, is sent to the cells instead of shuffling them.
+BROADCAST_MEMBERS = 50_000
+
 
 def fit_pace_factors(
     checkpoints: DataFrame,
@@ -62,13 +65,18 @@ def _solve(cells: DataFrame, tolerance: float, max_steps: int) -> DataFrame:
         "change_energy": F.sum(change * change / laps),
     }
 
-    state = _first_guess(cells).withColumn("direction", residual / laps)
+    steps = IterationState(cells.sparkSession, "pace-terms")
+    state = steps.store(_first_guess(cells)).withColumn("direction", residual / laps)
+    members = state.groupBy(F.substring_index("term", ":", 1)).count().collect()
+    small = {factor for factor, count in members if count <= BROADCAST_MEMBERS}
     for _ in range(max_steps):
         directed = cells
         for factor in FACTORS:
-            directed = directed.join(state.select("term", "direction").toDF(factor, f"{factor}_direction"), factor)
+            own = state.filter(F.col("term").startswith(f"{factor}:")).select("term", "direction")
+            own = own.toDF(factor, f"{factor}_direction")
+            directed = directed.join(F.broadcast(own) if factor in small else own, factor)
         merged = directed.select(each_term, cell_change).unionByName(state, allowMissingColumns=True)
-        state, totals = materialize_with_totals(merged.groupBy("term").agg(*merge), "pace-terms", **measures)
+        state, totals = steps.store_with_totals(merged.groupBy("term").agg(*merge), **measures)
         if (totals["worst"] or 0.0) <= tolerance:
             return state
 
@@ -89,12 +97,11 @@ def _first_guess(cells: DataFrame) -> DataFrame:
     """Tracks explain nearly everything, so start from each track's mean."""
     means = cells.groupBy("track").agg((F.sum("total") / F.sum("laps")).alias("mean"))
     spread = join_summary(cells, means, ["track"]).withColumn("term", F.explode(F.array(*FACTORS)))
-    guess = spread.groupBy("term").agg(
+    return spread.groupBy("term").agg(
         F.sum("laps").alias("laps"),
         F.max(F.when(F.col("term") == F.col("track"), F.col("mean")).otherwise(0.0)).alias("effect"),
         F.sum(F.col("total") - F.col("laps") * F.col("mean")).alias("residual"),
     )
-    return materialize(guess, "pace-terms")
 
 
 def _centered(terms: DataFrame) -> DataFrame:

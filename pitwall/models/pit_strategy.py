@@ -1,16 +1,17 @@
 """The quickest way to cover a race distance: when to stop, which tires to fit and how much fuel to take.
 
 From all racing laps it learns how wear, fuel load and grip change lap time, how fast tires wear and fuel
-burns on each track and distance, and what a stop costs. Every possible stint is priced with that, and the
-cheapest sequence of stints is found exactly, by dynamic programming over the laps.
+burns for each track, distance and vehicle, and what a stop costs. Every possible stint is priced with that,
+and the cheapest sequence of stints is found exactly, by dynamic programming over the laps.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.clock import TICKS_PER_SECOND, seconds
-from pitwall.models.lap_forecasts import INCIDENT_SHARE, damage, fuel_aboard, racing_laps, tire_worn
-from pitwall.models.learning import LinearFit, as_features, fit_linear
+from pitwall.models.lap_forecasts import CRASH_LAP_WEIGHT, LAP_SCATTER, damage, fuel_aboard, racing_laps, tire_worn
+from pitwall.models.learning import LinearFit, as_features, cauchy_weight, fit_robust
+from pitwall.operators.joins import join_summary
 from pitwall.plans.strategy.laps import is_regular_lap
 from pitwall.plans.strategy.stops import stop_loss, usual_lap_ticks
 from pitwall.session import materialize
@@ -18,89 +19,121 @@ from pitwall.sources.tables import DRIVE, read_tables
 
 # Hosts scale wear and fuel use to the length of a race, so both are learnt per track and distance.
 SCENARIO = ["track_id", "max_laps"]
+PLAN = [*SCENARIO, "vehicle_guid"]
 
 # What slows a lap down. Each is 0 for an undamaged car on new tires of the best grip with an empty tank.
 HANDICAPS = ["wear", "fuel", "damage", "grip_deficit"]
 
-# A plan leaves this much in hand, because not every car wears and burns at the mean rate.
+# A plan leaves this much in hand, because not every lap wears and burns at the mean rate.
 MAX_WEAR = 0.9
 RESERVE_LAPS = 0.5
 
+# Some drivers and some hosts' settings burn more than others. The fuel has to do for this share of all drives.
+DRIVES_COVERED = 0.995
 
-def observe_laps(car_events: DataFrame, compounds: DataFrame, races: DataFrame) -> DataFrame:
-    """Racing laps reduced to what the plan learns from. ``*_shift`` is the lap against the drive's uneventful ones."""
+
+def observe_laps(car_events: DataFrame, compounds: DataFrame, races: DataFrame, entrants: DataFrame) -> DataFrame:
+    """Racing laps reduced to what the plan learns from. An unknown vehicle is the empty text.
+
+    ``trust`` is how much a regular lap says about pace, and ``*_shift`` is the lap against the drive's trusted ones.
+    """
     handicaps = [tire_worn("avg"), fuel_aboard("avg"), damage("avg"), 1 - F.col("max_performance")]
-    uneventful = (
-        is_regular_lap()
-        & (F.col("hit_points_end") >= F.col("hit_points_start"))
-        & F.col("tire_used").isNotNull()
-        & F.col("fuel_used").isNotNull()
-        & (F.abs(F.col("lap_ticks") / usual_lap_ticks() - 1) < INCIDENT_SHARE)
-    )
+    measured = is_regular_lap() & F.col("tire_used").isNotNull() & F.col("fuel_used").isNotNull()
+    unharmed = F.when(F.col("hit_points_end") >= F.col("hit_points_start"), 1.0).otherwise(CRASH_LAP_WEIGHT)
+    trust = F.when(measured, unharmed * cauchy_weight(F.log(F.col("lap_ticks") / usual_lap_ticks()), 2 * LAP_SCATTER))
+    vehicles = entrants.select(*DRIVE, "vehicle_guid")
     refuelled = F.lead(fuel_aboard("start")).over(Window.partitionBy(*DRIVE).orderBy("lap")) - fuel_aboard("end")
-    laps = racing_laps(car_events, compounds, races).select(
+    driven = racing_laps(car_events, compounds, races).join(vehicles, DRIVE, "left").fillna("", ["vehicle_guid"])
+    laps = driven.select(
         *DRIVE,
-        *SCENARIO,
+        *PLAN,
         "lap",
         F.lower("compound_name").alias("compound"),
         (tire_worn("end") - tire_worn("start")).alias("worn"),
         (fuel_aboard("start") - fuel_aboard("end")).alias("burnt"),
         seconds(stop_loss()).alias("stop_loss"),
         refuelled.alias("refuelled"),
-        uneventful.alias("uneventful"),
+        trust.alias("trust"),
         F.log("lap_time").alias("log_time"),
         *as_features(dict(zip(HANDICAPS, handicaps))),
     )
 
     def shift(name: str) -> Column:
-        return F.col(name) - F.avg(F.when(F.col("uneventful"), F.col(name))).over(Window.partitionBy(*DRIVE))
+        drive = Window.partitionBy(*DRIVE)
+        return F.col(name) - F.sum(F.col("trust") * F.col(name)).over(drive) / F.sum("trust").over(drive)
 
     return laps.withColumns({f"{name}_shift": shift(name) for name in [*HANDICAPS, "log_time"]})
 
 
 def learn_handicaps(laps: DataFrame) -> LinearFit:
     """What each handicap adds to the logarithm of lap time, from differences within drives; never below 0."""
-    fit = fit_linear(laps.filter("uneventful"), [f"{name}_shift" for name in HANDICAPS], "log_time_shift")
+    shifts = [f"{name}_shift" for name in HANDICAPS]
+    fit = fit_robust(laps.filter(F.col("trust").isNotNull()), shifts, "log_time_shift", LAP_SCATTER, F.col("trust"))
     return LinearFit({name: max(fit.weights[f"{name}_shift"], 0.0) for name in HANDICAPS}, 0.0)
 
 
+def _rates(laps: DataFrame, measure: str, *tire: str) -> tuple[DataFrame, DataFrame]:
+    """Split a consumption per lap into each vehicle's ``factor`` and each drive's ``rate`` in an average vehicle.
+
+    A factor compares cars of the same race. ``excess`` is what a drive used beyond that race and its vehicle.
+    """
+    drives = laps.filter(F.col(measure) > 0).groupBy(*DRIVE, *PLAN, *tire).agg(F.avg(measure).alias("used"))
+    fields = drives.groupBy("race_id", *tire).agg(F.avg("used").alias("field"))
+    drives = join_summary(drives, fields, ["race_id", *tire]).withColumn("relative", F.col("used") / F.col("field"))
+    drives = materialize(drives, "consumption")
+    vehicles = drives.groupBy("vehicle_guid").agg(F.avg("relative").alias("factor"))
+    split = {"rate": F.col("used") / F.col("factor"), "excess": F.col("relative") / F.col("factor")}
+    return join_summary(drives, vehicles, ["vehicle_guid"]).withColumns(split), vehicles
+
+
+def _for_vehicle(rows: DataFrame, vehicles: DataFrame, *rates: str) -> DataFrame:
+    scaled = {name: F.col(name) * F.coalesce("factor", F.lit(1.0)) for name in rates}
+    return join_summary(rows, vehicles, ["vehicle_guid"], "left").withColumns(scaled).drop("factor")
+
+
 def learn_conditions(laps: DataFrame, handicaps: LinearFit) -> DataFrame:
-    """One row per compound raced on a track over a distance that somebody has completed there.
+    """One row per vehicle and compound raced on a track over a distance that somebody has completed there.
 
     Where tires never wore there is one row with no compound, and where fuel never burnt ``burn`` is null. A
-    track without a measured stop takes the cost of a stop from all tracks together.
+    track without a measured stop takes the cost of a stop from all tracks together. ``high_burn`` covers the
+    thirstiest drives there, and at least the spread between drivers that all races show.
     """
     refuelled = F.greatest("refuelled", F.lit(0.0))
     slope, overall_loss = laps.agg(F.regr_slope("stop_loss", refuelled), F.percentile_approx("stop_loss", 0.5)).first()
     seconds_per_tank = max(slope or 0.0, 0.0)
     track_loss = F.percentile_approx(F.col("stop_loss") - seconds_per_tank * refuelled, 0.5)
     tracks = laps.groupBy("track_id").agg(
-        F.exp(F.avg(F.when(F.col("uneventful"), F.col("log_time") - handicaps.score()))).alias("base_lap"),
+        F.exp(F.sum(F.col("trust") * (F.col("log_time") - handicaps.score())) / F.sum("trust")).alias("base_lap"),
         F.greatest(F.coalesce(track_loss, F.lit(overall_loss)), F.lit(0.0)).alias("stop_seconds"),
         F.lit(seconds_per_tank).alias("seconds_per_tank"),
     )
     scenarios = laps.groupBy(*SCENARIO).agg(
-        F.avg(F.when(F.col("burnt") > 0, F.col("burnt"))).alias("burn"),
-        F.count("*").alias("laps_observed"),
-        F.bool_or(F.col("lap") == F.col("max_laps")).alias("completed"),
+        F.count("*").alias("laps_observed"), F.bool_or(F.col("lap") == F.col("max_laps")).alias("completed")
+    )
+    burning, thirst = _rates(laps, "burnt")
+    spread = burning.agg(F.percentile_approx("excess", DRIVES_COVERED)).first()[0] or 1.0
+    fuel = burning.groupBy(*SCENARIO).agg(
+        F.avg("rate").alias("burn"),
+        F.greatest(F.percentile_approx("rate", DRIVES_COVERED), spread * F.avg("rate")).alias("high_burn"),
     )
-    tires = (
-        laps.filter((F.col("worn") > 0) & F.col("compound").isNotNull())
-        .groupBy(*SCENARIO, "compound")
-        .agg(F.avg("worn").alias("wear_rate"), F.avg("grip_deficit").alias("grip_deficit"))
+    wearing, harshness = _rates(laps, "worn", "compound", "grip_deficit")
+    tires = wearing.groupBy(*SCENARIO, "compound").agg(
+        F.avg("rate").alias("wear_rate"), F.avg("grip_deficit").alias("grip_deficit")
     )
     known = scenarios.join(tracks, "track_id").filter(F.col("completed") & F.col("base_lap").isNotNull())
-    return known.drop("completed").join(tires, SCENARIO, "left")
+    known = known.drop("completed").join(fuel, SCENARIO, "left").join(tires, SCENARIO, "left")
+    entered = known.join(laps.select(*PLAN).distinct(), SCENARIO)
+    return _for_vehicle(_for_vehicle(entered, thirst, "burn", "high_burn"), harshness, "wear_rate")
 
 
 def price_stints(conditions: DataFrame, handicaps: LinearFit) -> DataFrame:
     """Every stint that tires and tank allow, with its time on track and the cost of a stop that prepares it.
 
-    A stint starts on new tires with just the fuel that it needs and the reserve. One lap is always allowed.
+    A stint starts on new tires with the fuel that a thirsty drive needs and the reserve. One lap is always allowed.
     """
     laps = F.col("laps")
     worn, burnt = laps * F.col("wear_rate"), laps * F.col("burn")
-    load = burnt + RESERVE_LAPS * F.col("burn")
+    load = laps * F.col("high_burn") + RESERVE_LAPS * F.col("burn")
     within_limits = F.coalesce(worn <= MAX_WEAR, F.lit(True)) & F.coalesce(load <= 1, F.lit(True))
     half_way = {"wear": worn / 2, "fuel": load - burnt / 2, "damage": F.lit(0), "grip_deficit": F.col("grip_deficit")}
     return (
@@ -108,7 +141,7 @@ def price_stints(conditions: DataFrame, handicaps: LinearFit) -> DataFrame:
         .filter((laps == 1) | within_limits)
         .withColumns(dict(zip(half_way, as_features(half_way))))
         .select(
-            *SCENARIO,
+            *PLAN,
             "laps_observed",
             laps,
             "compound",
@@ -128,9 +161,9 @@ def plan_races(stints: DataFrame) -> DataFrame:
     """
     figures = ["compound", "fuel_perc_start", "tire_perc_end", "stint_time"]
     options = (
-        stints.groupBy(*SCENARIO, "laps_observed", "laps")
+        stints.groupBy(*PLAN, "laps_observed", "laps")
         .agg(F.min_by(F.struct("laps", *figures, "stop_time"), F.struct("stint_time", "compound")).alias("option"))
-        .groupBy(*SCENARIO, "laps_observed")
+        .groupBy(*PLAN, "laps_observed")
         .agg(F.sort_array(F.collect_list("option")).alias("options"))
     )
 
@@ -156,7 +189,7 @@ def plan_races(stints: DataFrame) -> DataFrame:
     option = F.element_at("options", F.col("laps"))
     last_lap = F.aggregate(F.slice("lengths", 1, stint_no), F.lit(0), lambda total, laps: total + laps)
     return chosen.select(
-        *SCENARIO,
+        *PLAN,
         stint_no.alias("stint_no"),
         (last_lap - F.col("laps") + 1).alias("first_lap"),
         last_lap.alias("last_lap"),
@@ -169,18 +202,22 @@ def plan_races(stints: DataFrame) -> DataFrame:
     )
 
 
-def recommend_strategies(car_events: DataFrame, compounds: DataFrame, races: DataFrame) -> DataFrame:
-    """The recommended stints for every track and distance.
+def recommend_strategies(
+    car_events: DataFrame, compounds: DataFrame, races: DataFrame, entrants: DataFrame
+) -> DataFrame:
+    """The recommended stints for every track, distance and vehicle; null stands for unknown vehicles.
 
     ``pit_lap`` ends the stint, ``fuel_perc_start`` is the load to start it with, and ``stop_time`` is what the
     stop before it costs. ``race_time`` is for a typical driver without incidents, and ``laps_observed`` tells
     how much evidence the plan rests on.
     """
-    laps = materialize(observe_laps(car_events, compounds, races), "observed-laps")
+    laps = materialize(observe_laps(car_events, compounds, races, entrants), "observed-laps")
     handicaps = learn_handicaps(laps)
-    return plan_races(price_stints(learn_conditions(laps, handicaps), handicaps))
+    plans = plan_races(price_stints(learn_conditions(laps, handicaps), handicaps))
+    return plans.withColumn("vehicle_guid", F.nullif("vehicle_guid", F.lit("")))
 
 
 def recommend_pit_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quickest pit strategy for every track and distance that has been raced."""
-    return recommend_strategies(*read_tables(spark, data_dir, "car_events", "race_compounds", "races"))
+    """The quickest safe pit strategy for every track, distance and vehicle that has been raced."""
+    tables = read_tables(spark, data_dir, "car_events", "race_compounds", "races", "race_entrants")
+    return recommend_strategies(*tables)

@@ -1,18 +1,19 @@
 """Two ratings from who finished ahead of whom: Elo follows form, Bradley-Terry weighs a whole career."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.functions.clock import utc_week
 from pitwall.operators.races import duels, player_results
-from pitwall.session import materialize, materialize_with_totals
+from pitwall.session import IterationState, materialize, scratch_folder
+from pitwall.sources.buckets import read_partitions
 from pitwall.sources.tables import read_tables
 
 INITIAL_RATING = 1500.0
 ELO_SCALE = 400
 WEEKLY_STEP = 64
+SNAPSHOT_WEEKS = 13
+RATING_SCHEMA = "steam_id BIGINT, duels BIGINT, rating DOUBLE, week_start DATE"
 
 BALANCE_TOLERANCE = 0.009
 MAX_STEPS = 1000
@@ -22,7 +23,7 @@ def rate_by_week(results: DataFrame) -> DataFrame:
     """Each player's Elo rating after every week in which they had a duel. A dead heat is half a win.
 
     All duels of a week are judged on the ratings from before it, so a week is one distributed step whatever
-    the number of its races.
+    the number of its races. A week writes only its own players, and all ratings are gathered once a quarter.
     """
     score_a = (F.col("outcome") + 1) / 2
     records = materialize(
@@ -35,13 +36,22 @@ def rate_by_week(results: DataFrame) -> DataFrame:
     )
     weeks = sorted(week for (week,) in records.select("week_start").distinct().collect())
 
-    nobody = records.filter(F.lit(False))
-    ratings = nobody.selectExpr("player_a AS steam_id", "week_start", "0L AS duels", "0D AS rating")
-    history = [ratings]
-    for week in weeks:
-        ratings = materialize(_elo_step(records.filter(F.col("week_start") == week), ratings), "elo")
-        history.append(ratings.withColumn("week_start", F.lit(week)))
-    return reduce(DataFrame.unionByName, history).filter(F.col("duels") > 0)
+    spark = results.sparkSession
+    history, snapshots = scratch_folder(spark, "elo-history"), IterationState(spark, "elo-snapshot")
+    folders = [f"{history}/week_start={week}" for week in weeks]
+    snapshot, gathered = read_partitions(spark, history, [], RATING_SCHEMA), 0
+    for done, week in enumerate(weeks):
+        ratings = _latest(snapshot.unionByName(read_partitions(spark, history, folders[gathered:done], RATING_SCHEMA)))
+        if done - gathered == SNAPSHOT_WEEKS:
+            ratings = snapshot = snapshots.store(ratings)
+            gathered = done
+        _elo_step(records.filter(F.col("week_start") == week), ratings).write.parquet(folders[done])
+    return read_partitions(spark, history, folders, RATING_SCHEMA).select("steam_id", "week_start", "duels", "rating")
+
+
+def _latest(ratings: DataFrame) -> DataFrame:
+    figures = (F.max_by(name, "week_start").alias(name) for name in ["duels", "rating", "week_start"])
+    return ratings.groupBy("steam_id").agg(*figures)
 
 
 def _elo_step(records: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -49,11 +59,9 @@ def _elo_step(records: DataFrame, ratings: DataFrame) -> DataFrame:
     own, rival = (F.coalesce(name, F.lit(INITIAL_RATING)) for name in ["own", "rival"])
     played = F.col("won") + F.col("lost")
     surprise = F.col("won") - played / (1 + F.pow(10.0, (rival - own) / ELO_SCALE))
-    change = F.coalesce(WEEKLY_STEP * F.sum(surprise) / F.sum(played), F.lit(0.0))
-    everybody = ratings.select("steam_id", F.col("rating").alias("own"))
+    change = WEEKLY_STEP * F.sum(surprise) / F.sum(played)
     return (
         _from_both_sides(records, ratings, "rating")
-        .unionByName(everybody, allowMissingColumns=True)
         .groupBy("steam_id")
         .agg(F.sum(played).cast("bigint").alias("duels"), (F.max(own) + change).alias("rating"))
     )
@@ -74,11 +82,11 @@ def fit_strengths(results: DataFrame, tolerance: float = BALANCE_TOLERANCE, max_
         "duel-records",
     )
     players = records.select(F.explode(F.array("player_a", "player_b")).alias("steam_id")).distinct()
-    state = materialize(players.withColumns({"strength": F.lit(1.0), "proposal": F.lit(1.0)}), "strengths")
+    steps = IterationState(results.sparkSession, "strengths")
+    state = steps.store(players.withColumns({"strength": F.lit(1.0), "proposal": F.lit(1.0)}))
     for step in range(max_steps):
-        state, totals = materialize_with_totals(
-            _strength_step(records, state, _momentum(step)), "strengths", worst=F.max("imbalance")
-        )
+        proposed = _strength_step(records, state, _momentum(step))
+        state, totals = steps.store_with_totals(proposed, worst=F.max("imbalance"))
         if (totals["worst"] or 0.0) <= tolerance:
             return state.select("steam_id", "duels", "duels_won", "strength")
     raise RuntimeError(f"The strengths did not balance within {max_steps} steps.")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.operators.joins import join_summary
-from pitwall.session import materialize
+from pitwall.session import IterationState
 
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -17,6 +17,7 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     low, high, lowest, moved = map(F.col, ["low", "high", "lowest", "moved"])
     links = edges.select(F.least(one_end, other_end).alias("low"), F.greatest(one_end, other_end).alias("high"))
     links = links.filter(low != high)
+    steps = IterationState(edges.sparkSession, "components")
     while True:
         # Large star: an edge slides down to the lowest neighbour of its lower end.
         links = join_summary(links, _lowest_neighbours(links).withColumnRenamed("high", "low"), ["low"], "left").select(
@@ -28,7 +29,7 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
             lowest.alias("low"),
             (moved | (low != lowest)).alias("moved"),
         )
-        links = materialize(links.groupBy("high", "low").agg(F.bool_or(moved).alias("moved")), "components")
+        links = steps.store(links.groupBy("high", "low").agg(F.bool_or(moved).alias("moved")))
         if links.filter(moved).isEmpty():
             return links.select(high.alias("node"), low.alias("component"))
 

@@ -95,15 +95,22 @@ def _side(keys: Sequence[str], order: Sequence[str], measure: Running) -> Window
     return Window.partitionBy(*keys).orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def with_ranks(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+def with_ranks(
+    rows: DataFrame, group: Sequence[str], value: str, *, distinct: bool = False, slice_bits: int = SLICE_BITS
+) -> DataFrame:
     """Rank rows by an integer ``value`` that is spread widely, such as the time on a session's clock.
 
     Adds ``rank`` (ties give 1, 1, 3), ``dense_rank`` (1, 1, 2), the group's ``lowest`` value and the
-    ``next_lower`` value, which is null in first place.
+    ``next_lower`` value, which is null in first place. With ``distinct``, repeated rows are folded into one in the
+    shuffle that the ranking needs anyway; each slice must then fit into memory.
     """
     keys = [*group, SLICE]
     in_slice = Window.partitionBy(*keys).orderBy(value)
-    local = _sliced(rows, value_slice(value)).withColumns(
+    sliced = _sliced(rows, F.shiftright(value, slice_bits))
+    if distinct:
+        members = F.collect_set(F.struct(*rows.drop(*group).columns)).alias("_members")
+        sliced = sliced.groupBy(*keys).agg(members).select(*keys, F.inline_outer("_members"))
+    local = sliced.withColumns(
         {
             "rank": F.rank().over(in_slice),
             "dense_rank": F.dense_rank().over(in_slice),

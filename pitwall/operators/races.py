@@ -30,6 +30,12 @@ def with_track(rows: DataFrame, races: DataFrame) -> DataFrame:
     return rows.join(races.select("race_id", "track_id"), "race_id")
 
 
+def layouts(races: DataFrame, tracks: DataFrame) -> DataFrame:
+    """``race_id, track_id, cps_per_lap`` of the races whose track is known to have checkpoints."""
+    known = tracks.select("track_id", F.array_size("checkpoint_to_sector").alias("cps_per_lap"))
+    return races.select("race_id", "track_id").join(known.filter("cps_per_lap > 0"), "track_id")
+
+
 def with_player(rows: DataFrame, entrants: DataFrame) -> DataFrame:
     """Add ``steam_id``, leaving out the rows of computer drivers and unknown drivers."""
     return rows.join(entrants.filter(F.col("steam_id").isNotNull()).select(*DRIVE, "steam_id"), DRIVE)

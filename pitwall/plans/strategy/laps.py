@@ -16,20 +16,32 @@ from pitwall.operators.ordered import with_ranks
 from pitwall.operators.races import in_competition
 from pitwall.sources.tables import DRIVE, read_tables
 
+# Line numbers are dense, so the events of a race are ranked 16,384 at a time.
+LINE_SLICE_BITS = 14
+
 
 def as_events(car_events: DataFrame) -> DataFrame:
     """Feed rows under the column names that lap assembly uses."""
     return car_events.withColumnsRenamed({"event_ticks": "time", "event_type": "type"}).select(*DRIVE, *EVENT)
 
 
+def _drives(car_events: DataFrame) -> DataFrame:
+    """One row per drive with its distinct ``events``. Copies fold map-side, in the shuffle that laps need anyway."""
+    return as_events(car_events).groupBy(*DRIVE).agg(F.collect_set(F.struct(*EVENT)).alias("events"))
+
+
+def _laps_of(drives: DataFrame) -> DataFrame:
+    return assemble_laps(drives.select(*DRIVE, F.inline("events")), DRIVE, compound_from_pit_out=True)
+
+
 def feed_laps(car_events: DataFrame) -> DataFrame:
     """Completed laps with times and raw readings, partitioned by drive. Out-laps show the compound fitted."""
-    return assemble_laps(as_events(car_events).distinct(), DRIVE, compound_from_pit_out=True)
+    return _laps_of(_drives(car_events))
 
 
 def competitive_laps(car_events: DataFrame, races: DataFrame) -> DataFrame:
     """Like :func:`feed_laps`, for competitive races only."""
-    return assemble_laps(in_competition(as_events(car_events).distinct(), races), DRIVE, compound_from_pit_out=True)
+    return _laps_of(in_competition(_drives(car_events), races))
 
 
 def is_regular_lap() -> Column:
@@ -37,12 +49,16 @@ def is_regular_lap() -> Column:
     return (F.col("lap") > 1) & (F.col("lap_ticks") > 0) & ~F.col("is_inlap") & ~F.col("is_outlap")
 
 
-def with_car_condition(laps: DataFrame, compounds: DataFrame, races: DataFrame) -> DataFrame:
-    """Add tire and fuel percentages, and the columns of the race, which are null if it is unknown."""
+def _with_race_settings(rows: DataFrame, compounds: DataFrame, races: DataFrame) -> DataFrame:
     wear_limits = compounds.groupBy("race_id").agg(
         F.map_from_entries(F.collect_set(F.struct("tire_compound", "max_wear"))).alias("wear_limits")
     )
-    return with_percentages(join_summary(laps, races.join(wear_limits, "race_id", "full"), ["race_id"], "left"))
+    return join_summary(rows, races.join(wear_limits, "race_id", "full"), ["race_id"], "left")
+
+
+def with_car_condition(laps: DataFrame, compounds: DataFrame, races: DataFrame) -> DataFrame:
+    """Add tire and fuel percentages, and the columns of the race, which are null if it is unknown."""
+    return with_percentages(_with_race_settings(laps, compounds, races))
 
 
 def with_compound(rows: DataFrame, compounds: DataFrame, number: str) -> DataFrame:
@@ -52,22 +68,23 @@ def with_compound(rows: DataFrame, compounds: DataFrame, number: str) -> DataFra
 
 def with_end_position(laps: DataFrame) -> DataFrame:
     """Add ``position_end``: the order in which the cars ended the lap. Ties give 1, 1, 3."""
-    ranked = with_ranks(laps, ["race_id", "lap"], "time_end")
+    # Packed whole, the laps serve both halves of the ranking from one shuffle and are not assembled twice.
+    ranked = with_ranks(laps, ["race_id", "lap"], "time_end", distinct=True)
     return ranked.select(*laps.columns, F.col("rank").cast("int").alias("position_end"))
 
 
 def feed_grid(car_events: DataFrame) -> DataFrame:
-    """``grid_position``: the number of a driver's last ``Start`` among all events of the race, as logged."""
-    events = as_events(car_events).distinct().select(*DRIVE, "line_no", (F.col("type") == START).alias("is_start"))
-    starts = with_ranks(events, ["race_id"], "line_no").filter("is_start")
-    return starts.groupBy(*DRIVE).agg(F.max("rank").alias("grid_position"))
+    """Every drive's ``grid_position``: the number of its last ``Start``, if any, among the race's events as logged."""
+    events = car_events.select(*DRIVE, "line_no", (F.col("event_type") == START).alias("is_start"))
+    numbered = with_ranks(events, ["race_id"], "line_no", distinct=True, slice_bits=LINE_SLICE_BITS)
+    return numbered.groupBy(*DRIVE).agg(F.max(F.when(F.col("is_start"), F.col("rank"))).alias("grid_position"))
 
 
 def detail_feed_laps(car_events: DataFrame, compounds: DataFrame, races: DataFrame) -> DataFrame:
     """The full lap sheet: times, readings, percentages and positions."""
+    per_drive = _with_race_settings(feed_grid(car_events), compounds, races)
     return (
-        with_car_condition(with_end_position(feed_laps(car_events)), compounds, races)
-        .join(feed_grid(car_events), DRIVE, "left")
+        with_percentages(with_end_position(feed_laps(car_events)).join(per_drive, DRIVE, "left"))
         .withColumn("position_start", starting_position(DRIVE))
         .select(*DRIVE, *LAP_DETAIL_COLUMNS)
     )

@@ -23,14 +23,20 @@ PAIR = ["race_id", "passer", "passed"]
 OVERTAKE = [*PAIR, "step", "passer_ticks", "passed_ticks", "passed_before"]
 
 
-def find_overtakes(checkpoints: DataFrame, races: DataFrame, car_events: DataFrame) -> DataFrame:
+def racing_drives(checkpoints: DataFrame, races: DataFrame) -> DataFrame:
+    """One stored row per drive of a competitive race, with its distinct timed ``passes``. This is the only scan."""
+    drives = timed(checkpoints).groupBy(*DRIVE).agg(F.collect_set(F.struct("lap", "cp", "cp_ticks")).alias("passes"))
+    return materialize(in_competition(drives, races), "racing-drives")
+
+
+def find_overtakes(drives: DataFrame, car_events: DataFrame) -> DataFrame:
     """One row per point at which a car is ahead of another that led it when they were last told apart.
 
-    Cars are compared on the same lap, so lapping is no overtake. ``during_stop`` tells whether the passed
-    car entered its pit box in between.
+    Takes :func:`racing_drives`. Cars are compared on the same lap, so lapping is no overtake. ``during_stop``
+    tells whether the passed car entered its pit box in between.
     """
-    courses = materialize(in_competition(_courses(checkpoints), races), "courses")
-    traces = materialize(_traces(checkpoints, courses), "traces")
+    courses = materialize(_courses(drives), "courses")
+    traces = materialize(_traces(drives, courses), "traces")
     changes = materialize(_changes_of_place(traces), "changes-of-place")
     leads = changes.filter(~F.col("certain")).select(*PAIR).distinct()
     found = changes.filter("certain").select(*OVERTAKE).union(_settle(leads, traces))
@@ -55,13 +61,17 @@ def find_overtakes(checkpoints: DataFrame, races: DataFrame, car_events: DataFra
     )
 
 
-def _courses(checkpoints: DataFrame) -> DataFrame:
+def _courses(drives: DataFrame) -> DataFrame:
     """Per race, the ``laps`` and the ``cps`` that occur, in order. Steps count through both, from 0."""
-    in_order = (F.sort_array(F.collect_set(name)).alias(f"{name}s") for name in ["lap", "cp"])
-    return timed(checkpoints).groupBy("race_id").agg(*in_order)
 
+    def in_order(field: str) -> Column:
+        per_drive = F.sort_array(F.array_distinct(F.col("passes")[field]))
+        return F.sort_array(F.array_distinct(F.flatten(F.collect_set(per_drive)))).alias(f"{field}s")
 
-def _traces(checkpoints: DataFrame, courses: DataFrame) -> DataFrame:
+    return drives.groupBy("race_id").agg(in_order("lap"), in_order("cp"))
+
+
+def _traces(drives: DataFrame, courses: DataFrame) -> DataFrame:
     """Per drive, its ``passes`` in order, each with ``step`` and ``ticks``."""
 
     def numbered(passed: Column) -> Column:
@@ -69,7 +79,6 @@ def _traces(checkpoints: DataFrame, courses: DataFrame) -> DataFrame:
         step = lap_offset * F.array_size("cps") + cp_offset
         return F.struct(step.cast("int").alias("step"), passed["cp_ticks"].alias("ticks"))
 
-    drives = timed(checkpoints).groupBy(*DRIVE).agg(F.collect_set(F.struct("lap", "cp", "cp_ticks")).alias("passes"))
     return drives.join(courses, "race_id").select(*DRIVE, F.sort_array(F.transform("passes", numbered)).alias("passes"))
 
 
@@ -142,4 +151,5 @@ def _settle(leads: DataFrame, traces: DataFrame) -> DataFrame:
 
 def overtakes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every overtake in every competitive race."""
-    return find_overtakes(*read_tables(spark, data_dir, "checkpoint_times", "races", "car_events"))
+    checkpoints, races, car_events = read_tables(spark, data_dir, "checkpoint_times", "races", "car_events")
+    return find_overtakes(racing_drives(checkpoints, races), car_events)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.clock import seconds
 from pitwall.operators.lap_assembly import READINGS
 from pitwall.operators.ordered import with_ranks
-from pitwall.operators.spans import distinct_passes
+from pitwall.operators.spans import distinct_passes, timed
 from pitwall.sources.tables import DRIVE, read_table, read_tables
 
 POINT = ["race_id", "lap", "cp"]
@@ -16,7 +16,8 @@ def trace_gaps(checkpoints: DataFrame) -> DataFrame:
     """Dense position, gap to the leader and interval to the car ahead, at every timed pass."""
     position = F.col("dense_rank").cast("int")
     previous_position = F.lag(position).over(Window.partitionBy(*DRIVE).orderBy("lap", "cp"))
-    return with_ranks(distinct_passes(checkpoints), POINT, "cp_ticks").select(
+    passes = timed(checkpoints).select(*POINT, "driver_index", "cp_ticks")
+    return with_ranks(passes, POINT, "cp_ticks", distinct=True).select(
         *DRIVE,
         "lap",
         "cp",

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.operators.races import PODIUM_PLACES, competitive, finishers_and_retirements, run_to_the_finish, with_track
-from pitwall.operators.spans import distinct_passes
-from pitwall.plans.timing.passing import find_overtakes
+from pitwall.plans.timing.passing import find_overtakes, racing_drives
 from pitwall.sources.tables import DRIVE, read_tables
 
 
@@ -32,8 +31,10 @@ def locate_overtakes(checkpoints: DataFrame, races: DataFrame, car_events: DataF
 
     Passing a car that stands in its pit box says nothing about the track and is left out.
     """
-    on_track = find_overtakes(checkpoints, races, car_events).filter(~F.col("during_stop"))
-    traffic = distinct_passes(checkpoints).groupBy("race_id", "cp").agg(F.count("*").alias("cars"))
+    drives = racing_drives(checkpoints, races)
+    on_track = find_overtakes(drives, car_events).filter(~F.col("during_stop"))
+    passes = drives.select("race_id", F.explode("passes.cp").alias("cp"))
+    traffic = passes.groupBy("race_id", "cp").agg(F.count("*").alias("cars"))
     passing = on_track.groupBy("race_id", "cp").agg(F.count("*").alias("overtakes"))
     zones = (
         with_track(traffic.join(passing, ["race_id", "cp"], "left"), competitive(races))

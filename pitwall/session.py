@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import cycle
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -12,11 +13,14 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-# Applied to any session that reads a table, unless it sets them itself. They change plans, never results.
+# Spark leaves a skewed join alone when a later window would reuse its partitioning. One race can hold a large
+# share of the feed, so splitting the join is always worth the extra shuffle. The plans rely on this, and it is
+# the one setting that reading a table gives to a session that lacks it.
+SKEW_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
+# General tuning, for sessions from ``build_session``. It changes plans, never results.
 SQL_DEFAULTS = {
-    # Spark leaves a skewed join alone when a later window would reuse its partitioning. One race can
-    # hold a large share of the feed, so splitting the join is always worth the extra shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **SKEW_DEFAULTS,
     # A megabyte of compressed race files is seconds of work, too much for one task while cores are idle.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Exported files are about 10 KB each. At the default of 4 MB per file, a task would read just 32 of them.
@@ -56,8 +60,13 @@ def apply_defaults(spark: SparkSession) -> None:
         _set_missing(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
 
 
+def split_skewed_joins(spark: SparkSession) -> None:
+    """Let adaptive execution split every join on a hot key, unless the session has decided otherwise."""
+    _set_missing(spark, SKEW_DEFAULTS)
+
+
 def _is_local(spark: SparkSession) -> bool:
-    return spark.conf.get("spark.master").startswith("local")
+    return spark.conf.get("spark.master").partition("[")[0] == "local"
 
 
 def _set_missing(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
@@ -105,12 +114,38 @@ def materialize(rows: DataFrame, label: str, partition_by: str | None = None) ->
 
 
 def materialize_with_totals(rows: DataFrame, label: str, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`materialize`, and aggregate the rows as they are written, which saves an iteration a job."""
+    """Like :func:`materialize`, and aggregate the rows as they are written, which saves a job."""
+    return _with_totals(rows, lambda observed: materialize(observed, label), totals)
+
+
+def _with_totals(
+    rows: DataFrame, store: Callable[[DataFrame], DataFrame], totals: Mapping[str, Column]
+) -> tuple[DataFrame, dict[str, Any]]:
     observation = Observation()
-    stored = materialize(rows.observe(observation, *(total.alias(name) for name, total in totals.items())), label)
+    stored = store(rows.observe(observation, *(total.alias(name) for name, total in totals.items())))
     return stored, observation.get
 
 
+class IterationState:
+    """Two scratch tables that take turns holding the state of an iteration, however many steps it runs.
+
+    A step may read the step before it, but no earlier one.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._paths = cycle([scratch_folder(spark, label) for _ in range(2)])
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, in place of the step before last."""
+        path = next(self._paths)
+        rows.write.parquet(path, mode="overwrite")
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def store_with_totals(self, rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Like :func:`materialize_with_totals`, in place of the step before last."""
+        return _with_totals(rows, self.store, totals)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the actions inside a ``with`` block. Blocks lost with an executor are recomputed."""

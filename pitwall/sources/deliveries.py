@@ -3,9 +3,13 @@
 A race can be delivered many times, and the latest usable delivery stands for it.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pitwall.session import scratch_folder
+from pitwall.sources.folders import overlooked_files
 from pitwall.sources.tables import DELIVERY_SCHEMA, FILE_STREAM_OPTIONS
 
 RESULT_FILES = "*.json"
@@ -14,24 +18,48 @@ SUFFIX = r"(\.details\.log|\.log|\.json)\z"
 
 DELIVERY = ["race_id", "file_id", "received_at"]
 
+STAGED_BYTES_AT_ONCE = 32 << 20
+STAGED_FILES_AT_ONCE = 10_000
+
 
 def read_deliveries(spark: SparkSession, path: str, pattern: str) -> DataFrame:
     """Deliveries from a table (a path ending in ``.parquet``) or from exported files.
 
     Files may be given as one file, a glob or a folder tree, and are picked by ``pattern``. Their
-    modification time is their time of arrival. Spark passes over files of zero length and files whose
-    name starts with ``.`` or ``_``.
+    modification time is their time of arrival. Empty files count too, and so do names that start with ``.`` or ``_``.
     """
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(DELIVERY_SCHEMA).parquet(path)
     files = spark.read.load(path, format="binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    return _as_deliveries(files)
+    overlooked = overlooked_deliveries(spark, path, pattern)
+    return _as_deliveries(files) if overlooked is None else _as_deliveries(files).union(overlooked)
+
+
+def overlooked_deliveries(spark: SparkSession, path: str, pattern: str) -> DataFrame | None:
+    """The files that Spark's own readers pass over, if there are any, staged in the shared folder a few at a time."""
+    files, staged = overlooked_files(spark, path, pattern), None
+    while chunk := _next_chunk(files):
+        staged = staged or scratch_folder(spark, "overlooked-files")
+        rows = spark.createDataFrame(chunk, "path STRING, modificationTime TIMESTAMP, content BINARY")
+        _as_deliveries(rows).write.parquet(staged, mode="append")
+    return None if staged is None else spark.read.schema(DELIVERY_SCHEMA).parquet(staged)
+
+
+def _next_chunk(files: Iterator[tuple]) -> list[tuple]:
+    chunk, size = [], 0
+    for file in files:
+        chunk.append(file)
+        size += len(file[-1])
+        if size >= STAGED_BYTES_AT_ONCE or len(chunk) >= STAGED_FILES_AT_ONCE:
+            break
+    return chunk
 
 
 def stream_deliveries(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """Exported files as they appear in a folder tree.
 
-    Spark reads every path once, so a corrected file has to arrive in a new subfolder.
+    Spark reads every path once, so a corrected file has to arrive in a new subfolder. It never sees the
+    :func:`overlooked_deliveries`, which ``streaming.files.watch_folder`` sweeps up.
     """
     files = spark.readStream.load(
         folder,
@@ -74,6 +102,12 @@ def latest_per_race(deliveries: DataFrame, *tie_breakers: str) -> DataFrame:
     return deliveries.withColumn("age", F.row_number().over(newest_first)).filter(F.col("age") == 1).drop("age")
 
 
+def first_and_later(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each race's earliest delivery, and all the others."""
+    firsts = deliveries.groupBy(race_id()).agg(F.min(arrival())["file_id"].alias("file_id"))
+    return deliveries.join(firsts, "file_id", "left_semi"), deliveries.join(firsts, "file_id", "left_anti")
+
+
 def has_text() -> Column:
     """Whether a log delivery is usable. A log that is cut off still counts."""
     return F.col("file_text") != ""

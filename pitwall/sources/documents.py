@@ -3,12 +3,9 @@
 ``from_json`` on its own is lenient in two ways that would let damaged files through. It stops at the end
 of the first value, whatever follows, and it turns any value into text for a string field. So each text
 is parsed as the first element of a list that must go on to a seal, and string fields are read as
-variants, whose JSON type can be checked.
+variants, whose JSON type can be checked. The parser takes 1,000 levels of nesting and numbers of 1,000 digits.
 """
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,14 +42,19 @@ def parse_documents(result_files: DataFrame) -> DataFrame:
     text = F.col("file_text")
     # As the output of a generator, the parse runs once; a projection would be copied into later filters.
     parsed = result_files.select("*", F.inline(F.array(_parse(text, DOCUMENT_SCHEMA.replace("STRING", "VARIANT")))))
-    raw = F.get("items", 0)
+    raw, spelled = F.get("items", 0), F.col("spelled")
+    # A variant forgets how a number beyond 64 bits was written, so a document with any odd value is read again as text.
+    as_text = F.when(~F.forall(_text_fields(raw), _is_plain), F.get(_parse(text, DOCUMENT_SCHEMA)["items"], 0))
+    parsed = parsed.select("*", F.explode(F.array(as_text)).alias("spelled"))
+    holds_text = spelled.isNull() | F.array_min(F.zip_with(_text_fields(raw), _text_fields(spelled), _is_text))
     fault = (
-        F.when(_is_one_object(text, F.col("items"), F.col("error")) & _text_fields_hold_text(raw), None)
+        F.when(_is_one_object(text, F.col("items"), F.col("error")) & holds_text, None)
         .when(is_blank(text), "empty")
-        .when(_is_well_formed(text), "wrong_type")
+        .when(is_well_formed(text), "wrong_type")
         .otherwise("malformed")
     )
-    checked = parsed.withColumns({"fault": fault, "doc": raw.dropFields("seal").cast(f"STRUCT<{DOCUMENT_SCHEMA}>")})
+    doc = F.coalesce(spelled, raw.cast(f"STRUCT<{DOCUMENT_SCHEMA}, seal STRING>"))
+    checked = parsed.withColumns({"fault": fault, "doc": doc})
     stats = F.col("doc.raceStats")
     return checked.select(
         race_id(),
@@ -107,26 +109,30 @@ def _is_one_object(text: Column, items: Column, error: Column) -> Column:
     return error.isNull() & F.get(items, 0).isNotNull() & sealed
 
 
-def _is_well_formed(text: Column) -> Column:
-    """Parse again with no field that can have a wrong type; only failed files get this far."""
+def is_well_formed(text: Column) -> Column:
+    """Whether a text is exactly one JSON object. It is parsed with no field that can have a wrong type."""
     return F.exists(F.array(_parse(text, "host STRING")), lambda p: _is_one_object(text, p["items"], p["error"]))
 
 
-def _text_fields_hold_text(doc: Column) -> Column:
-    def all_text(parent: Column, *names: str) -> Column:
-        return reduce(and_, (_is_text(parent[name]) for name in names))
+def _text_fields(doc: Column) -> Column:
+    """The values of all fields that should hold text, as one array."""
 
-    def player_is_text(entry: Column) -> Column:
-        return all_text(entry["player"], "name", "id", "clan", "flag") & all_text(entry["vehicle"], "name", "guid")
+    def fields(parent: Column, *names: str) -> list[Column]:
+        return [parent[name] for name in names]
 
-    return (
-        all_text(doc, "utcStartTime", "host", "eventType", "finishedState")
-        & all_text(doc["level"], "name", "guid", "makerId", "levelType")
-        & F.coalesce(F.forall(doc["players"], player_is_text), F.lit(True))
-    )
+    def of_player(entry: Column) -> Column:
+        person, vehicle = entry["player"], entry["vehicle"]
+        return F.array(*fields(person, "name", "id", "clan", "flag"), *fields(vehicle, "name", "guid"))
+
+    header = fields(doc, "utcStartTime", "host", "eventType", "finishedState")
+    level = fields(doc["level"], "name", "guid", "makerId", "levelType")
+    return F.concat(F.array(*header, *level), F.coalesce(F.flatten(F.transform(doc["players"], of_player)), F.array()))
+
+
+def _is_plain(value: Column) -> Column:
+    """Missing, null, a string or an integer of 64 bits."""
+    return F.coalesce(F.schema_of_variant(value), F.lit("VOID")).isin("STRING", "BIGINT", "VOID")
 
 
-def _is_text(value: Column) -> Column:
-    """Missing, null, a string or an integer. Integers beyond 64 bits are parsed as decimals."""
-    kind = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
-    return kind.rlike(r"\A(STRING|BIGINT|VOID|DECIMAL\((19|[23][0-9]),0\))")
+def _is_text(value: Column, spelling: Column) -> Column:
+    return _is_plain(value) | F.coalesce(spelling.rlike(r"\A-?[0-9]+\z"), F.lit(False))

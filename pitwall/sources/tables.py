@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.session import apply_defaults
+from pitwall.session import split_skewed_joins
 
 DELIVERY_SCHEMA = "file_id BIGINT, file_name STRING, received_at TIMESTAMP, file_text STRING"
 
@@ -49,7 +49,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     Key columns are never null, but Parquet does not tell Spark so. Stating it here keeps joins from adding
     their own null checks to some scans and not others, which would stop two branches from sharing a shuffle.
     """
-    apply_defaults(spark)
+    split_skewed_joins(spark)
     table = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
     present = [f"{key} IS NOT NULL" for key in KEY_COLUMNS if key in table.columns]
     return table.filter(" AND ".join(present)) if present else table
@@ -62,7 +62,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table as a stream of its files."""
-    apply_defaults(spark)
+    split_skewed_joins(spark)
     reader = spark.readStream.schema(SCHEMAS[name]).options(**FILE_STREAM_OPTIONS)
     # A file stream refuses the path of a single file but takes a pattern that matches one.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -4,9 +4,8 @@ Each job has a ``start_*`` function, which takes a streaming DataFrame and an ou
 function for the stored result, and a ``stream_*`` function of ``(spark, data_dir)`` that works off a data
 folder and returns the result. Started again with the same output folder, a job resumes where it stopped.
 
-Hosts send rows days late and every row counts, so no job sets a watermark. State is therefore never
-evicted. It lives in RocksDB under small keys, or in the output table itself.
-
-Spark runs a stateful stream without adaptive execution and would not split a join on a hot race there. So
-races are looked up outside the stateful part: in a stateless stream before it, or in the batch handler.
+Hosts send rows days late and every row counts, so no job sets a watermark, and none keeps state inside the
+stream, where it could never be evicted. What a job has to remember lies in tables that are partitioned by a
+bucket of their key (``sources.buckets``). A batch opens only the buckets of its own rows, so its cost does not
+depend on how long the job has run.
 """

@@ -1,6 +1,6 @@
 """Live figures from car events: pit-aware laps and standing times, corrected when late events come in."""
 
-from functools import partial
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,15 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pitwall.functions.car import PIT_IN, PIT_OUT, is_pit_event
 from pitwall.functions.clock import TICKS_PER_SECOND, seconds
-from pitwall.operators.lap_assembly import EVENT, assemble_laps
+from pitwall.operators.lap_assembly import assemble_laps
 from pitwall.plans.strategy.laps import as_events, with_car_condition
 from pitwall.session import scratch_folder
-from pitwall.sources.batches import read_current, write_batch
+from pitwall.sources.buckets import BucketUpdate, buckets_of, drive_bucket, read_buckets, remember
 from pitwall.sources.tables import DRIVE, read_tables, stream_table
-from pitwall.streaming.runner import for_each_change
+from pitwall.streaming.runner import for_each_batch
 
 LIVE_LAPS = "live_laps"
-CHANGED_BLOCKS = "staging/changed_blocks"
 PIT_TIMES = "pit_times"
 
 LAP_FIGURES = [
@@ -33,12 +32,21 @@ LAP_FIGURES = [
     "tire_used",
 ]
 
-LAPS_PER_BLOCK = 16
 LONGEST_STOP_TICKS = 60 * TICKS_PER_SECOND
 
 
-def _block(lap: Column) -> Column:
-    return F.floor(F.greatest(lap, F.lit(0)) / LAPS_PER_BLOCK)
+def _keep_derived(
+    events: DataFrame, derive: Callable[[DataFrame], DataFrame], output_dir: str, table: str, every: str | None
+) -> StreamingQuery:
+    """Keep ``table`` equal to what ``derive``, which looks at one drive at a time, makes of all distinct events."""
+    path = f"{output_dir}/{table}"
+
+    def derive_again(rows: DataFrame, batch: int) -> None:
+        buckets = buckets_of(rows)
+        derived = derive(remember(rows, batch, f"{path}_events", buckets))
+        BucketUpdate(rows.sparkSession, path, batch, buckets).replace(derived.select("*", drive_bucket()))
+
+    return for_each_batch(events.select("*", drive_bucket()), derive_again, output_dir, table, every)
 
 
 def start_live_laps(
@@ -46,37 +54,19 @@ def start_live_laps(
 ) -> StreamingQuery:
     """Keep ``live_laps`` equal to the laps that a batch run over all events so far would give.
 
-    An event with lap counter k bears only on laps k - 1 to k + 2. The state holds, for each block of a
-    drive's laps, the events that bear on it, and a new event has just its one or two blocks assembled
-    again. A lap that is no longer complete is written as ``removed``.
+    The laps of each bucket of drives that has news are assembled again, which adds, corrects and removes laps.
     """
-    block = [*DRIVE, "block"]
-    blocks_reached = F.array_distinct(F.array(_block(F.col("laps") - 1), _block(F.col("laps") + 2)))
-    blocks = (
-        as_events(car_events)
-        .withColumn("block", F.explode(blocks_reached))
-        .groupBy(*block)
-        .agg(F.collect_set(F.struct(*EVENT)).alias("events"))
-    )
-
-    def reassemble(changed: DataFrame, batch: int) -> None:
-        # Read back through the job's own session, where adaptive execution is on.
-        changed.write.parquet(f"{output_dir}/{CHANGED_BLOCKS}", mode="overwrite")
-        staged = races.sparkSession.read.schema(changed.schema).parquet(f"{output_dir}/{CHANGED_BLOCKS}")
 
-        completed = assemble_laps(staged.select(*block, F.inline("events")), block, compound_from_pit_out=True)
-        closed = staged.select(*block, F.explode(F.array_distinct("events.laps")).alias("lap"))
-        owned = closed.filter((F.col("lap") > 0) & (_block(F.col("lap")) == F.col("block")))
-        laps = with_car_condition(owned.join(completed, [*block, "lap"], "left"), compounds, races)
-        removed = F.col("time_end").isNull().alias("removed")
-        write_batch(laps.select(*DRIVE, "lap", *LAP_FIGURES, removed), batch, f"{output_dir}/{LIVE_LAPS}")
+    def laps(events: DataFrame) -> DataFrame:
+        completed = assemble_laps(events, DRIVE, compound_from_pit_out=True)
+        return with_car_condition(completed, compounds, races).select(*DRIVE, "lap", *LAP_FIGURES)
 
-    return for_each_change(blocks, reassemble, output_dir, LIVE_LAPS, every)
+    return _keep_derived(as_events(car_events), laps, output_dir, LIVE_LAPS, every)
 
 
 def read_live_laps(spark: SparkSession, output_dir: str) -> DataFrame:
     """The laps as they stand."""
-    return read_current(spark, f"{output_dir}/{LIVE_LAPS}", [*DRIVE, "lap"]).filter(~F.col("removed")).drop("removed")
+    return read_buckets(spark, f"{output_dir}/{LIVE_LAPS}")
 
 
 def start_pit_times(
@@ -87,7 +77,12 @@ def start_pit_times(
     An outer join of streams could report a car that never left only after a watermark had passed. Here an
     entry is published at once, without an exit, and that row is replaced if one turns up.
     """
+    pit_events = car_events.filter(is_pit_event("event_type"))
+    pit_events = pit_events.select(*DRIVE, "laps", "line_no", "event_type", "event_ticks")
+    return _keep_derived(pit_events, lambda events: _stops(events, longest_stop_ticks), output_dir, PIT_TIMES, every)
+
 
+def _stops(pit_events: DataFrame, longest_stop_ticks: int) -> DataFrame:
     def events_of(event_type: str) -> Column:
         return F.collect_set(F.when(F.col("event_type") == event_type, F.struct("line_no", "event_ticks")))
 
@@ -95,9 +90,8 @@ def start_pit_times(
         return leaving["event_ticks"] - F.col("entry.event_ticks")
 
     matching_exits = F.filter("exits", lambda leaving: standing_ticks(leaving).between(0, longest_stop_ticks))
-    stops = (
-        car_events.filter(is_pit_event("event_type"))
-        .groupBy(*DRIVE, "laps")
+    return (
+        pit_events.groupBy(*DRIVE, "laps")
         .agg(events_of(PIT_IN).alias("entries"), events_of(PIT_OUT).alias("exits"))
         .withColumn("entry", F.explode("entries"))
         .withColumn("exit", F.explode_outer(matching_exits))
@@ -109,12 +103,11 @@ def start_pit_times(
             seconds(standing_ticks(F.col("exit"))).alias("duration"),
         )
     )
-    return for_each_change(stops, partial(write_batch, path=f"{output_dir}/{PIT_TIMES}"), output_dir, PIT_TIMES, every)
 
 
 def read_pit_times(spark: SparkSession, output_dir: str) -> DataFrame:
     """The stops as they stand. A car that has not left has no ``out_line_no``."""
-    return read_current(spark, f"{output_dir}/{PIT_TIMES}", ["race_id", "in_line_no"])
+    return read_buckets(spark, f"{output_dir}/{PIT_TIMES}")
 
 
 def stream_lap_details(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,22 +1,54 @@
 """Convert exported files as they arrive."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pitwall.jobs.convert import LOGS, RESULTS
 from pitwall.jobs.race_store import RaceStore
-from pitwall.session import scratch_folder
+from pitwall.session import materialize, scratch_folder
+from pitwall.sources.deliveries import overlooked_deliveries, stream_deliveries
+from pitwall.sources.folders import existing
 from pitwall.sources.tables import stream_table
-from pitwall.streaming.runner import for_each_change
+from pitwall.streaming.runner import for_each_batch
+
+SWEPT_FILES = "swept_files"
+SWEEP_SECONDS = 300
 
 
 def start_conversion(deliveries: DataFrame, store: RaceStore, every: str | None = None) -> StreamingQuery:
     """Merge every batch of deliveries into ``store``. The stream itself holds no state."""
-    return for_each_change(
+    return for_each_batch(
         deliveries, lambda files, batch: store.apply(files, f"stream-{batch}"), store.root, "conversion", every
     )
 
 
+def watch_folder(inbox: str, store: RaceStore, every: str | None = None, sweep_seconds: int = SWEEP_SECONDS) -> None:
+    """Merge every file of ``inbox`` into ``store``, and go on for good if there is an interval.
+
+    Files that Spark's stream passes over are swept up every ``sweep_seconds``, and when the stream ends.
+    """
+    running = start_conversion(stream_deliveries(store.spark, inbox, store.kind.pattern), store, every)
+    try:
+        while not running.awaitTermination(sweep_seconds):
+            _sweep(inbox, store)
+    finally:
+        running.stop()
+    _sweep(inbox, store)
+
+
+def _sweep(inbox: str, store: RaceStore) -> None:
+    overlooked = overlooked_deliveries(store.spark, inbox, store.kind.pattern)
+    if overlooked is None:
+        return
+    swept = store.spark.read.schema("file_id BIGINT").parquet(*existing(store.spark, store.root, [SWEPT_FILES]))
+    fresh = materialize(overlooked.join(swept, "file_id", "left_anti"), "unswept-files")
+    if not fresh.isEmpty():
+        store.apply(fresh, f"sweep-{uuid.uuid4().hex}")
+        fresh.select("file_id").write.parquet(f"{store.root}/{SWEPT_FILES}", mode="append")
+
+
 def stream_convert_results(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the six result tables current. Returns the stored laps with the file that each came from."""
     store = RaceStore(spark, RESULTS, output_dir or scratch_folder(spark, "result-store"))

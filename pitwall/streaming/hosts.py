@@ -1,118 +1,102 @@
 """What hosts are doing: the traffic that they send, and their race nights."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitwall.functions.car import PIT_IN
 from pitwall.functions.clock import SECONDS_PER_HOUR, epoch_hour, instant, later_by_over
-from pitwall.session import scratch_folder
-from pitwall.sources.batches import latest_batch, read_batch, read_batches, read_current, write_batch
+from pitwall.session import cached, scratch_folder
+from pitwall.sources.buckets import day_bucket, drive_bucket, merge_into, read_buckets, remember
 from pitwall.sources.tables import DRIVE, read_table, stream_table
-from pitwall.streaming.runner import append_to_table, follow_table, for_each_change
+from pitwall.streaming.runner import for_each_batch
 
-HOSTED_EVENTS = "hosted_events"
 HOST_LOAD = "host_load"
-HOST_HOURS = "host_hours"
 RACE_NIGHTS = "race_nights"
 
-HOSTED_EVENT_SCHEMA = """
-    race_id BIGINT, driver_index BIGINT, line_no BIGINT, event_type STRING, host STRING, happened_at TIMESTAMP,
-    late BOOLEAN"""
-
+LOAD_COUNTS = ["event_count", "cars", "pit_entries", "late_events"]
 LOAD_WINDOW = "10 minutes"
 LOAD_SLIDE = "5 minutes"
 LATE_AFTER_SECONDS = 60
 
 
-def start_hosted_events(
+def start_host_load(
     car_events: DataFrame, races: DataFrame, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append each event whose host is known to ``hosted_events``, with the moment at which it happened."""
-    happened_at = instant("utc_start_time", "event_ticks")
+    """Count events, cars, pit entries and late events per host in sliding windows.
+
+    A batch adds the events that were not known before. Cars are counted exactly without a set per window: a car
+    adds one to a window in which all its events are new.
+    """
+    path = f"{output_dir}/{HOST_LOAD}"
     hosted = races.filter(F.col("host").isNotNull()).select("race_id", "host", "utc_start_time")
-    events = car_events.join(hosted, "race_id").select(
-        *DRIVE,
-        "line_no",
-        "event_type",
-        "host",
-        happened_at.alias("happened_at"),
-        later_by_over("sent_at", happened_at, LATE_AFTER_SECONDS).alias("late"),
-    )
-    return append_to_table(events, output_dir, HOSTED_EVENTS, every)
+    happened_at = instant("utc_start_time", "event_ticks")
+    window_start = F.window(happened_at, LOAD_WINDOW, LOAD_SLIDE)["start"]
+
+    def count(events: DataFrame, batch: int) -> None:
+        is_new = F.col("since") == batch
+        gains = (
+            remember(events, batch, f"{path}_events")
+            .join(hosted, "race_id")
+            .withColumn("window_start", window_start)
+            .groupBy("host", "window_start", *DRIVE)
+            .agg(
+                F.count_if(is_new).alias("event_count"),
+                F.bool_and(is_new).cast("long").alias("cars"),
+                F.count_if(is_new & (F.col("event_type") == PIT_IN)).alias("pit_entries"),
+                F.count_if(is_new & later_by_over("sent_at", happened_at, LATE_AFTER_SECONDS)).alias("late_events"),
+            )
+        )
+        with cached(_total_load(gains.filter("event_count > 0"))) as news:
+            merge_into(news, batch, path, _total_load)
 
+    events = car_events.select(drive_bucket(), *DRIVE, "line_no", "event_type", "event_ticks", "sent_at")
+    return for_each_batch(events, count, output_dir, HOST_LOAD, every)
 
-def start_host_load(spark: SparkSession, output_dir: str, every: str | None = None) -> StreamingQuery:
-    """From ``hosted_events``, count events, cars, pit entries and late events per host in sliding windows.
 
-    Cars are counted exactly without holding a set per window: the first sight of a car in a window passes
-    a second deduplication and adds one.
-    """
-    hosted = follow_table(spark, output_dir, HOSTED_EVENTS, HOSTED_EVENT_SCHEMA)
-    keys = ["host", "window_start"]
-    window_start = F.window("happened_at", LOAD_WINDOW, LOAD_SLIDE)["start"].alias("window_start")
-    events = hosted.dropDuplicates(["race_id", "line_no"]).select("host", window_start, "event_type", "late")
-    cars = hosted.select("host", window_start, *DRIVE).distinct()
-    load = (
-        events.unionByName(cars, allowMissingColumns=True)
-        .groupBy(*keys)
-        .agg(
-            F.count("event_type").alias("event_count"),
-            F.count("driver_index").alias("cars"),
-            F.count_if(F.col("event_type") == PIT_IN).alias("pit_entries"),
-            F.count_if("late").alias("late_events"),
-        )
-    )
-    return for_each_change(load, partial(write_batch, path=f"{output_dir}/{HOST_LOAD}"), output_dir, HOST_LOAD, every)
+def _total_load(counts: DataFrame) -> DataFrame:
+    totals = counts.groupBy("host", "window_start").agg(*(F.sum(name).alias(name) for name in LOAD_COUNTS))
+    return totals.select("*", day_bucket("window_start"))
 
 
 def read_host_load(spark: SparkSession, output_dir: str) -> DataFrame:
     """The counts as they stand."""
-    return read_current(spark, f"{output_dir}/{HOST_LOAD}", ["host", "window_start"])
+    return read_buckets(spark, f"{output_dir}/{HOST_LOAD}")
 
 
 def start_race_nights(races: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
     """Group each host's races into nights: runs of races that start at most an hour apart.
 
-    Races of the same clock hour always share a night, so the state is one total per host and hour. The
-    nights of the hosts in a batch are then chained from those totals, at most 24 a day however busy the host.
+    A night is stored in one piece per UTC day, so a batch touches only its own days even if a host never pauses.
     """
-    hours = (
-        races.filter(F.col("host").isNotNull())
-        .groupBy("host", epoch_hour("utc_start_time").alias("hour"))
-        .agg(
+
+    def update_nights(arrived: DataFrame, batch: int) -> None:
+        # Races of one clock hour always share a night, so however busy a host is, it brings 24 pieces a day at most.
+        hours = arrived.groupBy(day_bucket("utc_start_time"), "host", epoch_hour("utc_start_time").alias("hour")).agg(
             F.min("utc_start_time").alias("first_start"),
             F.max("utc_start_time").alias("last_start"),
             F.count("*").alias("race_count"),
             F.collect_set("track_id").alias("tracks"),
             F.sum(F.coalesce("max_laps", F.lit(0))).alias("planned_laps"),
         )
-    )
-
-    def update_nights(changed: DataFrame, batch: int) -> None:
-        spark, path = races.sparkSession, f"{output_dir}/{HOST_HOURS}"
-        write_batch(changed, batch, path)
-        hosts = read_batch(spark, path, batch).select("host").distinct()
-        affected = latest_batch(read_batches(spark, path).join(hosts, "host", "left_semi"), ["host", "hour"])
-        write_batch(_chain_nights(affected), batch, f"{output_dir}/{RACE_NIGHTS}")
+        merge_into(hours.drop("hour"), batch, f"{output_dir}/{RACE_NIGHTS}", lambda day: _chain(day, "bucket", "host"))
 
-    return for_each_change(hours, update_nights, output_dir, RACE_NIGHTS, every)
+    return for_each_batch(races.filter(F.col("host").isNotNull()), update_nights, output_dir, RACE_NIGHTS, every)
 
 
-def _chain_nights(hours: DataFrame) -> DataFrame:
-    by_hour = Window.partitionBy("host").orderBy("hour")
-    after_a_break = later_by_over("first_start", F.lag("last_start").over(by_hour), SECONDS_PER_HOUR)
+def _chain(pieces: DataFrame, *group: str) -> DataFrame:
+    """Join the pieces of a group that overlap or lie at most an hour apart."""
+    in_order = Window.partitionBy(*group).orderBy("first_start")
+    latest_so_far = F.max("last_start").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        hours.withColumn("after_a_break", after_a_break)
-        .withColumn("night", F.count_if("after_a_break").over(by_hour))
-        .groupBy("host", "night")
+        pieces.withColumn("after_a_break", later_by_over("first_start", latest_so_far, SECONDS_PER_HOUR))
+        .withColumn("night", F.count_if("after_a_break").over(in_order))
+        .groupBy(*group, "night")
         .agg(
             F.min("first_start").alias("first_start"),
             F.max("last_start").alias("last_start"),
             F.sum("race_count").alias("race_count"),
-            F.array_size(F.array_distinct(F.flatten(F.collect_set("tracks")))).cast("bigint").alias("track_count"),
+            F.array_distinct(F.flatten(F.collect_set("tracks"))).alias("tracks"),
             F.sum("planned_laps").alias("planned_laps"),
         )
         .drop("night")
@@ -120,16 +104,16 @@ def _chain_nights(hours: DataFrame) -> DataFrame:
 
 
 def read_race_nights(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The nights as they stand, those still going on included."""
-    return read_current(spark, f"{output_dir}/{RACE_NIGHTS}", ["host"])
+    """The nights as they stand, joined across midnight, those still going on included."""
+    nights = _chain(read_buckets(spark, f"{output_dir}/{RACE_NIGHTS}"), "host")
+    return nights.withColumn("tracks", F.array_size("tracks").cast("long")).withColumnRenamed("tracks", "track_count")
 
 
 def stream_host_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the traffic counts up to date with a data folder's car events."""
     output_dir = output_dir or scratch_folder(spark, "live-hosts")
     car_events = stream_table(spark, data_dir, "car_events")
-    start_hosted_events(car_events, read_table(spark, data_dir, "races"), output_dir).awaitTermination()
-    start_host_load(spark, output_dir).awaitTermination()
+    start_host_load(car_events, read_table(spark, data_dir, "races"), output_dir).awaitTermination()
     return read_host_load(spark, output_dir)
 
 

@@ -1,29 +1,27 @@
 """Land the checkpoint feed so that every pass is stored exactly once.
 
 A copy can come at any time, so remembering keys in the stream's state would mean a second copy of the
-largest table. But a copy carries the ``sent_at`` of its original. The stored table serves as the memory,
-and a batch looks only at the days on which its own rows were first sent.
+largest table. But a copy carries the ``sent_at`` of its original. The stored table serves as the memory: it is
+partitioned by day of sending and by range of races, and a batch opens only the partitions of its own rows.
 """
 
-from datetime import UTC, datetime, time, timedelta
-from functools import reduce
-from itertools import groupby
-from operator import or_
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitwall.functions.clock import utc_date
 from pitwall.session import scratch_folder
-from pitwall.sources.batches import read_batches, write_batch
-from pitwall.sources.tables import DRIVE, stream_table
-from pitwall.streaming.runner import for_each_change
+from pitwall.sources.buckets import drive_bucket, read_partitions
+from pitwall.sources.folders import existing
+from pitwall.sources.tables import DRIVE, SCHEMAS, stream_table
+from pitwall.streaming.runner import for_each_batch
 
 PASS = [*DRIVE, "lap", "cp"]
 STORED = "passes"
 QUARANTINED = "untimed_passes"
 
+LANDED_SCHEMA = f"{SCHEMAS['checkpoint_times']}, sent_day DATE, bucket STRING, batch BIGINT"
+
 
 def start_landing(checkpoints: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
     """Store timed passes in ``passes`` and the others in the quarantine table ``untimed_passes``."""
@@ -31,36 +29,31 @@ def start_landing(checkpoints: DataFrame, output_dir: str, every: str | None = N
     def land(rows: DataFrame, batch: int) -> None:
         has_time = F.col("cp_ticks").isNotNull()
         for table, arrived in {STORED: rows.filter(has_time), QUARANTINED: rows.filter(~has_time)}.items():
-            path = f"{output_dir}/{table}"
-            fresh = arrived.distinct()
-            if batch > 0:
-                known = read_batches(rows.sparkSession, path, before=batch).filter(_sent_on_the_days_of(arrived))
-                fresh = fresh.join(known, PASS, "left_anti")
-            write_batch(fresh.sortWithinPartitions("sent_at", *PASS), batch, path)
+            _append_unseen(arrived, batch, f"{output_dir}/{table}")
 
-    return for_each_change(checkpoints, land, output_dir, "landing", every)
+    placed = checkpoints.select("*", utc_date("sent_at").alias("sent_day"), drive_bucket())
+    return for_each_batch(placed, land, output_dir, "landing", every)
 
 
-def _sent_on_the_days_of(rows: DataFrame) -> Column:
-    """Plain ranges of ``sent_at``, which Parquet statistics can rule out unread. The calendar bounds their number."""
-    days = sorted(day for (day,) in rows.select(utc_date("sent_at")).distinct().collect())
-    ranges = []
-    for _, run in groupby(enumerate(days), key=lambda numbered: numbered[1].toordinal() - numbered[0]):
-        midnights = [datetime.combine(day, time(), UTC) for _, day in run]
-        ranges.append((F.col("sent_at") >= midnights[0]) & (F.col("sent_at") < midnights[-1] + timedelta(days=1)))
-    return reduce(or_, ranges, F.lit(False))
+def _append_unseen(arrived: DataFrame, batch: int, path: str) -> None:
+    spark, place = arrived.sparkSession, ["sent_day", "bucket"]
+    touched = [f"sent_day={day}/bucket={bucket}" for day, bucket in arrived.select(*place).distinct().collect()]
+    known = read_partitions(spark, path, existing(spark, path, touched), LANDED_SCHEMA).filter(F.col("batch") < batch)
+    unseen = arrived.distinct().join(known, PASS, "left_anti")
+    fresh = unseen.hint("rebalance", *place).withColumn("batch", F.lit(batch))
+    fresh.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", [*place, "batch"])
 
 
 def read_landing_report(spark: SparkSession, output_dir: str) -> DataFrame:
     """Per race and UTC day of sending, the rows in both tables and the latest time stored."""
 
     def rows_of(table: str) -> DataFrame:
-        return read_batches(spark, f"{output_dir}/{table}").withColumn("table", F.lit(table))
+        return spark.read.schema(LANDED_SCHEMA).parquet(f"{output_dir}/{table}").withColumn("table", F.lit(table))
 
     return (
         rows_of(STORED)
         .unionByName(rows_of(QUARANTINED))
-        .groupBy("race_id", utc_date("sent_at").alias("sent_day"))
+        .groupBy("race_id", "sent_day")
         .agg(
             F.count_if(F.col("table") == STORED).alias("stored_rows"),
             F.count_if(F.col("table") == QUARANTINED).alias("quarantined_rows"),

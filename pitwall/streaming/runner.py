@@ -2,45 +2,16 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
-from pitwall.session import temporary_defaults
-from pitwall.sources.tables import FILE_STREAM_OPTIONS
 
-STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # The row count is only a metric, and keeping it costs a read before every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-
-def for_each_change(
-    changes: DataFrame, handle: Callable[[DataFrame, int], None], output_dir: str, name: str, every: str | None
+def for_each_batch(
+    rows: DataFrame, handle: Callable[[DataFrame, int], None], output_dir: str, name: str, every: str | None
 ) -> StreamingQuery:
-    """Pass each batch of new or updated rows to ``handle``, which must be safe to repeat for a batch id."""
-    writer = changes.writeStream.outputMode("update").foreachBatch(handle)
-    return _start(changes.sparkSession, writer, output_dir, name, every)
-
-
-def append_to_table(rows: DataFrame, output_dir: str, name: str, every: str | None) -> StreamingQuery:
-    """Append ``rows`` exactly once to the Parquet table ``name``."""
-    writer = rows.writeStream.format("parquet").option("path", f"{output_dir}/{name}")
-    return _start(rows.sparkSession, writer, output_dir, name, every)
+    """Pass each batch of a stream to ``handle``, which must be safe to repeat for a batch id.
 
-
-def follow_table(spark: SparkSession, output_dir: str, name: str, schema: str) -> DataFrame:
-    """The rows that :func:`append_to_table` commits, as the input of a further stream."""
-    return spark.readStream.schema(schema).options(**FILE_STREAM_OPTIONS).parquet(f"{output_dir}/{name}")
-
-
-def _start(
-    spark: SparkSession, writer: DataStreamWriter, output_dir: str, name: str, every: str | None
-) -> StreamingQuery:
-    """Run a batch ``every`` interval, such as ``"10 seconds"``, or else work off what has arrived and stop."""
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with temporary_defaults(spark, STATE_DEFAULTS):
-        return writer.option("checkpointLocation", f"{output_dir}/checkpoints/{name}").start()
+    Runs a batch ``every`` interval, such as ``"10 seconds"``, or else works off what has arrived and stops.
+    """
+    writer = rows.writeStream.foreachBatch(handle).option("checkpointLocation", f"{output_dir}/checkpoints/{name}")
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

@@ -1,38 +1,63 @@
 """Live timing from the checkpoint feed: lap times, personal bests and the running order."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitwall.functions.clock import seconds
 from pitwall.operators.races import in_competition, with_player, with_track
-from pitwall.operators.spans import timed, timed_laps
+from pitwall.operators.spans import line_crossings, timed
 from pitwall.session import cached, scratch_folder
-from pitwall.sources.batches import latest_batch, read_batch, read_batches, read_current, write_batch
+from pitwall.sources.batches import read_batches, write_batch
+from pitwall.sources.buckets import (
+    PLAYER_BUCKETS,
+    drive_bucket,
+    merge_into,
+    player_bucket,
+    race_bucket,
+    read_buckets,
+    remember,
+)
 from pitwall.sources.tables import DRIVE, read_table, read_tables, stream_table
-from pitwall.streaming.runner import for_each_change
+from pitwall.streaming.runner import for_each_batch
 
 LAP_TIMES = "lap_times"
-CLEAN_LAPS = "clean_laps"
 PERSONAL_BESTS = "personal_bests"
 RUNNING_ORDER = "running_order"
 
 PLAYER_ON_TRACK = ["track_id", "steam_id"]
 
 
-def _completed_laps(checkpoints: DataFrame) -> DataFrame:
-    """Each lap once, in the batch that brings its second crossing. A repeated crossing would emit it again."""
-    # Spark 4.1 cannot open a second state store in an aggregation's task. A struct key gets its own shuffle.
-    laps = timed_laps(checkpoints).withColumn("key", F.struct(*DRIVE, "lap")).dropDuplicates(["key"])
-    return laps.select(*DRIVE, "lap", seconds("ticks").alias("lap_time"), "c_flag", "known_at")
+def _crossings(checkpoints: DataFrame) -> DataFrame:
+    return line_crossings(checkpoints).select(drive_bucket(), *DRIVE, "lap", "cp_ticks", "lap_c_flag", "sent_at")
+
+
+def _completed_laps(crossings: DataFrame, batch: int, table_path: str) -> DataFrame:
+    """Remember a batch of crossings beside a table, and return the laps whose second crossing is new in it."""
+    known = remember(crossings, batch, f"{table_path}_crossings")
+    following = F.lead(F.struct("lap", "cp_ticks", "sent_at", "since")).over(Window.partitionBy(*DRIVE).orderBy("lap"))
+    ticks = F.col("end.cp_ticks") - F.col("cp_ticks")
+    return (
+        known.withColumn("end", following)
+        .filter((F.col("end.lap") - 1 == F.col("lap")) & (ticks > 0) & (F.greatest("since", "end.since") == batch))
+        .select(
+            *DRIVE,
+            "lap",
+            seconds(ticks).alias("lap_time"),
+            F.col("lap_c_flag").alias("c_flag"),
+            F.greatest("sent_at", "end.sent_at").alias("known_at"),
+        )
+    )
 
 
 def start_lap_times(checkpoints: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
     """Append a lap to ``lap_times`` as soon as both of its line crossings are in, in whichever order they came."""
-    append = partial(write_batch, path=f"{output_dir}/{LAP_TIMES}")
-    return for_each_change(_completed_laps(checkpoints), append, output_dir, LAP_TIMES, every)
+    path = f"{output_dir}/{LAP_TIMES}"
+
+    def publish(crossings: DataFrame, batch: int) -> None:
+        write_batch(_completed_laps(crossings, batch, path), batch, path)
+
+    return for_each_batch(_crossings(checkpoints), publish, output_dir, LAP_TIMES, every)
 
 
 def read_lap_times(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -41,65 +66,58 @@ def read_lap_times(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def start_personal_bests(
-    checkpoints: DataFrame, races: DataFrame, entrants: DataFrame, output_dir: str, every: str | None = None
+    checkpoints: DataFrame,
+    races: DataFrame,
+    entrants: DataFrame,
+    output_dir: str,
+    every: str | None = None,
+    player_buckets: int = PLAYER_BUCKETS,
 ) -> StreamingQuery:
     """Keep each player's best clean lap per track, and their count of clean laps.
 
-    A batch appends its laps to ``clean_laps`` and merges them into the rows that earlier batches stored for
-    the same players and tracks, so replaying it counts nothing twice.
+    A batch rewrites the buckets of the players who completed a lap in it. Choose ``player_buckets`` by the number of
+    players, and keep it for the life of the table.
     """
-    spark, laps_path, path = races.sparkSession, f"{output_dir}/{CLEAN_LAPS}", f"{output_dir}/{PERSONAL_BESTS}"
+    path = f"{output_dir}/{PERSONAL_BESTS}"
 
-    def update_bests(laps: DataFrame, batch: int) -> None:
-        write_batch(laps, batch, laps_path)
-        candidates = with_track(with_player(read_batch(spark, laps_path, batch), entrants), races).select(
-            *PLAYER_ON_TRACK, F.col("lap_time").alias("best_lap"), *DRIVE, "lap", F.lit(1).alias("clean_laps")
+    def update_bests(crossings: DataFrame, batch: int) -> None:
+        clean = _completed_laps(crossings, batch, path).filter(F.col("c_flag") == 0)
+        candidates = with_track(with_player(clean, entrants), races).withColumns(
+            {"bucket": player_bucket(player_buckets), "best_lap": F.col("lap_time"), "clean_laps": F.lit(1)}
         )
-        bests = _best_laps(candidates)
-        if batch > 0:
-            stored = read_batches(spark, path, before=batch).join(bests, PLAYER_ON_TRACK, "left_semi")
-            bests = _best_laps(bests.unionByName(latest_batch(stored, PLAYER_ON_TRACK)))
-        write_batch(bests, batch, path)
+        with cached(_best_laps(candidates)) as news:
+            merge_into(news, batch, path, _best_laps)
 
-    clean_laps = _completed_laps(checkpoints).filter(F.col("c_flag") == 0)
-    return for_each_change(clean_laps, update_bests, output_dir, PERSONAL_BESTS, every)
+    return for_each_batch(_crossings(checkpoints), update_bests, output_dir, PERSONAL_BESTS, every)
 
 
 def _best_laps(candidates: DataFrame) -> DataFrame:
-    bests = candidates.groupBy(*PLAYER_ON_TRACK).agg(
+    bests = candidates.groupBy("bucket", *PLAYER_ON_TRACK).agg(
         F.min(F.struct("best_lap", *DRIVE, "lap")).alias("best"), F.sum("clean_laps").alias("clean_laps")
     )
-    return bests.select(*PLAYER_ON_TRACK, "best.*", "clean_laps")
+    return bests.select("bucket", *PLAYER_ON_TRACK, "best.*", "clean_laps")
 
 
 def read_personal_bests(spark: SparkSession, output_dir: str) -> DataFrame:
     """The personal bests as they stand."""
-    return read_current(spark, f"{output_dir}/{PERSONAL_BESTS}", PLAYER_ON_TRACK)
+    return read_buckets(spark, f"{output_dir}/{PERSONAL_BESTS}")
 
 
 def start_running_order(
     checkpoints: DataFrame, races: DataFrame, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Rewrite the timing board of every competitive race that a batch has news of. The board is the state."""
-    path = f"{output_dir}/{RUNNING_ORDER}"
 
     def update_boards(rows: DataFrame, batch: int) -> None:
         with cached(in_competition(_furthest(rows), races)) as news:
-            progress = news if batch == 0 else _furthest(news.union(_stored_progress(news, path, batch)))
-            write_batch(_board(progress), batch, path)
+            merge_into(news, batch, f"{output_dir}/{RUNNING_ORDER}", lambda progress: _board(_furthest(progress)))
 
-    return for_each_change(timed(checkpoints), update_boards, output_dir, RUNNING_ORDER, every)
+    return for_each_batch(timed(checkpoints), update_boards, output_dir, RUNNING_ORDER, every)
 
 
 def _furthest(passes: DataFrame) -> DataFrame:
-    return passes.groupBy(*DRIVE).agg(F.max(F.struct("lap", "cp", "cp_ticks")).alias("at")).select(*DRIVE, "at.*")
-
-
-def _stored_progress(news: DataFrame, path: str, batch: int) -> DataFrame:
-    # Live races have neighbouring ids, so Parquet statistics rule out the batches of long finished ones.
-    lowest, highest = news.agg(F.min("race_id"), F.max("race_id")).first()
-    stored = read_batches(news.sparkSession, path, before=batch).filter(F.col("race_id").between(lowest, highest))
-    return stored.join(news.select("race_id"), "race_id", "left_semi").select(*news.columns)
+    drives = passes.groupBy(*DRIVE).agg(F.max(F.struct("lap", "cp", "cp_ticks")).alias("at"))
+    return drives.select(*DRIVE, "at.*", race_bucket())
 
 
 def _board(progress: DataFrame) -> DataFrame:
@@ -111,7 +129,7 @@ def _board(progress: DataFrame) -> DataFrame:
 
 def read_running_order(spark: SparkSession, output_dir: str) -> DataFrame:
     """The boards as they stand."""
-    return read_current(spark, f"{output_dir}/{RUNNING_ORDER}", DRIVE)
+    return read_buckets(spark, f"{output_dir}/{RUNNING_ORDER}")
 
 
 def stream_lap_times(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

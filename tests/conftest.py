@@ -27,15 +27,21 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
 def folders(data_root, tmp_path_factory):
     """Data folders by name: two sizes of realistic data, deliberately messy data, and tables without rows."""
+    brief = messy_tables(seed=1)
+    for row in brief["checkpoint_times"]:
+        row["cp_ticks"] = row["cp_ticks"] and row["cp_ticks"] % 10**9
     return {
         "small": str(data_root / "sf0.01"),
         "large": str(data_root / "sf0.1"),
         "messy": write_tables(tmp_path_factory.mktemp("messy"), messy_tables(seed=1)),
+        "messy_without_clock_jumps": write_tables(tmp_path_factory.mktemp("brief"), brief),
         "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
     }

@@ -45,7 +45,8 @@ def test_the_machine_accepts_exactly_the_proper_orders(spark, part_turns):
 
 def test_any_rows_survive_the_round_trip(spark):
     rng = random.Random(0)
-    pieces = [*INSTRUCTION_TEMPLATE.control_strings, "&", ";", "&6;", "&;", "6", "[", "</", "s>", "\n", "é😀", "\\", "$1"]
+    pieces = ["&", ";", "&6;", "&;", "6", "[", "</", "s>", "\n", "é😀", "\\", "$1"]
+    pieces += INSTRUCTION_TEMPLATE.control_strings
     roles = [*ROLES.values(), "assistant", None, "[/ROLE]"]
     rows = [
         (rng.choice([None, *range(40)]), rng.choice([None, -3, *range(6), 900]), rng.choice(roles), text)

@@ -21,7 +21,7 @@ def corpus(spark):
 def test_the_excess_of_a_small_source_is_reshared_until_none_is_above(spark):
     # In code-point order the weights are 3, 1, 2, 3, 1, 2, and 1,500 words are shared.
     sizes = {"B": 10, "a": 400, "z": 200, "～": 0, "😀": 290, None: 100}
-    docs = documents(spark, [(n, "w " * size or None, "en", source, 0) for n, (source, size) in enumerate(sizes.items())])
+    docs = documents(spark, [(n, "w " * sizes[source] or None, "en", source, 0) for n, source in enumerate(sizes)])
     targets = dict(plan_mix(docs, TRAINING_MIX).select("source", "target").collect())
     assert targets == {"B": 20, "a": 440, "z": 400, "～": 0, "😀": 440, None: 200}
 
@@ -51,4 +51,5 @@ def test_the_mix_follows_the_plan_however_rows_are_partitioned(corpus):
 
 def test_named_weights_and_a_budget_beyond_the_supply(corpus):
     planned = plan_mix(corpus, Recipe({"a": 1, None: 5}, budgets=(10,), max_epochs=3))
-    assert values(planned.select("source", "copies").distinct()) == [("B", 0), ("a", 3), ("hot", 0), ("é", 0), (None, 3)]
+    copies = values(planned.select("source", "copies").distinct())
+    assert copies == [("B", 0), ("a", 3), ("hot", 0), ("é", 0), (None, 3)]

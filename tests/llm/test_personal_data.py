@@ -82,7 +82,8 @@ def test_the_classifier_is_right_about_spans_whose_truth_it_never_saw(spark):
     found = by_id(with_personal_data(documents(spark, texts)))
     assert np.mean([bool(found[n].personal) for n, personal in enumerate(truth) if personal]) > 0.95
     assert np.mean([bool(found[n].personal) for n, personal in enumerate(truth) if not personal]) < 0.02
-    unvoted = [n for n, text in enumerate(texts) if (m := re.search(r"then (\w+)", text)) and m[1].lower() not in FIRST_NAMES]
+    without_cue = {n: m[1].lower() for n, text in enumerate(texts) if (m := re.search(r"then (\w+)", text))}
+    unvoted = [n for n, first in without_cue.items() if first not in FIRST_NAMES.split()]
     assert np.mean([bool(found[n].personal) for n in unvoted]) > 0.5
 
 
@@ -99,6 +100,7 @@ def test_redaction_of_each_kind(spark):
         "Dear {},": "Maria Example",
     }
     harmless = ["version 300.1.2.3", "released 2020-01-31", "in New York", "isbn 9780000000002", prose(0, 300)]
-    redacted = redact_personal_data(documents(spark, [frame.format(value) for frame, value in personal.items()] + harmless))
+    texts = [frame.format(value) for frame, value in personal.items()]
+    redacted = redact_personal_data(documents(spark, texts + harmless))
     expected = [frame.format("[PERSONAL]") for frame in personal] + harmless
     assert values(redacted, "doc_id", "text") == list(enumerate(expected))

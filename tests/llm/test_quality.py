@@ -30,7 +30,7 @@ def plain_counts(text):
 
 def test_counts_match_brute_force(spark):
     rng = random.Random(1)
-    pieces = ["a", "b", "😀", "#", " ", " ", "\n", "\r\n", "\t", "\x0b", " ", " "]
+    pieces = ["a", "b", "😀", "#", " ", " ", "\n", "\r\n", "\t", "\x0b", "\u00a0", "\u2028"]
     texts = [None, "", " \n ", "a a a a a", "a a a a a a", prose(0, 150_000) + " " + prose(0, 700)]
     texts += [f"a b c d e {prose(1, 40)} a b c d e", f"a b c d e {prose(1, 39)} a b c d e"]
     texts += ["".join(rng.choices(pieces, k=rng.randint(1, 200))) for _ in range(80)]
@@ -59,7 +59,7 @@ def test_one_text_is_normal_in_one_source_and_junk_in_another(spark):
 
 def test_sketches_of_parts_merge_into_accurate_quantiles(spark):
     numbers = np.r_[np.zeros(500), np.random.default_rng(0).lognormal(0, 3, 4500)]
-    rows = spark.createDataFrame([("all", at % 7, float(x)) for at, x in enumerate(numbers)], "k STRING, part INT, x DOUBLE")
+    rows = spark.createDataFrame([("all", at % 7, float(x)) for at, x in enumerate(numbers)], ["k", "part", "x"])
     parts = sketches.sketch(rows, ["k", "part"], "x")
     assert set(sketches.merge(parts, ["k"]).collect()) == set(sketches.sketch(rows, ["k"], "x").collect())
     ranks = {"p5": 0.05, "p50": 0.5, "p99": 0.99}

@@ -23,7 +23,8 @@ def plain_spans(text):
 
 def test_base_spans_match_brute_force(spark, tmp_path):
     rng = random.Random(0)
-    pieces = ["token", "PassWord", "api_key", "apikey", "ſecret", " ", "=", ":", '"', "'", "abc", "1234", "AKIA", "XY12"]
+    pieces = ["token", "PassWord", "api_key", "apikey", "ſecret", " ", "=", ":", '"', "'"]
+    pieces += ["abc", "1234", "AKIA", "XY12"]
     pieces += ["token=", "secret: '", HEX[:15], HEX[:16], "😀", "\n", "AKIA01234567890"]
     texts = [None, "", f"é {HEX} " * 20_000, "f" * 300_000, "token=1234567", "token=12345678", "token=token:12345678"]
     texts += ["".join(rng.choices(pieces, k=40)) for _ in range(300)]
@@ -58,7 +59,8 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path)
     def scan(rules):
         ledger = BlobLedger(spark, f"{tmp_path}/ledger")
         before = sum(map(len, values(ledger.entries(), "versions")))
-        found = ledger.scan(spark.createDataFrame(history, "file STRING, commit INT, text STRING"), ["file", "commit"], rules)
+        versions = spark.createDataFrame(history, "file STRING, commit INT, text STRING")
+        found = ledger.scan(versions, ["file", "commit"], rules)
         findings = sorted((row.file, row.commit, span.kind) for row in found.collect() for span in row.secrets)
         return sum(map(len, values(ledger.entries(), "versions"))) - before, findings
 
@@ -72,7 +74,7 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path)
 
 
 def test_redaction_masks_overlapping_spans_once(spark):
-    texts = [f'😀 token = "{HEX}" and {HEX}﻿é', f"{HEX} " * 20_000, "clean", None]
-    expected = ['😀 [SECRET]" and [SECRET]﻿é', "[SECRET] " * 20_000, "clean", None]
+    texts = [f'😀 token = "{HEX}" and {HEX}\ufeffé', f"{HEX} " * 20_000, "clean", None]
+    expected = ['😀 [SECRET]" and [SECRET]\ufeffé', "[SECRET] " * 20_000, "clean", None]
     redacted = values(redact_secrets(documents(spark, texts)), "doc_id", "text", "n_chars")
     assert redacted == [(n, text, text and len(text)) for n, text in enumerate(expected)]

@@ -16,7 +16,8 @@ def plain_dedup(corpus, rule):
             for end in range(start + 1, len(sentences) + 1):
                 run = tuple(tuple(sentence.split()) for sentence in sentences[start:end])
                 words = sum(map(len, run))
-                if run in seen and (words >= rule.enough_words or len(run) >= rule.sentences and words >= rule.min_words):
+                is_passage = words >= rule.enough_words or len(run) >= rule.sentences and words >= rule.min_words
+                if is_passage and run in seen:
                     gone.update(range(start, end))
                 seen.add(run)
         kept.append("".join(sentence for at, sentence in enumerate(sentences) if at not in gone))
@@ -28,7 +29,8 @@ def test_removal_matches_brute_force(spark, rule):
     rng = random.Random(0)
     lengths = [1, 1, 3, 6, 9, 14, 30]
     pool = [" ".join([f"wörd{n}"] * length) + rng.choice([".", "?", '!"', "。"]) for n, length in enumerate(lengths)]
-    corpus = [[rng.choice(pool) + rng.choice([" ", "\n", " \r\n"]) for _ in range(rng.randint(0, 14))] for _ in range(90)]
+    gaps = [" ", "\n", " \r\n"]
+    corpus = [[rng.choice(pool) + rng.choice(gaps) for _ in range(rng.randint(0, 14))] for _ in range(90)]
     found = by_id(remove_repeated_sentences(documents(spark, list(map("".join, corpus))), rule))
     assert [found[n].text for n in range(len(corpus))] == plain_dedup(corpus, rule)
     assert all(row.n_chars == len(row.text) for row in found.values())

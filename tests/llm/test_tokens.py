@@ -10,7 +10,7 @@ from pitwall.llm import tokens
 from pitwall.llm.queries import TOKENIZER_MODEL, token_counts
 from tests.llm.support import by_id, documents, prose
 
-PIECES = [" ", "  ", "▁", "\n", "\r", "\t", "the", "in", "a", "é", "😀", "𝔘", "梦", "</s>", "<0x41>", "0", ".", ");", "\0"]
+PIECES = [*" ▁\n\r\t\0aé0.😀𝔘梦", "  ", "the", "in", "</s>", "<0x41>", ");"]
 
 
 @pytest.fixture(scope="module")

@@ -1,5 +1,7 @@
 """Collision attribution on a made-up race in which the incidents are known."""
 
+import random
+
 import pytest
 
 from pitwall.models.collisions import attribute_collisions
@@ -61,6 +63,39 @@ def test_planted_incidents_are_found(spark, tmp_path):
     ]
 
 
+def noisy_race(dice, race_id):
+    """Twelve cars of uneven pace. Close neighbours touch and single cars hit a barrier, each at most once a lap."""
+    clocks, paces = [car * 4000.0 for car in range(12)], [dice.gauss(1, 0.01) for _ in range(12)]
+    checkpoints, contacts = [], set()
+    for lap in range(1, 12):
+        hit, passes = set(), []
+        for cp in range(6):
+            order = sorted(range(12), key=clocks.__getitem__)
+            passes += [{"driver_index": car, "lap": lap, "cp": cp, "cp_ticks": int(clocks[car])} for car in order]
+            gaps = [clocks[behind] - clocks[ahead] for ahead, behind in zip(order, order[1:])]
+            for ahead, behind, gap in zip(order, order[1:], gaps):
+                cars = [ahead, behind] if gap < 10_000 and dice.random() < 0.08 else [ahead] * (dice.random() < 0.02)
+                if lap < 11 and hit.isdisjoint(cars):
+                    hit.update(cars)
+                    contacts |= {(race_id, lap, cp, one, other) for one in cars for other in cars if one != other}
+                    for car in cars:
+                        clocks[car] += dice.uniform(3000, 15_000)
+            clocks = [clock + LEG_TICKS * pace * dice.gauss(1, 0.01) for clock, pace in zip(clocks, paces)]
+        checkpoints += [row | {"race_id": race_id, "lap_c_flag": int(row["driver_index"] in hit)} for row in passes]
+    return checkpoints, contacts
+
+
+def test_contacts_in_noisy_races_are_found_with_few_false_accusations(spark, tmp_path):
+    passes, contacts = zip(*(noisy_race(random.Random(race_id), race_id) for race_id in range(20)))
+    races = [{"race_id": race_id, "hotlapping": False, "utc_start_time": NOON} for race_id in range(20)]
+    found = attribute_collisions(spark, write_tables(tmp_path, {"races": races, "checkpoint_times": sum(passes, [])}))
+    mutual = found.filter("verdict = 'mutual'")
+    named = set(values(mutual, "race_id", "lap", "cp", "driver_index", "other_driver_index"))
+    planted = set().union(*contacts)
+    assert len(planted) > 300
+    assert len(named & planted) / len(named) > 0.9 and len(named & planted) / len(planted) > 0.85
+
+
 @pytest.mark.parametrize("data", ["small", "messy"])
 def test_every_flagged_lap_is_reported_once(spark, folders, data):
     flagged = {tuple(row.values()) for row in stated_result(folders[data], "flagged_laps").to_pylist()}
@@ -72,3 +107,5 @@ def test_every_flagged_lap_is_reported_once(spark, folders, data):
         if row.verdict != "solo":
             assert (row.race_id, row.other_driver_index, row.other_lap) in laps
             assert row.other_driver_index != row.driver_index and 0 <= row.score <= 1
+    mutual = {(r.race_id, r.cp, r[1:3], (r.other_driver_index, r.other_lap)) for r in found if r.verdict == "mutual"}
+    assert mutual == {(race_id, cp, other, own) for race_id, cp, own, other in mutual}

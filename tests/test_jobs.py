@@ -11,14 +11,14 @@ from pitwall.catalog import QUERIES
 from pitwall.cli import main
 from pitwall.jobs import race_store
 from pitwall.jobs.convert import LOGS, RESULTS
-from pitwall.jobs.exports import export_drivers
+from pitwall.jobs.exports import export_drivers, export_race_sheets
 from pitwall.jobs.name_history import NameHistory
 from pitwall.jobs.quarantine import quarantine_files
 from pitwall.jobs.race_store import RaceStore
 from pitwall.sources.documents import current_documents
 from pitwall.sources.tables import read_tables
 from tests.demo_race import LOG, RESULT
-from tests.support import assert_same_rows, deliveries, stated_result, values
+from tests.support import assert_same_rows, deliveries, delivery_rows, stated_result, values, write_tables
 
 ODD_NAME = "Süd, A+B 50%25 v1.2"
 
@@ -87,6 +87,33 @@ def test_converting_a_folder_of_results(spark, tmp_path):
     assert [csv_rows(out / table, "race_id") for table in RESULTS.tables] == [[("single",)], [], [], [], [], []]
 
 
+@pytest.mark.parametrize("command", ["convert", "watch"])
+def test_no_file_is_lost_for_its_name_or_size(spark, tmp_path, command):
+    names = ["a", "_cup", ".x", "_late/b", ".old/deep/c", "_day=1/d"]
+    inbox = put(tmp_path / "_in", {f"{name}.json": RESULT for name in names} | {"empty.json": "", "_x.log": LOG})
+    for kind in ["results", "logs", *["results"] * (command == "watch")]:
+        run(command, kind, inbox, tmp_path / kind)
+    assert values(spark.read.parquet(f"{tmp_path}/results/manifest"), "race_id") == [".x", "_cup", "a", "b", "c", "d"]
+    assert values(spark.read.parquet(f"{tmp_path}/results/rejects"), "file_name", "reason") == [("empty.json", "empty")]
+    assert values(spark.read.parquet(f"{tmp_path}/logs/manifest"), "race_id") == ["_x"]
+
+
+def test_converting_one_race_leaves_the_files_of_the_others(spark, tmp_path):
+    def files():
+        return {(path.parts[-3], path.parts[-2]): path for path in out.glob("*/*/*.csv")}
+
+    inbox, out = put(tmp_path / "in", {"_a.json": RESULT, "b.json": RESULT, "_a.log": LOG}), tmp_path / "out"
+    for kind in ["results", "logs"]:
+        run("convert", kind, inbox, out, "--per-race")
+    before = files()
+    assert len(before) == 9 + 6
+    run("convert", "results", put(tmp_path, {"_a.json": "{}"}) / "_a.json", out, "--per-race")
+    assert {key for key, path in files().items() if path != before[key]} == {(t, "race=_a") for t in RESULTS.tables}
+    assert [len(csv_rows(out / table / "race=_a", "race_id")) for table in RESULTS.tables] == [1, 0, 0, 0, 0, 0]
+    header = before["lap_results", "race=b"].read_text().splitlines(keepends=True)[0]
+    assert files()["lap_results", "race=_a"].read_text() == header
+
+
 def test_converting_a_folder_of_logs(spark, tmp_path):
     files = {"day1/a.details.log": LOG[:330], "day2/a.log": LOG + "400000 PitIn 2 1 1 1 1 1", "b.log": b"\xff\xfe\n"}
     inbox, out = put(tmp_path / "in", files), tmp_path / "out"
@@ -126,6 +153,17 @@ def test_exporting_a_sheet_again_leaves_the_others(spark, tmp_path):
     }
 
 
+def test_sheets_take_any_name_and_lose_laps_that_were_corrected_away(spark, tmp_path):
+    def export(folder, logs):
+        data = write_tables(tmp_path / folder, {"log_files": delivery_rows(*logs)})
+        return values(export_race_sheets(spark, data, str(tmp_path / "out")).groupBy("race_id").count())
+
+    names = ["%" * 181, "🏁" * 62, "x" * 60, "x" * 61, "__HIVE_DEFAULT_PARTITION__", "", "a=b+c%2B"]
+    assert export("first", [(f"{name}.log", LOG) for name in names]) == sorted((name, 5) for name in names)
+    corrected = [(f"{name}.log", "Events") for name in names[0:3:2]]
+    assert export("second", corrected) == sorted((name, 5) for name in [names[1], *names[3:]])
+
+
 def test_names_survive_csv(spark, tmp_path):
     names = ["a,b", '"', 'a\\"b\\', "a\r\nb", "\r", "\n", " a\t", "#1", "007", "null", "NA", "\ufeffZoë 🏁", "\0", ""]
     race = json.dumps({"players": [{"player": {"name": name}} for name in names]})

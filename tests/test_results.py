@@ -174,3 +174,9 @@ def test_absurd_numbers_do_not_fail_the_job(spark):
     race["players"][0]["startPosition"] = -(2**31)
     for build in [tables.lap_table, tables.decoded_checkpoint_table, classify, audit]:
         assert build(read(spark, race)).collect()
+
+
+def test_an_integer_of_any_length_stands_for_a_string_but_a_fraction_does_not(spark):
+    hosts = ["9" * 19, "1" * 39, "-" + "7" * 300, "12345678901234567890.0", "1.0", "1e2", "1E+40", "true"]
+    files = deliveries(spark, *((f"{n}.json", f'{{"host": {host}}}') for n, host in enumerate(hosts)))
+    assert values(current_documents(files), "host") == sorted(hosts[:3])

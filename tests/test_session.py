@@ -4,6 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from pitwall.catalog import QUERIES
 from pitwall.session import CHECKPOINT_DIR, apply_defaults, materialize, scratch_folder, temporary_defaults
 
 
@@ -31,3 +32,19 @@ def test_a_session_that_forbids_broadcasts_is_left_that_way(spark):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     apply_defaults(session)
     assert session.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None) is None
+
+
+def test_a_query_leaves_the_tuning_of_its_session_alone(spark, folders):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    before = session.conf.getAll
+    QUERIES["max_fuel"](session, folders["messy"]).collect()
+    assert session.conf.getAll == before | {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
+
+@pytest.mark.parametrize(("name", "label"), [("pace_factors", "pace-terms"), ("player_strengths", "strengths")])
+def test_an_iteration_keeps_two_scratch_tables(spark, folders, tmp_path, name, label):
+    session = spark.newSession()
+    session.conf.set(CHECKPOINT_DIR, str(tmp_path))
+    QUERIES[name](session, folders["messy"])
+    assert len(list(tmp_path.glob(f"{label}-*"))) == 2

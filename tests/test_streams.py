@@ -87,7 +87,7 @@ def test_shuffled_batches_with_restarts_and_a_crash(spark, folders, tmp_path, mo
 
 def test_a_published_lap_is_corrected_removed_and_restored(spark, tmp_path):
     feed = Feed(spark, cars.stream_lap_details, tmp_path, {})
-    lap = cars.LAPS_PER_BLOCK
+    lap = 16
 
     def after(*events):
         return values(feed.send(list(events)).resume(), "lap", "time_start", "time_end", "is_inlap")
