@@ -48,20 +48,32 @@ def identified(docs: DataFrame, *columns: Column | str) -> DataFrame:
     return docs.select("doc_id", text_hash(), *columns)
 
 
-def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """Add the columns of a table with at most one row per document. They replace columns of the same name."""
-    added = [name for name in findings.columns if name not in DOCUMENT]
-    return _join_documents(docs.drop(*added), findings, "left").select("own.*", *(f"found.{name}" for name in added))
+def spare_name(*tables: DataFrame) -> str:
+    """A column name that none of the tables has. Neither do they have any longer one."""
+    return "_" * (1 + max(len(name) for table in tables for name in table.columns))
 
 
-def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs``, unchanged, that are not among the ``unwanted`` documents."""
-    return _join_documents(docs, unwanted, "left_anti")
+def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+    """Add the columns of a table with at most one row per document. They replace columns of the same name.
+
+    Findings grow with the corpus, so they are never broadcast. Each task hashes its share of them and streams the
+    documents past, which spares sorting the texts. Texts are not even shuffled unless a later step reads them.
+    """
+    own_hash, found_id, found_hash = (f"{spare_name(docs, findings)}{n}" for n in range(3))
+    own = docs.drop(*set(findings.columns) - set(DOCUMENT)).withColumn(own_hash, text_hash())
+    found = findings.withColumnsRenamed({"doc_id": found_id, "text_hash": found_hash}).hint("shuffle_hash")
+    same = F.col("doc_id").eqNullSafe(F.col(found_id)) & (F.col(own_hash) == F.col(found_hash))
+    return own.join(found, same, how).drop(own_hash, found_id, found_hash)
 
 
-def _join_documents(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
-    same = F.col("own.doc_id").eqNullSafe(F.col("found.doc_id")) & (text_hash("own.text") == F.col("found.text_hash"))
-    return docs.alias("own").join(found.alias("found"), same, how)
+def among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``docs``, unchanged, that are among the ``wanted`` documents."""
+    return with_findings(docs, wanted.select(*DOCUMENT), "left_semi")
+
+
+def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows of ``docs``, unchanged, that are not among the ``unwanted`` documents."""
+    return with_findings(docs, unwanted.select(*DOCUMENT), "left_anti")
 
 
 def with_text(docs: DataFrame, changed: Column, text: Column) -> DataFrame:
@@ -75,7 +87,7 @@ def with_text(docs: DataFrame, changed: Column, text: Column) -> DataFrame:
 
 def mask_spans(docs: DataFrame, findings: DataFrame, spans: str, mask: str) -> DataFrame:
     """Replace by ``mask`` the code points that ``findings``, with at most one row per document, lists in ``spans``."""
-    unused = "_" * (1 + max(map(len, docs.columns)))
+    unused = spare_name(docs)
     marked = with_findings(docs, findings.select(*DOCUMENT, F.col(spans).alias(unused)))
     return with_text(marked, F.isnotnull(unused), masked(whole_text(), F.col(unused), mask)).drop(unused)
 

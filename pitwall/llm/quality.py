@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm import sketches
-from pitwall.llm.corpus import identified, join_groups, stored, whole_text, without
+from pitwall.llm.corpus import DOCUMENT, identified, join_groups, stored, whole_text, without
 from pitwall.llm.expressions import WORD, bind, words
 
 GROUP = ["lang", "source"]
@@ -164,4 +164,5 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
 def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that :func:`judge_quality` keeps, with all their columns unchanged."""
-    return without(docs, stored(judge_quality(docs, rules).filter("NOT kept").select("doc_id", "text_hash"), "rejects"))
+    rejects = judge_quality(docs, rules).filter("NOT kept").select(*DOCUMENT).distinct()
+    return without(docs, stored(rejects, "quality-rejects"))
