@@ -8,7 +8,8 @@ If a document holds ``c`` of an item's ``s`` shingles, wherever they lie, one pe
 minimum as one of the windows with a chance of at least ``c / (s + window - 1)``. The number of permutations, and how
 many must agree, follow from that bound. Candidates are then verified on the shingles themselves.
 
-The items travel to the documents in blocks of measured size, so the corpus is scanned and never shuffled.
+The items travel to the documents in blocks of measured size. A benchmark that fits one block costs one scan of the
+corpus and no shuffle.
 """
 
 import math
@@ -19,13 +20,19 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, DataType, StructType
+from xxhash import xxh3_64_intdigest
 
-from pitwall.llm.corpus import DOCUMENT, identified, stored, whole_text, with_findings, without
-from pitwall.llm.tasks import flat_map, shingle_hashes, shingles
+from pitwall.llm.corpus import DOCUMENT, identified, spare_name, stored, whole_text, with_findings
+from pitwall.llm.tasks import SHINGLES_AT_ONCE, scrambled, shingles
 
-PUNCTUATION = re.compile(r"[^\w ]+")
+# Most characters are ASCII, for which a table is much faster than a pattern.
+PLAIN_ASCII = re.sub(rb"[^\w\x80-\xff]", b" ", bytes(range(256)).lower())
+OTHER_PUNCTUATION = re.compile(r"[^\x00-\x7f\w]")
 
 # Blocks are put together from this many hash slots. Besides its text, an item takes about a kilobyte of index.
 SLOTS = 1 << 16
@@ -70,7 +77,19 @@ class Search:
 
 def plain_words(text: bytes) -> list[bytes]:
     """The words of a text without case or punctuation, so that reformatting does not hide a leak."""
-    return PUNCTUATION.sub(" ", text.decode(errors="replace").casefold()).encode().split()
+    plain = text.translate(PLAIN_ASCII)
+    if not plain.isascii():
+        plain = OTHER_PUNCTUATION.sub(" ", plain.decode(errors="replace").casefold()).encode()
+    return plain.split()
+
+
+def _shingle_hashes(words: list[bytes], length: int) -> np.ndarray:
+    """A hash of each of the shingles, mixed from the hashes of its words."""
+    word_hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+    hashes = word_hashes
+    for offset in range(1, min(length, len(words))):
+        hashes = scrambled(hashes[:-1]) + word_hashes[offset:]
+    return hashes
 
 
 def _multipliers(count: int) -> np.ndarray:
@@ -78,6 +97,14 @@ def _multipliers(count: int) -> np.ndarray:
     return np.random.PCG64(0).random_raw(count) | np.uint64(1)
 
 
+def _window_minima(values: np.ndarray, window: int) -> np.ndarray:
+    """The minima of each ``window`` rows. The last window may be shorter."""
+    whole = len(values) // window
+    minima = values[: whole * window].reshape(whole, window, values.shape[1]).min(axis=1)
+    rest = values[whole * window :]
+    return np.concatenate([minima, rest.min(axis=0, keepdims=True)]) if len(rest) else minima
+
+
 class SizePartition:
     """The MinHash values of the items with more than half of ``window`` shingles, and at most that many."""
 
@@ -108,8 +135,7 @@ class ItemIndex:
         by_window: dict[int, dict[int, np.ndarray]] = defaultdict(dict)
         self.votes_needed = np.zeros(len(items), np.int32)
         for at, (_, text) in enumerate(items):
-            if chunks := list(shingle_hashes(plain_words(text), search.shingle_words)):
-                hashes = np.unique(np.concatenate(chunks))
+            if len(hashes := np.unique(_shingle_hashes(plain_words(text), search.shingle_words))):
                 window = 1 << (len(hashes) - 1).bit_length()
                 by_window[window][at] = hashes
                 self.votes_needed[at] = search.votes_needed(len(hashes), window)
@@ -120,13 +146,11 @@ class ItemIndex:
 
     def candidates(self, words: list[bytes]) -> Sequence[int]:
         """The items for which enough permutations vote."""
-        votes = []
-        for hashes in shingle_hashes(words, self.search.shingle_words):
-            minima, window = hashes[:, None] * self.multipliers, 1
+        hashes, votes = _shingle_hashes(words, self.search.shingle_words), []
+        for start in range(0, len(hashes), SHINGLES_AT_ONCE):
+            minima, window = hashes[start : start + SHINGLES_AT_ONCE, None] * self.multipliers, 1
             for partition in self.partitions:
-                while window < partition.window:
-                    even, odd = minima[0::2], minima[1::2]
-                    minima, window = np.concatenate([np.minimum(even[: len(odd)], odd), even[len(odd) :]]), 2 * window
+                minima, window = _window_minima(minima, partition.window // window), partition.window
                 votes += partition.votes(minima)
         if not votes:
             return []
@@ -161,19 +185,37 @@ def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[
         yield [(item["item_id"], bytes(item["text"])) for item in block]
 
 
+def _leaked_items(index: ItemIndex, id_type: DataType) -> Column:
+    leaks = ArrayType(StructType().add("item_id", id_type).add("containment", "double"))
+    arrow_type = to_arrow_type(leaks)
+
+    @F.arrow_udf(leaks)
+    def search(texts: pa.Array) -> pa.Array:
+        return pa.array([list(index.leaks(text.as_py())) for text in texts], arrow_type)
+
+    # The mark only keeps Spark from copying the search into a filter, where it would run a second time.
+    return search.asNondeterministic()(whole_text().cast("binary"))
+
+
+def _with_leaks(docs: DataFrame, benchmark: DataFrame, search: Search, name: str) -> DataFrame:
+    """Add a column with the items that each row leaks. Only blocks after the first need a pass of their own."""
+    id_type = benchmark.schema["item_id"].dataType
+    blocks = (_leaked_items(ItemIndex(items, search), id_type) for items in _item_blocks(benchmark, search.block_bytes))
+    first = next(blocks)
+    passes = [stored(identified(docs, F.explode(block).alias(name)), "leaks") for block in blocks]
+    if not passes:
+        return docs.withColumn(name, first)
+    found = reduce(DataFrame.union, passes).groupBy(*DOCUMENT).agg(F.collect_set(name).alias(name))
+    return with_findings(docs, stored(found, "leaks")).withColumn(name, F.concat(first, F.coalesce(name, F.array())))
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
     """A row with ``item_id`` and ``containment`` for each row of ``docs`` and each item that it leaks.
 
     A text with fewer words than a shingle is one shingle, so such an item only matches a document that says nothing
     else. Items and documents without words match nothing. Repeated items count once, and null ids are reported as null.
     """
-    texts = identified(docs, whole_text().cast("binary").alias("text"))
-    schema = f"item_id {benchmark.schema['item_id'].dataType.simpleString()}, containment DOUBLE"
-    passes = [
-        stored(flat_map(texts, ItemIndex(block, search).leaks, "text", schema), "leaks")
-        for block in _item_blocks(benchmark, search.block_bytes)
-    ]
-    return reduce(DataFrame.unionByName, passes)
+    return identified(_with_leaks(docs.select("doc_id", "text"), benchmark, search, "leaks"), F.inline("leaks"))
 
 
 def with_contamination(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
@@ -183,19 +225,16 @@ def with_contamination(docs: DataFrame, benchmark: DataFrame, search: Search = S
     Repeated rows get the same answer. Other columns pass through unless they have one of these names. An empty corpus
     gives an empty table, and an empty benchmark leaves every document clean.
     """
-    per_document = benchmark_leaks(docs, benchmark, search).groupBy(*DOCUMENT)
-    found = per_document.agg(
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.max("containment").alias("containment")
-    )
-    return with_findings(docs, found).withColumns(
-        {
-            "contaminated": F.isnotnull("containment"),
-            "item_ids": F.coalesce("item_ids", F.array()),
-            "containment": F.coalesce("containment", F.lit(0.0)),
-        }
-    )
+    leaks = spare_name(docs)
+    verdict = {
+        "contaminated": F.size(leaks) > 0,
+        "item_ids": F.sort_array(F.array_distinct(F.array_compact(F.col(leaks)["item_id"]))),
+        "containment": F.coalesce(F.array_max(F.col(leaks)["containment"]), F.lit(0.0)),
+    }
+    return _with_leaks(docs, benchmark, search, leaks).withColumns(verdict).drop(leaks)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
     """The rows that :func:`with_contamination` finds clean, with all their columns unchanged."""
-    return without(docs, benchmark_leaks(docs, benchmark, search).select(*DOCUMENT).distinct())
+    leaks = spare_name(docs)
+    return _with_leaks(docs, benchmark, search, leaks).filter(F.size(leaks) == 0).drop(leaks)

@@ -25,9 +25,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.corpus import DOCUMENT, identified, join_groups, stored, whole_text, with_findings, with_text
+from pitwall.llm.corpus import DOCUMENT, identified, stored, whole_text, with_findings, with_text
 from pitwall.llm.expressions import merged, without_bytes
-from pitwall.llm.tasks import flat_map, map_groups
+from pitwall.llm.tasks import MIXER, flat_map, map_groups, scrambled
 
 # The bytes of the q-grams that make the initial buckets.
 INITIAL_GRAM = 4
@@ -39,9 +39,6 @@ STRETCH = 1 << POSITION_BITS - 1
 # Into how many ranges of anchor offsets a crowded cell is divided.
 FAN_OUT = 6
 
-# 2**64 divided by the golden ratio, the usual multiplier for hashing.
-MIXER = np.uint64(0x9E3779B97F4A7C15)
-
 
 def _doubling_steps(known: int, wanted: int) -> Iterator[int]:
     """Offsets that take a summary of ``known`` positions to one of ``wanted``, two overlapping summaries at a time."""
@@ -102,8 +99,7 @@ class RepeatSearch:
             stretch = text[base : base + STRETCH + self.min_length - 1]
             hashes = np.frombuffer(stretch, np.uint8).astype(np.uint64)
             for step in _doubling_steps(1, self.anchor_length):
-                earlier = hashes[:-step] * MIXER
-                hashes = (earlier ^ earlier >> 29) + hashes[step:]
+                hashes = scrambled(hashes[:-step]) + hashes[step:]
             lowest = hashes * MIXER >> POSITION_BITS << POSITION_BITS | np.arange(len(hashes), dtype=np.uint64)
             for step in _doubling_steps(1, self.anchor_offsets):
                 lowest = np.minimum(lowest[:-step], lowest[step:])
@@ -203,7 +199,7 @@ def repeated_runs(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Dat
 
     # Neighbouring segments overlap, so they compress well when they are stored in order.
     in_order = F.array_sort("wanted", lambda one, other: one["start"] - other["start"])
-    segments = join_groups(texts, wanted, DOCUMENT).select(*DOCUMENT, F.inline(F.transform(in_order, fetched)))
+    segments = with_findings(texts, wanted, "inner").select(*DOCUMENT, F.inline(F.transform(in_order, fetched)))
     last_copy = F.col("start") + (F.col("weight") - 1) * F.col("windows")
     covered = F.struct(
         (F.col("start") + F.col("first")).alias("start"), (last_copy + F.col("last") + search.min_length).alias("end")

@@ -14,10 +14,11 @@ BATCH_ROWS = 8192
 SHINGLE_SEED = 42
 SHINGLES_AT_ONCE = 4096
 
+# 2**64 divided by the golden ratio, the usual multiplier for hashing.
+MIXER = np.uint64(0x9E3779B97F4A7C15)
 
-def flat_map(
-    rows: DataFrame, function: Callable[[bytes], Iterable[tuple]], argument: str, schema: str
-) -> DataFrame:
+
+def flat_map(rows: DataFrame, function: Callable[[bytes], Iterable[tuple]], argument: str, schema: str) -> DataFrame:
     """Replace the column ``argument`` of each row by every tuple that ``function`` makes of its value."""
     carried = rows.drop(argument).schema
     made = StructType.fromDDL(schema)
@@ -68,6 +69,12 @@ def map_groups(
     return rows.repartition(key).sortWithinPartitions(key, *order).mapInArrow(regroup, schema)
 
 
+def scrambled(hashes: np.ndarray) -> np.ndarray:
+    """Hashes with their bits stirred, so that adding the next one depends on the order."""
+    spread = hashes * MIXER
+    return spread ^ spread >> 29
+
+
 def shingles(words: list[bytes], length: int) -> Iterator[bytes]:
     """Every run of ``length`` words, joined by spaces. Fewer words make one shingle, and no words none."""
     return map(b" ".join, zip(*(islice(words, skip, None) for skip in range(min(length, len(words))))))
