@@ -114,8 +114,7 @@ class BlobLedger:
         if not pending.isEmpty():
             text = F.col("text")
             found = [only_if(F.array_contains("versions", rule.version), rule.findings(text)) for rule in rules]
-            # Each blob is read from one of its places, so its other copies are neither scanned nor brought together.
-            scanned = rows.join(pending, ["blob", "place"]).withColumn("findings", F.concat(*found))
+            scanned = _pending_texts(rows, addresses.count(), pending, rules).withColumn("findings", F.concat(*found))
             self._append(scanned.select(*LEDGER_COLUMNS).distinct())
         joined = addresses.join(stored(self._secrets(rules), "blob-secrets"), "blob", "left")
         return joined.select("path.*", F.coalesce("secrets", F.array()).alias("secrets"))
@@ -135,6 +134,14 @@ class BlobLedger:
         return findings.groupBy("blob").agg(F.transform(ordered, lambda span: span.dropFields("rank")).alias("secrets"))
 
 
+def _pending_texts(rows: DataFrame, n_rows: int, pending: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Each pending blob as read from one of its places. Its other copies are neither scanned nor brought together."""
+    if pending.filter(F.size("versions") == len(rules)).count() == n_rows:
+        # A deduplicated corpus that is new to the ledger leaves nothing to pick out, and is scanned where it lies.
+        return rows.withColumn("versions", F.lit([rule.version for rule in rules]))
+    return rows.join(pending.hint("shuffle_hash"), ["blob", "place"])
+
+
 def find_secrets(docs: DataFrame, ledger_folder: str | None = None, rules: Sequence[Rule] = RULES) -> DataFrame:
     """One row per input row, with its identity and its ``secrets`` as :meth:`BlobLedger.scan` gives them.
 
