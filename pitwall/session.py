@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from itertools import cycle
 from typing import Any
 
@@ -97,11 +98,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     if not root:
         if not _is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
-        root = tempfile.mkdtemp(prefix="pitwall-")
-        spark.conf.set(CHECKPOINT_DIR, root)
+        root = _local_scratch_root()
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+@cache
+def _local_scratch_root() -> str:
+    # Spark does not let a running session change the setting, so the folder is remembered here.
+    return tempfile.mkdtemp(prefix="pitwall-")
+
+
 def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder and read it back.
 

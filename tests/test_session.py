@@ -1,5 +1,6 @@
 """Where intermediate tables go, and respect for a session's own settings."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -21,6 +22,12 @@ def test_a_cluster_must_name_its_shared_folder():
     assert scratch_folder(cluster, "numbers").startswith("hdfs:///shared/numbers-")
 
 
+def test_a_local_session_without_the_setting_gets_one_temporary_folder():
+    laptop = SimpleNamespace(conf={"spark.master": "local[2]"})
+    one, other = (Path(scratch_folder(laptop, "numbers")) for _ in range(2))
+    assert one != other and one.parent == other.parent and one.parent.is_dir()
+
+
 def test_defaults_give_way_to_the_session_and_are_taken_back(spark):
     with temporary_defaults(spark, {"spark.sql.shuffle.partitions": "3", "pitwall.example": "on"}):
         assert [spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("pitwall.example")] == ["8", "on"]
@@ -43,8 +50,8 @@ def test_a_query_leaves_the_tuning_of_its_session_alone(spark, folders):
 
 
 @pytest.mark.parametrize(("name", "label"), [("pace_factors", "pace-terms"), ("player_strengths", "strengths")])
-def test_an_iteration_keeps_two_scratch_tables(spark, folders, tmp_path, name, label):
-    session = spark.newSession()
-    session.conf.set(CHECKPOINT_DIR, str(tmp_path))
-    QUERIES[name](session, folders["messy"])
-    assert len(list(tmp_path.glob(f"{label}-*"))) == 2
+def test_an_iteration_keeps_two_scratch_tables(spark, folders, name, label):
+    shared = Path(spark.conf.get(CHECKPOINT_DIR))
+    earlier = set(shared.iterdir())
+    QUERIES[name](spark, folders["messy"])
+    assert len(set(shared.glob(f"{label}-*")) - earlier) == 2
