@@ -50,10 +50,11 @@ def is_regular_lap() -> Column:
 
 
 def _with_race_settings(rows: DataFrame, compounds: DataFrame, races: DataFrame) -> DataFrame:
-    wear_limits = compounds.groupBy("race_id").agg(
-        F.map_from_entries(F.collect_set(F.struct("tire_compound", "max_wear"))).alias("wear_limits")
-    )
-    return join_summary(rows, races.join(wear_limits, "race_id", "full"), ["race_id"], "left")
+    limits = compounds.select("race_id", F.struct("tire_compound", "max_wear").alias("limit"))
+    own = [F.first(name, ignorenulls=True).alias(name) for name in races.drop("race_id").columns]
+    per_race = races.unionByName(limits, allowMissingColumns=True).groupBy("race_id")
+    settings = per_race.agg(*own, F.map_from_entries(F.collect_set("limit")).alias("wear_limits"))
+    return join_summary(rows, settings, ["race_id"], "left")
 
 
 def with_car_condition(laps: DataFrame, compounds: DataFrame, races: DataFrame) -> DataFrame:
