@@ -18,6 +18,7 @@ from pitwall.llm.expressions import WORD, bind, words
 GROUP = ["lang", "source"]
 SYMBOL = "[#*$%&|<>]"
 REPEAT_WINDOW = 5
+WINDOW_AT_EACH_WORD = rf"\G(?=({' '.join(['[^ ]++'] * REPEAT_WINDOW)}))[^ ]++ "
 QUARTILES = {"low": 0.25, "median": 0.5, "high": 0.75}
 
 
@@ -88,25 +89,24 @@ def measure_documents(docs: DataFrame) -> DataFrame:
 
 def _repeat_words(tokens: Column) -> Column:
     def repeated_starts(ordered: Column) -> Column:
-        def has_twin(item: Column, at: Column) -> Column:
-            return item["window"].isin(F.get(ordered, at - 1)["window"], F.get(ordered, at + 1)["window"])
+        def with_twin(windows: Column) -> Column:
+            return F.filter(ordered, lambda _, at: windows[at].isin(F.get(windows, at - 1), F.get(windows, at + 1)))
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+        repeated = bind(F.transform(ordered, lambda item: F.substring_index(item, " ", REPEAT_WINDOW)), with_twin)
+        return F.sort_array(F.transform(repeated, lambda item: F.substring_index(item, " ", -1).cast("int")))
 
     def covered(starts: Column) -> Column:
         gained = F.transform(starts, lambda start, at: F.least(F.lit(REPEAT_WINDOW), start - F.get(starts, at - 1)))
         return F.aggregate(gained, F.lit(0), lambda total, more: total + more)
 
     def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("start")))
+        # A window carries its start as one more word, because strings sort much faster than structs.
+        placed = F.transform(windows, lambda window, at: F.concat_ws(" ", window, at))
         # Most texts repeat no window and are spared the sort.
         has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
         return F.when(has_repeats, bind(bind(F.sort_array(placed), repeated_starts), covered)).otherwise(0)
 
-    windows = F.transform(
-        F.sequence(F.lit(0), F.size(tokens) - REPEAT_WINDOW),
-        lambda at: F.concat_ws(" ", *(tokens[at + offset] for offset in range(REPEAT_WINDOW))),
-    )
+    windows = F.regexp_extract_all(F.concat_ws(" ", tokens), F.lit(WINDOW_AT_EACH_WORD), 1)
     return F.when(F.size(tokens) > REPEAT_WINDOW, bind(windows, count)).otherwise(0)
 
 

@@ -35,6 +35,7 @@ def test_counts_match_brute_force(spark):
     texts += [f"a b c d e {prose(1, 40)} a b c d e", f"a b c d e {prose(1, 39)} a b c d e"]
     texts += ["".join(rng.choices(pieces, k=rng.randint(1, 200))) for _ in range(80)]
     texts += [" ".join(rng.choices("ab", k=rng.randint(4, 25))) for _ in range(80)]
+    texts += [" ".join(rng.choices(["1", "11", "1\x01"], k=200)), " ".join(["w" * 300_000] * 7)]
     judged = by_id(judge_quality(documents(spark, texts)))
     for doc_id, text in enumerate(texts):
         expected = plain_counts(text)
