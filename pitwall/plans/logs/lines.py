@@ -134,8 +134,10 @@ def rejected_lines(logs: ParsedLogs) -> DataFrame:
 def _split(files: DataFrame) -> DataFrame:
     """Each log as an array of ``lines``, with the number of them that precede the events."""
     text = F.col("file_text")
-    pieces = files.select("race_id", text, F.split(text, LINE_END).alias("lines"))
-    line_count = F.array_size("lines") - (text.endswith("\n") | text.endswith("\r")).cast("int")
+    is_closed = (text.endswith("\n") | text.endswith("\r")).alias("is_closed")
+    # As the output of a generator the split runs once, however many expressions read the lines.
+    pieces = files.select("race_id", is_closed, F.explode(F.array(F.split(text, LINE_END))).alias("lines"))
+    line_count = F.array_size("lines") - F.col("is_closed").cast("int")
 
     def opens_events(line: Column) -> Column:
         return line.contains(EVENTS_HEADER) & line.rlike(rf"\A{WHITE_SPACE}*+{EVENTS_HEADER}")
