@@ -165,3 +165,232 @@ def test_fields_are_profiled_at_any_depth_and_the_last_repeated_key_counts(run):
         ("$.b.c", "object", 1, 1, 1),
         *(("$.d" + "[]" * depth, "array", 1, 2, 6) for depth in range(20)),
     ]
+
+
+def about(*rows):
+    return [pytest.approx(row) for row in rows]
+
+
+def entrants(column, *of_each_car):
+    return [{"race_id": 1, "driver_index": car, column: value} for car, value in enumerate(of_each_car)]
+
+
+def flagged_laps(cars, flags=None):
+    """Each car's times at the line. ``flags`` gives those of the laps that are not clean."""
+    return [row | {"lap_c_flag": (flags or {}).get(row["lap"], 0)} for row in passes(cars, 1)]
+
+
+def test_a_lap_runs_on_the_cars_own_clock_and_bridges_a_lost_crossing(run):
+    crossings, grid = passes([[2, 32, None, 92], [1, 31, 60]], 1), entrants("start_position", 2)
+    assert values(run("feed_lap_results", checkpoint_times=crossings, race_entrants=grid).drop("c_flag")) == [
+        (1, 0, 1, 30.0, 0.0, 30.0, 2, 1),
+        (1, 0, 3, 60.0, 30.0, 90.0, 1, 1),
+        (1, 1, 1, 30.0, 0.0, 30.0, None, 1),
+        (1, 1, 2, 29.0, 30.0, 59.0, 1, 1),
+    ]
+
+
+def test_tied_cars_share_their_position_and_gaps(run):
+    found = run("checkpoint_gaps", checkpoint_times=passes([[0, 12], [1, 10], [3, 10]]))
+    assert values(found, "cp", "driver_index", "position", "gap_to_leader", "gap_ahead", "places_gained") == [
+        (0, 0, 1, 0.0, None, None),
+        (0, 1, 2, 1.0, 1.0, None),
+        (0, 2, 3, 3.0, 2.0, None),
+        (1, 0, 2, 2.0, 2.0, -1),
+        (1, 1, 1, 0.0, None, 1),
+        (1, 2, 1, 0.0, None, 2),
+    ]
+
+
+TWO_SECTORS = [TRACK | {"sector_to_checkpoint": [0, 1]}]
+
+
+def test_all_tied_sectors_are_best_and_a_stuck_clock_gives_none(run):
+    found = run("sector_times", checkpoint_times=passes([[0, 10, 30, 40, 55], [0, 10, 10]]), tracks=TWO_SECTORS)
+    assert values(found) == [
+        (1, 0, 1, 0, 10.0, True, True),
+        (1, 0, 1, 1, 20.0, False, False),
+        (1, 0, 2, 0, 10.0, True, True),
+        (1, 0, 2, 1, 15.0, True, True),
+        (1, 1, 1, 0, 10.0, True, True),
+    ]
+
+
+def test_a_dead_heat_for_the_lead_goes_to_the_lowest_index(run):
+    found = run("lead_spells", checkpoint_times=passes([[0, 30, 60, 95, 130], [0, 32, 60, 90]], 1))
+    assert values(found) == [(1, 1, 0, 1, 2, 2.0), (1, 2, 1, 3, 3, 5.0), (1, 3, 0, 4, 4, None)]
+
+
+def test_a_single_lap_has_no_spread_and_no_best_three(run):
+    found = run("lap_consistency", checkpoint_times=flagged_laps([[0, 34, 64, 96, 128], [0, 40]], {2: 1}))
+    assert values(found) == about((1, 0, 4, 3, 30, 32, (8 / 3) ** 0.5, 94 / 3), (1, 1, 1, 1, 40, 40, None, None))
+
+
+def test_a_cars_state_is_its_last_event_even_where_that_lacks_a_reading(run):
+    readings = [row | {"fuel": fuel} for row, fuel in zip(events([[5, 10, 10]]), [9.0, 8.0, None])]
+    found = run("car_state_at_checkpoints", checkpoint_times=passes([[0, 10, 25]]), car_events=readings)
+    expected = [(1, 0, None, None, None), (1, 1, 2, None, 0.0), (2, 0, 2, None, 15.0)]
+    assert values(found, "lap", "cp", "line_no", "fuel", "state_age") == expected
+
+
+def test_a_shortcut_is_strictly_below_half_the_median_of_twenty_legs(run):
+    cars = [[0, 10]] * 17 + [[0, 5], [0, 4.9999], [3, 2]]
+    found = run("suspected_shortcuts", checkpoint_times=passes(cars))
+    assert values(found, "driver_index", "leg_time", "median_time") == [(18, 4.9999, 10.0), (19, -1.0, 10.0)]
+    assert values(run("suspected_shortcuts", checkpoint_times=passes(cars[1:]))) == []
+
+
+def test_a_pass_is_late_only_after_more_than_ten_minutes(run):
+    sent = {"sent_at": NOON + timedelta(seconds=605)}
+    rows = [row | sent for row in passes([[0, None, 20, 30], [5]], 1) if row["lap"] != 3]
+    found = run("feed_completeness", checkpoint_times=rows, race_entrants=entrants("steam_id", 10))
+    assert values(found) == [(1, 4, 4, 1, 2, 1, 1, True, 1)]
+
+
+# Type, laps completed, time, fuel, tire wear, compound and hit points of a car that stops at the end of lap 4.
+ONE_STOP = [
+    ("Start", 0, 0, 100, 0, 0, 10_000),
+    ("Lap", 1, 32, 90, 10, 0, 10_000),
+    ("Lap", 2, 62, 80, 20, 0, 10_000),
+    ("Lap", 3, 94, 70, 30, 0, 8500),
+    ("PitIn", 3, 122, 62, 40, 0, 8500),
+    ("PitOut", 3, 127, 100, 0, 1, 9500),
+    ("Lap", 4, 130, 99, 1, 1, 9500),
+    ("Lap", 5, 165, 88, 20, 1, 9500),
+    ("Finished", 6, 199.1, 78, 40, 1, 9500),
+]
+
+
+def lone_car(snapshots):
+    """The tables of a six-lap race with a tank of 200, in which only compound 0 is known."""
+    names = ["event_type", "laps", "time", "fuel", "tire_wear", "tire_compound", "hit_points"]
+    car = {"race_id": 1, "driver_index": 0}
+    rows = [car | dict(zip(names, snapshot)) for snapshot in snapshots]
+    return {
+        "car_events": [row | {"line_no": n, "event_ticks": ticks(row["time"])} for n, row in enumerate(rows)] * 2,
+        "races": [RACE | {"max_fuel": 200.0, "max_laps": 6}],
+        "race_compounds": [{"race_id": 1, "tire_compound": 0, "compound_name": "Hard", "max_wear": 100.0}],
+        "race_entrants": entrants("vehicle_guid", "kart"),
+        "ranking_entries": [car | {"entry_index": 1, "laps_completed": 6, "finish_ticks": ticks(199.1)}],
+    }
+
+
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("pit_stops", [(1, 0, 1, 3, 1_220_000, 0, 5, 38, 1000, 1, True)]),
+        ("pit_time_loss", [(7, 1, 36 + 35 - 2 * 32, 7)]),
+        ("fuel_range", [(7, "kart", 6, 1, 5, 6, 20)]),
+        ("damage_pace_cost", [(90, 1, 34.1 / 31, 0), (100, 2, 1, 1)]),
+        ("strategy_outcomes", [(7, 6, "hard>unknown", 1, 0, 2, 199.1)]),
+    ],
+)
+def test_a_race_with_one_stop(run, name, expected):
+    assert values(run(name, **lone_car(ONE_STOP))) == about(*expected)
+
+
+def test_service_in_the_box_is_no_consumption(run):
+    laps = run("feed_lap_details", **lone_car(ONE_STOP)).filter("is_inlap OR is_outlap")
+    found = values(laps, "lap", "is_inlap", "tire_compound_start", "fuel_used", "tire_perc_end", "fuel_perc_start")
+    assert found == about((4, True, 0, 8, 60, 35), (5, False, 1, 12, None, 50))
+    assert values(run("tire_stints", **lone_car(ONE_STOP))) == about(
+        (1, 0, 1, 1, 4, 4, 0, "Hard", 32.5, 30, 40, 38), (1, 0, 2, 5, 6, 2, 1, None, 34.55, 34.1, 40, 22)
+    )
+
+
+def test_a_tire_that_costs_a_second_a_lap(run):
+    times = [0, 50, 88, 127, 167, 208, 250]
+    found = run("tire_degradation", **lone_car(("Lap", n, time, 1, 10 * n, 0, 1) for n, time in enumerate(times)))
+    assert values(found) == about((7, "hard", 5, 35, 1 / 400, 1 - 35 / 400))
+
+
+def test_a_leaderboard_takes_the_earliest_of_a_players_equal_laps(run):
+    crossings, players = passes([[0, 31, 61], [0, 30, 60], [0, 33], [0, 20]], 1), entrants("steam_id", 10, 20, 30, None)
+    found = run("track_leaderboards", checkpoint_times=crossings, race_entrants=players)
+    found = found.selectExpr("*", f"unix_seconds(set_at) - {NOON.timestamp():.0f} AS set_after")
+    assert values(found, "steam_id", "position", "best_lap", "gap", "set_after", "lap_count") == [
+        (10, 1, 30.0, 0.0, 61, 2),
+        (20, 1, 30.0, 0.0, 30, 2),
+        (30, 2, 33.0, 3.0, 33, 1),
+    ]
+
+
+def test_equalling_a_record_does_not_break_it(run):
+    crossings = passes([[0, 31, 61], [5, 35, 60], [20, 50]], 1)
+    found = run("track_record_history", checkpoint_times=crossings, race_entrants=entrants("steam_id", 10))
+    assert values(found.drop("set_at", "broken_at")) == [
+        (7, 1, 1, 0, 1, 10, 31.0, None),
+        (7, 2, 1, 1, 1, None, 30.0, 1.0),
+        (7, 3, 1, 1, 2, None, 25.0, 5.0),
+    ]
+
+
+def test_a_player_without_an_ideal_lap_still_sets_the_best_of_a_sector(run):
+    times, players = passes([[0, 10, 30, 42, 57], [0, 9, 26], [0, 8]]), entrants("steam_id", 10, 20, 30)
+    found = run("ideal_laps", checkpoint_times=times, race_entrants=players, tracks=TWO_SECTORS)
+    assert values(found) == [(7, 10, 25.0, 23.0, 0, 2.0), (7, 20, 26.0, 23.0, 1, 2.0)]
+
+
+def test_vehicles_are_compared_with_the_median_of_their_race(run):
+    laps = flagged_laps([[0, 50, 80, 112], [0, 50, 98, 148]])
+    found = run("vehicle_balance", checkpoint_times=laps, race_entrants=entrants("vehicle_guid", "kart", "van"))
+    assert values(found) == about((7, "kart", 1, 2, 31 / 40), (7, "van", 1, 2, 49 / 40))
+
+
+def test_flagged_laps_are_compared_with_the_cars_clean_ones(run):
+    laps = flagged_laps([[0, 50, 80, 116, 146, 173]], {1: 1, 3: 3, 5: 2})
+    assert values(run("collision_draft_effect", checkpoint_times=laps)) == about(
+        (7, False, False, 2, 0.5, 1), (7, False, True, 1, 0.25, 0.9), (7, True, True, 1, 0.25, 1.2)
+    )
+
+
+FINISHED = RACE | {"finished_state": "Finished"}
+
+
+def test_a_car_has_retired_if_it_stopped_before_the_winner_finished(run):
+    ends = [(100, 3, 0), (110, 2, 0), (5, 0, 1), (50, 1, 1), (70, 2, 0), (None, 0, 0)]
+    names = ["race_id", "driver_index", "entry_index", "finish_ticks", "laps_completed", "last_checkpoint"]
+    ranking = [dict(zip(names, (1, car, car, *end))) for car, end in enumerate(ends)]
+    found = run("retirement_hotspots", races=[FINISHED], ranking_entries=ranking)
+    assert values(found) == about((7, 0, 0, 1, 0, 1 / 3), (7, 1, 0, 2, 1, 2 / 3))
+
+
+def season():
+    """Four races, ten days apart. Player 10 always starts first, 20 second and so on, and 10 enters one race twice."""
+    orders = [[10, 20, 30], [10, 30, 20, 10], [20, 10, 30], [10, 40]]
+    races = [FINISHED | {"race_id": n, "utc_start_time": NOON + timedelta(days=10 * n)} for n in range(len(orders))]
+    entries = [
+        {"race_id": n, "driver_index": place, "entry_index": place, "steam_id": player, "start_position": player // 10}
+        for n, players in enumerate(orders)
+        for place, player in enumerate(players)
+    ]
+    return {"races": races, "race_entrants": entries, "ranking_entries": entries}
+
+
+def test_every_car_counts_for_its_grid_slot(run):
+    assert values(run("grid_advantage", **season())) == about(
+        (7, 1, 5, 3, 4, 0.6, 1.8, 3),
+        (7, 2, 3, 1, 3, 1 / 3, 2, 2),
+        (7, 3, 3, 0, 3, 0, 8 / 3, 3),
+        (7, 4, 1, 0, 1, 0, 2, 1),
+    )
+
+
+def test_an_account_that_enters_twice_has_one_result(run):
+    careers = run("player_careers", **season())
+    assert values(careers, "steam_id", "starts", "wins", "poles", "mean_place", "longest_win_streak") == about(
+        (10, 4, 3, 4, 1.25, 2), (20, 3, 1, 0, 2, 1), (30, 3, 0, 0, 8 / 3, 0), (40, 1, 0, 0, 2, 0)
+    )
+    duels = values(run("head_to_head", **season()).drop("first_met_at", "last_met_at"))
+    assert duels == [(10, 20, 3, 2, 1), (10, 30, 3, 3, 0), (10, 40, 1, 1, 0), (20, 30, 3, 2, 1)]
+    communities = values(run("racing_communities", **season()))
+    assert communities == [(10, 10, 3, 2), (20, 10, 3, 2), (30, 10, 3, 2), (40, 40, 1, 0)]
+
+
+def test_all_activity_adds_up_but_the_players(run):
+    totals = run("activity_rollup", **season()).filter("track_type IS NULL")
+    assert values(totals, "grain", "month", "race_count", "entry_count", "players") == [
+        ("all", None, 4, 12, 4),
+        ("month", date(2025, 3, 1), 3, 10, 3),
+        ("month", date(2025, 4, 1), 1, 2, 2),
+    ]
