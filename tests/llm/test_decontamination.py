@@ -2,8 +2,17 @@ import random
 import re
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from pitwall.llm.decontamination import ItemIndex, Search, benchmark_leaks, plain_words, with_contamination
+from pitwall.llm.decontamination import (
+    ItemIndex,
+    Search,
+    benchmark_leaks,
+    drop_contaminated,
+    plain_words,
+    with_contamination,
+)
 from pitwall.llm.queries import benchmark_decontamination
 from tests.llm.support import documents, prose, stated
 from tests.support import assert_same_rows, values
@@ -52,6 +61,19 @@ def test_an_empty_benchmark_leaves_everything_clean(spark):
     assert values(marked, "contaminated", "item_ids", "containment") == [(False, [], 0.0)] * 2
 
 
+def test_a_benchmark_of_one_block_costs_one_search_and_no_shuffle(spark):
+    kept = drop_contaminated(documents(spark, ["one", "two"]), spark.createDataFrame([(0, "One!")], ITEM_SCHEMA))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+    assert values(kept, "text") == ["two"]
+
+
+@given(st.text())
+@settings(database=None, deadline=None)
+def test_words_lose_case_and_punctuation_in_every_script(text):
+    assert plain_words(text.encode()) == [word.encode() for word in re.findall(r"\w+", text.casefold())]
+
+
 def test_an_item_larger_than_a_block_is_refused(spark):
     benchmark = spark.createDataFrame([(0, prose(0, 1000))], ITEM_SCHEMA)
     with pytest.raises(ValueError, match="blocks of at least"):

@@ -73,6 +73,13 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path)
     assert scan([*BASE_RULES, replace(pin, pattern="pin [0-9]{6}")]) == (3, hexes)
 
 
+def test_a_corpus_without_copies_is_scanned_only_with_the_rules_it_lacks(spark, tmp_path):
+    docs, folder = documents(spark, [HEX, "token=made-up-value"]), f"{tmp_path}/ledger"
+    find_secrets(docs, folder, BASE_RULES[:1])
+    assert values(find_secrets(docs, folder, BASE_RULES), "doc_id", "secrets.kind") == [(0, ["hex"]), (1, ["assign"])]
+    assert sorted(map(len, values(BlobLedger(spark, folder).entries(), "versions"))) == [1, 1, 2, 2]
+
+
 def test_redaction_masks_overlapping_spans_once(spark):
     texts = [f'😀 token = "{HEX}" and {HEX}\ufeffé', f"{HEX} " * 20_000, "clean", None]
     expected = ['😀 [SECRET]" and [SECRET]\ufeffé', "[SECRET] " * 20_000, "clean", None]
