@@ -7,6 +7,8 @@ Every stage reads whole texts, accepts null in any column, passes on extra colum
 into an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.llm.corpus import read_corpus_table, stored
@@ -16,6 +18,7 @@ from pitwall.llm.quality import keep_good_documents
 from pitwall.llm.queries import TRAINING_MIX
 from pitwall.llm.secret_scan import redact_secrets
 from pitwall.llm.simhash import drop_near_duplicates
+from pitwall.session import build_session
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +61,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Write the training mix of a data folder as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a folder that does not exist yet")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
