@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.llm.corpus import DOCUMENT, identified, stored, whole_text
+from pitwall.llm.corpus import DOCUMENT, among, identified, stored, whole_text
 from pitwall.llm.expressions import bind
 from pitwall.llm.tasks import flat_map, map_groups, shingle_hashes
 from pitwall.operators.components import connected_components
@@ -139,10 +139,14 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Exactly one row of each of the :func:`near_duplicate_groups`, the first, with all its columns unchanged."""
-    document = F.struct(*DOCUMENT).alias("document")
-    firsts = near_duplicate_groups(docs, shingle_words, max_distance).filter("is_first").select(document).distinct()
-    rows = identified(docs, F.struct("*").alias("row")).select(document, "row")
+    firsts = near_duplicate_groups(docs, shingle_words, max_distance).filter("is_first")
+    deliveries = stored(firsts.groupBy(*DOCUMENT).count(), "simhash-firsts")
+    kept, repeated = among(docs, deliveries.filter("count = 1")), deliveries.filter("count > 1")
+    return kept if repeated.isEmpty() else kept.union(_one_row_each(among(docs, repeated)))
+
+
+def _one_row_each(docs: DataFrame) -> DataFrame:
     # Spark applies the limit before the shuffle too, so a flood of repeated rows never meets in one task.
-    delivery = F.row_number().over(Window.partitionBy("document").orderBy(F.xxhash64(F.col("row").cast("string"))))
-    once = rows.withColumn("delivery", delivery).filter("delivery = 1")
-    return once.join(stored(firsts, "simhash-firsts"), "document", "left_semi").select("row.*")
+    delivery = F.row_number().over(Window.partitionBy(*DOCUMENT).orderBy(F.xxhash64(F.col("row").cast("string"))))
+    rows = identified(docs, F.struct("*").alias("row")).withColumn("delivery", delivery)
+    return rows.filter("delivery = 1").select("row.*")
