@@ -9,7 +9,6 @@ one of ``k + 1`` blocks of bits and meet in the cell of that block. A crowded ce
 bits, until all are small. No link is lost, and a cell reports at most one link per member.
 """
 
-import random
 from functools import partial, reduce
 from itertools import count
 
@@ -25,7 +24,9 @@ from pitwall.operators.components import connected_components
 from pitwall.operators.joins import join_summary
 
 BITS = 64
-PIVOTS = 32
+
+# Fingerprints are spread evenly, so random pivots serve best.
+PIVOTS = np.random.PCG64(0).random_raw(32).view(np.int64)
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -37,10 +38,9 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     return int(np.packbits(2 * ones > total).view(np.int64)[0])
 
 
-def pivot_distances(value: Column) -> Column:
-    """A fingerprint's row of the pivot table. Fingerprints are spread evenly, so random pivots serve best."""
-    pivots = [random.Random(seed).getrandbits(BITS) - (1 << BITS - 1) for seed in range(PIVOTS)]
-    return F.array(*(F.bit_count(value.bitwiseXOR(pivot)) for pivot in pivots)).cast("array<tinyint>")
+def pivot_table(prints: np.ndarray) -> np.ndarray:
+    """The Hamming distances of fingerprints to the pivots, with a row for each pivot."""
+    return np.bitwise_count((PIVOTS[:, None] ^ prints).view(np.uint64)).view(np.int8)
 
 
 def link_fingerprints(distinct: DataFrame, max_distance: int, max_cell: int) -> DataFrame:
@@ -56,9 +56,10 @@ def link_fingerprints(distinct: DataFrame, max_distance: int, max_cell: int) ->
         small_cells.append(dealt.join(crowded, "cell", "left_anti"))
         crowd = dealt.join(crowded, "cell", "left_semi")
     cells = reduce(DataFrame.unionByName, small_cells, dealt)
-    table = cells.select("cell", "fingerprint", pivot_distances(F.col("fingerprint")).alias("distances"))
+    # A cell's table is worked out where it is searched, because it is four times the size of its fingerprints.
+    first_distance = F.bit_count(F.col("fingerprint").bitwiseXOR(int(PIVOTS[0])))
     search = partial(_search_cells, max_distance=max_distance)
-    return map_groups(table, "cell", search, "one BIGINT, other BIGINT", order=[F.col("distances")[0]])
+    return map_groups(cells.drop("mask"), "cell", search, "one BIGINT, other BIGINT", order=[first_distance])
 
 
 def _deal(crowd: DataFrame, blocks: int) -> DataFrame:
@@ -78,7 +79,7 @@ def _deal(crowd: DataFrame, blocks: int) -> DataFrame:
 def _search_cells(batch: pa.RecordBatch, cells: np.ndarray, max_distance: int) -> pa.RecordBatch:
     """Search cells that are sorted by their first pivot distance, and link each member to the first it can reach."""
     prints = batch["fingerprint"].to_numpy()
-    table = np.ascontiguousarray(batch["distances"].flatten().to_numpy().reshape(len(batch), -1).T)
+    table = pivot_table(prints)
     place = cells * (2 * BITS + 1) + table[0]
     reach = np.searchsorted(place, place + max_distance, side="right")
     members = active = np.arange(len(batch))
