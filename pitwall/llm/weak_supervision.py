@@ -11,9 +11,11 @@ from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from pitwall.llm.corpus import stored
+
 FEATURE_SLOTS = 8192
 
 # Before any evidence, a labeler fires on half of the candidates it is right about and on few of the others. This
@@ -86,14 +88,22 @@ def _vote_features() -> Column:
     return F.array_compact(F.transform("votes", lambda vote, at: F.when(vote != 0, _slot(F.col("kind"), at))))
 
 
+def training_sample(candidates: DataFrame, max_rows: int) -> list[Row]:
+    """At most ``max_rows`` distinct candidates with their ``count``: those with the lowest hashes, so reruns agree."""
+    distinct = stored(candidates.groupBy("kind", "votes", "features").count(), "distinct-candidates")
+    draw = F.xxhash64("kind", "votes", "features") / 2.0**64 + 0.5
+    # Without this threshold every task would send its own ``max_rows`` lowest.
+    drawn = distinct.filter(draw * distinct.count() < 2 * max_rows)
+    return drawn.orderBy(draw).limit(max_rows).withColumn("fired", _vote_features()).collect()
+
+
 def train_classifier(candidates: DataFrame, models: dict[str, LabelModel], max_rows: int) -> np.ndarray:
     """Logistic weights, fitted to the label models' posteriors on at most ``max_rows`` distinct candidates.
 
     One with votes is shown with and without them. So the other features have to carry evidence of their own, and
     the classifier recognises candidates that resemble the true ones although every labeler abstained.
     """
-    distinct = candidates.groupBy("kind", "votes", "features").count().withColumn("fired", _vote_features())
-    sample = distinct.orderBy(F.xxhash64("kind", "votes", "features")).limit(max_rows).collect()
+    sample = training_sample(candidates, max_rows)
     weights = np.zeros(FEATURE_SLOTS)
     if not sample:
         return weights

@@ -8,7 +8,7 @@ import numpy as np
 
 from pitwall.llm.personal_data import FIRST_NAMES, redact_personal_data, with_personal_data
 from pitwall.llm.queries import personal_data_scan
-from pitwall.llm.weak_supervision import fit_label_model
+from pitwall.llm.weak_supervision import fit_label_model, training_sample
 from tests.llm.support import by_id, documents, prose
 from tests.support import values
 
@@ -65,6 +65,13 @@ def test_reliabilities_are_recovered_without_labels():
     assert np.mean((model.posterior(votes) > 0.5) == truth) > np.mean((votes.sum(axis=1) > 0) == truth) + 0.2
 
 
+def test_the_training_sample_is_bounded_and_does_not_depend_on_partitions(spark):
+    candidates = spark.range(6000).selectExpr("'ip' AS kind", "array(1, 0) AS votes", "array(int(id / 2)) AS features")
+    sample = training_sample(candidates, 100)
+    assert len(sample) == 100 and sample == training_sample(candidates.repartition(7), 100)
+    assert sorted(row["count"] for row in training_sample(candidates, 3000)) == [2] * 3000
+
+
 def test_the_classifier_is_right_about_spans_whose_truth_it_never_saw(spark):
     rng = random.Random(0)
 
