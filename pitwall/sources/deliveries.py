@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.session import scratch_folder
-from pitwall.sources.folders import overlooked_files
+from pitwall.sources.folders import Overlooked, literal_glob, overlooked_entries
 from pitwall.sources.tables import DELIVERY_SCHEMA, FILE_STREAM_OPTIONS
 
 RESULT_FILES = "*.json"
@@ -30,26 +30,36 @@ def read_deliveries(spark: SparkSession, path: str, pattern: str) -> DataFrame:
     """
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(DELIVERY_SCHEMA).parquet(path)
-    files = spark.read.load(path, format="binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    overlooked = overlooked_deliveries(spark, path, pattern)
-    return _as_deliveries(files) if overlooked is None else _as_deliveries(files).union(overlooked)
+    files, overlooked = _read_files(spark, [path], pattern), overlooked_deliveries(spark, path, pattern)
+    return files if overlooked is None else files.union(overlooked)
+
+
+def _read_files(spark: SparkSession, globs: list[str], pattern: str) -> DataFrame:
+    return _as_deliveries(spark.read.load(globs, format="binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True))
 
 
 def overlooked_deliveries(spark: SparkSession, path: str, pattern: str) -> DataFrame | None:
-    """The files that Spark's own readers pass over, if there are any, staged in the shared folder a few at a time."""
-    files, staged = overlooked_files(spark, path, pattern), None
-    while chunk := _next_chunk(files):
+    """The files that Spark's own readers pass over, if there are any, staged in the shared folder.
+
+    Executors read the hidden folders. No reader opens a file whose own name is hidden, so those are fetched here, a
+    few at a time.
+    """
+    entries, staged = overlooked_entries(spark, path, pattern), None
+    while chunk := _next_chunk(entries):
         staged = staged or scratch_folder(spark, "overlooked-files")
-        rows = spark.createDataFrame(chunk, "path STRING, modificationTime TIMESTAMP, content BINARY")
-        _as_deliveries(rows).write.parquet(staged, mode="append")
+        if folders := [literal_glob(entry.path) for entry in chunk if entry.content is None]:
+            _read_files(spark, folders, pattern).write.parquet(staged, mode="append")
+        if fetched := [entry for entry in chunk if entry.content is not None]:
+            rows = spark.createDataFrame(fetched, "path STRING, modificationTime TIMESTAMP, content BINARY")
+            _as_deliveries(rows).write.parquet(staged, mode="append")
     return None if staged is None else spark.read.schema(DELIVERY_SCHEMA).parquet(staged)
 
 
-def _next_chunk(files: Iterator[tuple]) -> list[tuple]:
+def _next_chunk(entries: Iterator[Overlooked]) -> list[Overlooked]:
     chunk, size = [], 0
-    for file in files:
-        chunk.append(file)
-        size += len(file[-1])
+    for entry in entries:
+        chunk.append(entry)
+        size += len(entry.content or b"")
         if size >= STAGED_BYTES_AT_ONCE or len(chunk) >= STAGED_FILES_AT_ONCE:
             break
     return chunk

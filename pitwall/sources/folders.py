@@ -1,8 +1,11 @@
 """Looking at folders through Hadoop's file systems, which reach every store that Spark reads."""
 
+import re
 from collections.abc import Iterator
+from contextlib import closing
 from datetime import UTC, datetime, timedelta
 from fnmatch import fnmatchcase
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -26,33 +29,47 @@ def matching_names(spark: SparkSession, glob: str) -> list[str]:
     return [status.getPath().getName() for status in files.globStatus(located) or []]
 
 
+def literal_glob(path: str) -> str:
+    """A glob that matches just this path."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
+class Overlooked(NamedTuple):
+    """A file with its content, or a folder with none. Spark reads such a folder once it is given by name."""
+
+    path: str
+    modified: datetime
+    content: bytes | None
+
+
 def _is_hidden(name: str) -> bool:
     return name.startswith(".") or name.startswith("_") and "=" not in name or name.endswith("._COPYING_")
 
 
-def overlooked_files(spark: SparkSession, path: str, pattern: str) -> Iterator[tuple[str, datetime, bytes]]:
-    """Path, modification time and content of the files under ``path`` that Spark's file sources pass over.
+def overlooked_entries(spark: SparkSession, path: str, pattern: str) -> Iterator[Overlooked]:
+    """What Spark's file sources pass over under ``path``: empty files, and names that start with ``.`` or ``_``.
 
-    These are files of length zero, and those whose own or whose folder's name starts with ``.`` or ``_``. The tree is
-    walked entry by entry, so its listing is never held.
+    The tree is walked entry by entry, so its listing is never held.
     """
     files, located = _locate(spark, path)
 
-    def visit(status: JavaObject, hidden: bool, is_root: bool) -> Iterator[tuple[str, datetime, bytes]]:
+    def found(status: JavaObject, content: bytes | None) -> Overlooked:
+        modified = datetime.fromtimestamp(0, UTC) + timedelta(milliseconds=status.getModificationTime())
+        return Overlooked(status.getPath().toString(), modified, content)
+
+    def visit(status: JavaObject, is_root: bool) -> Iterator[Overlooked]:
         place = status.getPath()
         name = place.getName()
         if status.isDirectory():
+            if _is_hidden(name) and not is_root:
+                yield found(status, None)
             children = files.listStatusIterator(place)
             while children.hasNext():
-                yield from visit(children.next(), hidden or _is_hidden(name) and not is_root, False)
-        elif fnmatchcase(name, pattern) and (hidden or _is_hidden(name) or status.getLen() == 0):
-            modified = datetime.fromtimestamp(0, UTC) + timedelta(milliseconds=status.getModificationTime())
-            stream = files.open(place)
-            try:
+                yield from visit(children.next(), False)
+        elif fnmatchcase(name, pattern) and (_is_hidden(name) or status.getLen() == 0):
+            with closing(files.open(place)) as stream:
                 content = bytes(stream.readAllBytes())
-            finally:
-                stream.close()
-            yield place.toString(), modified, content
+            yield found(status, content)
 
     for root in files.globStatus(located) or []:
-        yield from visit(root, False, True)
+        yield from visit(root, True)

@@ -89,11 +89,11 @@ def test_converting_a_folder_of_results(spark, tmp_path):
 
 @pytest.mark.parametrize("command", ["convert", "watch"])
 def test_no_file_is_lost_for_its_name_or_size(spark, tmp_path, command):
-    names = ["a", "_cup", ".x", "_late/b", ".old/deep/c", "_day=1/d"]
+    names = ["a", "_cup", ".x", "_late/b", ".old/deep/c", "_day=1/d", "_late/_e", "_late/_[2] {a,b} 5%/f"]
     inbox = put(tmp_path / "_in", {f"{name}.json": RESULT for name in names} | {"empty.json": "", "_x.log": LOG})
     for kind in ["results", "logs", *["results"] * (command == "watch")]:
         run(command, kind, inbox, tmp_path / kind)
-    assert values(spark.read.parquet(f"{tmp_path}/results/manifest"), "race_id") == [".x", "_cup", "a", "b", "c", "d"]
+    assert values(spark.read.parquet(f"{tmp_path}/results/manifest"), "race_id") == [".x", "_cup", "_e", *"abcdf"]
     assert values(spark.read.parquet(f"{tmp_path}/results/rejects"), "file_name", "reason") == [("empty.json", "empty")]
     assert values(spark.read.parquet(f"{tmp_path}/logs/manifest"), "race_id") == ["_x"]
 
