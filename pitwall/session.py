@@ -36,6 +36,9 @@ BROADCAST_DEFAULTS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
 }
 
+# Otherwise a cached table keeps every shuffle partition, however few its rows, and each reader runs a task for each.
+CACHE_DEFAULTS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 APPLICATION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -155,7 +158,8 @@ class IterationState:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the actions inside a ``with`` block. Blocks lost with an executor are recomputed."""
-    rows.persist()
+    with temporary_defaults(rows.sparkSession, CACHE_DEFAULTS):
+        rows.persist()
     try:
         yield rows
     finally:
