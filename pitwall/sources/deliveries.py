@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.session import scratch_folder
-from pitwall.sources.folders import Overlooked, literal_glob, overlooked_entries
+from pitwall.sources.folders import Overlooked, literal_glob, matches_any, overlooked_entries, tree_size
 from pitwall.sources.tables import DELIVERY_SCHEMA, FILE_STREAM_OPTIONS
 
 RESULT_FILES = "*.json"
@@ -42,8 +42,11 @@ def overlooked_deliveries(spark: SparkSession, path: str, pattern: str) -> DataF
     """The files that Spark's own readers pass over, if there are any, staged in the shared folder.
 
     Executors read the hidden folders. No reader opens a file whose own name is hidden, so those are fetched here, a
-    few at a time.
+    few at a time. The tree is only walked if it holds more files than Spark sees.
     """
+    # Spark counts first, so that a file which arrives meanwhile cannot make up for an overlooked one.
+    if not matches_any(spark, path) or _read_files(spark, [path], "*").count() == tree_size(spark, path).files:
+        return None
     entries, staged = overlooked_entries(spark, path, pattern), None
     while chunk := _next_chunk(entries):
         staged = staged or scratch_folder(spark, "overlooked-files")

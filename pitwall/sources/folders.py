@@ -29,6 +29,26 @@ def matching_names(spark: SparkSession, glob: str) -> list[str]:
     return [status.getPath().getName() for status in files.globStatus(located) or []]
 
 
+def matches_any(spark: SparkSession, glob: str) -> bool:
+    """Whether some path matches ``glob``."""
+    files, located = _locate(spark, glob)
+    return bool(files.globStatus(located))
+
+
+class TreeSize(NamedTuple):
+    """A number of files and the bytes in them."""
+
+    files: int
+    bytes: int
+
+
+def tree_size(spark: SparkSession, glob: str) -> TreeSize:
+    """All that lies under the paths that match ``glob``, hidden and empty files too, as the file system sums it up."""
+    files, located = _locate(spark, glob)
+    sums = [files.getContentSummary(root.getPath()) for root in files.globStatus(located) or []]
+    return TreeSize(sum(tree.getFileCount() for tree in sums), sum(tree.getLength() for tree in sums))
+
+
 def literal_glob(path: str) -> str:
     """A glob that matches just this path."""
     return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
