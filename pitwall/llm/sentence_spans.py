@@ -2,6 +2,9 @@
 
 Every run of several consecutive sentences is hashed, the hashes of the whole corpus are joined, and the sentences of
 each occurrence but the first are removed. Only hashes and offsets are shuffled until the texts are cut.
+
+Text without punctuation, such as a transcript, is one endless sentence that would only ever match as a whole. Inside
+such a sentence, runs of words stand in for runs of sentences, thinned by winnowing (Schleimer et al., 2003).
 """
 
 import re
@@ -16,12 +19,23 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from pitwall.llm.corpus import DOCUMENT, identified, stored, whole_text, with_findings, with_text
-from pitwall.llm.expressions import merged, without_bytes
+from pitwall.llm.expressions import WORD, merged, without_bytes
 from pitwall.llm.tasks import flat_map
 from pitwall.operators.joins import join_summary
 
 # A sentence ends at a line break, at a full-width stop, or at a stop with white space after it and its quotes.
 SENTENCE_END = re.compile(r"""[.!?]["')\]]*\s+|\n\s*|。\s*|！\s*|？\s*""".encode())
+BYTE_WORD = re.compile(WORD.encode())
+
+
+def winnowed(hashes: list[bytes], width: int) -> Iterator[int]:
+    """Positions that include a smallest of every ``width`` consecutive hashes. A tie keeps the one already chosen."""
+    chosen = -1
+    for last in range(width - 1, len(hashes)):
+        if chosen <= last - width:
+            yield (chosen := min(range(last, last - width, -1), key=hashes.__getitem__))
+        elif hashes[last] < hashes[chosen]:
+            yield (chosen := last)
 
 
 @dataclass(frozen=True)
@@ -29,7 +43,8 @@ class SpanRule:
     """Which runs of sentences count as a passage.
 
     A run needs ``sentences`` sentences and ``min_words`` words, because a few very short sentences repeat by chance.
-    With ``enough_words`` it counts however few sentences it has.
+    With ``enough_words`` it counts however few sentences it has. A sentence of twice as many words is also searched
+    inside, where every repeat of that length is found.
     """
 
     sentences: int = 3
@@ -59,6 +74,17 @@ class SpanRule:
         sentences = list(map(b" ".join, words))
         for start, end in self.runs(list(map(len, words))):
             yield *struct.unpack("<qq", xxh3_128_digest(b"\n".join(sentences[start:end]))), edges[start], edges[end]
+        for (start, end), own in zip(pairwise(edges), words):
+            if len(own) >= 2 * self.enough_words:
+                word_starts = (word.start() for word in BYTE_WORD.finditer(text, start, end))
+                yield from self._inner_spans(own, [*word_starts, end])
+
+    def _inner_spans(self, words: list[bytes], edges: list[int]) -> Iterator[tuple[int, int, int, int]]:
+        """Runs of ``enough_words`` that leave no gap between them, and are chosen alike wherever a passage stands."""
+        size = self.enough_words
+        hashes = [xxh3_128_digest(b" ".join(words[at : at + size])) for at in range(len(words) - size + 1)]
+        for at in winnowed(hashes, size):
+            yield *struct.unpack("<qq", hashes[at]), edges[at], edges[at + size]
 
 
 def repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -78,7 +104,8 @@ def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> D
     """Every row, without the sentences that lie in a passage seen before; ``removed`` lists the bytes that went.
 
     Earlier means a smaller ``doc_id``, null last, then the hash of the text, then the place in the text. A sentence
-    goes with the white space after it, and a document that loses all of them stays as an empty text.
+    goes with the white space after it, and a document that loses all of them stays as an empty text. A passage inside
+    an overlong sentence is cut out of it, except for fewer than ``enough_words`` at either end.
 
     Null, empty and short texts are unchanged, and long ones are searched whole. Repeated rows are one document and are
     all cut alike. ``n_chars`` is kept up to date, an existing ``removed`` is replaced, and other columns pass through.

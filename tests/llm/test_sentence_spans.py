@@ -1,8 +1,10 @@
 import random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from pitwall.llm.sentence_spans import SpanRule, remove_repeated_sentences, repeated_spans
+from pitwall.llm.sentence_spans import SpanRule, remove_repeated_sentences, repeated_spans, winnowed
 from tests.llm.support import by_id, documents, prose
 from tests.support import values
 
@@ -49,3 +51,37 @@ def test_repeated_rows_are_one_document_and_null_ids_come_last(spark):
     text = prose(3, 80)
     docs = documents(spark, [(doc_id, text, None, None, None) for doc_id in [None, 4, 4, 6, 6]])
     assert values(remove_repeated_sentences(docs), "doc_id", "text") == [(4, text)] * 2 + [(6, "")] * 2 + [(None, "")]
+
+
+def unpunctuated(seed, n_words):
+    return " ".join(prose(seed, n_words).replace(".", "").split())
+
+
+def test_a_passage_is_cut_out_of_text_without_punctuation(spark):
+    passage, before, after = unpunctuated(1, 400), unpunctuated(2, 70), unpunctuated(3, 5000)
+    texts = [f"{unpunctuated(4, 33)} {passage}", f"{before} {passage.replace(' ', '  ')} {after}", unpunctuated(5, 900)]
+    found = by_id(remove_repeated_sentences(documents(spark, texts)))
+    assert [found[0].text, found[2].text] == [texts[0], texts[2]]
+    assert found[1].text.startswith(before) and found[1].text.endswith(after) and len(found[1].removed) == 1
+    assert len(found[1].text.split()) < 5070 + 50
+
+
+@given(st.lists(st.sampled_from(["a", "b", "ü"]), min_size=50, max_size=50), st.integers(0, 60), st.integers(0, 60))
+@settings(database=None, deadline=None)
+def test_fifty_repeated_words_share_a_span_wherever_they_stand(passage, n_before, n_after):
+    alone = " ".join(passage)
+    inside = f"{unpunctuated(1, n_before)} {alone} {unpunctuated(2, n_after)}"
+    assert set.intersection(*({span[:2] for span in SpanRule().spans(text.encode())} for text in [alone, inside]))
+
+
+@given(st.lists(st.binary(max_size=1), max_size=40), st.integers(1, 8))
+@settings(database=None, deadline=None)
+def test_winnowing_keeps_a_smallest_hash_of_every_window(hashes, width):
+    chosen = list(winnowed(hashes, width))
+    assert chosen == sorted(set(chosen))
+    for start in range(len(hashes) - width + 1):
+        assert min(hashes[start : start + width]) in [hashes[at] for at in chosen if start <= at < start + width]
+
+
+def test_one_word_over_and_over_makes_few_spans():
+    assert len(list(SpanRule().spans(b"la " * 10_000))) <= 1 + 10_000 / 25
