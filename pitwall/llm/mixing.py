@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.corpus import join_groups, stored, text_hash, whole_text
 from pitwall.llm.expressions import only_if, words
+from pitwall.operators.ordered import sum_before, with_running
 
 TICKET_BITS = 60
 BUCKET_BITS = 12
@@ -37,23 +38,32 @@ class Recipe:
         if not weights or not self.budgets or min(*weights, *self.budgets, self.max_epochs - 1) < 0:
             raise ValueError("A recipe needs weights and budgets that are not negative, and at least one epoch.")
 
-    def weight(self) -> Column:
-        """The weight of each row of a table with one row per source."""
+    def with_weights(self, sources: DataFrame) -> DataFrame:
+        """Add the ``weight`` to a table with one row per source."""
         if isinstance(self.weights, Mapping):
             named = [F.when(F.col("source").eqNullSafe(name), float(weight)) for name, weight in self.weights.items()]
-            return F.coalesce(*named, F.lit(0.0))
-        turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-        return F.lit(list(map(float, self.weights)))[turn % len(self.weights)]
+            return sources.withColumn("weight", F.coalesce(*named, F.lit(0.0)))
+        in_turn = F.lit(list(map(float, self.weights)))[F.col("turn") % len(self.weights)]
+        return _with_turns(sources).select(*sources.columns, in_turn.alias("weight"))
 
     def ticket(self) -> Column:
         """A document's place in the order in which its source is taken."""
         return F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), "doc_id", text_hash()), 64 - TICKET_BITS)
 
 
+def _with_turns(sources: DataFrame) -> DataFrame:
+    """Number the sources from 0. They may be as many as the hosts of the web, so each task numbers one range."""
+    order = ["unnamed", "source"]
+    ranged = sources.withColumn("unnamed", F.isnull("source")).repartitionByRange(*order)
+    # The ranges come from a sample, and are stored so that counting and numbering see the same ones.
+    ranged = stored(ranged.withColumn("range", F.spark_partition_id()), "mix-source-ranges")
+    return with_running(ranged, [], order, F.col("range"), turn=sum_before(F.lit(1)))
+
+
 def source_targets(sized: DataFrame, recipe: Recipe) -> DataFrame:
     """``source, source_size, budget, target``: the budget shared by weight, and reshared where a source runs out."""
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    sources = stored(sizes.withColumn("weight", recipe.weight()), "mix-sources")
+    sources = stored(recipe.with_weights(sizes), "mix-sources")
     weight, supply = F.col("weight"), (recipe.max_epochs * F.col("source_size")).cast("double")
 
     def words_per_weight(budget: float) -> float:

@@ -53,3 +53,12 @@ def test_named_weights_and_a_budget_beyond_the_supply(corpus):
     planned = plan_mix(corpus, Recipe({"a": 1, None: 5}, budgets=(10,), max_epochs=3))
     copies = values(planned.select("source", "copies").distinct())
     assert copies == [("B", 0), ("a", 3), ("hot", 0), ("é", 0), (None, 3)]
+
+
+def test_weights_take_turns_across_the_ranges_of_many_sources(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    hosts = [*sorted(f"{letter}{n}.example" for letter in "aBé～😀" for n in range(400)), None]
+    sources = session.createDataFrame([(host,) for host in reversed(hosts)], "source STRING")
+    weights = dict(TRAINING_MIX.with_weights(sources).collect())
+    assert weights == {host: (3, 1, 2)[turn % 3] for turn, host in enumerate(hosts)}
