@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.expressions import masked
 from pitwall.session import materialize, temporary_defaults
+from pitwall.sources.folders import tree_size
 
 DOCUMENT = ["doc_id", "text_hash"]
 
+# The usual size of a Parquet row group, which a scan cannot divide.
+ROW_GROUP_BYTES = 128 << 20
+
 STEP_SETTINGS = {
     # Once a step is on shared storage nothing reads its shuffles again, so executors may free that disk at once.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -27,6 +31,17 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``documents`` of a data folder, dealt over all cores if their files would leave half of the cores idle.
+
+    Working through a text costs far more than moving it. A corpus of many row groups is read where it lies.
+    """
+    docs, cores = read_corpus_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    size = tree_size(spark, f"{data_dir}/documents.parquet")
+    row_groups = size.files + size.bytes // ROW_GROUP_BYTES
+    return docs.repartition(cores, "doc_id") if 2 * row_groups <= cores else docs
+
+
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Finish a step: write ``rows`` to the shared folder, release its shuffle files and read the rows back."""
     with temporary_defaults(rows.sparkSession, STEP_SETTINGS):

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm.chat import INSTRUCTION_TEMPLATE, ChatTemplate, format_conversations
-from pitwall.llm.corpus import read_corpus_table, whole_text
+from pitwall.llm.corpus import read_corpus_table, read_documents, whole_text
 from pitwall.llm.decontamination import with_contamination
 from pitwall.llm.mixing import Recipe, plan_mix
 from pitwall.llm.personal_data import BASE_KINDS, with_personal_data
@@ -20,13 +20,9 @@ CONTEXT_TOKENS = 4096
 TRAINING_MIX = Recipe(weights=(3, 1, 2), budgets=(1.5,), max_epochs=2)
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_corpus_table(spark, data_dir, "documents")
-
-
 def _measured_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     n_bytes = F.octet_length(whole_text()).cast("long")
-    return _documents(spark, data_dir).select("doc_id", "text", n_bytes.alias("n_bytes"))
+    return read_documents(spark, data_dir).select("doc_id", "text", n_bytes.alias("n_bytes"))
 
 
 def _removal_counts() -> list[Column]:
@@ -50,7 +46,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality counts, and whether it is good by the standards of its language and source."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     outlier = F.array_join("outlier", ",").alias("outlier")
-    return judge_quality(_documents(spark, data_dir)).select("doc_id", *counts, "base_failed", "kept", outlier)
+    return judge_quality(read_documents(spark, data_dir)).select("doc_id", *counts, "base_failed", "kept", outlier)
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +58,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and its group of near duplicates."""
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
-    groups = near_duplicate_groups(_documents(spark, data_dir))
+    groups = near_duplicate_groups(read_documents(spark, data_dir))
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
@@ -74,7 +70,7 @@ def sentence_span_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the benchmark items that it leaks."""
-    marked = with_contamination(_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
+    marked = with_contamination(read_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
     return marked.select(
         "doc_id",
         "contaminated",
@@ -123,14 +119,15 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credentials in every document, as ``kind:start:end``."""
     kinds, secrets = [rule.kind for rule in BASE_RULES], F.col("secrets")
     base = F.filter(secrets, lambda span: span["kind"].isin(kinds))
-    return find_secrets(_documents(spark, data_dir)).select("doc_id", *_span_report(secrets, base, kinds))
+    return find_secrets(read_documents(spark, data_dir)).select("doc_id", *_span_report(secrets, base, kinds))
 
 
 def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data in every document, as ``kind:start:end``."""
     personal = F.col("personal")
     base = F.filter(personal, lambda span: span["base"])
-    return with_personal_data(_documents(spark, data_dir)).select("doc_id", *_span_report(personal, base, BASE_KINDS))
+    marked = with_personal_data(read_documents(spark, data_dir))
+    return marked.select("doc_id", *_span_report(personal, base, BASE_KINDS))
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,5 +139,5 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes from every document."""
     taken = (F.col("size") * F.col("copies")).alias("taken")
-    planned = plan_mix(_documents(spark, data_dir), TRAINING_MIX)
+    planned = plan_mix(read_documents(spark, data_dir), TRAINING_MIX)
     return planned.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
