@@ -11,7 +11,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.llm.corpus import read_corpus_table, stored
+from pitwall.llm.corpus import read_corpus_table, read_documents, stored
 from pitwall.llm.decontamination import drop_contaminated
 from pitwall.llm.mixing import mix_documents
 from pitwall.llm.quality import keep_good_documents
@@ -57,7 +57,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training mix made from the ``documents`` of a data folder: one row per document and epoch."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
