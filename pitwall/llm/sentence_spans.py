@@ -9,7 +9,7 @@ such a sentence, runs of words stand in for runs of sentences, thinned by winnow
 
 import re
 import struct
-from bisect import bisect_left, bisect_right
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
@@ -24,7 +24,9 @@ from pitwall.llm.tasks import flat_map
 from pitwall.operators.joins import join_summary
 
 # A sentence ends at a line break, at a full-width stop, or at a stop with white space after it and its quotes.
-SENTENCE_END = re.compile(r"""[.!?]["')\]]*\s+|\n\s*|。\s*|！\s*|？\s*""".encode())
+# Each choice starts with a plain character, which lets the search skip from one stop to the next.
+STOPS = [*(rf"""\{stop}["')\]]*\s+""" for stop in ".!?"), *(rf"{stop}\s*" for stop in "\n。！？")]
+SENTENCE_END = re.compile("|".join(STOPS).encode())
 BYTE_WORD = re.compile(WORD.encode())
 
 
@@ -58,13 +60,20 @@ class SpanRule:
     def runs(self, word_counts: list[int]) -> list[tuple[int, int]]:
         """The shortest passage that starts, and that ends, at each sentence. Together they cover any longer one."""
         before = [0, *accumulate(word_counts)]
-        found = set()
-        for edge, words in enumerate(before):
-            end = max(edge + self.sentences, bisect_left(before, words + self.min_words))
-            found.add((edge, min(end, bisect_left(before, words + self.enough_words))))
-            start = min(edge - self.sentences, bisect_right(before, words - self.min_words) - 1)
-            found.add((max(start, bisect_right(before, words - self.enough_words) - 1), edge))
-        return sorted((start, end) for start, end in found if start >= 0 and end < len(before))
+        ends = [
+            min(
+                max(start + self.sentences, bisect_left(before, words + self.min_words)),
+                bisect_left(before, words + self.enough_words),
+            )
+            for start, words in enumerate(before)
+        ]
+        # A start is also the latest one for every end that comes before the end of the next start.
+        return [
+            (start, end)
+            for start, (own, following) in enumerate(pairwise(ends))
+            if own < len(before)
+            for end in range(own, following) or [own]
+        ]
 
     def spans(self, text: bytes) -> Iterator[tuple[int, int, int, int]]:
         """The two halves of the hash and the byte range of each run. White space does not affect the hash."""
