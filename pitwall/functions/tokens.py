@@ -13,6 +13,11 @@ INTEGER = r"[+-]?+[0-9]++"
 NUMBER = r"[+-]?+(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 
 
+def split_lines(text: Column) -> Column:
+    """The lines of a text without their ends. The last line needs no end, and an empty text has no lines."""
+    return F.regexp_extract_all(text, F.lit(rf"(?!\z)([^\r\n]*+)(?:{LINE_END})?"), 1)
+
+
 def strip(text: Column) -> Column:
     """Remove surrounding Unicode white space; ``trim`` removes plain spaces only."""
     return F.regexp_extract(text, rf"(?s)\A{WHITE_SPACE}*+(.*[^{WHITE_SPACE}])", 1)

@@ -1,8 +1,8 @@
 """Logs as numbered, classified and typed lines.
 
 A log has a preamble (players, tire compounds, tank size) and, from its first ``Events`` line on, the
-events. The two parts are unnested separately, so that a query pays only for the part it reads. All lines
-keep the partitioning by race of ``current_logs``, and a window over a race works on one file.
+events. The text is cut there before it is split into lines, so that a query pays only for the part it reads. All
+lines keep the partitioning by race of ``current_logs``, and a window over a race works on one file.
 """
 
 from dataclasses import dataclass
@@ -12,7 +12,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitwall.functions.tokens import LINE_END, WHITE_SPACE, split_tokens, strip, to_integer, to_number
+from pitwall.functions.tokens import WHITE_SPACE, split_lines, split_tokens, strip, to_integer, to_number
 from pitwall.sources.deliveries import current_logs
 from pitwall.sources.tables import read_table
 
@@ -22,6 +22,9 @@ TIRES_HEADER = "TireCompoundCount"
 FUEL_HEADER = "MaxFuel"
 EVENTS_HEADER = "Events"
 
+# The events header at the start of a line, with its indentation.
+EVENTS_OPENING = rf"(?<![^\r\n])[{WHITE_SPACE}&&[^\r\n]]*+{EVENTS_HEADER}"
+
 LINE = ["race_id", "line_no", "line", "section", "kind"]
 
 
@@ -41,7 +44,7 @@ class ParsedLogs:
         opened = F.when(line.startswith(PLAYERS_HEADER), "players").when(line.startswith(TIRES_HEADER), "tires")
         so_far = Window.partitionBy("race_id").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
         kind = F.when(opened.isNotNull(), "header").when(line.startswith(FUEL_HEADER), "max_fuel")
-        return _unnest(self.files, F.lit(0), F.col("preamble_length")).withColumns(
+        return _unnest(self.files, "preamble", F.lit(0)).withColumns(
             {
                 "section": F.coalesce(F.last(opened, ignorenulls=True).over(so_far), F.lit("none")),
                 "kind": kind.otherwise(_content_kind(line)),
@@ -53,7 +56,7 @@ class ParsedLogs:
         """The lines from the first ``Events`` header on. No other header has an effect here."""
         line = F.col("line")
         kind = F.when(line.startswith(EVENTS_HEADER), "header").otherwise(_content_kind(line))
-        lines = _unnest(self.files, F.col("preamble_length"), F.col("line_count") - F.col("preamble_length"))
+        lines = _unnest(self.files, "body", F.array_size(split_lines(F.col("preamble"))))
         return lines.withColumns({"section": F.lit("events"), "kind": kind})
 
     @cached_property
@@ -131,32 +134,21 @@ def rejected_lines(logs: ParsedLogs) -> DataFrame:
     return reduce(DataFrame.union, typed).filter(F.col("reason").isNotNull())
 
 
-def _split(files: DataFrame) -> DataFrame:
-    """Each log as an array of ``lines``, with the number of them that precede the events."""
-    text = F.col("file_text")
-    is_closed = (text.endswith("\n") | text.endswith("\r")).alias("is_closed")
-    # As the output of a generator the split runs once, however many expressions read the lines.
-    pieces = files.select("race_id", is_closed, F.explode(F.array(F.split(text, LINE_END))).alias("lines"))
-    line_count = F.array_size("lines") - F.col("is_closed").cast("int")
+def _parts(files: DataFrame) -> DataFrame:
+    """Each log as the text of its ``preamble`` and of its ``body``, which is null without an events header."""
 
-    def opens_events(line: Column) -> Column:
-        return line.contains(EVENTS_HEADER) & line.rlike(rf"\A{WHITE_SPACE}*+{EVENTS_HEADER}")
+    def named(halves: Column) -> Column:
+        return F.struct(halves[0].alias("preamble"), F.concat(F.lit(EVENTS_HEADER), F.get(halves, 1)).alias("body"))
 
-    events_line = F.array_position(F.array_append(F.transform("lines", opens_events), True), True)
-    return pieces.select(
-        "race_id",
-        "lines",
-        line_count.alias("line_count"),
-        F.least(events_line - 1, line_count).cast("int").alias("preamble_length"),
-    )
+    # As the output of a generator the cut is made once, however many expressions read the parts.
+    return files.select("race_id", F.inline(F.transform(F.array(F.split("file_text", EVENTS_OPENING, 2)), named)))
 
 
-def _unnest(files: DataFrame, skipped: Column, count: Column) -> DataFrame:
-    part = _split(files).select(
-        "race_id", skipped.alias("skipped"), F.posexplode(F.slice("lines", skipped + 1, count)).alias("offset", "raw")
-    )
+def _unnest(files: DataFrame, part: str, skipped: Column) -> DataFrame:
+    texts = _parts(files).select("race_id", part, skipped.alias("skipped"))
+    lines = texts.select("race_id", "skipped", F.posexplode(split_lines(F.col(part))).alias("offset", "raw"))
     line_no = F.col("skipped") + F.col("offset") + 1
-    return part.select("race_id", line_no.alias("line_no"), F.explode(F.array(strip(F.col("raw")))).alias("line"))
+    return lines.select("race_id", line_no.alias("line_no"), F.explode(F.array(strip(F.col("raw")))).alias("line"))
 
 
 def _content_kind(line: Column) -> Column:
