@@ -5,7 +5,7 @@ texts, and rows that agree in both are one document, delivered more than once. A
 Columns that an operator does not read are never looked at, whatever they are called.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,10 @@ DOCUMENT = ["doc_id", "text_hash"]
 # The usual size of a Parquet row group, which a scan cannot divide.
 ROW_GROUP_BYTES = 128 << 20
 
+# Blocks of items are put together from this many hash slots. Besides its text, an item takes about a kilobyte.
+SLOTS = 1 << 16
+BYTES_PER_ITEM = 1024
+
 STEP_SETTINGS = {
     # Once a step is on shared storage nothing reads its shuffles again, so executors may free that disk at once.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -116,3 +120,23 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: st
     renamed = {key: f"group_{key}" for key in keys}
     same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(groups.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+
+
+def item_blocks(items: DataFrame, block_bytes: int) -> Iterator[list[tuple[object, bytes]]]:
+    """The distinct rows of a table of ``item_id, text``, in blocks that are measured before they are fetched.
+
+    There is always a first block. An item that is larger than a block raises ``ValueError``.
+    """
+    distinct = items.select("item_id", whole_text().cast("binary").alias("text")).distinct()
+    slotted = stored(distinct.withColumn("slot", F.pmod(F.xxhash64("item_id", "text"), F.lit(SLOTS))), "items")
+    starts, filled = [0], 0
+    for slot, size in sorted(slotted.groupBy("slot").agg(F.sum(F.length("text") + BYTES_PER_ITEM)).collect()):
+        if size > block_bytes:
+            raise ValueError(f"These items need blocks of at least {size} bytes.")
+        if filled + size > block_bytes:
+            starts.append(slot)
+            filled = 0
+        filled += size
+    for start, end in zip(starts, [*starts[1:], SLOTS]):
+        block = slotted.filter(F.col("slot").between(start, end - 1)).collect()
+        yield [(item["item_id"], bytes(item["text"])) for item in block]

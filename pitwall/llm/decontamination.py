@@ -27,17 +27,13 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, StructType
 from xxhash import xxh3_64_intdigest
 
-from pitwall.llm.corpus import DOCUMENT, identified, spare_name, stored, whole_text, with_findings
+from pitwall.llm.corpus import DOCUMENT, identified, item_blocks, spare_name, stored, whole_text, with_findings
 from pitwall.llm.tasks import SHINGLES_AT_ONCE, scrambled, shingles
 
 # Most characters are ASCII, for which a table is much faster than a pattern.
 PLAIN_ASCII = re.sub(rb"[^\w\x80-\xff]", b" ", bytes(range(256)).lower())
 OTHER_PUNCTUATION = re.compile(r"[^\x00-\x7f\w]")
 
-# Blocks are put together from this many hash slots. Besides its text, an item takes about a kilobyte of index.
-SLOTS = 1 << 16
-INDEX_BYTES_PER_ITEM = 1024
-
 
 @dataclass(frozen=True)
 class Search:
@@ -168,23 +164,6 @@ class ItemIndex:
                     yield item_id, share
 
 
-def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[object, bytes]]]:
-    """The distinct items, a block at a time. Each block is measured before it is fetched."""
-    items = benchmark.select("item_id", whole_text().cast("binary").alias("text")).distinct()
-    items = stored(items.withColumn("slot", F.pmod(F.xxhash64("item_id", "text"), F.lit(SLOTS))), "benchmark")
-    starts, filled = [0], 0
-    for slot, size in sorted(items.groupBy("slot").agg(F.sum(F.length("text") + INDEX_BYTES_PER_ITEM)).collect()):
-        if size > block_bytes:
-            raise ValueError(f"This benchmark needs blocks of at least {size} bytes.")
-        if filled + size > block_bytes:
-            starts.append(slot)
-            filled = 0
-        filled += size
-    for start, end in zip(starts, [*starts[1:], SLOTS]):
-        block = items.filter(F.col("slot").between(start, end - 1)).collect()
-        yield [(item["item_id"], bytes(item["text"])) for item in block]
-
-
 def _leaked_items(index: ItemIndex, id_type: DataType) -> Column:
     leaks = ArrayType(StructType().add("item_id", id_type).add("containment", "double"))
     arrow_type = to_arrow_type(leaks)
@@ -200,7 +179,7 @@ def _leaked_items(index: ItemIndex, id_type: DataType) -> Column:
 def _with_leaks(docs: DataFrame, benchmark: DataFrame, search: Search, name: str) -> DataFrame:
     """Add a column with the items that each row leaks. Only blocks after the first need a pass of their own."""
     id_type = benchmark.schema["item_id"].dataType
-    blocks = (_leaked_items(ItemIndex(items, search), id_type) for items in _item_blocks(benchmark, search.block_bytes))
+    blocks = (_leaked_items(ItemIndex(items, search), id_type) for items in item_blocks(benchmark, search.block_bytes))
     first = next(blocks)
     passes = [stored(identified(docs, F.explode(block).alias(name)), "leaks") for block in blocks]
     if not passes:

@@ -1,10 +1,12 @@
 """Running Python and NumPy inside tasks on bounded pieces of a partition."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import islice, repeat
+from itertools import islice, pairwise, repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -13,6 +15,7 @@ from xxhash import xxh64_intdigest
 BATCH_ROWS = 8192
 SHINGLE_SEED = 42
 SHINGLES_AT_ONCE = 4096
+TEXT_BYTES_AT_ONCE = 8 << 20
 
 # 2**64 divided by the golden ratio, the usual multiplier for hashing.
 MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -69,6 +72,35 @@ def map_groups(
     return rows.repartition(key).sortWithinPartitions(key, *order).mapInArrow(regroup, schema)
 
 
+def text_chunks(texts: pa.Array, at_once: int = TEXT_BYTES_AT_ONCE) -> list[slice]:
+    """Consecutive slices of whole texts. Apart from its first text, each holds less than ``at_once`` bytes."""
+    filled = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // at_once
+    return [slice(*ends) for ends in pairwise([0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(texts)])]
+
+
+class Words(NamedTuple):
+    """The words of some texts in order: the number of each in ``vocabulary``, and the text that it stands in."""
+
+    vocabulary: pa.Array
+    ids: np.ndarray
+    owners: np.ndarray
+
+
+def numbered_words(texts: pa.Array) -> Words:
+    """Split texts that are not null at ASCII white space."""
+    split = pc.ascii_split_whitespace(texts)
+    encoded = split.flatten().dictionary_encode()
+    # White space at either end of a text leaves an empty string there.
+    is_word = pc.binary_length(split.flatten()).to_numpy() > 0
+    owners = pc.list_parent_indices(split).to_numpy()
+    return Words(encoded.dictionary, encoded.indices.to_numpy()[is_word].astype(np.int64), owners[is_word])
+
+
+def group_edges(keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal keys starts, and where the last one ends."""
+    return np.flatnonzero(np.r_[True, keys[1:] != keys[:-1], True][: len(keys) + 1])
+
+
 def scrambled(hashes: np.ndarray) -> np.ndarray:
     """Hashes with their bits stirred, so that adding the next one depends on the order."""
     spread = hashes * MIXER
