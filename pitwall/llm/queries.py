@@ -6,7 +6,11 @@ from pyspark.sql import functions as F
 from pitwall.llm.chat import INSTRUCTION_TEMPLATE, ChatTemplate, format_conversations
 from pitwall.llm.corpus import read_corpus_table, read_documents, whole_text
 from pitwall.llm.decontamination import with_contamination
+from pitwall.llm.expressions import words
+from pitwall.llm.language_id import load_vocabulary, train_languages, with_language
+from pitwall.llm.lexical_search import build_index
 from pitwall.llm.mixing import Recipe, plan_mix
+from pitwall.llm.periodic_runs import collapse_runs
 from pitwall.llm.personal_data import BASE_KINDS, with_personal_data
 from pitwall.llm.quality import judge_quality
 from pitwall.llm.secret_scan import BASE_RULES, find_secrets
@@ -17,6 +21,7 @@ from pitwall.llm.tokens import with_token_counts
 
 TOKENIZER_MODEL = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
+LANGUAGE_FOLDS = 5
 TRAINING_MIX = Recipe(weights=(3, 1, 2), budgets=(1.5,), max_epochs=2)
 
 
@@ -141,3 +146,38 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     taken = (F.col("size") * F.col("copies")).alias("taken")
     planned = plan_mix(read_documents(spark, data_dir), TRAINING_MIX)
     return planned.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by models that were learned without the fifth of them that is ``held_out``."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % LANGUAGE_FOLDS).eqNullSafe(0)
+    docs = read_documents(spark, data_dir).withColumn("held_out", held_out)
+    models = train_languages(docs.filter("NOT held_out"), load_vocabulary(TOKENIZER_MODEL))
+    return with_language(docs, models).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return build_index(read_documents(spark, data_dir)).search(read_corpus_table(spark, data_dir, "benchmark"), top=10)
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Per document, its number of runs, the one with the most periods, and digests of the runs and of what is left."""
+
+    def stronger(best: Column, run: Column) -> Column:
+        return F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best)
+
+    def line(run: Column) -> Column:
+        return F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
+
+    collapsed = collapse_runs(docs.select("doc_id", "text"))
+    return collapsed.withColumn("best", F.aggregate("runs", F.get("runs", 0), stronger)).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2(F.array_join(words(whole_text()), " "), 256).alias("collapsed_sha256"),
+    )
