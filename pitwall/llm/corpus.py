@@ -5,12 +5,13 @@ texts, and rows that agree in both are one document, delivered more than once. A
 Columns that an operator does not read are never looked at, whatever they are called.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm.expressions import masked
+from pitwall.llm.sieve import sift
 from pitwall.session import materialize, temporary_defaults
 from pitwall.sources.folders import tree_size
 
@@ -72,17 +73,29 @@ def spare_name(*tables: DataFrame) -> str:
     return "_" * (1 + max(len(name) for table in tables for name in table.columns))
 
 
-def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Add the columns of a table with at most one row per document. They replace columns of the same name.
+def join_few(rows: DataFrame, few: DataFrame, keys: Mapping[str, Column], how: str = "left") -> DataFrame:
+    """Join a stored table in which most rows have no partner. Its columns replace those of the same name.
 
-    Findings grow with the corpus, so they are never broadcast. Each task hashes its share of them and streams the
-    documents past, which spares sorting the texts. Texts are not even shuffled unless a later step reads them.
+    ``keys`` gives the value that each of its key columns must have, null included. Only the rows that a Bloom filter
+    cannot clear are shuffled; for the others a second scan is cheaper. The table grows with the corpus, so it is not
+    broadcast or hashed but merged, which can spill.
     """
-    own_hash, found_id, found_hash = (f"{spare_name(docs, findings)}{n}" for n in range(3))
-    own = docs.drop(*set(findings.columns) - set(DOCUMENT)).withColumn(own_hash, text_hash())
-    found = findings.withColumnsRenamed({"doc_id": found_id, "text_hash": found_hash}).hint("shuffle_hash")
-    same = F.col("doc_id").eqNullSafe(F.col(found_id)) & (F.col(own_hash) == F.col(found_hash))
-    return own.join(found, same, how).drop(own_hash, found_id, found_hash)
+    spare = spare_name(rows, few)
+    own, theirs = ([f"{spare}{side}{n}" for n in range(len(keys))] for side in "ab")
+    key, added = f"{spare}key", few.drop(*keys).columns
+    keyed = rows.withColumns(dict(zip(own, keys.values()))).withColumn(key, F.xxhash64(*own)).drop(*added)
+    partners = few.withColumnsRenamed(dict(zip(keys, theirs)))
+    suspects, cleared = sift(keyed, key, partners.select(F.xxhash64(*theirs).alias(key)))
+    same = [F.col(one).eqNullSafe(F.col(other)) for one, other in zip(own, theirs)]
+    joined = suspects.join(partners.hint("merge"), same, how).drop(*theirs)
+    if how in ("left", "left_anti"):
+        joined = joined.union(cleared.select("*", *(F.lit(None) for _ in added)))
+    return joined.drop(key, *own)
+
+
+def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+    """Add the columns of a stored table with at most one row per document, as :func:`join_few` does."""
+    return join_few(docs, findings, {"doc_id": F.col("doc_id"), "text_hash": text_hash()}, how)
 
 
 def among(docs: DataFrame, wanted: DataFrame) -> DataFrame:

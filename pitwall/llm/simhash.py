@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.llm.corpus import DOCUMENT, among, identified, stored, whole_text
+from pitwall.llm.corpus import DOCUMENT, among, identified, stored, whole_text, without
 from pitwall.llm.expressions import bind
 from pitwall.llm.tasks import flat_map, map_groups, shingle_hashes
 from pitwall.operators.components import connected_components
@@ -140,9 +140,9 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Exactly one row of each of the :func:`near_duplicate_groups`, the first, with all its columns unchanged."""
-    firsts = near_duplicate_groups(docs, shingle_words, max_distance).filter("is_first")
-    deliveries = stored(firsts.groupBy(*DOCUMENT).count(), "simhash-firsts")
-    kept, repeated = among(docs, deliveries.filter("count = 1")), deliveries.filter("count > 1")
+    deliveries = near_duplicate_groups(docs, shingle_words, max_distance).groupBy(*DOCUMENT, "is_first").count()
+    surplus = stored(deliveries.filter("NOT is_first OR count > 1"), "simhash-surplus")
+    kept, repeated = without(docs, surplus), surplus.filter("is_first")
     return kept if repeated.isEmpty() else kept.union(_one_row_each(among(docs, repeated)))
 
 

@@ -1,6 +1,8 @@
+import pytest
 from pyspark.sql import functions as F
 
-from pitwall.llm.corpus import read_documents
+from pitwall.llm import sieve
+from pitwall.llm.corpus import join_few, read_documents
 from tests.llm.support import documents, prose
 from tests.support import values
 
@@ -15,3 +17,20 @@ def test_a_corpus_in_many_files_is_not_shuffled(spark, tmp_path):
     docs = documents(spark, [prose(n, 5) for n in range(500)])
     docs.repartition(spark.sparkContext.defaultParallelism).write.parquet(f"{tmp_path}/documents.parquet")
     assert "Exchange" not in read_documents(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_sieve_suspects_every_partner_and_few_others(spark):
+    rows = spark.range(100_000).withColumn("key", F.xxhash64("id"))
+    suspects, others = (set(values(part, "id")) for part in sieve.sift(rows, "key", rows.filter("id < 8000")))
+    assert suspects >= set(range(8000)) and len(suspects) < 9000
+    assert others == set(range(100_000)) - suspects
+
+
+@pytest.mark.parametrize("limits", [{}, {"MAX_WORDS": 2}, {"MAX_KEYS": 5}], ids=["roomy", "crowded", "too_many"])
+def test_joining_few_rows_is_exact_whatever_the_filter_holds(spark, monkeypatch, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(sieve, name, value)
+    rows = spark.range(600).selectExpr("nullif(id % 300, 0) AS id")
+    few = spark.range(0, 400, 7).selectExpr("nullif(id, 0) AS id", "id + 1 AS found")
+    expected = [(n or None, None if n % 7 else n + 1) for n in [*range(1, 300), 0] for _ in range(2)]
+    assert values(join_few(rows, few, {"id": F.col("id")})) == expected

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from pitwall.llm.queries import simhash_near_dedup
 from pitwall.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
 from tests.llm.support import by_id, documents, prose, split_words
 from tests.support import values
@@ -64,3 +65,10 @@ def test_exactly_one_row_of_each_group_stays(spark):
     pairs = [(5, one), (5, one), (None, one), (7, one), (5, two), (None, three), (None, three), (9, None), (8, "")]
     kept = drop_near_duplicates(documents(spark, [(*pair, "en", "web", 0) for pair in pairs]))
     assert values(kept, "doc_id", "text") == [*sorted([(5, one), (5, two)]), (8, ""), (None, three)]
+
+
+def test_the_report_spells_fingerprints_with_sixteen_digits(spark, tmp_path):
+    texts = [None, *(prose(seed, 9) for seed in range(40)), " "]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [(n, f"{plain_fingerprint(text):016x}", n % 41) for n, text in enumerate(texts)]
+    assert values(simhash_near_dedup(spark, str(tmp_path))) == expected
