@@ -13,8 +13,9 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm.corpus import DOCUMENT, STEP_SETTINGS, identified, mask_spans, stored, whole_text
+from pitwall.llm.corpus import DOCUMENT, STEP_SETTINGS, identified, join_few, mask_spans, stored, whole_text
 from pitwall.llm.expressions import matches, only_if
+from pitwall.operators.joins import join_summary
 from pitwall.session import scratch_folder, temporary_defaults
 
 LEDGER_COLUMNS = {
@@ -109,21 +110,22 @@ class BlobLedger:
         rows = history.select(F.struct(*path).alias("path"), whole_text().alias("text"))
         rows = rows.withColumns({"blob": F.unhex(F.sha2("text", 256)), "place": F.xxhash64("path")})
         addresses = stored(rows.drop("text"), "blob-addresses")
-        blobs = addresses.groupBy("blob").agg(F.min("place").alias("place"))
-        pending = stored(self._pending(blobs, rules), "pending-blobs")
-        if not pending.isEmpty():
+        pending = stored(self._pending(addresses, rules), "pending-rules")
+        if not pending.filter(F.size("versions") > 0).isEmpty():
             text = F.col("text")
             found = [only_if(F.array_contains("versions", rule.version), rule.findings(text)) for rule in rules]
-            scanned = _pending_texts(rows, addresses.count(), pending, rules).withColumn("findings", F.concat(*found))
+            scanned = _pending_texts(rows, pending).withColumn("findings", F.concat(*found))
             self._append(scanned.select(*LEDGER_COLUMNS).distinct())
         joined = addresses.join(stored(self._secrets(rules), "blob-secrets"), "blob", "left")
         return joined.select("path.*", F.coalesce("secrets", F.array()).alias("secrets"))
 
-    def _pending(self, blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-        """The blobs that some of the rules have not seen yet, with the ``versions`` of those rules."""
-        scans = self.entries().groupBy("blob").agg(F.flatten(F.collect_set("versions")).alias("versions"))
-        unseen = F.array_except(F.lit([rule.version for rule in rules]), F.coalesce("versions", F.array()))
-        return blobs.join(scans, "blob", "left").withColumn("versions", unseen).filter(F.size("versions") > 0)
+    def _pending(self, addresses: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+        """Each place of each blob with the ``versions`` to scan there: the unseen ones at its first, else none."""
+        scans = self.entries().groupBy("blob").agg(F.flatten(F.collect_set("versions")).alias("seen"))
+        blobs = addresses.groupBy("blob").agg(F.min("place").alias("first")).join(scans, "blob", "left")
+        unseen = F.array_except(F.lit([rule.version for rule in rules]), F.coalesce("seen", F.array()))
+        places = join_summary(addresses.select("blob", "place").distinct(), blobs, ["blob"])
+        return places.select("blob", "place", only_if(F.col("place") == F.col("first"), unseen).alias("versions"))
 
     def _secrets(self, rules: Sequence[Rule]) -> DataFrame:
         """The ordered findings of these versions of the rules, for each blob that has any."""
@@ -134,12 +136,17 @@ class BlobLedger:
         return findings.groupBy("blob").agg(F.transform(ordered, lambda span: span.dropFields("rank")).alias("secrets"))
 
 
-def _pending_texts(rows: DataFrame, n_rows: int, pending: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Each pending blob as read from one of its places. Its other copies are neither scanned nor brought together."""
-    if pending.filter(F.size("versions") == len(rules)).count() == n_rows:
-        # A deduplicated corpus that is new to the ledger leaves nothing to pick out, and is scanned where it lies.
-        return rows.withColumn("versions", F.lit([rule.version for rule in rules]))
-    return rows.join(pending.hint("shuffle_hash"), ["blob", "place"])
+def _pending_texts(rows: DataFrame, pending: DataFrame) -> DataFrame:
+    """The rows that have rule ``versions`` to be scanned with.
+
+    Most rows need the same: every rule in a first run, none in a later one, or just a new rule. They stay where they
+    lie, and only the exceptions are joined.
+    """
+    usual = pending.groupBy("versions").count().orderBy(F.desc("count"), "versions").first()["versions"]
+    as_usual = F.lit(usual).cast("array<string>")
+    exceptions, keys = pending.filter(F.col("versions") != as_usual), {name: F.col(name) for name in ["blob", "place"]}
+    joined = join_few(rows, exceptions, keys, "left" if usual else "inner")
+    return joined.withColumn("versions", F.coalesce("versions", as_usual)).filter(F.size("versions") > 0)
 
 
 def find_secrets(docs: DataFrame, ledger_folder: str | None = None, rules: Sequence[Rule] = RULES) -> DataFrame:
