@@ -87,12 +87,14 @@ def mix_thresholds(sized: DataFrame, recipe: Recipe) -> DataFrame:
     """The targets with their full ``epochs``, and the ``threshold`` below which a ticket is taken once more.
 
     The document on the boundary is taken if that comes nearer, so a target is missed by half a document at most.
+    Where the full epochs leave nothing to take, the threshold is 0.
     """
     mix, left, size = ["source", "budget"], F.col("left"), F.col("size")
     wanted = F.round("target").cast("long")
     divisor = F.greatest("source_size", F.lit(1))
     targets = source_targets(sized, recipe).withColumn("epochs", F.call_function("div", wanted, divisor))
-    undecided = join_groups(sized.filter(size > 0), targets.select(*mix, (wanted % divisor).alias("left")), ["source"])
+    owing = targets.select(*mix, (wanted % divisor).alias("left")).filter(left > 0)
+    undecided = join_groups(sized.filter(size > 0), owing, ["source"])
     for shift in range(TICKET_BITS - BUCKET_BITS, -1, -BUCKET_BITS):
         bucketed = undecided.select(*mix, "left", "ticket", size, F.shiftright("ticket", shift).alias("bucket"))
         histogram = bucketed.groupBy(*mix, "left", "bucket").agg(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from pitwall.llm import mixing
 from pitwall.llm.mixing import Recipe, mix_documents, plan_mix
-from pitwall.llm.queries import TRAINING_MIX
+from pitwall.llm.queries import TRAINING_MIX, source_mix
 from tests.llm.support import documents
 from tests.support import values
 
@@ -62,3 +62,17 @@ def test_weights_take_turns_across_the_ranges_of_many_sources(spark):
     sources = session.createDataFrame([(host,) for host in reversed(hosts)], "source STRING")
     weights = dict(TRAINING_MIX.with_weights(sources).collect())
     assert weights == {host: (3, 1, 2)[turn % 3] for turn, host in enumerate(hosts)}
+
+
+def test_the_report_takes_no_text_more_than_twice_however_empty(spark, tmp_path):
+    # Source "a" is exhausted by two full epochs, and "b" makes up the rest of 1.5 times 1,200 words.
+    rows = [(n, [None, "", " ", "w " * 10][n % 4], "en", "a", 0) for n in range(80)]
+    rows += [(n, "w " * 10, "en", "b", 0) for n in range(100, 200)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    report = source_mix(spark, str(tmp_path)).groupBy("source", "source_size", "target", "size", "copies", "taken")
+    assert values(report.count()) == [
+        ("a", 200, 400, 0, 2, 0, 60),
+        ("a", 200, 400, 10, 2, 20, 20),
+        ("b", 1000, 1400, 10, 1, 10, 60),
+        ("b", 1000, 1400, 10, 2, 20, 40),
+    ]
