@@ -24,41 +24,49 @@ QUARTILES = {"low": 0.25, "median": 0.5, "high": 0.75}
 
 @dataclass(frozen=True)
 class Signal:
-    """A ratio of two counts of a document.
-
-    ``resolution`` stands in for the distance between the quartiles where a group is more uniform than that, so
-    that one stray symbol is no outlier among texts that have none.
-    """
+    """A ratio of two counts of a document. One occurrence of what it measures adds ``unit`` to the ``count``."""
 
     name: str
     count: str
     per: str
-    resolution: float
+    unit: int = 1
     two_sided: bool = False
 
     @property
     def value(self) -> Column:
         return F.try_divide(self.count, self.per)
 
+    def is_outlier(self, norms: Column, tolerance: float) -> Column:
+        """Whether the value lies more than ``tolerance`` spreads outside the quartiles of the document's group.
+
+        The spread is the distance between the quartiles. Where they nearly coincide, it is what one occurrence makes of
+        a document of the group's median size. A ratio over less than that size is noisier, and gets more room.
+        """
+        low, high, usual_size = norms[self.name]["low"], norms[self.name]["high"], norms[self.per]["median"]
+        spread = F.greatest(high - low, F.try_divide(F.lit(self.unit), usual_size))
+        noise = F.sqrt(F.greatest(F.lit(1.0), F.try_divide(usual_size, self.per)))
+        excess = F.greatest(self.value - high, low - self.value) if self.two_sided else self.value - high
+        return excess > tolerance * noise * spread
+
 
 @dataclass(frozen=True)
 class QualityRules:
     """The two base rules, which hold everywhere, and the shape of the adaptive ones.
 
-    A fence stands ``tolerance`` interquartile ranges outside a quartile. A group with fewer than ``min_documents``
-    borrows the merged sketches of its language, or failing that of the whole corpus.
+    The default ``tolerance`` gives Tukey's outer fences. A group with fewer than ``min_documents`` borrows the merged
+    sketches of its language, or failing that of the whole corpus.
     """
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    tolerance: float = 6.0
+    tolerance: float = 3.0
     min_documents: int = 100
     signals: tuple[Signal, ...] = (
-        Signal("word_length", "word_chars", "n_words", 0.3, two_sided=True),
-        Signal("symbols", "n_symbols", "n_words", 0.01),
-        Signal("capitals", "n_capitals", "word_chars", 0.03),
-        Signal("duplicate_lines", "n_dup_lines", "n_lines", 0.08),
-        Signal("repeated_words", "n_repeat_words", "n_words", 0.04),
+        Signal("word_length", "word_chars", "n_words", two_sided=True),
+        Signal("symbols", "n_symbols", "n_words"),
+        Signal("capitals", "n_capitals", "word_chars"),
+        Signal("duplicate_lines", "n_dup_lines", "n_lines"),
+        Signal("repeated_words", "n_repeat_words", "n_words", unit=2 * REPEAT_WINDOW),
     )
 
 
@@ -111,9 +119,10 @@ def _repeat_words(tokens: Column) -> Column:
 
 
 def signal_sketches(measured: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """A sketch of every signal, and of the length in words, per language and source."""
-    values = {"length": F.col("n_words").cast("double")} | {signal.name: signal.value for signal in rules.signals}
-    wide = measured.select(*GROUP, *(value.alias(name) for name, value in values.items()))
+    """A sketch of every signal, and of the size that it is taken over, per language and source. Blank texts have none."""
+    values = {signal.name: signal.value for signal in rules.signals}
+    values |= {signal.per: F.col(signal.per).cast("double") for signal in rules.signals}
+    wide = measured.filter("n_words > 0").select(*GROUP, *(value.alias(name) for name, value in values.items()))
     return sketches.sketch(wide.unpivot(GROUP, list(values), "signal", "value"), [*GROUP, "signal"], "value")
 
 
@@ -144,19 +153,11 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     norms = stored(group_norms(sketched, rules), "quality-norms")
 
     n_words = F.col("n_words")
-    # A ratio over few words is noisy, so the fences move out for documents shorter than usual in their group.
-    noise = F.sqrt(F.greatest(F.lit(1.0), F.try_divide(F.col("norms")["length"]["median"], n_words)))
-
-    def outlier(signal: Signal) -> Column:
-        low, high = (F.col("norms")[signal.name][quartile] for quartile in ["low", "high"])
-        excess = F.greatest(signal.value - high, low - signal.value) if signal.two_sided else signal.value - high
-        margin = rules.tolerance * noise * F.greatest(high - low, F.lit(signal.resolution))
-        return F.when(excess > margin, signal.name)
-
+    outliers = (F.when(signal.is_outlier(F.col("norms"), rules.tolerance), signal.name) for signal in rules.signals)
     verdicts = {
         "base_failed": (n_words < rules.min_words)
         | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words),
-        "outlier": F.array_compact(F.array(*map(outlier, rules.signals))),
+        "outlier": F.array_compact(F.array(*outliers)),
     }
     judged = join_groups(measured, norms, GROUP).withColumns(verdicts).drop("norms")
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("outlier") == 0))

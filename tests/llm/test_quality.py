@@ -1,12 +1,13 @@
+import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from pitwall.llm import sketches
-from pitwall.llm.quality import judge_quality
+from pitwall.llm.quality import QualityRules, judge_quality
 from pitwall.llm.queries import quality_rules
 from tests.llm.support import by_id, document_rows, documents, prose, split_words, stated
 from tests.support import assert_same_rows
@@ -58,6 +59,53 @@ def test_one_text_is_normal_in_one_source_and_junk_in_another(spark):
     assert "symbols" in judged[400].outlier
 
 
+def plain_outliers(rows):
+    """The signals in which each row lies beyond the fences, from sorted values that are rounded as a sketch does."""
+    measured, samples = [], defaultdict(list)
+    for _, text, lang, source, _ in rows:
+        own = plain_counts(text) | {"n_capitals": sum(map(str.isupper, text or ""))}
+        own["n_lines"] = sum(bool(split_words(line)) for line in (text or "").split("\n"))
+        signals = QualityRules().signals if own["n_words"] else []
+        own |= {signal.name: own[signal.count] / own[signal.per] for signal in signals}
+        measured.append((own, signals, groups := [(lang, source), (lang,), ()]))
+        for group in groups if signals else []:
+            samples[group].append(own)
+
+    def quartiles(sample, name):
+        exact = np.quantile([own[name] for own in sample], [0.25, 0.5, 0.75], method="inverted_cdf")
+        return [value and 1.005 ** (2 * round(math.log(value, 1.005) / 2)) for value in exact]
+
+    def is_outlier(own, signal, sample):
+        (low, _, high), (_, size, _) = quartiles(sample, signal.name), quartiles(sample, signal.per)
+        margin = 3 * max(high - low, signal.unit / size) * max(1, size / own[signal.per]) ** 0.5
+        return own[signal.name] > high + margin or signal.two_sided and own[signal.name] < low - margin
+
+    for own, signals, groups in measured:
+        sample = next((samples[group] for group in groups if len(samples[group]) >= 100), samples[()])
+        yield [signal.name for signal in signals if is_outlier(own, signal, sample)]
+
+
+def test_verdicts_match_brute_force_and_every_signal_can_reject(spark):
+    clean = prose(-1, 600)
+    junk = {
+        "word_length": clean.replace("a ", "a"),
+        "symbols": f"{clean} {'#' * 9}",
+        "capitals": clean.title(),
+        "duplicate_lines": clean.replace("\n", "\nkalomi\n"),
+        "repeated_words": f"{clean} {' '.join(clean.split()[:50])}",
+    }
+    rows = document_rows([*junk.values(), None, *(prose(n, 500 + n) for n in range(200))], source="essays")
+    rows += document_rows([*junk.values(), *(prose(n, 20 + n) for n in range(120))], source="notes", first_id=1000)
+    rows += document_rows([*junk.values(), ""], source=None, first_id=2000)
+    rows += document_rows(junk.values(), lang="xx", first_id=3000)
+    judged = by_id(judge_quality(documents(spark, rows)))
+    assert [judged[row[0]].outlier for row in rows] == list(plain_outliers(rows))
+    assert all(row.kept == (not row.base_failed and not row.outlier) for row in judged.values())
+    assert [(judged[n].base_failed, judged[n].outlier) for n in range(5)] == [(False, [name]) for name in junk]
+    # Neither source has symbols, but among short notes the same few do not stand out.
+    assert judged[1001].kept
+
+
 def test_sketches_of_parts_merge_into_accurate_quantiles(spark):
     numbers = np.r_[np.zeros(500), np.random.default_rng(0).lognormal(0, 3, 4500)]
     rows = spark.createDataFrame([("all", at % 7, float(x)) for at, x in enumerate(numbers)], ["k", "part", "x"])
