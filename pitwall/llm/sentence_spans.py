@@ -2,9 +2,6 @@
 
 Every run of several consecutive sentences is hashed, the hashes of the whole corpus are joined, and the sentences of
 each occurrence but the first are removed. Only hashes and offsets are shuffled until the texts are cut.
-
-Text without punctuation, such as a transcript, is one endless sentence that would only ever match as a whole. Inside
-such a sentence, runs of words stand in for runs of sentences, thinned by winnowing (Schleimer et al., 2003).
 """
 
 import re
@@ -16,7 +13,7 @@ from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from pitwall.llm.corpus import DOCUMENT, identified, stored, whole_text, with_findings, with_text
 from pitwall.llm.expressions import WORD, merged, without_bytes
@@ -27,45 +24,38 @@ from pitwall.operators.joins import join_summary
 # Each choice starts with a plain character, which lets the search skip from one stop to the next.
 STOPS = [*(rf"""\{stop}["')\]]*\s+""" for stop in ".!?"), *(rf"{stop}\s*" for stop in "\n。！？")]
 SENTENCE_END = re.compile("|".join(STOPS).encode())
-BYTE_WORD = re.compile(WORD.encode())
-
-
-def winnowed(hashes: list[bytes], width: int) -> Iterator[int]:
-    """Positions that include a smallest of every ``width`` consecutive hashes. A tie keeps the one already chosen."""
-    chosen = -1
-    for last in range(width - 1, len(hashes)):
-        if chosen <= last - width:
-            yield (chosen := min(range(last, last - width, -1), key=hashes.__getitem__))
-        elif hashes[last] < hashes[chosen]:
-            yield (chosen := last)
+SPACED_WORD = re.compile(rf"({WORD})\s*".encode())
 
 
 @dataclass(frozen=True)
 class SpanRule:
-    """Which runs of sentences count as a passage.
+    """Which runs of sentences count as a passage. The rule is the same for sentences of any length and script.
+
+    A run needs ``sentences`` sentences and ``min_bytes`` bytes, because a few very short sentences repeat by chance.
+    With ``enough_bytes`` it counts however few sentences it has. Each word counts its UTF-8 bytes and one more.
 
-    A run needs ``sentences`` sentences and ``min_words`` words, because a few very short sentences repeat by chance.
-    With ``enough_words`` it counts however few sentences it has. A sentence of twice as many words is also searched
-    inside, where every repeat of that length is found.
+    Text without punctuation, such as a transcript, is one sentence and only ever matches as a whole. For such a corpus,
+    ``pause_every=n`` lets one word in ``n``, chosen by its hash, end a sentence wherever it stands.
     """
 
     sentences: int = 3
-    min_words: int = 15
-    enough_words: int = 25
+    min_bytes: int = 90
+    enough_bytes: int = 150
+    pause_every: int | None = None
 
     def __post_init__(self) -> None:
-        if min(self.sentences, self.min_words, self.enough_words) < 1:
-            raise ValueError("A span needs at least one sentence and one word.")
+        if min(self.sentences, self.min_bytes, self.enough_bytes) < 1:
+            raise ValueError("A span needs at least one sentence and one byte.")
 
-    def runs(self, word_counts: list[int]) -> list[tuple[int, int]]:
+    def runs(self, sizes: list[int]) -> list[tuple[int, int]]:
         """The shortest passage that starts, and that ends, at each sentence. Together they cover any longer one."""
-        before = [0, *accumulate(word_counts)]
+        before = [0, *accumulate(sizes)]
         ends = [
             min(
-                max(start + self.sentences, bisect_left(before, words + self.min_words)),
-                bisect_left(before, words + self.enough_words),
+                max(start + self.sentences, bisect_left(before, size + self.min_bytes)),
+                bisect_left(before, size + self.enough_bytes),
             )
-            for start, words in enumerate(before)
+            for start, size in enumerate(before)
         ]
         # A start is also the latest one for every end that comes before the end of the next start.
         return [
@@ -75,25 +65,20 @@ class SpanRule:
             for end in range(own, following) or [own]
         ]
 
+    def edges(self, text: bytes) -> list[int]:
+        """Where the sentences of a text start, and where the last one ends."""
+        indent = len(text) - len(text.lstrip())
+        ends = [stop.end() for stop in SENTENCE_END.finditer(text, indent)]
+        if every := self.pause_every:
+            ends += [word.end() for word in SPACED_WORD.finditer(text) if xxh3_64_intdigest(word[1]) % every == 0]
+        return sorted({indent, *ends, len(text)})
+
     def spans(self, text: bytes) -> Iterator[tuple[int, int, int, int]]:
         """The two halves of the hash and the byte range of each run. White space does not affect the hash."""
-        indent = len(text) - len(text.lstrip())
-        edges = sorted({indent, *(end.end() for end in SENTENCE_END.finditer(text, indent)), len(text)})
-        words = [text[start:end].split() for start, end in pairwise(edges)]
-        sentences = list(map(b" ".join, words))
-        for start, end in self.runs(list(map(len, words))):
-            yield *struct.unpack("<qq", xxh3_128_digest(b"\n".join(sentences[start:end]))), edges[start], edges[end]
-        for (start, end), own in zip(pairwise(edges), words):
-            if len(own) >= 2 * self.enough_words:
-                word_starts = (word.start() for word in BYTE_WORD.finditer(text, start, end))
-                yield from self._inner_spans(own, [*word_starts, end])
-
-    def _inner_spans(self, words: list[bytes], edges: list[int]) -> Iterator[tuple[int, int, int, int]]:
-        """Runs of ``enough_words`` that leave no gap between them, and are chosen alike wherever a passage stands."""
-        size = self.enough_words
-        hashes = [xxh3_128_digest(b" ".join(words[at : at + size])) for at in range(len(words) - size + 1)]
-        for at in winnowed(hashes, size):
-            yield *struct.unpack("<qq", hashes[at]), edges[at], edges[at + size]
+        edges = self.edges(text)
+        sentences = [b" ".join(text[start:end].split()) + b"\n" for start, end in pairwise(edges)]
+        for start, end in self.runs(list(map(len, sentences))):
+            yield *struct.unpack("<qq", xxh3_128_digest(b"".join(sentences[start:end]))), edges[start], edges[end]
 
 
 def repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -113,8 +98,7 @@ def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> D
     """Every row, without the sentences that lie in a passage seen before; ``removed`` lists the bytes that went.
 
     Earlier means a smaller ``doc_id``, null last, then the hash of the text, then the place in the text. A sentence
-    goes with the white space after it, and a document that loses all of them stays as an empty text. A passage inside
-    an overlong sentence is cut out of it, except for fewer than ``enough_words`` at either end.
+    goes with the white space after it, and a document that loses all of them stays as an empty text.
 
     Null, empty and short texts are unchanged, and long ones are searched whole. Repeated rows are one document and are
     all cut alike. ``n_chars`` is kept up to date, an existing ``removed`` is replaced, and other columns pass through.

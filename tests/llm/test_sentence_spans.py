@@ -1,10 +1,9 @@
 import random
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
-from pitwall.llm.sentence_spans import SpanRule, remove_repeated_sentences, repeated_spans, winnowed
+from pitwall.llm.queries import sentence_span_dedup
+from pitwall.llm.sentence_spans import SpanRule, remove_repeated_sentences, repeated_spans
 from tests.llm.support import by_id, documents, prose
 from tests.support import values
 
@@ -16,9 +15,9 @@ def plain_dedup(corpus, rule):
         gone = set()
         for start in range(len(sentences)):
             for end in range(start + 1, len(sentences) + 1):
-                run = tuple(tuple(sentence.split()) for sentence in sentences[start:end])
-                words = sum(map(len, run))
-                is_passage = words >= rule.enough_words or len(run) >= rule.sentences and words >= rule.min_words
+                run = tuple(" ".join(sentence.split()) for sentence in sentences[start:end])
+                size = sum(len(sentence.encode()) + 1 for sentence in run)
+                is_passage = size >= rule.enough_bytes or len(run) >= rule.sentences and size >= rule.min_bytes
                 if is_passage and run in seen:
                     gone.update(range(start, end))
                 seen.add(run)
@@ -26,18 +25,37 @@ def plain_dedup(corpus, rule):
     return kept
 
 
-@pytest.mark.parametrize("rule", [SpanRule(), SpanRule(2, 1, 1000)])
-def test_removal_matches_brute_force(spark, rule):
+def drawn_corpus():
+    """Documents as lists of sentences. The longest sentences differ only in their last words."""
     rng = random.Random(0)
-    lengths = [1, 1, 3, 6, 9, 14, 30]
-    pool = [" ".join([f"wörd{n}"] * length) + rng.choice([".", "?", '!"', "。"]) for n, length in enumerate(lengths)]
+    pool = [" ".join([f"wörd{n}"] * length) for n, length in enumerate([1, 1, 3, 6, 9, 14, 30])]
+    pool += [" ".join(unpunctuated(0, 5000).split()[:length]) for length in [49, 50, 5000]]
+    pool += ["好", "今天的比赛很精彩", "我们的车手跑得比昨天更快" * 5]
+    pool = [sentence + rng.choice([".", "?", '!"', "。"]) for sentence in pool]
     gaps = [" ", "\n", " \r\n"]
-    corpus = [[rng.choice(pool) + rng.choice(gaps) for _ in range(rng.randint(0, 14))] for _ in range(90)]
+    return [[rng.choice(pool) + rng.choice(gaps) for _ in range(rng.randint(0, 14))] for _ in range(150)]
+
+
+@pytest.mark.parametrize("rule", [SpanRule(), SpanRule(2, 1, 10**6)])
+def test_removal_matches_brute_force(spark, rule):
+    corpus = drawn_corpus()
     found = by_id(remove_repeated_sentences(documents(spark, list(map("".join, corpus))), rule))
     assert [found[n].text for n in range(len(corpus))] == plain_dedup(corpus, rule)
     assert all(row.n_chars == len(row.text) for row in found.values())
 
 
+def test_the_report_counts_what_a_text_without_spaces_loses(spark, tmp_path):
+    sentences = [f"第{n}圈我们的车手更快了。" for n in range(14)]
+    first, second = "".join(sentences), "".join([*sentences[:5], "不。", *sentences[5:7], "不！", *sentences[7:]])
+    documents(spark, [first, second, first]).write.parquet(f"{tmp_path}/documents.parquet")
+    kept, size = f"不。{sentences[5]}{sentences[6]}不！", len(first.encode())
+    assert values(sentence_span_dedup(spark, str(tmp_path))) == [
+        (0, size, 0, 0, first),
+        (1, size + 12, size + 12 - len(kept.encode()), 2, kept),
+        (2, size, size, 1, ""),
+    ]
+
+
 def test_the_first_occurrence_stays_and_short_runs_are_left_alone(spark):
     passage, long = prose(1, 60) + ".\n", prose(2, 100_000) + ".\n"
     texts = [f"Yes. No. Maybe.\n{passage}", f"{long}{passage}The end.", "Yes. No. Maybe.", passage, None, "  "]
@@ -57,31 +75,10 @@ def unpunctuated(seed, n_words):
     return " ".join(prose(seed, n_words).replace(".", "").split())
 
 
-def test_a_passage_is_cut_out_of_text_without_punctuation(spark):
+def test_pauses_let_a_passage_be_cut_out_of_text_without_punctuation(spark):
     passage, before, after = unpunctuated(1, 400), unpunctuated(2, 70), unpunctuated(3, 5000)
     texts = [f"{unpunctuated(4, 33)} {passage}", f"{before} {passage.replace(' ', '  ')} {after}", unpunctuated(5, 900)]
-    found = by_id(remove_repeated_sentences(documents(spark, texts)))
+    found = by_id(remove_repeated_sentences(documents(spark, texts), SpanRule(pause_every=8)))
     assert [found[0].text, found[2].text] == [texts[0], texts[2]]
     assert found[1].text.startswith(before) and found[1].text.endswith(after) and len(found[1].removed) == 1
     assert len(found[1].text.split()) < 5070 + 50
-
-
-@given(st.lists(st.sampled_from(["a", "b", "ü"]), min_size=50, max_size=50), st.integers(0, 60), st.integers(0, 60))
-@settings(database=None, deadline=None)
-def test_fifty_repeated_words_share_a_span_wherever_they_stand(passage, n_before, n_after):
-    alone = " ".join(passage)
-    inside = f"{unpunctuated(1, n_before)} {alone} {unpunctuated(2, n_after)}"
-    assert set.intersection(*({span[:2] for span in SpanRule().spans(text.encode())} for text in [alone, inside]))
-
-
-@given(st.lists(st.binary(max_size=1), max_size=40), st.integers(1, 8))
-@settings(database=None, deadline=None)
-def test_winnowing_keeps_a_smallest_hash_of_every_window(hashes, width):
-    chosen = list(winnowed(hashes, width))
-    assert chosen == sorted(set(chosen))
-    for start in range(len(hashes) - width + 1):
-        assert min(hashes[start : start + width]) in [hashes[at] for at in chosen if start <= at < start + width]
-
-
-def test_one_word_over_and_over_makes_few_spans():
-    assert len(list(SpanRule().spans(b"la " * 10_000))) <= 1 + 10_000 / 25
