@@ -8,6 +8,9 @@ If a document holds ``c`` of an item's ``s`` shingles, wherever they lie, one pe
 minimum as one of the windows with a chance of at least ``c / (s + window - 1)``. The number of permutations, and how
 many must agree, follow from that bound. Candidates are then verified on the shingles themselves.
 
+An item with fewer words than a shingle is one shingle of its own length, and such items have partitions of their own.
+In scripts that are written without spaces, every character is a word.
+
 The items travel to the documents in blocks of measured size. A benchmark that fits one block costs one scan of the
 corpus and no shuffle.
 """
@@ -34,6 +37,11 @@ from pitwall.llm.tasks import SHINGLES_AT_ONCE, scrambled, shingles
 PLAIN_ASCII = re.sub(rb"[^\w\x80-\xff]", b" ", bytes(range(256)).lower())
 OTHER_PUNCTUATION = re.compile(r"[^\x00-\x7f\w]")
 
+# Scripts without spaces between words: Thai, Lao, Tibetan and Myanmar; Khmer; kana; Han; half-width kana; rare Han.
+UNSPACED = re.compile(
+    r"([฀-႟ក-៿々-ヿ㐀-鿿豈-﫿ｦ-ﾟ\U00020000-\U0003ffff])"
+)
+
 
 @dataclass(frozen=True)
 class Search:
@@ -75,15 +83,19 @@ def plain_words(text: bytes) -> list[bytes]:
     """The words of a text without case or punctuation, so that reformatting does not hide a leak."""
     plain = text.translate(PLAIN_ASCII)
     if not plain.isascii():
-        plain = OTHER_PUNCTUATION.sub(" ", plain.decode(errors="replace").casefold()).encode()
+        folded = OTHER_PUNCTUATION.sub(" ", plain.decode(errors="replace").casefold())
+        plain = " ".join(UNSPACED.split(folded)).encode()
     return plain.split()
 
 
-def _shingle_hashes(words: list[bytes], length: int) -> np.ndarray:
-    """A hash of each of the shingles, mixed from the hashes of its words."""
-    word_hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+def _word_hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def _shingle_hashes(word_hashes: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every run of exactly ``length`` words."""
     hashes = word_hashes
-    for offset in range(1, min(length, len(words))):
+    for offset in range(1, length):
         hashes = scrambled(hashes[:-1]) + word_hashes[offset:]
     return hashes
 
@@ -124,30 +136,37 @@ class SizePartition:
 
 
 class ItemIndex:
-    """One block of benchmark items, partitioned by their number of shingles."""
+    """One block of benchmark items, partitioned by the length of their shingles and by how many they have."""
 
     def __init__(self, items: Sequence[tuple[object, bytes]], search: Search):
         self.items, self.search = items, search
-        by_window: dict[int, dict[int, np.ndarray]] = defaultdict(dict)
+        by_size: dict[tuple[int, int], dict[int, np.ndarray]] = defaultdict(dict)
         self.votes_needed = np.zeros(len(items), np.int32)
         for at, (_, text) in enumerate(items):
-            if len(hashes := np.unique(_shingle_hashes(plain_words(text), search.shingle_words))):
+            if words := plain_words(text):
+                length = min(len(words), search.shingle_words)
+                hashes = np.unique(_shingle_hashes(_word_hashes(words), length))
                 window = 1 << (len(hashes) - 1).bit_length()
-                by_window[window][at] = hashes
+                by_size[length, window][at] = hashes
                 self.votes_needed[at] = search.votes_needed(len(hashes), window)
-        self.partitions = [
-            SizePartition(window, search.permutations(window), by_window[window]) for window in sorted(by_window)
-        ]
-        self.multipliers = _multipliers(max((part.permutations for part in self.partitions), default=0))
+        self.partitions: dict[int, list[SizePartition]] = defaultdict(list)
+        for (length, window), hashes in sorted(by_size.items()):
+            self.partitions[length].append(SizePartition(window, search.permutations(window), hashes))
+        self.multipliers = {
+            length: _multipliers(max(partition.permutations for partition in partitions))
+            for length, partitions in self.partitions.items()
+        }
 
     def candidates(self, words: list[bytes]) -> Sequence[int]:
         """The items for which enough permutations vote."""
-        hashes, votes = _shingle_hashes(words, self.search.shingle_words), []
-        for start in range(0, len(hashes), SHINGLES_AT_ONCE):
-            minima, window = hashes[start : start + SHINGLES_AT_ONCE, None] * self.multipliers, 1
-            for partition in self.partitions:
-                minima, window = _window_minima(minima, partition.window // window), partition.window
-                votes += partition.votes(minima)
+        word_hashes, votes = _word_hashes(words), []
+        for length, partitions in self.partitions.items():
+            hashes = _shingle_hashes(word_hashes, length)
+            for start in range(0, len(hashes), SHINGLES_AT_ONCE):
+                minima, window = hashes[start : start + SHINGLES_AT_ONCE, None] * self.multipliers[length], 1
+                for partition in partitions:
+                    minima, window = _window_minima(minima, partition.window // window), partition.window
+                    votes += partition.votes(minima)
         if not votes:
             return []
         items, counts = np.unique(np.concatenate(votes), return_counts=True)
@@ -155,13 +174,15 @@ class ItemIndex:
 
     def leaks(self, text: bytes) -> Iterator[tuple[object, float]]:
         """The id and the exact containment of each item that a document leaks."""
-        words, length = plain_words(text), self.search.shingle_words
-        if candidates := self.candidates(words):
-            present = set(shingles(words, length))
-            for item_id, item_text in map(self.items.__getitem__, candidates):
-                wanted = set(shingles(plain_words(item_text), length))
-                if (share := len(wanted & present) / len(wanted)) >= self.search.containment:
-                    yield item_id, share
+        words, present = plain_words(text), {}
+        for item_id, item_text in map(self.items.__getitem__, self.candidates(words)):
+            item_words = plain_words(item_text)
+            length = min(len(item_words), self.search.shingle_words)
+            if length not in present:
+                present[length] = set(shingles(words, length))
+            wanted = set(shingles(item_words, length))
+            if (share := len(wanted & present[length]) / len(wanted)) >= self.search.containment:
+                yield item_id, share
 
 
 def _leaked_items(index: ItemIndex, id_type: DataType) -> Column:
@@ -191,8 +212,9 @@ def _with_leaks(docs: DataFrame, benchmark: DataFrame, search: Search, name: str
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
     """A row with ``item_id`` and ``containment`` for each row of ``docs`` and each item that it leaks.
 
-    A text with fewer words than a shingle is one shingle, so such an item only matches a document that says nothing
-    else. Items and documents without words match nothing. Repeated items count once, and null ids are reported as null.
+    An item with fewer words than a shingle is leaked by any document that has those words in a row. Items and documents
+    without words match nothing. Repeated items count once, and null ids are reported as null. An item that is larger
+    than ``block_bytes`` raises ``ValueError``.
     """
     return identified(_with_leaks(docs.select("doc_id", "text"), benchmark, search, "leaks"), F.inline("leaks"))
 

@@ -19,10 +19,17 @@ from tests.support import assert_same_rows, values
 
 ITEM_SCHEMA = "item_id BIGINT, text STRING"
 
+UNSPACED = r"฀-႟ក-៿々-ヿ㐀-鿿豈-﫿ｦ-ﾟ\U00020000-\U0003ffff"
+SHORT_ITEMS = ["Guernica", "Who painted", "Why, why, why?", "Who painted Guernica exactly?", "谁画的", "谁画了格尔尼卡这幅画？"]
 
-def shingle_set(text):
-    words = re.findall(r"\w+", (text or "").casefold())
-    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} if words else set()
+
+def words_of(text):
+    return re.findall(rf"[^\W{UNSPACED}]+|\w", (text or "").casefold())
+
+
+def shingle_set(text, length):
+    words = words_of(text)
+    return {tuple(words[at : at + length]) for at in range(len(words) - length + 1)}
 
 
 @pytest.mark.parametrize("block_bytes", [1 << 20, 20_000])
@@ -34,15 +41,20 @@ def test_leaks_match_brute_force(spark, block_bytes):
         words = item.split()
         cut, end = rng.randint(0, len(words)), len(words) - rng.randint(0, len(words) // 4)
         texts.append(" ".join([*words[max(cut - 4, 0) : end], prose(1000 + n, rng.choice([3, 900])), *words[:cut]]))
+    texts += [f"{prose(n, 300)} {item} {prose(-n, 300)}" for n, item in enumerate(SHORT_ITEMS, 1)]
+    texts += ["who", "exactly Guernica painted who", "他问" * 500 + "谁画了格尔尼卡这幅画" + "没人知道" * 500, "谁的画"]
     texts += [" ".join(items[7].split()[:size]) for size in (19, 20)]
-    benchmark = [*enumerate(items), (3, items[3]), (90, None), (91, "?!"), (None, items[6])]
-    wanted = {(item_id, frozenset(shingle_set(item))) for item_id, item in benchmark}
+    benchmark = [*enumerate(items + SHORT_ITEMS), (3, items[3]), (90, None), (91, "?!"), (None, items[6])]
+    present = {length: [shingle_set(text, length) for text in texts] for length in range(1, 6)}
     expected = {
-        (doc_id, item_id, len(shingles & present) / len(shingles))
-        for doc_id, present in enumerate(map(shingle_set, texts))
-        for item_id, shingles in wanted
-        if shingles and len(shingles & present) / len(shingles) >= 0.8
+        (doc_id, item_id, len(shingles & own) / len(shingles))
+        for item_id, item in benchmark
+        if (length := min(5, len(words_of(item))))
+        for shingles in [shingle_set(item, length)]
+        for doc_id, own in enumerate(present[length])
+        if len(shingles & own) / len(shingles) >= 0.8
     }
+    assert {item_id for _, item_id, _ in expected} >= set(range(len(items), len(items + SHORT_ITEMS)))
     assert (len(texts) - 1, 7, 0.8) in expected
     search = Search(block_bytes=block_bytes)
     leaks = benchmark_leaks(documents(spark, texts), spark.createDataFrame(benchmark, ITEM_SCHEMA), search)
@@ -71,7 +83,7 @@ def test_a_benchmark_of_one_block_costs_one_search_and_no_shuffle(spark):
 @given(st.text())
 @settings(database=None, deadline=None)
 def test_words_lose_case_and_punctuation_in_every_script(text):
-    assert plain_words(text.encode()) == [word.encode() for word in re.findall(r"\w+", text.casefold())]
+    assert plain_words(text.encode()) == [word.encode() for word in words_of(text)]
 
 
 def test_an_item_larger_than_a_block_is_refused(spark):
