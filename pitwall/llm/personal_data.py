@@ -8,8 +8,9 @@ and international phone numbers are *base* spans, which are reported whatever th
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm.corpus import DOCUMENT, identified, mask_spans, stored, whole_text, with_findings
@@ -18,40 +19,76 @@ from pitwall.llm.weak_supervision import fit_label_models, hashed_features, prob
 
 CONTEXT_CHARS = 32
 
-# Gazetteers: common first names, words of place and company names, street types, and mailboxes that are no person's.
-FIRST_NAMES = """alice ana andrea anna antonio barbara carlos carmen catherine charles claire daniel david elena
-    elizabeth emily emma francisco hans isabel jacques james javier jean jennifer jessica john jose josé joseph juan
-    julia karen klaus laura linda lucia luis manuel maria maría marie mary michael michel monika nicolas patricia paul
-    peter philippe pierre richard robert sabine sarah sophie stefan susan thomas ursula william wolfgang"""
-PLACES_AND_FIRMS = """airport avenue bank bay bridge church city club college company corp county group hotel inc
-    island lake ltd mount new north park river road saint san school south states station street united university"""
-STREET_TYPES = "allee avenida avenue boulevard calle court drive lane place plaza road rue square straße street way weg"
-ROLE_MAILBOXES = "admin contact info noreply office postmaster sales support webmaster"
-MAIL_PROVIDERS = "aol gmail gmx hotmail icloud orange outlook proton yahoo"
+# Gazetteers to start from: common first names, words of place and company names, street types, mailboxes that are no
+# person's, and providers of private mail.
+STARTER_GAZETTEERS = {
+    "first_name": """alice ana andrea anna antonio barbara carlos carmen catherine charles claire daniel david elena
+        elizabeth emily emma francisco hans isabel jacques james javier jean jennifer jessica john jose josé joseph juan
+        julia karen klaus laura linda lucia luis manuel maria maría marie mary michael michel monika nicolas patricia
+        paul peter philippe pierre richard robert sabine sarah sophie stefan susan thomas ursula william wolfgang""",
+    "place_or_firm": """airport avenue bank bay bridge church city club college company corp county group hotel inc
+        island lake ltd mount new north park river road saint san school south states station street united
+        university""",
+    "street_type": """allee avenida avenue boulevard calle court drive lane place plaza road rue square straße street
+        way weg""",
+    "role_mailbox": "admin contact info noreply office postmaster sales support webmaster",
+    "mail_provider": "aol gmail gmx hotmail icloud orange outlook proton yahoo",
+}
 
 # Words that announce a number or a name which identifies a thing and not a person.
 IMPERSONAL_CUES = "build chapter invoice isbn model order part published release released section serial sku version"
 
+FIRST_WORD, LAST_WORD = r"(\p{L}++)", r" (\p{L}++)\z"
+
+
+def starter_gazetteers(spark: SparkSession) -> DataFrame:
+    """The built-in word lists as a table of ``gazetteer, entry``, to which longer ones can be added."""
+    lists = [
+        F.struct(F.lit(name).alias("gazetteer"), F.split(F.lit(entries), r"\s+").alias("entries"))
+        for name, entries in STARTER_GAZETTEERS.items()
+    ]
+    rows = spark.range(1, numPartitions=1).select(F.inline(F.array(*lists)))
+    return rows.select("gazetteer", F.explode("entries").alias("entry"))
+
 
 def _any_word(words: str) -> str:
     return rf"(?iU)\b(?:{'|'.join(words.split())})\b"
 
 
-def _digits(match: Column) -> Column:
-    return F.regexp_replace(match, "[^0-9]", "")
+def _n_digits(match: Column) -> Column:
+    return F.length(F.regexp_replace(match, "[^0-9]", ""))
 
 
 def _is_address(match: Column) -> Column:
     return F.forall(F.split(match, r"\."), lambda part: F.coalesce(part.try_cast("int") <= 255, F.lit(False)))
 
 
-def _is_card(match: Column) -> Column:
+def _is_phone(match: Column) -> Column:
+    return _n_digits(match).between(8, 15)
+
+
+def _is_card(match: Column, min_digits: int = 13) -> Column:
     def luhn_term(digit: Column, at: Column) -> Column:
         return F.when(at % 2 == 0, digit).when(digit < 5, 2 * digit).otherwise(2 * digit - 9)
 
     backwards = F.reverse(F.regexp_extract_all(match, F.lit("[0-9]"), 0)).cast("array<int>")
     total = F.aggregate(F.transform(backwards, luhn_term), F.lit(0), lambda so_far, term: so_far + term)
-    return F.length(_digits(match)).between(16, 19) & (total % 10 == 0)
+    return _n_digits(match).between(min_digits, 19) & (total % 10 == 0)
+
+
+def _is_iban(match: Column) -> Column:
+    """With its first four characters moved to the end and letters read as 10 to 35, an IBAN is 1 modulo 97."""
+    rotated = F.regexp_extract_all(F.regexp_replace(match, "^(.{4})(.*)", "$2$1"), F.lit("[A-Z0-9]"), 0)
+    numbers = F.transform(rotated, lambda character: F.conv(character, 36, 10).cast("int"))
+    return F.aggregate(numbers, F.lit(0), lambda rest, n: (rest * F.when(n < 10, 10).otherwise(100) + n) % 97) == 1
+
+
+class Lookup(NamedTuple):
+    """A candidate gets the ``vote`` if the group of the pattern ``word`` is in the ``gazetteer``, in any case."""
+
+    gazetteer: str
+    word: str
+    vote: int
 
 
 @dataclass(frozen=True)
@@ -59,8 +96,8 @@ class Kind:
     """A kind of personal data: where to look for candidates, and what the labelers know about it.
 
     ``pattern`` is tried on texts that hold ``hint``, and a digit if it is ``numeric``. ``base`` tells the matches that
-    always count. ``layout`` and ``listed`` speak for a match, ``harmless`` against it, and ``cues`` are words that
-    announce one.
+    always count, and ``check`` is a checksum or range that a true one passes. ``layout`` and ``listed`` speak for a
+    match, ``harmless`` against it, and ``cues`` are words that announce one.
     """
 
     name: str
@@ -69,9 +106,11 @@ class Kind:
     hint: str = ""
     numeric: bool = True
     base: Callable[[Column], Column] | None = None
+    check: Callable[[Column], Column] | None = None
     layout: str | None = None
     listed: str | None = None
     harmless: str | None = None
+    lookups: tuple[Lookup, ...] = ()
 
 
 PHONE_CUES = "call cell fax handy mobile móvil phone portable tel telefon teléfono téléphone"
@@ -85,21 +124,22 @@ KINDS = (
         hint="@",
         numeric=False,
         base=F.isnotnull,
-        listed=f"@{_any_word(MAIL_PROVIDERS)}",
-        harmless=f"^{_any_word(ROLE_MAILBOXES)}@",
+        lookups=(Lookup("mail_provider", "@([^.]++)", 1), Lookup("role_mailbox", "^([^@]++)", -1)),
     ),
     Kind(
         "ip",
         r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
         cues="address client from host ip login",
         base=_is_address,
+        check=_is_address,
         harmless=r"^(?:0|10|127|192\.168|255)\.",
     ),
     Kind(
         "card",
         r"[0-9](?:[\x20-]?[0-9]){12,}+",
         cues="amex card carte credit karte kreditkarte mastercard tarjeta visa",
-        base=_is_card,
+        base=lambda match: _is_card(match, min_digits=16),
+        check=_is_card,
         layout=r"^(?:\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}|3[47]\d\d([ -]?)\d{6}\2\d{5})$",
         listed="^(?:4|5[1-5]|2[2-7]|3[47]|6011|65)",
     ),
@@ -108,7 +148,8 @@ KINDS = (
         r"\+[0-9][\x20().0-9-]+[0-9]",
         cues=PHONE_CUES,
         hint="+",
-        base=lambda match: F.length(_digits(match)).between(8, 15),
+        base=_is_phone,
+        check=_is_phone,
         listed=r"^\+(?:1|33|34|39|41|43|44|49|52|61|81|86|91)[ (-]",
     ),
     Kind(
@@ -129,6 +170,7 @@ KINDS = (
         "bank_account",
         r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?(?!\w)",
         cues="account compte cuenta iban konto transfer",
+        check=_is_iban,
         layout=r"(?:\d ?){10}",
         listed="^(?:AT|BE|CH|DE|ES|FR|GB|IE|IT|NL|PL|PT)",
     ),
@@ -141,38 +183,68 @@ KINDS = (
         "street_address",
         r"(?<![\w.+-])[0-9]{1,5}(?: \p{Lu}\p{Ll}++){2,4}",
         cues="address adresse deliver dirección habite live lives ship vive wohnt",
-        listed=_any_word(STREET_TYPES),
+        lookups=(Lookup("street_type", FIRST_WORD, 1), Lookup("street_type", LAST_WORD, 1)),
     ),
     Kind(
         "person",
         r"\p{Lu}(?<!\p{L}.)\p{Ll}++ \p{Lu}\p{Ll}++(?! \p{Lu}\p{Ll})",
         cues="dear dr frau herr madame monsieur mr mrs ms name regards señor señora sincerely",
         numeric=False,
-        listed=f"^{_any_word(FIRST_NAMES)}",
-        harmless=_any_word(PLACES_AND_FIRMS),
+        lookups=(
+            Lookup("first_name", FIRST_WORD, 1),
+            Lookup("place_or_firm", FIRST_WORD, -1),
+            Lookup("place_or_firm", LAST_WORD, -1),
+        ),
     ),
 )
 
 KIND_NAMES = [kind.name for kind in KINDS]
 BASE_KINDS = [kind.name for kind in KINDS if kind.base]
 
+
+def _is_listed(prefixes: str | None, vote: int) -> Column:
+    return F.col("match").rlike(prefixes) if prefixes else F.array_contains("listings", vote)
+
+
 # Each labeler's vote, and when it fires on a candidate of a kind. It abstains on kinds that it knows nothing about.
 LABELERS: dict[str, tuple[int, Callable[[Kind], Column | None]]] = {
-    "regex_valid": (1, lambda kind: kind.base and F.col("base")),
+    "regex_valid": (1, lambda kind: (kind.base or kind.check) and F.col("base") | F.col("passed")),
+    "regex_invalid": (-1, lambda kind: kind.check and ~F.col("passed")),
     "regex_layout": (1, lambda kind: kind.layout and F.col("match").rlike(kind.layout)),
-    "gazetteer_listed": (1, lambda kind: kind.listed and F.col("match").rlike(kind.listed)),
-    "gazetteer_harmless": (-1, lambda kind: kind.harmless and F.col("match").rlike(kind.harmless)),
+    "gazetteer_listed": (1, lambda kind: _is_listed(kind.listed, 1)),
+    "gazetteer_harmless": (-1, lambda kind: _is_listed(kind.harmless, -1)),
     "context_personal": (1, lambda kind: F.col("before").rlike(_any_word(kind.cues))),
     "context_impersonal": (-1, lambda kind: F.col("before").rlike(_any_word(IMPERSONAL_CUES))),
 }
 
+# Only a slip of the pen makes a true number fail its checksum, which need not be learned from the votes.
+VETOES = [list(LABELERS).index("regex_invalid")]
+
 
 def _by_kind(test: Callable[[Kind], Column | None]) -> Column:
     cases = [F.when(F.col("kind") == kind.name, holds) for kind in KINDS if (holds := test(kind)) is not None]
     return F.coalesce(*cases, F.lit(False))
 
 
-def labelled_candidates(docs: DataFrame) -> DataFrame:
+def _with_listings(spans: DataFrame, gazetteers: DataFrame) -> DataFrame:
+    """Add ``listings``, the votes of each candidate's lookups. Gazetteers are joined, so they may be of any size."""
+    keys = gazetteers.select(F.xxhash64("gazetteer", F.lower("entry"))).distinct()
+    spans = spans.withColumn("listings", F.array().cast("array<int>"))
+    for turn in range(max(len(kind.lookups) for kind in KINDS)):
+        cases = [
+            F.when(F.col("kind") == kind.name, F.struct(key.alias("key"), F.lit(vote).alias("vote")))
+            for kind in KINDS
+            for gazetteer, word, vote in kind.lookups[turn : turn + 1]
+            for key in [F.xxhash64(F.lit(gazetteer), F.lower(F.regexp_extract("match", word, 1)))]
+        ]
+        asked = spans.withColumn("asked", F.coalesce(*cases))
+        answered = asked.join(keys.toDF("found"), F.col("asked.key") == F.col("found"), "left")
+        vote = F.when(F.isnotnull("found"), F.col("asked.vote")).otherwise(0)
+        spans = answered.withColumn("listings", F.array_append("listings", vote)).drop("asked", "found")
+    return spans
+
+
+def labelled_candidates(docs: DataFrame, gazetteers: DataFrame) -> DataFrame:
     """One row per candidate span with its ``votes``, in the order of ``LABELERS``, and hashed ``features``.
 
     The rows hold offsets and hashes, but none of the personal data.
@@ -185,8 +257,11 @@ def labelled_candidates(docs: DataFrame) -> DataFrame:
         return only_if(worthwhile, F.transform(spans, lambda span: span.withField("kind", F.lit(kind.name))))
 
     proposals = bind(text.rlike("[0-9]"), lambda has_digit: F.concat(*(proposed(kind, has_digit) for kind in KINDS)))
-    spans = identified(docs, F.inline(proposals))
-    spans = spans.withColumn("base", _by_kind(lambda kind: kind.base and kind.base(F.col("match"))))
+    tests = {
+        "base": _by_kind(lambda kind: kind.base and kind.base(F.col("match"))),
+        "passed": _by_kind(lambda kind: kind.check and kind.check(F.col("match"))),
+    }
+    spans = _with_listings(identified(docs, F.inline(proposals)), gazetteers).withColumns(tests)
     votes = F.array(*(F.when(_by_kind(fires), vote).otherwise(0) for vote, fires in LABELERS.values()))
     features = hashed_features(
         F.col("kind"),
@@ -199,14 +274,18 @@ def labelled_candidates(docs: DataFrame) -> DataFrame:
     return spans.select(*DOCUMENT, "kind", "start", "end", "base", votes.alias("votes"), features.alias("features"))
 
 
-def personal_spans(docs: DataFrame, min_probability: float = 0.5, max_training_rows: int = 50_000) -> DataFrame:
+def personal_spans(
+    docs: DataFrame, min_probability: float = 0.5, max_training_rows: int = 50_000, gazetteers: DataFrame | None = None
+) -> DataFrame:
     """One row per document with personal data, whose ``personal`` spans have ``kind, start, end, base, probability``.
 
     Spans are in code points and are ordered by kind, as in ``KINDS``, and start. Spans of different kinds may overlap.
     The reliabilities come from all candidates; only the classifier is fitted on a sample, of ``max_training_rows``.
+    ``gazetteers`` takes the place of :func:`starter_gazetteers`, and has the same columns and names of lists.
     """
-    candidates = stored(labelled_candidates(docs), "personal-candidates")
-    weights = train_classifier(candidates, fit_label_models(candidates), max_training_rows)
+    gazetteers = starter_gazetteers(docs.sparkSession) if gazetteers is None else gazetteers
+    candidates = stored(labelled_candidates(docs, gazetteers), "personal-candidates")
+    weights = train_classifier(candidates, fit_label_models(candidates, VETOES), max_training_rows)
     accepted = candidates.withColumn("probability", probability(weights))
     accepted = accepted.filter(F.col("base") | (F.col("probability") > min_probability))
     rank = F.array_position(F.lit(KIND_NAMES), F.col("kind")).alias("rank")
@@ -215,17 +294,21 @@ def personal_spans(docs: DataFrame, min_probability: float = 0.5, max_training_r
     return stored(accepted.groupBy(*DOCUMENT).agg(spans.alias("personal")), "personal-spans")
 
 
-def with_personal_data(docs: DataFrame, min_probability: float = 0.5, max_training_rows: int = 50_000) -> DataFrame:
+def with_personal_data(
+    docs: DataFrame, min_probability: float = 0.5, max_training_rows: int = 50_000, gazetteers: DataFrame | None = None
+) -> DataFrame:
     """Every row with its ``personal`` spans, as :func:`personal_spans` gives them.
 
     Null and empty texts have none, and long ones are searched whole. A candidate exactly at ``min_probability`` is left
     out. Repeated rows each vote and get the same answer, and a null id is an id like any other. Other columns pass
     through, except that an existing ``personal`` is replaced. An empty table gives an empty one.
     """
-    marked = with_findings(docs, personal_spans(docs, min_probability, max_training_rows))
+    marked = with_findings(docs, personal_spans(docs, min_probability, max_training_rows, gazetteers))
     return marked.withColumn("personal", F.coalesce("personal", F.array()))
 
 
-def redact_personal_data(docs: DataFrame, mask: str = "[PERSONAL]", min_probability: float = 0.5) -> DataFrame:
+def redact_personal_data(
+    docs: DataFrame, mask: str = "[PERSONAL]", min_probability: float = 0.5, gazetteers: DataFrame | None = None
+) -> DataFrame:
     """Every row with its personal data replaced by ``mask``. Only ``text`` and ``n_chars`` change."""
-    return mask_spans(docs, personal_spans(docs, min_probability), "personal", mask)
+    return mask_spans(docs, personal_spans(docs, min_probability, gazetteers=gazetteers), "personal", mask)

@@ -132,7 +132,8 @@ def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     personal = F.col("personal")
     base = F.filter(personal, lambda span: span["base"])
     marked = with_personal_data(read_documents(spark, data_dir))
-    return marked.select("doc_id", *_span_report(personal, base, BASE_KINDS))
+    totals = [F.size(personal).cast("long").alias("n_spans"), (F.size(personal) > 0).alias("has_pii")]
+    return marked.select("doc_id", *_span_report(personal, base, BASE_KINDS), *totals)
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

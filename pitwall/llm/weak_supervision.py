@@ -8,6 +8,7 @@ posteriors are the soft labels of a logistic regression, which is applied as a c
 
 import json
 from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +24,9 @@ FEATURE_SLOTS = 8192
 RIGHT_FIRING, WRONG_FIRING = 0.5, 0.02
 PRIOR_CANDIDATES, PRIOR_SHARE = 2.0, 0.001
 
+# How often a labeler with a veto is taken to fire on a true candidate.
+MISTAKEN_VETOES = 1e-4
+
 EM_STEPS = 200
 TRAINING_STEPS = 300
 
@@ -48,9 +52,13 @@ class LabelModel:
         return _sigmoid(np.log(self.share / (1 - self.share)) + np.log(evidence).sum(axis=-1))
 
 
-def fit_label_model(votes: np.ndarray, counts: np.ndarray) -> LabelModel:
-    """Expectation-maximisation over counted vote patterns, from a majority vote. A labeler only ever votes one way."""
+def fit_label_model(votes: np.ndarray, counts: np.ndarray, vetoes: Sequence[int] = ()) -> LabelModel:
+    """Expectation-maximisation over counted vote patterns, from a majority vote. A labeler only ever votes one way.
+
+    The labelers with the numbers ``vetoes`` are known to vote against hardly any true candidate.
+    """
     fired, leaning = votes != 0, np.sign(votes.sum(axis=0))
+    has_veto = np.isin(np.arange(len(leaning)), vetoes) & (leaning < 0)
     prior = PRIOR_CANDIDATES + PRIOR_SHARE * counts.sum()
 
     def firing(weights: np.ndarray, side: int) -> np.ndarray:
@@ -59,20 +67,21 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray) -> LabelModel:
         # The silence of a labeler that never fires says nothing.
         return np.where(leaning == 0, WRONG_FIRING, rates)
 
-    posterior = np.where(votes.sum(axis=1) > 0, 0.95, 0.05)
+    posterior = np.where((votes.sum(axis=1) > 0) & ~fired[:, has_veto].any(axis=1), 0.95, 0.05)
     for _ in range(EM_STEPS):
         true = counts * posterior
-        model = LabelModel((true.sum() + 1) / (counts.sum() + 2), firing(true, 1), firing(counts - true, -1))
+        on_true = np.where(has_veto, MISTAKEN_VETOES, firing(true, 1))
+        model = LabelModel((true.sum() + 1) / (counts.sum() + 2), on_true, firing(counts - true, -1))
         posterior = model.posterior(votes)
     return model
 
 
-def fit_label_models(candidates: DataFrame) -> dict[str, LabelModel]:
+def fit_label_models(candidates: DataFrame, vetoes: Sequence[int] = ()) -> dict[str, LabelModel]:
     """The reliabilities of the labelers for each kind, from the votes on all candidates."""
     patterns = defaultdict(list)
     for kind, votes, count in sorted(candidates.groupBy("kind", "votes").count().collect()):
         patterns[kind].append((votes, count))
-    return {kind: fit_label_model(*map(np.array, zip(*counted))) for kind, counted in patterns.items()}
+    return {kind: fit_label_model(*map(np.array, zip(*counted)), vetoes) for kind, counted in patterns.items()}
 
 
 def hashed_features(kind: Column, **values: Column) -> Column:

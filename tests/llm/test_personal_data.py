@@ -6,12 +6,14 @@ import re
 
 import numpy as np
 
-from pitwall.llm.personal_data import FIRST_NAMES, redact_personal_data, with_personal_data
+from pitwall.llm.personal_data import STARTER_GAZETTEERS, redact_personal_data, starter_gazetteers, with_personal_data
 from pitwall.llm.queries import personal_data_scan
 from pitwall.llm.weak_supervision import fit_label_model, training_sample
 from tests.llm.support import by_id, documents, prose
 from tests.support import values
 
+FIRST_NAMES = STARTER_GAZETTEERS["first_name"]
+
 
 def digits(match):
     return [int(digit) for digit in re.findall("[0-9]", match)]
@@ -98,16 +100,47 @@ def test_redaction_of_each_kind(spark):
     personal = {
         "mail {}": "kim@example.com",
         "from {}": "203.0.113.7",
-        "paid by card {} today": "4000 1234 5678 9011",
+        "paid by card {} today": "3400 001234 56781",
         "call {} now": "(202) 555-0100",
         "my ssn is {}.": "123-45-6789",
-        "IBAN {} please": "DE00 1234 5678 9012 3456 78",
+        "IBAN {} please": "DE43 1234 5678 9012 3456 78",
         "born {} in": "1990-01-31",
         "lives at {} now": "12 Example Street",
         "Dear {},": "Maria Example",
     }
     harmless = ["version 300.1.2.3", "released 2020-01-31", "in New York", "isbn 9780000000002", prose(0, 300)]
+    harmless += ["paid by card 4000 1234 5678 9011 today", "IBAN DE00 1234 5678 9012 3456 78 please"]
     texts = [frame.format(value) for frame, value in personal.items()]
     redacted = redact_personal_data(documents(spark, texts + harmless))
     expected = [frame.format("[PERSONAL]") for frame in personal] + harmless
     assert values(redacted, "doc_id", "text") == list(enumerate(expected))
+
+
+def test_look_alikes_that_fail_their_checksum_are_left_alone(spark):
+    rng = random.Random(0)
+
+    def luhn_number(prefix, size, valid):
+        stem = prefix + "".join(rng.choices("0123456789", k=size - len(prefix) - 1))
+        return rng.choice([stem + last for last in "0123456789" if is_card((stem + last).zfill(16)) == valid])
+
+    def mentions(valid):
+        account = "".join(rng.choices("0123456789", k=18))
+        check = 98 - int(f"{account}131400") % 97 - (not valid)
+        yield " ".join(re.findall("....", luhn_number("4", 16, valid)))
+        yield luhn_number("37", 15, valid)
+        yield f"DE{check:02d}{account}"
+        yield f"203.0.113.{rng.randrange(256) + 256 * (not valid)}"
+
+    cases = [(mention, valid) for valid in [True] * 40 + [False] * 120 for mention in mentions(valid)]
+    cues = ["card", "account", "from", "see", "see"]
+    texts = [f"{prose(n, 8)} {rng.choice(cues)} {mention} {prose(-n, 8)}" for n, (mention, _) in enumerate(cases)]
+    found = by_id(with_personal_data(documents(spark, texts)))
+    flagged = [valid for n, (_, valid) in enumerate(cases) if found[n].personal]
+    assert np.mean(flagged) > 0.99 and sum(flagged) > 0.95 * 160
+
+
+def test_a_gazetteer_of_any_size_can_be_given(spark):
+    names = spark.range(200_000).selectExpr("'first_name'", "'X' || translate(id, '0123456789', 'abcdefghij')")
+    texts = [f"then X{given} Kalo left" for given in ["bcdef", "jjjjj", "b"]] + ["near Yb Kalo", "at Xab Mi", "on Ra To"]
+    marked = with_personal_data(documents(spark, texts), gazetteers=starter_gazetteers(spark).union(names))
+    assert [kinds for _, kinds in values(marked, "doc_id", "personal.kind")] == [["person"]] * 3 + [[]] * 3
