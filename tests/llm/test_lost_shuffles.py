@@ -6,10 +6,12 @@ import pytest
 
 from pitwall.llm.chat import format_conversations
 from pitwall.llm.corpus import read_corpus_table
+from pitwall.llm.lexical_search import build_index
 from tests.llm.test_odd_rows import OPERATORS
 
 CASES = {name: (operator, "documents") for name, operator in OPERATORS.items()}
 CASES["chat"] = (format_conversations, "conversations")
+CASES["search"] = (lambda docs: build_index(docs).search(docs.withColumnRenamed("doc_id", "item_id")), "documents")
 
 
 def run_disturbed(operator, rows, disturb):

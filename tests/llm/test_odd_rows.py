@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES
 from pitwall.llm.decontamination import with_contamination
+from pitwall.llm.language_id import Training, train_languages, with_language
+from pitwall.llm.lattice import Vocabulary
 from pitwall.llm.mixing import plan_mix
+from pitwall.llm.periodic_runs import collapse_runs
 from pitwall.llm.personal_data import with_personal_data
 from pitwall.llm.quality import judge_quality
 from pitwall.llm.queries import TOKENIZER_MODEL, TRAINING_MIX
@@ -16,7 +19,7 @@ from pitwall.llm.sentence_spans import remove_repeated_sentences
 from pitwall.llm.simhash import near_duplicate_groups
 from pitwall.llm.suffix_dedup import remove_repeated_bytes
 from pitwall.llm.tokens import with_token_counts
-from tests.llm.support import documents, prose
+from tests.llm.support import SYLLABLES, documents, prose
 from tests.support import values
 
 ITEM = prose(50, 30)
@@ -35,7 +38,8 @@ ROWS = [
     (5, prose(6, 30_000), "en", "web", 1),
 ]
 CLASHES = """text_hash kept n_words norms fingerprint component_id document row delivery own found item_id containment
-    removed kept_bytes n_tokens secrets blob path personal kind size ticket threshold epochs count start a.b""".split()
+    removed kept_bytes n_tokens secrets blob path personal kind size ticket threshold epochs count start a.b
+    lang_pred score word language runs""".split()
 
 OPERATORS = {
     "quality": judge_quality,
@@ -47,6 +51,8 @@ OPERATORS = {
     "personal": with_personal_data,
     "suffixes": remove_repeated_bytes,
     "mix": lambda docs: plan_mix(docs, TRAINING_MIX),
+    "language": lambda docs: with_language(docs, train_languages(docs, Vocabulary(SYLLABLES), Training(steps=1))),
+    "runs": collapse_runs,
 }
 
 REDACTED = LEAKY.replace("password=made-up-value", "[SECRET]")
