@@ -32,7 +32,10 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that leaks an item of the folder's benchmark. Null and empty texts stay."""
+    """Drop every row that leaks an item of the folder's benchmark, also exactly at the threshold.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
@@ -42,7 +45,11 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out rows to meet the sources' weights. Adds, or replaces, ``budget`` and ``epoch``."""
+    """Repeat or leave out rows to meet the sources' weights. Adds, or replaces, ``budget`` and ``epoch``.
+
+    No row is taken more than twice, not even one with a null or empty text. Repeated rows draw the same ticket and are
+    taken or left together. A document that would overshoot a target by as much as it is missed is left out.
+    """
     return mix_documents(docs, TRAINING_MIX)
 
 
