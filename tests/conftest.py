@@ -5,21 +5,19 @@ import pytest
 
 from pitwall.session import CHECKPOINT_DIR, build_session
 from tests.messy import messy_tables
-from tests.support import write_tables
+from tests.support import TEST_SESSION, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.master": "local[*]",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
-        "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that anything that leans on the session's zone fails.
         "spark.sql.session.timeZone": "Pacific/Chatham",
         CHECKPOINT_DIR: str(tmp_path_factory.mktemp("checkpoints")),
     }
-    session = build_session("pitwall-tests", settings)
+    session = build_session("pitwall-tests", TEST_SESSION | settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -13,6 +13,15 @@ from pitwall.sources.tables import SCHEMAS
 
 NOON = datetime(2025, 3, 3, 12, tzinfo=UTC)
 
+# The tests run thousands of tiny jobs, which should share their generated code and not be described at length.
+TEST_SESSION = {
+    "spark.master": "local[*]",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 ARROW_TYPES = {
     "BIGINT": pa.int64(),
     "INT": pa.int32(),
@@ -62,6 +71,12 @@ def values(rows, *columns):
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
+def final_plan(rows):
+    """Compute the rows, and give the plan that adaptive execution settled on."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
+
+
 def stated_result(folder, name):
     """What the plain SQL called ``name`` gives for a data folder."""
     connection = duckdb.connect()
