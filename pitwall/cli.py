@@ -17,6 +17,8 @@ from pitwall.plans.logs.lines import ParsedLogs, parse_logs
 from pitwall.session import build_session
 from pitwall.sources.deliveries import read_deliveries
 from pitwall.sources.documents import current_documents
+from pitwall.sources.lookups import LOOKUP_TABLES, store_in_race_order
+from pitwall.sources.tables import read_table
 from pitwall.streaming.files import watch_folder
 
 KINDS = {"results": RESULTS, "logs": LOGS}
@@ -79,6 +81,12 @@ def compact(args: argparse.Namespace) -> None:
     _open_store(args).compact_to(args.output)
 
 
+def arrange(args: argparse.Namespace) -> None:
+    """Copy races, entrants and compounds in race order, so that a stream's batches can skip most of them."""
+    for name in LOOKUP_TABLES:
+        store_in_race_order(read_table(build_session(), args.data, name), f"{args.output}/{name}.parquet")
+
+
 def run(args: argparse.Namespace) -> None:
     """Run a query over a data folder and show or store its result."""
     query = QUERIES[args.query]
@@ -125,6 +133,7 @@ COMMANDS = {
     "update": (update, ["kind", "input", "store", "batch"]),
     "watch": (watch, ["kind", "inbox", "store", "--every"]),
     "compact": (compact, ["kind", "store", "output"]),
+    "arrange": (arrange, ["data", "output"]),
     "run": (run, ["query", "data", "--output"]),
     "list": (list_queries, []),
 }

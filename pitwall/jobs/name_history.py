@@ -3,16 +3,17 @@
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from pitwall.functions.clock import epoch_hour, instant, utc_week
 from pitwall.operators.joins import join_summary
 from pitwall.operators.ordered import max_before, min_after, sum_after, sum_before, with_running
-from pitwall.session import materialize, scratch_folder
-from pitwall.sources.buckets import PLAYER_BUCKETS, BucketUpdate, buckets_of, player_bucket, read_buckets, remember
+from pitwall.session import cached, materialize, scratch_folder
+from pitwall.sources.batches import ChangeTable
+from pitwall.sources.buckets import BucketUpdate, buckets_of, race_bucket, remember
 from pitwall.sources.folders import matching_names
+from pitwall.sources.lookups import Footprint, is_among
 from pitwall.sources.tables import DRIVE, read_tables
 
 IDENTITY = ["driver_name", "clan", "flag"]
@@ -73,17 +74,17 @@ class NameHistory:
 
     The sightings are stored beside it by week, because one that is reported late can fall inside an old version
     and split it, and the counts on either side cannot be told from the version alone. A merge reads them only
-    from its earliest week on. Keep ``player_buckets`` for the life of the table.
+    from its earliest week on. It looks up the versions of its own accounts, and appends those that it has changed.
     """
 
     spark: SparkSession
     root: str
-    player_buckets: int = PLAYER_BUCKETS
 
     def merge(self, races: DataFrame, entrants: DataFrame, batch: int) -> None:
         """Add the sightings of ``races`` and rebuild the accounts seen in them. ``batch`` rises from run to run."""
-        path, bucket = f"{self.root}/sightings", player_bucket(self.player_buckets)
-        news = materialize(find_sightings(races, entrants).withColumn("bucket", _week("seen_at")), "sightings")
+        path, footprint = f"{self.root}/sightings", Footprint.of(races.select("race_id", race_bucket()))
+        sightings = find_sightings(races, footprint.narrow(entrants))
+        news = materialize(sightings.withColumn("bucket", _week("seen_at")), "sightings")
         weeks = buckets_of(news)
         first_week = min(weeks, default=str(date.max))
         stored_weeks = [name.removeprefix("bucket=") for name in matching_names(self.spark, f"{path}/bucket=*")]
@@ -91,17 +92,30 @@ class NameHistory:
         remember(news, batch, path, weeks)
 
         accounts = news.select("steam_id").distinct()
-        update = BucketUpdate(self.spark, f"{self.root}/versions", batch, buckets_of(news.select(bucket)))
-        versions = update.stored(StructType.fromDDL(VERSION_SCHEMA))
-        recent = join_summary(reopened.stored(news.schema), accounts, ["steam_id"], "left_semi")
-        settled = _settled(versions.join(accounts, "steam_id", "left_semi"), recent, first_week)
+        near = is_among(accounts)
+        versions = self._versions().read(before=batch).filter(near).join(accounts, "steam_id", "left_semi")
+        recent = join_summary(reopened.stored(news.schema).filter(near), accounts, ["steam_id"], "left_semi")
         replayed = recent.unionByName(news).distinct().drop("bucket").withColumn("weight", F.lit(1))
-        rebuilt = build_versions(replayed.unionByName(settled))
-        update.replace(rebuilt.unionByName(versions.join(accounts, "steam_id", "left_anti")).select("*", bucket))
+        with cached(versions):
+            rebuilt = build_versions(replayed.unionByName(_settled(versions, recent, first_week)))
+            self._versions().append(rebuilt.exceptAll(versions), batch)
 
     def read(self) -> DataFrame:
         """The history as it stands."""
-        return read_buckets(self.spark, f"{self.root}/versions")
+        return self._versions().read()
+
+    def compact(self) -> None:
+        """Fold the earlier merges into one folder, so that readers have fewer to open."""
+        self._versions().compact()
+
+    def _versions(self) -> ChangeTable:
+        return ChangeTable(self.spark, f"{self.root}/versions", VERSION_SCHEMA, "steam_id", _latest_versions)
+
+
+def _latest_versions(changes: DataFrame) -> DataFrame:
+    """More sightings never leave an account with fewer versions, so a version is replaced but never withdrawn."""
+    newest_first = Window.partitionBy("steam_id", "version_no").orderBy(F.desc("batch"))
+    return changes.withColumn("age", F.row_number().over(newest_first)).filter("age = 1").drop("age", "batch")
 
 
 def _week(timestamp: str) -> Column:

@@ -19,8 +19,6 @@ from pitwall.sources.folders import existing
 RACE_BITS = 8
 DRIVER_BITS = 12
 
-PLAYER_BUCKETS = 64
-
 
 def race_bucket() -> Column:
     """A bucket for a range of races."""
@@ -37,11 +35,6 @@ def day_bucket(timestamp: Column | str) -> Column:
     return utc_date(timestamp).cast("string").alias("bucket")
 
 
-def player_bucket(buckets: int) -> Column:
-    """One of a fixed number of buckets for each account."""
-    return F.pmod(F.xxhash64("steam_id"), F.lit(buckets)).cast("string").alias("bucket")
-
-
 def buckets_of(rows: DataFrame) -> list[str]:
     """The buckets that a batch touches."""
     return sorted(name for (name,) in rows.select("bucket").distinct().collect())

@@ -11,7 +11,8 @@ from pitwall.functions.clock import TICKS_PER_SECOND, seconds
 from pitwall.operators.lap_assembly import assemble_laps
 from pitwall.plans.strategy.laps import as_events, with_car_condition
 from pitwall.session import scratch_folder
-from pitwall.sources.buckets import BucketUpdate, buckets_of, drive_bucket, read_buckets, remember
+from pitwall.sources.buckets import BucketUpdate, drive_bucket, read_buckets, remember
+from pitwall.sources.lookups import Footprint
 from pitwall.sources.tables import DRIVE, read_tables, stream_table
 from pitwall.streaming.runner import for_each_batch
 
@@ -36,15 +37,26 @@ LONGEST_STOP_TICKS = 60 * TICKS_PER_SECOND
 
 
 def _keep_derived(
-    events: DataFrame, derive: Callable[[DataFrame], DataFrame], output_dir: str, table: str, every: str | None
+    events: DataFrame,
+    derive: Callable[[DataFrame, Footprint], DataFrame],
+    output_dir: str,
+    table: str,
+    every: str | None,
 ) -> StreamingQuery:
-    """Keep ``table`` equal to what ``derive``, which looks at one drive at a time, makes of all distinct events."""
+    """Keep ``table`` equal to what ``derive``, which looks at one drive at a time, makes of all distinct events.
+
+    It is given only the drives with an event that was not known before. All others keep their stored rows.
+    """
     path = f"{output_dir}/{table}"
 
     def derive_again(rows: DataFrame, batch: int) -> None:
-        buckets = buckets_of(rows)
-        derived = derive(remember(rows, batch, f"{path}_events", buckets))
-        BucketUpdate(rows.sparkSession, path, batch, buckets).replace(derived.select("*", drive_bucket()))
+        footprint = Footprint.of(rows)
+        known = remember(rows, batch, f"{path}_events", footprint.buckets)
+        changed = known.filter(F.col("since") == batch).select(*DRIVE).distinct()
+        derived = derive(known.join(changed, DRIVE, "left_semi"), footprint)
+        update = BucketUpdate(rows.sparkSession, path, batch, footprint.buckets)
+        unchanged = update.stored(derived.schema).join(changed, DRIVE, "left_anti")
+        update.replace(derived.unionByName(unchanged).select("*", drive_bucket()))
 
     return for_each_batch(events.select("*", drive_bucket()), derive_again, output_dir, table, every)
 
@@ -54,12 +66,13 @@ def start_live_laps(
 ) -> StreamingQuery:
     """Keep ``live_laps`` equal to the laps that a batch run over all events so far would give.
 
-    The laps of each bucket of drives that has news are assembled again, which adds, corrects and removes laps.
+    The laps of each drive that has news are assembled again, which adds, corrects and removes laps.
     """
 
-    def laps(events: DataFrame) -> DataFrame:
+    def laps(events: DataFrame, footprint: Footprint) -> DataFrame:
         completed = assemble_laps(events, DRIVE, compound_from_pit_out=True)
-        return with_car_condition(completed, compounds, races).select(*DRIVE, "lap", *LAP_FIGURES)
+        figures = with_car_condition(completed, footprint.narrow(compounds), footprint.narrow(races))
+        return figures.select(*DRIVE, "lap", *LAP_FIGURES)
 
     return _keep_derived(as_events(car_events), laps, output_dir, LIVE_LAPS, every)
 
@@ -79,7 +92,7 @@ def start_pit_times(
     """
     pit_events = car_events.filter(is_pit_event("event_type"))
     pit_events = pit_events.select(*DRIVE, "laps", "line_no", "event_type", "event_ticks")
-    return _keep_derived(pit_events, lambda events: _stops(events, longest_stop_ticks), output_dir, PIT_TIMES, every)
+    return _keep_derived(pit_events, lambda known, _: _stops(known, longest_stop_ticks), output_dir, PIT_TIMES, every)
 
 
 def _stops(pit_events: DataFrame, longest_stop_ticks: int) -> DataFrame:

@@ -8,6 +8,7 @@ from pitwall.functions.car import PIT_IN
 from pitwall.functions.clock import SECONDS_PER_HOUR, epoch_hour, instant, later_by_over
 from pitwall.session import cached, scratch_folder
 from pitwall.sources.buckets import day_bucket, drive_bucket, merge_into, read_buckets, remember
+from pitwall.sources.lookups import Footprint
 from pitwall.sources.tables import DRIVE, read_table, stream_table
 from pitwall.streaming.runner import for_each_batch
 
@@ -34,10 +35,10 @@ def start_host_load(
     window_start = F.window(happened_at, LOAD_WINDOW, LOAD_SLIDE)["start"]
 
     def count(events: DataFrame, batch: int) -> None:
-        is_new = F.col("since") == batch
+        footprint, is_new = Footprint.of(events), F.col("since") == batch
         gains = (
-            remember(events, batch, f"{path}_events")
-            .join(hosted, "race_id")
+            remember(events, batch, f"{path}_events", footprint.buckets)
+            .join(footprint.narrow(hosted), "race_id")
             .withColumn("window_start", window_start)
             .groupBy("host", "window_start", *DRIVE)
             .agg(

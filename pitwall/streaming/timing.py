@@ -8,16 +8,9 @@ from pitwall.functions.clock import seconds
 from pitwall.operators.races import in_competition, with_player, with_track
 from pitwall.operators.spans import line_crossings, timed
 from pitwall.session import cached, scratch_folder
-from pitwall.sources.batches import read_batches, write_batch
-from pitwall.sources.buckets import (
-    PLAYER_BUCKETS,
-    drive_bucket,
-    merge_into,
-    player_bucket,
-    race_bucket,
-    read_buckets,
-    remember,
-)
+from pitwall.sources.batches import ChangeTable, read_batches, write_batch
+from pitwall.sources.buckets import drive_bucket, merge_into, race_bucket, read_buckets, remember
+from pitwall.sources.lookups import Footprint
 from pitwall.sources.tables import DRIVE, read_table, read_tables, stream_table
 from pitwall.streaming.runner import for_each_batch
 
@@ -27,14 +20,18 @@ RUNNING_ORDER = "running_order"
 
 PLAYER_ON_TRACK = ["track_id", "steam_id"]
 
+BEST_LAP_SCHEMA = """
+    track_id BIGINT, steam_id BIGINT, best_lap DOUBLE, race_id BIGINT, driver_index BIGINT, lap INT,
+    clean_laps BIGINT"""
+
 
 def _crossings(checkpoints: DataFrame) -> DataFrame:
     return line_crossings(checkpoints).select(drive_bucket(), *DRIVE, "lap", "cp_ticks", "lap_c_flag", "sent_at")
 
 
-def _completed_laps(crossings: DataFrame, batch: int, table_path: str) -> DataFrame:
+def _completed_laps(crossings: DataFrame, batch: int, table_path: str, buckets: list[str] | None = None) -> DataFrame:
     """Remember a batch of crossings beside a table, and return the laps whose second crossing is new in it."""
-    known = remember(crossings, batch, f"{table_path}_crossings")
+    known = remember(crossings, batch, f"{table_path}_crossings", buckets)
     following = F.lead(F.struct("lap", "cp_ticks", "sent_at", "since")).over(Window.partitionBy(*DRIVE).orderBy("lap"))
     ticks = F.col("end.cp_ticks") - F.col("cp_ticks")
     return (
@@ -71,36 +68,40 @@ def start_personal_bests(
     entrants: DataFrame,
     output_dir: str,
     every: str | None = None,
-    player_buckets: int = PLAYER_BUCKETS,
+    compact_every: int = 1000,
 ) -> StreamingQuery:
     """Keep each player's best clean lap per track, and their count of clean laps.
 
-    A batch rewrites the buckets of the players who completed a lap in it. Choose ``player_buckets`` by the number of
-    players, and keep it for the life of the table.
+    A batch appends the bests and counts of its own laps and reads no stored ones. Readers fold them together, and
+    every ``compact_every`` batches the stream does that once for all of them.
     """
-    path = f"{output_dir}/{PERSONAL_BESTS}"
+    bests = _personal_bests(checkpoints.sparkSession, output_dir)
 
     def update_bests(crossings: DataFrame, batch: int) -> None:
-        clean = _completed_laps(crossings, batch, path).filter(F.col("c_flag") == 0)
-        candidates = with_track(with_player(clean, entrants), races).withColumns(
-            {"bucket": player_bucket(player_buckets), "best_lap": F.col("lap_time"), "clean_laps": F.lit(1)}
-        )
-        with cached(_best_laps(candidates)) as news:
-            merge_into(news, batch, path, _best_laps)
+        footprint = Footprint.of(crossings)
+        clean = _completed_laps(crossings, batch, bests.path, footprint.buckets).filter(F.col("c_flag") == 0)
+        candidates = with_track(with_player(clean, footprint.narrow(entrants)), footprint.narrow(races))
+        bests.append(_best_laps(candidates.withColumns({"best_lap": F.col("lap_time"), "clean_laps": F.lit(1)})), batch)
+        if batch % compact_every == 0:
+            bests.compact()
 
     return for_each_batch(_crossings(checkpoints), update_bests, output_dir, PERSONAL_BESTS, every)
 
 
+def _personal_bests(spark: SparkSession, output_dir: str) -> ChangeTable:
+    return ChangeTable(spark, f"{output_dir}/{PERSONAL_BESTS}", BEST_LAP_SCHEMA, "steam_id", _best_laps)
+
+
 def _best_laps(candidates: DataFrame) -> DataFrame:
-    bests = candidates.groupBy("bucket", *PLAYER_ON_TRACK).agg(
+    bests = candidates.groupBy(*PLAYER_ON_TRACK).agg(
         F.min(F.struct("best_lap", *DRIVE, "lap")).alias("best"), F.sum("clean_laps").alias("clean_laps")
     )
-    return bests.select("bucket", *PLAYER_ON_TRACK, "best.*", "clean_laps")
+    return bests.select(*PLAYER_ON_TRACK, "best.*", "clean_laps")
 
 
 def read_personal_bests(spark: SparkSession, output_dir: str) -> DataFrame:
     """The personal bests as they stand."""
-    return read_buckets(spark, f"{output_dir}/{PERSONAL_BESTS}")
+    return _personal_bests(spark, output_dir).read()
 
 
 def start_running_order(
@@ -109,7 +110,8 @@ def start_running_order(
     """Rewrite the timing board of every competitive race that a batch has news of. The board is the state."""
 
     def update_boards(rows: DataFrame, batch: int) -> None:
-        with cached(in_competition(_furthest(rows), races)) as news:
+        own_races = Footprint.of(rows.select("race_id", race_bucket())).narrow(races)
+        with cached(in_competition(_furthest(rows), own_races)) as news:
             merge_into(news, batch, f"{output_dir}/{RUNNING_ORDER}", lambda progress: _board(_furthest(progress)))
 
     return for_each_batch(timed(checkpoints), update_boards, output_dir, RUNNING_ORDER, every)

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from pitwall.catalog import SUBJECTS
+from pitwall.operators.lap_assembly import assemble_laps
 from pitwall.sources.tables import SCHEMAS, stream_table
 from pitwall.streaming import cars, files, hosts, landing, timing
 from tests.support import NOON, arrow_table, assert_same_rows, read_rows, stated_result, values
@@ -98,6 +99,21 @@ def test_a_published_lap_is_corrected_removed_and_restored(spark, tmp_path):
     assert after(event(5, 400, "Retired", lap)) == [(lap, 300, 400, False)]
 
 
+def test_a_late_event_assembles_the_laps_of_its_own_drive_only(spark, tmp_path, monkeypatch):
+    def watched(events, *arguments, **options):
+        assembled.extend(values(events.select("race_id", "driver_index").distinct()))
+        return assemble_laps(events, *arguments, **options)
+
+    drives = [{"race_id": race, "driver_index": car} for race in [1, 2, 3] for car in [0, 1]]
+    events = [event(9 * car["driver_index"] + lap, 100 * lap, "Lap", lap) | car for car in drives for lap in range(3)]
+    feed, assembled = Feed(spark, cars.stream_lap_details, tmp_path, {}), []
+    feed.send(events).resume()
+    monkeypatch.setattr(cars, "assemble_laps", watched)
+    laps = feed.send([*events, event(99, 190, "PitIn", 1)]).resume()
+    assert assembled == [(1, 0)]
+    assert laps.count() == 12 and values(laps.filter("is_inlap"), "race_id", "driver_index", "lap") == [(1, 0, 2)]
+
+
 def test_a_car_in_the_box_is_reported_until_it_leaves(spark, tmp_path):
     feed = Feed(spark, cars.stream_pit_times, tmp_path, {})
     assert values(feed.send([event(1, 0, "PitIn", 3), event(2, 600_001, "PitOut", 3)]).resume(), "duration") == [None]
