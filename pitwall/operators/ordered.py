@@ -4,6 +4,9 @@ A window puts a whole group into one task, which fails for the hotlapping sessio
 most popular track or the busiest account. These operators cut each group into consecutive slices of its
 order, run the window within each slice, and carry one summary row per slice across the group. Results are
 exact. Group keys and order values must not be null.
+
+Where the values are distinct, a slice of fixed width has a bounded size. Times on a session's clock can be of any
+density, and are sliced at bounds that come from counting them.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,12 +16,22 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pitwall.functions.clock import as_column
+from pitwall.operators.joins import join_summary
+from pitwall.session import cached, materialize_with_totals
 
 # A slice spans about a million integer values: 105 seconds of ticks, or 300,000 slices a year.
 SLICE_BITS = 20
 
 SLICE = "_slice"
 
+# The session setting for the rows in a slice whose bounds come from counts, and its default.
+SLICE_ROWS = "spark.pitwall.sliceRows"
+DEFAULT_SLICE_ROWS = 1 << 16
+SAMPLES_PER_SLICE = 32
+
+# Up to this many bounds, 32 MB, are broadcast.
+MAX_BROADCAST_BOUNDS = 1 << 22
+
 
 def value_slice(value: Column | str) -> Column:
     """The slice of an integer order value."""
@@ -95,29 +108,93 @@ def _side(keys: Sequence[str], order: Sequence[str], measure: Running) -> Window
     return Window.partitionBy(*keys).orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def with_ranks(
-    rows: DataFrame, group: Sequence[str], value: str, *, distinct: bool = False, slice_bits: int = SLICE_BITS
-) -> DataFrame:
-    """Rank rows by an integer ``value`` that is spread widely, such as the time on a session's clock.
+def with_ranks(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """Rank rows by an integer ``value`` that seldom repeats within a group.
 
     Adds ``rank`` (ties give 1, 1, 3), ``dense_rank`` (1, 1, 2), the group's ``lowest`` value and the
-    ``next_lower`` value, which is null in first place. With ``distinct``, repeated rows are folded into one in the
-    shuffle that the ranking needs anyway; each slice must then fit into memory.
+    ``next_lower`` value, which is null in first place.
     """
+    local = _rank_within(_sliced(rows, value_slice(value)), [*group, SLICE], value)
+    return _carry_ranks(local, group, value, rows.columns)
+
+
+def with_balanced_ranks(
+    rows: DataFrame, group: Sequence[str], value: str, spread_like: DataFrame | None = None
+) -> DataFrame:
+    """Like :func:`with_ranks`, in slices of about equal size however the values are spread. Repeated rows fold into one.
+
+    The slices are planned in a pass of their own. If ``rows`` are costly to compute, ``spread_like`` can stand in for
+    them there: any table with about the same groups and values will do, since the ranks are exact whatever the bounds.
+    """
+    bounds = slice_bounds(rows if spread_like is None else spread_like, group, value)
+    if bounds is None:
+        return _rank_within(_folded(rows, group), group, value)
     keys = [*group, SLICE]
-    in_slice = Window.partitionBy(*keys).orderBy(value)
-    sliced = _sliced(rows, F.shiftright(value, slice_bits))
-    if distinct:
-        members = F.collect_set(F.struct(*rows.drop(*group).columns)).alias("_members")
-        sliced = sliced.groupBy(*keys).agg(members).select(*keys, F.inline_outer("_members"))
-    local = sliced.withColumns(
+    return _carry_ranks(_rank_within(_folded(bounds.assign(rows), keys), keys, value), group, value, rows.columns)
+
+
+@dataclass(frozen=True)
+class SliceBounds:
+    """For each crowded group, a ``table`` row with the values at which its slices begin: fewer than ``most_slices``."""
+
+    table: DataFrame
+    group: Sequence[str]
+    value: str
+    most_slices: int
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Number each row's slice by a binary search. Groups without bounds are one slice."""
+        searched = rows.join(self.table, list(self.group), "left").withColumn(SLICE, F.lit(0))
+        for power in reversed(range((self.most_slices - 1).bit_length())):
+            further = F.col(SLICE) + (1 << power)
+            reached = F.get("_bounds", further - 1) <= F.col(self.value)
+            searched = searched.withColumn(SLICE, F.when(reached, further).otherwise(F.col(SLICE)))
+        return searched.drop("_bounds")
+
+
+def slice_bounds(rows: DataFrame, group: Sequence[str], value: str) -> SliceBounds | None:
+    """Quantiles that cut the groups of more than ``SLICE_ROWS`` distinct rows into slices of that size, if there are any.
+
+    They come from sketches of a hashed sample, and are stored, so that a task that is run again cuts at the same places.
+    """
+    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS, str(DEFAULT_SLICE_ROWS)))
+    drawn = F.xxhash64(*rows.columns) % max(slice_rows // SAMPLES_PER_SLICE, 1) == 0
+    with cached(rows.filter(drawn).distinct().select(*group, value)) as sample:
+        sizes = sample.groupBy(*group).agg(F.ceil(F.count("*") / SAMPLES_PER_SLICE).alias("_slices"))
+        crowded = sizes.filter("_slices > 1")
+        if (largest := crowded.orderBy(F.desc("_slices")).first()) is None:
+            return None
+        most = largest["_slices"]
+        shares = F.expr(f"array({', '.join(f'{n / most}D' for n in range(most))})")
+        quantiles = F.percentile_approx(value, shares, SAMPLES_PER_SLICE * most).alias("_quantiles")
+        sketched = join_summary(sample, crowded, group).groupBy(*group, "_slices").agg(quantiles)
+        own = F.expr(f"transform(sequence(1, _slices - 1), n -> _quantiles[int(n * {most} div _slices)])")
+        bounds = sketched.select(*group, own.alias("_bounds"))
+        table, totals = materialize_with_totals(bounds, "slice-bounds", bounds=F.sum(F.size("_bounds")))
+    return SliceBounds(F.broadcast(table) if totals["bounds"] <= MAX_BROADCAST_BOUNDS else table, group, value, most)
+
+
+def _folded(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each distinct row once, partitioned by ``keys``. Copies fold map-side, and each key's rows are held in memory."""
+    members = F.collect_set(F.struct(*rows.drop(*keys).columns)).alias("_members")
+    return rows.groupBy(*keys).agg(members).select(*keys, F.inline_outer("_members"))
+
+
+def _rank_within(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy(value)
+    return rows.withColumns(
         {
-            "rank": F.rank().over(in_slice),
-            "dense_rank": F.dense_rank().over(in_slice),
-            "lowest": F.min(value).over(in_slice),
-            "next_lower": F.max(value).over(in_slice.rangeBetween(Window.unboundedPreceding, -1)),
+            "rank": F.rank().over(in_order).cast("long"),
+            "dense_rank": F.dense_rank().over(in_order).cast("long"),
+            "lowest": F.min(value).over(in_order),
+            "next_lower": F.max(value).over(in_order.rangeBetween(Window.unboundedPreceding, -1)),
         }
     )
+
+
+def _carry_ranks(local: DataFrame, group: Sequence[str], value: str, columns: Sequence[str]) -> DataFrame:
+    """Turn ranks within slices into ranks within their groups."""
+    keys = [*group, SLICE]
     slices = local.groupBy(*keys).agg(
         F.count("*").alias("_rows"),
         F.max("dense_rank").alias("_values"),
@@ -133,7 +210,7 @@ def with_ranks(
         F.max("_high").over(earlier).alias("_high"),
     ).filter(F.col("_rows").isNotNull())
     return local.join(carried, keys, "left").select(
-        *rows.columns,
+        *columns,
         _add(F.col("rank"), F.col("_rows")).alias("rank"),
         _add(F.col("dense_rank"), F.col("_values")).alias("dense_rank"),
         F.least("lowest", "_low").alias("lowest"),

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.functions.car import START
+from pitwall.operators.bitmaps import last_ordinals
 from pitwall.operators.joins import join_summary
 from pitwall.operators.lap_assembly import (
     EVENT,
@@ -12,13 +13,10 @@ from pitwall.operators.lap_assembly import (
     starting_position,
     with_percentages,
 )
-from pitwall.operators.ordered import with_ranks
+from pitwall.operators.ordered import with_balanced_ranks
 from pitwall.operators.races import in_competition
 from pitwall.sources.tables import DRIVE, read_tables
 
-# Line numbers are dense, so the events of a race are ranked 16,384 at a time.
-LINE_SLICE_BITS = 14
-
 
 def as_events(car_events: DataFrame) -> DataFrame:
     """Feed rows under the column names that lap assembly uses."""
@@ -49,17 +47,16 @@ def is_regular_lap() -> Column:
     return (F.col("lap") > 1) & (F.col("lap_ticks") > 0) & ~F.col("is_inlap") & ~F.col("is_outlap")
 
 
-def _with_race_settings(rows: DataFrame, compounds: DataFrame, races: DataFrame) -> DataFrame:
+def _race_settings(compounds: DataFrame, races: DataFrame) -> DataFrame:
     limits = compounds.select("race_id", F.struct("tire_compound", "max_wear").alias("limit"))
     own = [F.first(name, ignorenulls=True).alias(name) for name in races.drop("race_id").columns]
     per_race = races.unionByName(limits, allowMissingColumns=True).groupBy("race_id")
-    settings = per_race.agg(*own, F.map_from_entries(F.collect_set("limit")).alias("wear_limits"))
-    return join_summary(rows, settings, ["race_id"], "left")
+    return per_race.agg(*own, F.map_from_entries(F.collect_set("limit")).alias("wear_limits"))
 
 
 def with_car_condition(laps: DataFrame, compounds: DataFrame, races: DataFrame) -> DataFrame:
     """Add tire and fuel percentages, and the columns of the race, which are null if it is unknown."""
-    return with_percentages(_with_race_settings(laps, compounds, races))
+    return with_percentages(join_summary(laps, _race_settings(compounds, races), ["race_id"], "left"))
 
 
 def with_compound(rows: DataFrame, compounds: DataFrame, number: str) -> DataFrame:
@@ -67,25 +64,28 @@ def with_compound(rows: DataFrame, compounds: DataFrame, number: str) -> DataFra
     return rows.join(compounds.withColumnRenamed("tire_compound", number), ["race_id", number], "left")
 
 
-def with_end_position(laps: DataFrame) -> DataFrame:
-    """Add ``position_end``: the order in which the cars ended the lap. Ties give 1, 1, 3."""
-    # Packed whole, the laps serve both halves of the ranking from one shuffle and are not assembled twice.
-    ranked = with_ranks(laps, ["race_id", "lap"], "time_end", distinct=True)
+def with_end_position(laps: DataFrame, car_events: DataFrame) -> DataFrame:
+    """Add ``position_end`` to laps made from ``car_events``: the order in which the cars ended each. Ties give 1, 1, 3."""
+    # A lap ends with an event that counts it, so the slices can be planned without assembling the laps.
+    ends = car_events.select(*DRIVE, F.col("laps").alias("lap"), F.col("event_ticks").alias("time_end"))
+    ranked = with_balanced_ranks(laps, ["race_id", "lap"], "time_end", spread_like=ends)
     return ranked.select(*laps.columns, F.col("rank").cast("int").alias("position_end"))
 
 
-def feed_grid(car_events: DataFrame) -> DataFrame:
-    """Every drive's ``grid_position``: the number of its last ``Start``, if any, among the race's events as logged."""
-    events = car_events.select(*DRIVE, "line_no", (F.col("event_type") == START).alias("is_start"))
-    numbered = with_ranks(events, ["race_id"], "line_no", distinct=True, slice_bits=LINE_SLICE_BITS)
-    return numbered.groupBy(*DRIVE).agg(F.max(F.when(F.col("is_start"), F.col("rank"))).alias("grid_position"))
+def feed_grid(car_events: DataFrame, settings: DataFrame | None = None) -> DataFrame:
+    """Every drive's ``grid_position``: the number of its last ``Start``, if any, among the race's events as logged.
+
+    The ``settings`` of each race come along at no further shuffle.
+    """
+    starts = last_ordinals(car_events, ["race_id"], "line_no", "driver_index", F.col("event_type") == START, settings)
+    return starts.withColumnRenamed("ordinal", "grid_position")
 
 
 def detail_feed_laps(car_events: DataFrame, compounds: DataFrame, races: DataFrame) -> DataFrame:
     """The full lap sheet: times, readings, percentages and positions."""
-    per_drive = _with_race_settings(feed_grid(car_events), compounds, races)
+    per_drive = feed_grid(car_events, _race_settings(compounds, races))
     return (
-        with_percentages(with_end_position(feed_laps(car_events)).join(per_drive, DRIVE, "left"))
+        with_percentages(with_end_position(feed_laps(car_events), car_events).join(per_drive, DRIVE, "left"))
         .withColumn("position_start", starting_position(DRIVE))
         .select(*DRIVE, *LAP_DETAIL_COLUMNS)
     )

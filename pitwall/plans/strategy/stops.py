@@ -109,7 +109,7 @@ def find_undercuts(car_events: DataFrame, races: DataFrame, window_laps: int = U
         F.collect_list(F.struct("lap", "time_end")).over(coming).alias("coming_ends"),
     )
     about_to_stop = F.col("next_stop") <= F.col("lap") + 1 + window_laps
-    cars = materialize(with_end_position(laps).filter(about_to_stop), "laps-before-stops")
+    cars = materialize(with_end_position(laps, car_events).filter(about_to_stop), "laps-before-stops")
 
     car = F.struct("driver_index", "time_end", "next_stop", "coming_ends")
     stops_at_once = F.col("next_stop") == F.col("lap") + 1

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.clock import seconds
 from pitwall.operators.lap_assembly import READINGS
-from pitwall.operators.ordered import with_ranks
+from pitwall.operators.ordered import with_balanced_ranks
 from pitwall.operators.spans import distinct_passes, timed
 from pitwall.sources.tables import DRIVE, read_table, read_tables
 
@@ -17,7 +17,7 @@ def trace_gaps(checkpoints: DataFrame) -> DataFrame:
     position = F.col("dense_rank").cast("int")
     previous_position = F.lag(position).over(Window.partitionBy(*DRIVE).orderBy("lap", "cp"))
     passes = timed(checkpoints).select(*POINT, "driver_index", "cp_ticks")
-    return with_ranks(passes, POINT, "cp_ticks", distinct=True).select(
+    return with_balanced_ranks(passes, POINT, "cp_ticks").select(
         *DRIVE,
         "lap",
         "cp",

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitwall.operators import ordered
+from pitwall.operators.bitmaps import last_ordinals
 from pitwall.operators.components import connected_components
 from pitwall.operators.pairs import inversions, meetings
 from tests.support import values
@@ -63,6 +64,40 @@ def test_ranks(rows, table):
     assert values(ordered.with_dense_rank(table, ["g"], "v"), *columns) == [row[:3] for row in expected]
 
 
+@pytest.mark.parametrize("slice_rows", [32, 1 << 16])
+def test_balanced_ranks_fold_copies_and_are_exact_whatever_stands_in(spark, rows, table, slice_rows):
+    session, ranks = spark.newSession(), ["id", "rank", "dense_rank", "lowest", "next_lower"]
+    session.conf.set(ordered.SLICE_ROWS, slice_rows)
+    twice, expected = session.createDataFrame(rows * 2, table.schema), values(ordered.with_ranks(table, ["g"], "v"), *ranks)
+    for stand_in in [None, twice.selectExpr("1 - g AS g", "v + id AS v")]:
+        assert values(ordered.with_balanced_ranks(twice, ["g"], "v", stand_in), *ranks) == expected
+
+
+def test_slices_keep_their_size_when_a_session_gets_a_hundred_times_denser(spark):
+    session = spark.newSession()
+    session.conf.set(ordered.SLICE_ROWS, 1024)
+    for passes in [4000, 400_000]:
+        # Half of the passes come within one minute, and the others over a year.
+        ticks = f"id * if(id % 2 = 0, 600000, 315360000000) div {passes} AS v"
+        rows = session.range(passes).selectExpr("if(id % 10 < 9, 0, id) AS g", ticks)
+        sliced = ordered.slice_bounds(rows, ["g"], "v").assign(rows)
+        sizes = values(sliced.filter("g = 0").groupBy(ordered.SLICE).count(), "count")
+        assert max(sizes) < 2 * 1024 and len(sizes) < 2 * passes / 1024
+
+
+def test_ordinals_from_bitmaps(spark):
+    dice = random.Random(4)
+    numbers = [*range(-20, 20), *range(32_750, 32_790), *dice.sample(range(100_000), 300), -(2**62), 2**62]
+    rows = [(g, n, dice.randrange(60), dice.random() < 0.3) for g in [0, 1] for n in set(numbers) if dice.random() < 0.8]
+    expected = {(g, owner): None for g, _, owner, _ in rows}
+    for group in [0, 1]:
+        in_order = sorted(row for row in rows if row[0] == group)
+        expected |= {(group, owner): ordinal for ordinal, (_, _, owner, marked) in enumerate(in_order, 1) if marked}
+    table = spark.createDataFrame(rows + rows[::3], "g INT, n BIGINT, owner INT, marked BOOLEAN")
+    found = values(last_ordinals(table, ["g"], "n", "owner", F.col("marked")))
+    assert found == [(*key, expected[key]) for key in sorted(expected)] and None in expected.values()
+
+
 def test_exact_median(rows, table):
     groups = {group: [value for value, _ in peers(rows, group)] for group in range(4)}
     expected = [(group, median(own), pytest.approx(mean(own)), len(own)) for group, own in groups.items()]
