@@ -147,7 +147,8 @@ def train_languages(docs: DataFrame, vocabulary: Vocabulary, training: Training
         log_probs = np.log((1 - training.smoothing) * shares + training.smoothing / len(vocabulary))
     languages = [language for language, is_learned in zip(sizes, learned) if is_learned]
     documents = np.array([sizes[language] for language in languages])
-    return LanguageModels(vocabulary, languages, np.log(documents / documents.sum()), log_probs.compress(learned, axis=1))
+    log_priors = np.log(documents / documents.sum())
+    return LanguageModels(vocabulary, languages, log_priors, log_probs.compress(learned, axis=1))
 
 
 def with_language(docs: DataFrame, models: LanguageModels) -> DataFrame:

@@ -62,8 +62,8 @@ class Lattice:
     """The lattice of the bytes ``data``, which lie ``offset`` bytes into a row of words.
 
     It falls into independent stretches wherever no piece spans two bytes. Each edge has one of the ``pieces`` and one
-    of the ``stretches``, and each stretch one of the ``words``. Weights are logarithms, with a row per edge and a column
-    per model.
+    of the ``stretches``, and each stretch one of the ``words``. Weights are logarithms, with a row per edge and a
+    column per model.
     """
 
     def __init__(self, vocabulary: Vocabulary, data: np.ndarray, offset: int, word_ends: np.ndarray):

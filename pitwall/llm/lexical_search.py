@@ -147,7 +147,7 @@ class LexicalIndex:
         return self.spark.read.schema(POSTINGS).parquet(self.folder)
 
     def search(self, items: DataFrame, top: int = 10, k1_tenths: int = 8, block_bytes: int = 16 << 20) -> DataFrame:
-        """``item_id, rank, doc_id, score``: for each row of ``item_id, text``, the ``top`` documents that score above 0.
+        """``item_id, rank, doc_id, score``: per row of ``item_id, text``, the ``top`` documents that score above 0.
 
         Equal scores go by ascending ``doc_id``, null last. A term counts as often as the item has it, and an item that
         is null or has no known term finds nothing. Repeated items count once; items that share only their id, which may
@@ -186,7 +186,7 @@ class LexicalIndex:
         return ranked.select("item_id", "rank", "doc_id", "score")
 
     def _look_up(self, bags: Sequence[Counter]) -> tuple[DataFrame, list[Query]]:
-        """The rosters and the lists of the terms in ``bags``, by the ``number`` of the term, and each bag as a query."""
+        """The rosters and the lists of the terms in ``bags``, by each term's ``number``, and each bag as a query."""
         numbers = {term: number for number, term in enumerate(sorted({ROSTER}.union(*bags)))}
         wanted = self.spark.createDataFrame(pa.table({"term": list(numbers), "number": list(numbers.values())}))
         matches = stored(self.postings().join(F.broadcast(wanted), "term").drop("term"), "search-postings")
@@ -207,8 +207,8 @@ def build_index(
     """Index every term of every whole text in a new ``folder``, or else in scratch space.
 
     With ``n`` terms in a document, ``L`` in all, and ``N`` documents that have any, its stratum is
-    ``m = 100 - b_percent + (b_percent * n * N) div L``. ``segment_bytes`` bounds the texts that are inverted at once and
-    changes no result.
+    ``m = 100 - b_percent + (b_percent * n * N) div L``. ``segment_bytes`` bounds the texts that are inverted at once
+    and changes no result.
 
     Null texts and texts without terms are never found. Every row is a document, also a repeated one or one with a null
     id. Other columns are ignored, and an empty table gives an empty index.

@@ -60,7 +60,7 @@ class RunRule:
         return [(start, end - start, period) for start, period, end in sorted(maximal)]
 
     def _nonterminals(self, ids: np.ndarray) -> Iterator[Rule]:
-        """The nonterminals that have room for a run. Halving the remaining symbols again and again adds the top ones."""
+        """The nonterminals that have room for a run. The top ones come from halving the remaining symbols."""
         rules, edges, recurs = re_pair(ids)
         # Any two neighbours in a run meet again a period away. ``room`` counts the windows in which all do.
         unique, reach = np.cumsum(np.append(False, ~recurs)), self.min_words - 1
@@ -80,7 +80,7 @@ class RunRule:
         yield from halves(0, len(edges) - 1)
 
     def crossing(self, words: np.ndarray, split: int) -> Iterator[tuple[int, int, int]]:
-        """``start, end, period`` of the runs of ``words`` that hold both the word before ``split`` and the one at it."""
+        """``start, end, period`` of the runs of ``words`` that have words on both sides of ``split``."""
         periods, starts, ends = _periodic_windows(words, split, len(words) // self.min_periods)
         while len(periods):
             period = int(periods[0])
@@ -140,8 +140,8 @@ def collapse_runs(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
     then period. A word goes, with the white space before it, if it lies in the repeats of any run.
 
     Null, empty and short texts have no runs and are unchanged; long ones are searched whole. Each row is handled by
-    itself, so repeated rows, null ids and empty tables need no care. ``n_chars`` is kept up to date, an existing ``runs``
-    is replaced, and other columns pass through.
+    itself, so repeated rows, null ids and empty tables need no care. ``n_chars`` is kept up to date, an existing
+    ``runs`` is replaced, and other columns pass through.
     """
     runs = F.col("runs")
     collapsed = bind(merged(runs["repeats"]), lambda gone: without_bytes(whole_text(), gone)).cast("string")

@@ -119,7 +119,7 @@ def _repeat_words(tokens: Column) -> Column:
 
 
 def signal_sketches(measured: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """A sketch of every signal, and of the size that it is taken over, per language and source. Blank texts have none."""
+    """Per language and source, a sketch of every signal and of the size it is taken over, from texts with words."""
     values = {signal.name: signal.value for signal in rules.signals}
     values |= {signal.per: F.col(signal.per).cast("double") for signal in rules.signals}
     wide = measured.filter("n_words > 0").select(*GROUP, *(value.alias(name) for name, value in values.items()))

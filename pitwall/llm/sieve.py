@@ -1,7 +1,7 @@
 """Telling, where rows lie, which of them cannot have a partner in another table.
 
-The other table's keys are folded into a Bloom filter in which each key sets a few bits of one 64-bit word. The filter is
-a table of its words, so Spark builds it map-side and applies it with a broadcast join.
+The other table's keys are folded into a Bloom filter in which each key sets a few bits of one 64-bit word. The
+filter is a table of its words, so Spark builds it map-side and applies it with a broadcast join.
 """
 
 from functools import reduce

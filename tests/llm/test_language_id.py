@@ -29,7 +29,7 @@ def vocabulary():
 def segmentations(data):
     """Every way to cut some bytes into pieces, as lists of their numbers."""
     fitting = [(number, piece) for number, piece in enumerate(TINY.pieces) if data.startswith(piece)]
-    return [[number, *rest] for number, piece in fitting for rest in segmentations(data[len(piece) :])] if data else [[]]
+    return [[number, *rest] for number, piece in fitting for rest in segmentations(data[len(piece) :])] or [[]]
 
 
 def spaced(text):

@@ -141,7 +141,8 @@ def test_collapsing_keeps_the_first_period_and_the_layout(spark):
 def test_the_report_matches_brute_force(spark):
     rng = random.Random(0)
     texts = [None, "", " ", f"{'a b ' * 24} x {'c ' * 24} y {'d ' * 24}", ("a " * 30 + "b ") * 3]
-    texts += [" ".join(f"{prose(rng.random(), rng.randint(1, 12))} " * rng.randint(1, 9) for _ in "123") for _ in range(60)]
+    loops = [f"{prose(seed, rng.randint(1, 12))} " * rng.randint(1, 9) for seed in range(180)]
+    texts += [" ".join(loops[at : at + 3]) for at in range(0, len(loops), 3)]
     expected = [(doc_id, *plain_report(split_words(text))) for doc_id, text in enumerate(texts)]
     assert values(run_report(documents(spark, texts))) == expected
     assert expected[3][1:6] == (3, 0, 48, 2, 24_000)

@@ -141,6 +141,7 @@ def test_look_alikes_that_fail_their_checksum_are_left_alone(spark):
 
 def test_a_gazetteer_of_any_size_can_be_given(spark):
     names = spark.range(200_000).selectExpr("'first_name'", "'X' || translate(id, '0123456789', 'abcdefghij')")
-    texts = [f"then X{given} Kalo left" for given in ["bcdef", "jjjjj", "b"]] + ["near Yb Kalo", "at Xab Mi", "on Ra To"]
+    texts = [f"then X{given} Kalo left" for given in ["bcdef", "jjjjj", "b"]]
+    texts += ["near Yb Kalo", "at Xab Mi", "on Ra To"]
     marked = with_personal_data(documents(spark, texts), gazetteers=starter_gazetteers(spark).union(names))
     assert [kinds for _, kinds in values(marked, "doc_id", "personal.kind")] == [["person"]] * 3 + [[]] * 3
