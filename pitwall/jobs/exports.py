@@ -6,7 +6,7 @@ from pitwall.plans.archive.pairing import combined_lap_table
 from pitwall.plans.logs.laps import lap_detail_table
 from pitwall.plans.logs.lines import ParsedLogs, read_logs
 from pitwall.plans.results.tables import driver_table, read_documents
-from pitwall.session import materialize, scratch_folder
+from pitwall.session import scratch_folder
 from pitwall.sources.csv_files import read_csv, read_csv_per_race, write_csv, write_csv_per_race
 
 RACE_SHEETS = "race_sheets"
@@ -17,7 +17,7 @@ def export_combined_laps(documents: DataFrame, logs: ParsedLogs, output_dir: str
 
     The returned rows are the ones handed to the writer, because CSV cannot tell an empty name from none.
     """
-    laps = materialize(combined_lap_table(documents, logs), "combined-laps")
+    laps = combined_lap_table(documents, logs)
     write_csv(laps, f"{output_dir}/combined_laps", ["driver_index", "lap"])
     return laps
 

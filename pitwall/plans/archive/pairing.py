@@ -1,32 +1,38 @@
 """A race's result document and its log, side by side. Both number their drivers in the same way."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.plans.logs.laps import lap_detail_table
 from pitwall.plans.logs.lines import ParsedLogs, read_logs
 from pitwall.plans.logs.preamble import roster_table
-from pitwall.plans.results.tables import driver_table, lap_table, read_documents
-from pitwall.session import materialize
+from pitwall.plans.results.tables import lap_table, read_documents
+from pitwall.session import materialize_bucketed, run_together
 from pitwall.sources.tables import DRIVE
 
 CAR_FIGURES = ["tire_compound_start", "tire_perc_avg", "fuel_used", "hit_points_avg", "is_inlap", "is_outlap"]
 
 
-def compare_rosters(documents: DataFrame, logs: ParsedLogs) -> DataFrame:
-    """For races with both files, whether each driver index means the same account in both."""
+def logged_accounts(logs: ParsedLogs) -> DataFrame:
+    """Per race, ``logged`` maps each driver to the account in their last player line."""
     # A roster is part of one file, so it is small enough to be held as a map in its race's row.
-    rosters = (
+    return (
         roster_table(logs)
         .groupBy("race_id", "driver_id")
         .agg(F.max_by("steam_id", "line_no").alias("steam_id"))
         .groupBy("race_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("driver_id", "steam_id"))).alias("logged"))
     )
+
+
+def compare_rosters(documents: DataFrame, logs: ParsedLogs) -> DataFrame:
+    """For races with both files, whether each driver index means the same account in both."""
     races = (
         documents.select("race_id", F.col("players.player.id").alias("listed"))
         .join(logs.files, "race_id", "left_semi")
-        .join(rosters, "race_id", "left")
+        .join(logged_accounts(logs), "race_id", "left")
     )
     listed_indexes = F.coalesce(F.transform("listed", lambda _, index: index), F.array())
     indexes = F.array_union(listed_indexes, F.coalesce(F.map_keys("logged"), F.array()))
@@ -45,16 +51,11 @@ def compare_rosters(documents: DataFrame, logs: ParsedLogs) -> DataFrame:
 def combined_lap_table(documents: DataFrame, logs: ParsedLogs) -> DataFrame:
     """Every lap found in either file, with timing from both and the state of the car from the log.
 
-    Where the two files disagree, both values are shown.
+    Where the two files disagree, both values are shown. Choosing each race's file is the only shuffle of either kind:
+    both sides are then stored in buckets of races. They are paired by grouping, because after a full join Spark would
+    no longer know that they are partitioned by race.
     """
-    documents = materialize(documents.select("race_id", "players", "player_stats"), "timed-documents")
-    timed = lap_table(documents).select(
-        *DRIVE,
-        "lap",
-        F.col("lap_time").alias("result_lap_time"),
-        F.col("position_end").alias("result_position"),
-        "c_flag",
-    )
+    lap = [*DRIVE, "lap"]
     logged = lap_detail_table(logs).select(
         "race_id",
         F.col("driver_id").alias("driver_index"),
@@ -63,24 +64,23 @@ def combined_lap_table(documents: DataFrame, logs: ParsedLogs) -> DataFrame:
         F.col("position_end").alias("log_position"),
         *CAR_FIGURES,
     )
-    drivers = driver_table(documents).select("race_id", F.col("index").alias("driver_index"), "name", "steam_id")
+    sides = {"timed-documents": documents.select("race_id", "players", "player_stats"), "logged-laps": logged}
+    copies = [partial(materialize_bucketed, rows, label, "race_id") for label, rows in sides.items()]
+    documents, logged = run_together(documents.sparkSession, copies)
+    timed = lap_table(documents).select(
+        *lap, F.col("lap_time").alias("result_lap_time"), F.col("position_end").alias("result_position"), "c_flag"
+    )
+    either = timed.unionByName(logged, allowMissingColumns=True)
+    figures = either.drop(*lap).columns
+    paired = either.groupBy(*lap).agg(*(F.max(name).alias(name) for name in figures))
     found_in = F.when(F.col("log_position").isNull(), "result").when(F.col("result_position").isNull(), "log")
-    return (
-        timed.join(logged, [*DRIVE, "lap"], "full")
-        .join(drivers, DRIVE, "left")
-        .select(
-            *DRIVE,
-            "lap",
-            found_in.otherwise("both").alias("found_in"),
-            "name",
-            "steam_id",
-            "result_lap_time",
-            "result_position",
-            "c_flag",
-            "log_lap_time",
-            "log_position",
-            *CAR_FIGURES,
-        )
+    player = F.get("players", "driver_index")["player"]
+    return paired.join(documents.select("race_id", "players"), "race_id", "left").select(
+        *lap,
+        found_in.otherwise("both").alias("found_in"),
+        player["name"].alias("name"),
+        player["id"].alias("steam_id"),
+        *figures,
     )
 
 

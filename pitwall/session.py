@@ -122,17 +122,32 @@ def materialize(rows: DataFrame, label: str, partition_by: str | None = None) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_bucketed(rows: DataFrame, label: str, key: str) -> DataFrame:
+    """Like :func:`materialize`, but Spark still knows that the rows are partitioned by ``key``.
+
+    There is a bucket per shuffle partition, so joins and windows on the key need no shuffle. Only a catalog can tell
+    Spark of buckets. The table is entered there under a new name just for as long as it takes to open it.
+    """
+    spark, name = rows.sparkSession, f"pitwall_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows.write.bucketBy(buckets, key).saveAsTable(name, format="parquet", path=scratch_folder(spark, label))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def materialize_with_totals(rows: DataFrame, label: str, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and aggregate the rows as they are written, which saves a job."""
-    return _with_totals(rows, lambda observed: materialize(observed, label), totals)
+    return store_with_totals(rows, scratch_folder(rows.sparkSession, label), **totals)
 
 
-def _with_totals(
-    rows: DataFrame, store: Callable[[DataFrame], DataFrame], totals: Mapping[str, Column]
-) -> tuple[DataFrame, dict[str, Any]]:
+def store_with_totals(rows: DataFrame, path: str, /, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Replace the Parquet table at ``path`` and read it back, with ``totals`` of the rows as they were written."""
     observation = Observation()
-    stored = store(rows.observe(observation, *(total.alias(name) for name, total in totals.items())))
-    return stored, observation.get
+    observed = rows.observe(observation, *(total.alias(name) for name, total in totals.items()))
+    observed.write.parquet(path, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get
 
 
 class IterationState:
@@ -152,7 +167,7 @@ class IterationState:
 
     def store_with_totals(self, rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
         """Like :func:`materialize_with_totals`, in place of the step before last."""
-        return _with_totals(rows, self.store, totals)
+        return store_with_totals(rows, next(self._paths), **totals)
 
 
 @contextmanager

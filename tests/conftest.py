@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         # Far from UTC, so that anything that leans on the session's zone fails.
         "spark.sql.session.timeZone": "Pacific/Chatham",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         CHECKPOINT_DIR: str(tmp_path_factory.mktemp("checkpoints")),
     }
     session = build_session("pitwall-tests", TEST_SESSION | settings)
