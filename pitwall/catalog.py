@@ -4,11 +4,13 @@ from pitwall.jobs.convert import convert_logs, convert_results
 from pitwall.jobs.exports import combine_laps, export_race_sheets, reload_exported_drivers
 from pitwall.jobs.feed_import import import_race_files
 from pitwall.jobs.name_history import player_name_history
-from pitwall.jobs.quarantine import log_rejects, validate_result_files
+from pitwall.jobs.quarantine import log_rejects, validate_log_files, validate_result_files
 from pitwall.jobs.race_store import reconvert_changed_races
 from pitwall.jobs.race_tables import export_race_tables
+from pitwall.jobs.rankings import recover_race_results, result_corrections
 from pitwall.jobs.repair import repair_checkpoint_times
 from pitwall.models.collisions import attribute_collisions
+from pitwall.models.lap_corrections import corrected_lap_times
 from pitwall.models.lap_forecasts import predict_lap_times, predict_pit_calls
 from pitwall.models.pace import pace_factors
 from pitwall.models.pit_strategy import recommend_pit_strategy
@@ -16,6 +18,7 @@ from pitwall.models.race_forecasts import predict_podiums, predict_retirements
 from pitwall.models.ratings import elo_ratings, player_strengths
 from pitwall.models.styles import driving_styles
 from pitwall.models.track_picks import recommend_tracks
+from pitwall.models.win_chances import in_race_win_chances
 from pitwall.plans.archive.catalogue import race_file_inventory
 from pitwall.plans.archive.fields import profile_result_fields
 from pitwall.plans.archive.pairing import reconcile_rosters
@@ -97,8 +100,11 @@ SUBJECTS = {
         player_name_history,
         repair_checkpoint_times,
         validate_result_files,
+        validate_log_files,
         log_rejects,
         reconvert_changed_races,
+        recover_race_results,
+        result_corrections,
     ],
     "Race timing": [
         lead_spells,
@@ -151,9 +157,11 @@ SUBJECTS = {
         predict_lap_times,
         predict_pit_calls,
         pace_factors,
+        corrected_lap_times,
         recommend_pit_strategy,
         predict_podiums,
         predict_retirements,
+        in_race_win_chances,
         elo_ratings,
         player_strengths,
         driving_styles,

@@ -3,6 +3,7 @@
 import argparse
 from collections.abc import Sequence
 from inspect import signature
+from itertools import chain
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -11,12 +12,14 @@ from pitwall.catalog import QUERIES, SUBJECTS
 from pitwall.jobs.convert import LOGS, RESULTS, FileKind, convert_to_csv
 from pitwall.jobs.exports import export_combined_laps, export_sheets
 from pitwall.jobs.feed_import import write_feed_tables
+from pitwall.jobs.quarantine import quarantine_files, quarantine_logs
 from pitwall.jobs.race_store import RaceStore
-from pitwall.jobs.race_tables import convert_per_race
+from pitwall.jobs.race_tables import convert_per_race, journal_of
 from pitwall.plans.logs.lines import ParsedLogs, parse_logs
 from pitwall.session import build_session
-from pitwall.sources.deliveries import read_deliveries
 from pitwall.sources.documents import current_documents
+from pitwall.sources.folders import list_files
+from pitwall.sources.inventory import is_table, read_deliveries
 from pitwall.sources.lookups import LOOKUP_TABLES, store_in_race_order
 from pitwall.sources.tables import read_table
 from pitwall.streaming.files import watch_folder
@@ -50,6 +53,22 @@ def convert(args: argparse.Namespace) -> None:
     counts.groupBy("table_name").sum("row_count").toDF("table", "rows").orderBy("table").show(truncate=False)
 
 
+def unfinished(args: argparse.Namespace) -> None:
+    """Show the races at which a conversion with --per-race broke off, and fail if there are any."""
+    races = journal_of(build_session(), KINDS[args.kind], args.output).unfinished()
+    if count := races.count():
+        races.show(truncate=False)
+        raise SystemExit(f"Races to convert again: {count}")
+
+
+def validate(args: argparse.Namespace) -> None:
+    """Check exported files without converting them, and copy the faulty ones to a quarantine."""
+    kind = KINDS[args.kind]
+    verdicts = (quarantine_logs if kind is LOGS else quarantine_files)(_read(kind, args.input), args.output)
+    outcome = [name for name in ["status", "fault"] if name in verdicts.columns]
+    verdicts.groupBy(*outcome).count().orderBy(*outcome).show()
+
+
 def combine(args: argparse.Namespace) -> None:
     """Write one CSV lap table from both kinds of file."""
     export_combined_laps(*_read_both_kinds(args), args.output)
@@ -66,9 +85,15 @@ def import_files(args: argparse.Namespace) -> None:
 
 
 def update(args: argparse.Namespace) -> None:
-    """Merge new and corrected files into maintained tables."""
-    store = _open_store(args)
-    store.apply(_read(store.kind, args.input), f"run-{args.batch}")
+    """Merge new and corrected files into maintained tables. Files that an earlier run took in are not read."""
+    store, batch = _open_store(args), f"run-{args.batch}"
+    if is_table(args.input):
+        store.apply(_read(store.kind, args.input), batch)
+        return
+    files = list_files(store.spark, args.input, store.kind.pattern)
+    if (first := next(files, None)) is None:
+        raise _no_input(store.kind, args.input)
+    store.take_in(chain([first], files), batch)
 
 
 def watch(args: argparse.Namespace) -> None:
@@ -113,10 +138,14 @@ def _read(kind: FileKind, path: str) -> DataFrame:
     except AnalysisException as error:
         raise argparse.ArgumentError(None, f"cannot read {path}: {error.getCondition()}") from error
     if deliveries.isEmpty():
-        raise argparse.ArgumentError(None, f"no {kind.pattern} files in {path}")
+        raise _no_input(kind, path)
     return deliveries
 
 
+def _no_input(kind: FileKind, path: str) -> argparse.ArgumentError:
+    return argparse.ArgumentError(None, f"no {kind.pattern} files in {path}")
+
+
 def _read_both_kinds(args: argparse.Namespace) -> tuple[DataFrame, ParsedLogs]:
     return current_documents(_read(RESULTS, args.results)), parse_logs(_read(LOGS, args.logs))
 
@@ -127,6 +156,8 @@ def _open_store(args: argparse.Namespace) -> RaceStore:
 
 COMMANDS = {
     "convert": (convert, ["kind", "input", "output", "--per-race"]),
+    "unfinished": (unfinished, ["kind", "output"]),
+    "validate": (validate, ["kind", "input", "output"]),
     "combine": (combine, ["results", "logs", "output"]),
     "sheets": (sheets, ["logs", "output"]),
     "import": (import_files, ["results", "logs", "output"]),

@@ -1,13 +1,19 @@
 """Check deliveries without converting them, and keep what fails where somebody can look at it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitwall.plans.archive.catalogue import file_statuses, file_verdicts
+from pitwall.plans.logs.checks import judge_logs
 from pitwall.plans.logs.lines import ParsedLogs, read_logs, rejected_lines
-from pitwall.session import materialize, scratch_folder
+from pitwall.session import materialize, materialize_with_totals, scratch_folder
+from pitwall.sources.deliveries import faulty_logs
 from pitwall.sources.documents import parse_documents, unreadable_files
 from pitwall.sources.tables import read_table
 
+# Up to this many faults are broadcast, so that the texts of sound logs stay where they lie.
+MAX_BROADCAST_FAULTS = 2_000_000
+
 
 def quarantine_files(result_files: DataFrame, output_dir: str) -> DataFrame:
     """Write unreadable result files, with reason and text, to ``rejected_files``; return every file's status."""
@@ -16,6 +22,18 @@ def quarantine_files(result_files: DataFrame, output_dir: str) -> DataFrame:
     return file_statuses(verdicts)
 
 
+def quarantine_logs(log_files: DataFrame, output_dir: str) -> DataFrame:
+    """Copy every log that has a fault, with the reason and its bytes, to ``rejected_logs``; return every log's verdict.
+
+    That table is replaced, so after any number of runs it has one row per faulty delivery.
+    """
+    verdicts, totals = materialize_with_totals(judge_logs(log_files), "log-verdicts", faults=F.count("fault"))
+    faults = verdicts.select("file_id", "fault").dropna()
+    faulty = log_files.join(F.broadcast(faults) if totals["faults"] <= MAX_BROADCAST_FAULTS else faults, "file_id")
+    faulty_logs(faulty).write.parquet(f"{output_dir}/rejected_logs", mode="overwrite")
+    return verdicts
+
+
 def quarantine_lines(logs: ParsedLogs, output_dir: str) -> DataFrame:
     """Write malformed log lines, with their reason, to ``rejected_lines``, and return that table."""
     path = f"{output_dir}/rejected_lines"
@@ -30,6 +48,11 @@ def validate_result_files(spark: SparkSession, data_dir: str, output_dir: str |
     return quarantine_files(result_files, output_dir or scratch_folder(spark, "quarantine"))
 
 
+def validate_log_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Whether each delivered log is in use, replaced or rejected, and what is wrong with it."""
+    return quarantine_logs(read_table(spark, data_dir, "log_files"), output_dir or scratch_folder(spark, "quarantine"))
+
+
 def log_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The lines of the current logs that conversion skips."""
     return quarantine_lines(read_logs(spark, data_dir), output_dir or scratch_folder(spark, "quarantine"))

@@ -1,5 +1,6 @@
 """Converted tables that take corrections: a later file replaces its whole race and nothing else."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 
@@ -8,10 +9,14 @@ from pyspark.sql import functions as F
 
 from pitwall.jobs.convert import MANIFEST, REJECTS, RESULTS, Conversion, FileKind
 from pitwall.session import run_together, scratch_folder
-from pitwall.sources.batches import read_batches, write_batch
+from pitwall.sources.batches import read_batches, read_if_there, write_batch
 from pitwall.sources.deliveries import DELIVERY, first_and_later, latest_per_race
+from pitwall.sources.folders import ListedFile
+from pitwall.sources.inventory import INVENTORY_SCHEMA, fetch_files, inventory_of
 from pitwall.sources.tables import read_table
 
+INVENTORY = "inventory"
+
 
 @dataclass(frozen=True)
 class RaceStore:
@@ -32,6 +37,17 @@ class RaceStore:
         with self.kind.convert(deliveries) as converted:
             self._write(converted, batch)
 
+    def take_in(self, files: Iterable[ListedFile], batch: str) -> None:
+        """Read and merge only those listed ``files`` that no other batch took in, and add them to the inventory."""
+        fresh = fetch_files(self.spark, files, self.inventory().filter(F.col("batch") != batch))
+        if not fresh.isEmpty():
+            self.apply(fresh, batch)
+            write_batch(inventory_of(fresh), batch, f"{self.root}/{INVENTORY}")
+
+    def inventory(self) -> DataFrame:
+        """The files that :meth:`take_in` has dealt with, usable or not."""
+        return read_if_there(self.spark, f"{self.root}/{INVENTORY}", f"{INVENTORY_SCHEMA}, batch STRING")
+
     def current_files(self) -> DataFrame:
         """Per race, the delivery in force and the ``batch`` that brought it."""
         return latest_per_race(self._batches(MANIFEST), "batch")
@@ -51,6 +67,7 @@ class RaceStore:
         target = RaceStore(self.spark, self.kind, root)
         tables = {name: self.read(name).drop("file_id", "batch") for name in self.kind.tables}
         target._write(Conversion(self.current_files().select(*DELIVERY), tables, self.rejects()), "compacted")
+        write_batch(self.inventory().drop("batch"), "compacted", f"{root}/{INVENTORY}")
         return target
 
     def _batches(self, table: str) -> DataFrame:

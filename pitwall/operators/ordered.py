@@ -121,7 +121,7 @@ def with_ranks(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
 def with_balanced_ranks(
     rows: DataFrame, group: Sequence[str], value: str, spread_like: DataFrame | None = None
 ) -> DataFrame:
-    """Like :func:`with_ranks`, in slices of about equal size however the values are spread. Repeated rows fold into one.
+    """Like :func:`with_ranks`, in slices of about equal size however the values are spread. Copies fold into one.
 
     The slices are planned in a pass of their own. If ``rows`` are costly to compute, ``spread_like`` can stand in for
     them there: any table with about the same groups and values will do, since the ranks are exact whatever the bounds.
@@ -153,9 +153,9 @@ class SliceBounds:
 
 
 def slice_bounds(rows: DataFrame, group: Sequence[str], value: str) -> SliceBounds | None:
-    """Quantiles that cut the groups of more than ``SLICE_ROWS`` distinct rows into slices of that size, if there are any.
+    """Quantiles that cut any groups of more than ``SLICE_ROWS`` distinct rows into slices of about that size.
 
-    They come from sketches of a hashed sample, and are stored, so that a task that is run again cuts at the same places.
+    They come from sketches of a hashed sample, and are stored, so that a retried task cuts at the same places.
     """
     slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS, str(DEFAULT_SLICE_ROWS)))
     drawn = F.xxhash64(*rows.columns) % max(slice_rows // SAMPLES_PER_SLICE, 1) == 0

@@ -1,7 +1,8 @@
 """The plain SQL that states what a query returns.
 
 Beside most queries lies a ``.sql`` file for DuckDB, written for clarity and with no regard for scale. The
-tests hold each query to it. A file names the files that it builds on in a ``-- uses:`` line.
+tests hold each query to it. A file names the files that it builds on in a ``-- uses:`` line. There,
+``one AS other`` lets one file stand in for another in everything that follows.
 """
 
 import re
@@ -14,13 +15,13 @@ def statement(name: str) -> str:
     """The statement in ``<name>.sql``, made self-contained, over views named after the input tables."""
     steps: dict[str, str] = {}
 
-    def add(step: str) -> None:
-        text = FILES[step].read_text(encoding="utf-8")
+    def add(file: str, step: str) -> None:
+        text = FILES[file].read_text(encoding="utf-8")
         for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
             for used in line.split(", "):
-                add(used)
+                add(used.split()[0], used.split()[-1])
         steps.setdefault(step, text)
 
-    add(name)
+    add(name, name)
     definitions = ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in steps.items())
     return f"WITH {definitions}\nSELECT * FROM {name}"

@@ -65,7 +65,7 @@ def with_compound(rows: DataFrame, compounds: DataFrame, number: str) -> DataFra
 
 
 def with_end_position(laps: DataFrame, car_events: DataFrame) -> DataFrame:
-    """Add ``position_end`` to laps made from ``car_events``: the order in which the cars ended each. Ties give 1, 1, 3."""
+    """Add ``position_end`` to laps made from ``car_events``: the order in which cars ended each, ties as 1, 1, 3."""
     # A lap ends with an event that counts it, so the slices can be planned without assembling the laps.
     ends = car_events.select(*DRIVE, F.col("laps").alias("lap"), F.col("event_ticks").alias("time_end"))
     ranked = with_balanced_ranks(laps, ["race_id", "lap"], "time_end", spread_like=ends)

@@ -1,16 +1,13 @@
 """Deliveries: exported files as rows of ``file_id, file_name, received_at, file_text``.
 
-A race can be delivered many times, and the latest usable delivery stands for it.
+A race can be delivered many times, and the latest usable delivery stands for it. The text holds a file's bytes as
+they came, also where they are not valid UTF-8.
 """
 
-from collections.abc import Iterator
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitwall.session import scratch_folder
-from pitwall.sources.folders import Overlooked, literal_glob, matches_any, overlooked_entries, tree_size
-from pitwall.sources.tables import DELIVERY_SCHEMA, FILE_STREAM_OPTIONS
+from pitwall.sources.tables import FILE_STREAM_OPTIONS
 
 RESULT_FILES = "*.json"
 LOG_FILES = "*.log"
@@ -18,61 +15,14 @@ SUFFIX = r"(\.details\.log|\.log|\.json)\z"
 
 DELIVERY = ["race_id", "file_id", "received_at"]
 
-STAGED_BYTES_AT_ONCE = 32 << 20
-STAGED_FILES_AT_ONCE = 10_000
-
-
-def read_deliveries(spark: SparkSession, path: str, pattern: str) -> DataFrame:
-    """Deliveries from a table (a path ending in ``.parquet``) or from exported files.
-
-    Files may be given as one file, a glob or a folder tree, and are picked by ``pattern``. Their
-    modification time is their time of arrival. Empty files count too, and so do names that start with ``.`` or ``_``.
-    """
-    if path.rstrip("/").endswith(".parquet"):
-        return spark.read.schema(DELIVERY_SCHEMA).parquet(path)
-    files, overlooked = _read_files(spark, [path], pattern), overlooked_deliveries(spark, path, pattern)
-    return files if overlooked is None else files.union(overlooked)
-
-
-def _read_files(spark: SparkSession, globs: list[str], pattern: str) -> DataFrame:
-    return _as_deliveries(spark.read.load(globs, format="binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True))
-
-
-def overlooked_deliveries(spark: SparkSession, path: str, pattern: str) -> DataFrame | None:
-    """The files that Spark's own readers pass over, if there are any, staged in the shared folder.
-
-    Executors read the hidden folders. No reader opens a file whose own name is hidden, so those are fetched here, a
-    few at a time. The tree is only walked if it holds more files than Spark sees.
-    """
-    # Spark counts first, so that a file which arrives meanwhile cannot make up for an overlooked one.
-    if not matches_any(spark, path) or _read_files(spark, [path], "*").count() == tree_size(spark, path).files:
-        return None
-    entries, staged = overlooked_entries(spark, path, pattern), None
-    while chunk := _next_chunk(entries):
-        staged = staged or scratch_folder(spark, "overlooked-files")
-        if folders := [literal_glob(entry.path) for entry in chunk if entry.content is None]:
-            _read_files(spark, folders, pattern).write.parquet(staged, mode="append")
-        if fetched := [entry for entry in chunk if entry.content is not None]:
-            rows = spark.createDataFrame(fetched, "path STRING, modificationTime TIMESTAMP, content BINARY")
-            _as_deliveries(rows).write.parquet(staged, mode="append")
-    return None if staged is None else spark.read.schema(DELIVERY_SCHEMA).parquet(staged)
-
-
-def _next_chunk(entries: Iterator[Overlooked]) -> list[Overlooked]:
-    chunk, size = [], 0
-    for entry in entries:
-        chunk.append(entry)
-        size += len(entry.content or b"")
-        if size >= STAGED_BYTES_AT_ONCE or len(chunk) >= STAGED_FILES_AT_ONCE:
-            break
-    return chunk
+BAD_ENCODING = "bad_encoding"
 
 
 def stream_deliveries(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """Exported files as they appear in a folder tree.
 
-    Spark reads every path once, so a corrected file has to arrive in a new subfolder. It never sees the
-    :func:`overlooked_deliveries`, which ``streaming.files.watch_folder`` sweeps up.
+    Spark reads every path once, so a corrected file has to arrive in a new subfolder. It never sees empty or
+    hidden files, which ``streaming.files.watch_folder`` sweeps up.
     """
     files = spark.readStream.load(
         folder,
@@ -82,15 +32,21 @@ def stream_deliveries(spark: SparkSession, folder: str, pattern: str) -> DataFra
         recursiveFileLookup=True,
         **FILE_STREAM_OPTIONS,
     )
-    return _as_deliveries(files)
+    return as_deliveries(files)
 
 
-def _as_deliveries(files: DataFrame) -> DataFrame:
+def file_id() -> Column:
+    """The id of an exported file. A file that is written again gets a new one."""
+    return F.xxhash64("path", "modificationTime").alias("file_id")
+
+
+def as_deliveries(files: DataFrame) -> DataFrame:
+    """Deliveries from rows of ``path, modificationTime, content``."""
     return files.select(
-        F.xxhash64("path", "modificationTime").alias("file_id"),
+        file_id(),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").alias("received_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
+        F.col("content").cast("string").alias("file_text"),
     )
 
 
@@ -115,6 +71,15 @@ def latest_per_race(deliveries: DataFrame, *tie_breakers: str) -> DataFrame:
     return deliveries.withColumn("age", F.row_number().over(newest_first)).filter(F.col("age") == 1).drop("age")
 
 
+def latest_and_faulty(checked: DataFrame) -> DataFrame:
+    """Each race's latest delivery without a ``fault``, and every delivery with one, from a single pass and shuffle.
+
+    In place of its ``race_id``, a faulty delivery has a key of its own that no file can be named after.
+    """
+    own_key = F.concat_ws("\0", "race_id", "file_id")
+    return latest_per_race(checked.withColumn("race_id", F.nvl2("fault", own_key, "race_id")))
+
+
 def first_and_later(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each race's earliest delivery, and all the others."""
     firsts = deliveries.groupBy(race_id()).agg(F.min(arrival())["file_id"].alias("file_id"))
@@ -123,9 +88,22 @@ def first_and_later(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def has_text() -> Column:
     """Whether a log delivery is usable. A log that is cut off still counts."""
-    return F.col("file_text") != ""
+    return (F.col("file_text") != "") & F.is_valid_utf8("file_text")
+
+
+def checked_logs(log_files: DataFrame) -> DataFrame:
+    """Every log with its race and the ``fault`` that makes it unusable, if any: ``empty`` or ``bad_encoding``."""
+    fault = F.when(has_text(), None).when(F.col("file_text") != "", BAD_ENCODING).otherwise("empty")
+    return log_files.select(race_id(), "file_id", "received_at", "file_name", "file_text", fault.alias("fault"))
+
+
+def faulty_logs(checked: DataFrame) -> DataFrame:
+    """The logs that have a ``fault``, with that as their ``reason`` and with their ``content`` byte for byte."""
+    content = F.col("file_text").cast("binary").alias("content")
+    faulty = checked.filter(F.isnotnull("fault"))
+    return faulty.select(race_id(), "file_id", "received_at", "file_name", F.col("fault").alias("reason"), content)
 
 
 def current_logs(log_files: DataFrame) -> DataFrame:
-    """Each race's latest log that has any text."""
+    """Each race's latest usable log."""
     return latest_per_race(log_files.filter(has_text()).select(race_id(), "file_id", "received_at", "file_text"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.tokens import is_blank
-from pitwall.sources.deliveries import latest_per_race, race_id
+from pitwall.sources.deliveries import BAD_ENCODING, latest_per_race, race_id
 
 DOCUMENT_SCHEMA = """
     utcStartTime STRING, host STRING, eventType STRING, finishedState STRING,
@@ -35,8 +35,8 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 def parse_documents(result_files: DataFrame) -> DataFrame:
     """Parse every delivery, readable or not.
 
-    ``fault`` is null for a readable file, and otherwise ``empty``, ``malformed`` or ``wrong_type``, with
-    the text in ``raw``. The parts of the document become separate columns, so that a shuffle carries only
+    ``fault`` is null for a readable file, and otherwise ``bad_encoding``, ``empty``, ``malformed`` or ``wrong_type``,
+    with the text in ``raw``. The parts of the document become separate columns, so that a shuffle carries only
     those that are used.
     """
     text = F.col("file_text")
@@ -48,7 +48,8 @@ def parse_documents(result_files: DataFrame) -> DataFrame:
     parsed = parsed.select("*", F.explode(F.array(as_text)).alias("spelled"))
     holds_text = spelled.isNull() | F.array_min(F.zip_with(_text_fields(raw), _text_fields(spelled), _is_text))
     fault = (
-        F.when(_is_one_object(text, F.col("items"), F.col("error")) & holds_text, None)
+        F.when(~F.is_valid_utf8(text), BAD_ENCODING)
+        .when(_is_one_object(text, F.col("items"), F.col("error")) & holds_text, None)
         .when(is_blank(text), "empty")
         .when(is_well_formed(text), "wrong_type")
         .otherwise("malformed")
@@ -81,20 +82,26 @@ def parse_documents(result_files: DataFrame) -> DataFrame:
     )
 
 
-def latest_readable(parsed: DataFrame) -> DataFrame:
-    """Each race's latest readable document among parsed deliveries."""
-    return latest_per_race(parsed.filter(F.col("fault").isNull()).drop("file_name", "fault", "raw"))
+def readable(parsed: DataFrame) -> DataFrame:
+    """The documents among parsed deliveries."""
+    return parsed.filter(F.col("fault").isNull()).drop("file_name", "fault", "raw")
 
 
 def current_documents(result_files: DataFrame) -> DataFrame:
     """Each race's latest readable document, one row per race."""
-    return latest_readable(parse_documents(result_files))
+    return latest_per_race(readable(parse_documents(result_files)))
 
 
 def unreadable_files(parsed: DataFrame) -> DataFrame:
-    """The quarantine table: every unreadable delivery with its reason and raw text."""
+    """The quarantine table: every unreadable delivery with its reason and ``raw`` text, or else its ``content``."""
+    is_text = F.col("fault") != BAD_ENCODING
     return parsed.filter(F.col("fault").isNotNull()).select(
-        "race_id", "file_id", "file_name", F.col("fault").alias("reason"), "raw"
+        race_id(),
+        "file_id",
+        "file_name",
+        F.col("fault").alias("reason"),
+        F.when(is_text, F.col("raw")).alias("raw"),
+        F.when(~is_text, F.col("raw").cast("binary")).alias("content"),
     )
 
 

@@ -2,14 +2,22 @@
 
 import re
 from collections.abc import Iterator
-from contextlib import closing
-from datetime import UTC, datetime, timedelta
+from contextlib import AbstractContextManager, closing
 from fnmatch import fnmatchcase
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from pitwall.session import temporary_defaults
+
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+ENTRIES_AT_ONCE = 10_000
+
+# How Hadoop describes an entry of a folder, from its name on. No name holds a slash, so none can imitate another entry.
+DESCRIBED_ENTRY = r"([^/]*); isDirectory=(true|false)(?:; length=(\d+); [^/]*?)?; modification_time=(-?\d+)"
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -54,42 +62,79 @@ def literal_glob(path: str) -> str:
     return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
 
 
-class Overlooked(NamedTuple):
-    """A file with its content, or a folder with none. Spark reads such a folder once it is given by name."""
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Left alone, Spark looks up many paths or folders with a task for each."""
+    return temporary_defaults(spark, {LISTING_TASKS: str(spark.sparkContext.defaultParallelism)})
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of one file."""
+    files, located = _locate(spark, path)
+    with closing(files.open(located)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+class ListedFile(NamedTuple):
+    """What a listing tells of a file without opening it."""
 
     path: str
-    modified: datetime
-    content: bytes | None
+    length: int
+    modified_ms: int
+    in_hidden_folder: bool
 
+    @property
+    def is_readable(self) -> bool:
+        """Whether Spark's file sources give a row for it when they are handed its path."""
+        return self.length > 0 and not _is_hidden(self.path)
 
-def _is_hidden(name: str) -> bool:
+    @property
+    def is_overlooked(self) -> bool:
+        """Whether they pass over it when they search the tree themselves."""
+        return self.in_hidden_folder or not self.is_readable
+
+
+def _is_hidden(path: str) -> bool:
+    name = path.rpartition("/")[2]
     return name.startswith(".") or name.startswith("_") and "=" not in name or name.endswith("._COPYING_")
 
 
-def overlooked_entries(spark: SparkSession, path: str, pattern: str) -> Iterator[Overlooked]:
-    """What Spark's file sources pass over under ``path``: empty files, and names that start with ``.`` or ``_``.
+class _Entry(NamedTuple):
+    path: str
+    is_folder: bool
+    length: int
+    modified_ms: int
+
+
+def _entry(status: JavaObject) -> _Entry:
+    return _Entry(status.getPath().toString(), status.isDirectory(), status.getLen(), status.getModificationTime())
 
-    The tree is walked entry by entry, so its listing is never held.
+
+def list_folder(spark: SparkSession, files: JavaObject, folder: str) -> Iterator[_Entry]:
+    """The entries of one folder.
+
+    Asking the JVM about each takes five calls, so thousands are fetched as one text. A file system that describes its
+    entries in some other way is asked one by one.
     """
-    files, located = _locate(spark, path)
+    java, prefix = spark._jvm.java, f"{folder.rstrip('/')}/"
+    statuses = files.listStatus(spark._jvm.org.apache.hadoop.fs.Path(folder))
+    for start in range(0, len(statuses), ENTRIES_AT_ONCE):
+        page = spark.sparkContext._gateway.new_array(java.lang.Object, min(ENTRIES_AT_ONCE, len(statuses) - start))
+        java.lang.System.arraycopy(statuses, start, page, 0, len(page))
+        found = re.findall(re.escape(f"{{path={prefix}") + DESCRIBED_ENTRY, java.util.Arrays.toString(page))
+        described = (_Entry(prefix + name, kind == "true", int(size or 0), int(at)) for name, kind, size, at in found)
+        yield from described if len(found) == len(page) else map(_entry, page)
+
+
+def list_files(spark: SparkSession, glob: str, pattern: str) -> Iterator[ListedFile]:
+    """Every file under ``glob`` whose name fits ``pattern``, hidden and empty ones too. Each folder is listed once."""
+    files, located = _locate(spark, glob)
 
-    def found(status: JavaObject, content: bytes | None) -> Overlooked:
-        modified = datetime.fromtimestamp(0, UTC) + timedelta(milliseconds=status.getModificationTime())
-        return Overlooked(status.getPath().toString(), modified, content)
-
-    def visit(status: JavaObject, is_root: bool) -> Iterator[Overlooked]:
-        place = status.getPath()
-        name = place.getName()
-        if status.isDirectory():
-            if _is_hidden(name) and not is_root:
-                yield found(status, None)
-            children = files.listStatusIterator(place)
-            while children.hasNext():
-                yield from visit(children.next(), False)
-        elif fnmatchcase(name, pattern) and (_is_hidden(name) or status.getLen() == 0):
-            with closing(files.open(place)) as stream:
-                content = bytes(stream.readAllBytes())
-            yield found(status, content)
+    def visit(entry: _Entry, hidden: bool) -> Iterator[ListedFile]:
+        if entry.is_folder:
+            for child in list_folder(spark, files, entry.path):
+                yield from visit(child, hidden or child.is_folder and _is_hidden(child.path))
+        elif fnmatchcase(entry.path.rpartition("/")[2], pattern):
+            yield ListedFile(entry.path, entry.length, entry.modified_ms, hidden)
 
     for root in files.globStatus(located) or []:
-        yield from visit(root, True)
+        yield from visit(_entry(root), False)

@@ -7,13 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pitwall.jobs.convert import LOGS, RESULTS
 from pitwall.jobs.race_store import RaceStore
-from pitwall.session import materialize, scratch_folder
-from pitwall.sources.deliveries import overlooked_deliveries, stream_deliveries
-from pitwall.sources.folders import existing
+from pitwall.session import scratch_folder
+from pitwall.sources.deliveries import stream_deliveries
+from pitwall.sources.folders import list_files
 from pitwall.sources.tables import stream_table
 from pitwall.streaming.runner import for_each_batch
 
-SWEPT_FILES = "swept_files"
 SWEEP_SECONDS = 300
 
 
@@ -32,21 +31,16 @@ def watch_folder(inbox: str, store: RaceStore, every: str | None = None, sweep_s
     running = start_conversion(stream_deliveries(store.spark, inbox, store.kind.pattern), store, every)
     try:
         while not running.awaitTermination(sweep_seconds):
-            _sweep(inbox, store)
+            sweep(inbox, store)
     finally:
         running.stop()
-    _sweep(inbox, store)
-
-
-def _sweep(inbox: str, store: RaceStore) -> None:
-    overlooked = overlooked_deliveries(store.spark, inbox, store.kind.pattern)
-    if overlooked is None:
-        return
-    swept = store.spark.read.schema("file_id BIGINT").parquet(*existing(store.spark, store.root, [SWEPT_FILES]))
-    fresh = materialize(overlooked.join(swept, "file_id", "left_anti"), "unswept-files")
-    if not fresh.isEmpty():
-        store.apply(fresh, f"sweep-{uuid.uuid4().hex}")
-        fresh.select("file_id").write.parquet(f"{store.root}/{SWEPT_FILES}", mode="append")
+    sweep(inbox, store)
+
+
+def sweep(inbox: str, store: RaceStore) -> None:
+    """Merge the empty and hidden files that are not yet in the store's inventory."""
+    overlooked = (file for file in list_files(store.spark, inbox, store.kind.pattern) if file.is_overlooked)
+    store.take_in(overlooked, f"sweep-{uuid.uuid4().hex}")
 
 
 def stream_convert_results(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,35 +1,88 @@
-"""Finding the files of a folder that Spark's readers pass over."""
+"""Listing a folder once, and reading only the files that are new. All files are made up for the tests."""
+
+import os
+from collections import Counter
 
 import pytest
 
-from pitwall.sources import deliveries
-from pitwall.sources.deliveries import RESULT_FILES, overlooked_deliveries, read_deliveries
-from pitwall.sources.folders import tree_size
+from pitwall.jobs.convert import RESULTS
+from pitwall.jobs.race_store import RaceStore
+from pitwall.sources import folders, inventory
+from pitwall.sources.deliveries import RESULT_FILES
+from pitwall.sources.folders import list_files, tree_size
+from pitwall.sources.inventory import read_deliveries
+from pitwall.streaming.files import sweep
 from tests.support import values
+from tests.test_jobs import put, run
 
 ORDINARY = {"a.json": "{}", "notes.txt": "hello", "june/b.json": "{}"}
+OVERLOOKED = {"june/c.json": "", "june/.d.json": "{ }", "_late/e.json": "{  }"}
 
 
 def inbox(folder, files):
-    for name, text in files.items():
-        (folder / name).parent.mkdir(exist_ok=True)
-        (folder / name).write_text(text)
-    return str(folder)
+    return str(put(folder, files))
+
+
+@pytest.mark.parametrize("described", [True, False])
+def test_a_listing_tells_of_every_file_whatever_its_name(spark, tmp_path, monkeypatch, described):
+    monkeypatch.setattr(folders, "ENTRIES_AT_ONCE", 2)
+    if described:
+        monkeypatch.setattr(folders, "_entry", lambda _, root=(f"file:{tmp_path}", True, 0, 0): folders._Entry(*root))
+    else:
+        monkeypatch.setattr(folders, "DESCRIBED_ENTRY", "some other way")
+    odd = {"x; isDirectory=true; modification_time=1}, {path=.json": "1", "a+b 5%20 [ü]/line\nbreak.json": "22"}
+    path = inbox(tmp_path, ORDINARY | OVERLOOKED | odd)
+    os.utime(tmp_path / "a.json", (0, 1234.5))
+    listed = {file.path.removeprefix(f"file:{path}/"): file for file in list_files(spark, path, RESULT_FILES)}
+    expected = {name: len(text) for name, text in (ORDINARY | OVERLOOKED | odd).items() if name != "notes.txt"}
+    assert {name: file.length for name, file in listed.items()} == expected
+    assert {name for name, file in listed.items() if file.is_overlooked} == OVERLOOKED.keys()
+    assert listed["a.json"].modified_ms == 1_234_500
+
+
+def test_each_folder_is_listed_once_and_each_file_is_read_once(spark, tmp_path, monkeypatch):
+    def watched(*arguments, list_folder=folders.list_folder):
+        listings[arguments[-1]] += 1
+        return list_folder(*arguments)
+
+    listings, files = Counter(), ORDINARY | OVERLOOKED
+    monkeypatch.setattr(folders, "list_folder", watched)
+    monkeypatch.setattr(inventory, "FILES_AT_ONCE", 2)
+    found = read_deliveries(spark, inbox(tmp_path, files), RESULT_FILES)
+    put(tmp_path, dict.fromkeys([*files, "later.json"], "changed"))
+    expected = sorted((name.rpartition("/")[2], text) for name, text in files.items() if name != "notes.txt")
+    assert values(found, "file_name", "file_text") == expected
+    assert list(listings.values()) == [1, 1, 1]
 
 
-def test_a_folder_of_ordinary_files_is_not_walked(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(deliveries, "overlooked_entries", lambda *_: pytest.fail("The folder was walked."))
-    assert values(read_deliveries(spark, inbox(tmp_path, ORDINARY), RESULT_FILES), "file_name") == ["a.json", "b.json"]
+def test_a_second_sweep_reads_and_stages_nothing(spark, tmp_path, monkeypatch):
+    path, store = inbox(tmp_path / "in", ORDINARY | OVERLOOKED), RaceStore(spark, RESULTS, str(tmp_path / "store"))
+    sweep(path, store)
+    assert values(store.inventory(), "file_name") == [".d.json", "c.json", "e.json"]
+    before = set(tmp_path.rglob("*"))
+    for step in ["read_bytes", "scratch_folder"]:
+        monkeypatch.setattr(inventory, step, lambda *_: pytest.fail("A known file was fetched."))
+    sweep(path, store)
+    assert set(tmp_path.rglob("*")) == before
 
 
-@pytest.mark.parametrize(("name", "text"), [("june/c.json", ""), ("june/.c.json", "{}"), ("_late/c.json", "{}")])
-def test_a_single_overlooked_file_is_found(spark, tmp_path, name, text):
-    found = overlooked_deliveries(spark, inbox(tmp_path, ORDINARY | {name: text}), RESULT_FILES)
-    assert values(found, "file_name", "file_text") == [(name.partition("/")[2], text)]
+def test_updating_from_a_growing_archive_takes_in_only_what_is_new(spark, tmp_path):
+    path, store = inbox(tmp_path / "in", ORDINARY), RaceStore(spark, RESULTS, str(tmp_path / "store"))
+    os.utime(tmp_path / "in" / "a.json", (0, 1000))
+    run("update", "results", path, store.root, "1")
+    inbox(tmp_path / "in", {"a.json": '{"host": "corrected"}', "new.json": "{}"})
+    for _ in ["first try", "retry"]:
+        run("update", "results", path, store.root, "2")
+    assert values(store.read("event_summary"), "race_id", "host", "batch") == [
+        ("a", "corrected", "run-2"),
+        ("b", None, "run-1"),
+        ("new", None, "run-2"),
+    ]
+    assert values(store.inventory(), "batch") == ["run-1", "run-1", "run-2", "run-2"]
 
 
-def test_a_glob_without_a_match_overlooks_nothing(spark, tmp_path):
-    assert overlooked_deliveries(spark, f"{tmp_path}/night-*", RESULT_FILES) is None
+def test_a_glob_without_a_match_has_no_files(spark, tmp_path):
+    assert list(list_files(spark, f"{tmp_path}/night-*", RESULT_FILES)) == []
 
 
 def test_the_size_of_a_tree_includes_hidden_and_empty_files(spark, tmp_path):

@@ -122,7 +122,7 @@ def test_converting_a_folder_of_logs(spark, tmp_path):
     assert csv_rows(out / "lap_details", "lap", "driver_id") == [tuple(key) for key in ["10", "11", "12", "20", "21"]]
     assert csv_rows(out / "tire_compounds", "name") == [("Soft",), ("Hard",)]
     rejects = spark.read.parquet(f"{out}/rejects")
-    assert values(rejects, "line_no", "reason") == [(23, "bad_number"), (26, "unfinished_lap")]
+    assert values(rejects, "line_no", "reason") == [(23, "bad_number"), (26, "unfinished_lap"), (None, "bad_encoding")]
 
 
 def test_combining_both_files(spark, tmp_path):

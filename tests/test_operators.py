@@ -68,7 +68,8 @@ def test_ranks(rows, table):
 def test_balanced_ranks_fold_copies_and_are_exact_whatever_stands_in(spark, rows, table, slice_rows):
     session, ranks = spark.newSession(), ["id", "rank", "dense_rank", "lowest", "next_lower"]
     session.conf.set(ordered.SLICE_ROWS, slice_rows)
-    twice, expected = session.createDataFrame(rows * 2, table.schema), values(ordered.with_ranks(table, ["g"], "v"), *ranks)
+    twice = session.createDataFrame(rows * 2, table.schema)
+    expected = values(ordered.with_ranks(table, ["g"], "v"), *ranks)
     for stand_in in [None, twice.selectExpr("1 - g AS g", "v + id AS v")]:
         assert values(ordered.with_balanced_ranks(twice, ["g"], "v", stand_in), *ranks) == expected
 
@@ -87,8 +88,8 @@ def test_slices_keep_their_size_when_a_session_gets_a_hundred_times_denser(spark
 
 def test_ordinals_from_bitmaps(spark):
     dice = random.Random(4)
-    numbers = [*range(-20, 20), *range(32_750, 32_790), *dice.sample(range(100_000), 300), -(2**62), 2**62]
-    rows = [(g, n, dice.randrange(60), dice.random() < 0.3) for g in [0, 1] for n in set(numbers) if dice.random() < 0.8]
+    numbers = {*range(-20, 20), *range(32_750, 32_790), *dice.sample(range(100_000), 300), -(2**62), 2**62}
+    rows = [(g, n, dice.randrange(60), dice.random() < 0.3) for g in [0, 1] for n in numbers if dice.random() < 0.8]
     expected = {(g, owner): None for g, _, owner, _ in rows}
     for group in [0, 1]:
         in_order = sorted(row for row in rows if row[0] == group)
