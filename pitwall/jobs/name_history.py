@@ -11,9 +11,9 @@ from pitwall.operators.joins import join_summary
 from pitwall.operators.ordered import max_before, min_after, sum_after, sum_before, with_running
 from pitwall.session import cached, materialize, scratch_folder
 from pitwall.sources.batches import ChangeTable
-from pitwall.sources.buckets import BucketUpdate, buckets_of, race_bucket, remember
+from pitwall.sources.buckets import BucketUpdate, buckets_of, remember
 from pitwall.sources.folders import matching_names
-from pitwall.sources.lookups import Footprint, is_among
+from pitwall.sources.lookups import is_among, near_races
 from pitwall.sources.tables import DRIVE, read_tables
 
 IDENTITY = ["driver_name", "clan", "flag"]
@@ -82,8 +82,7 @@ class NameHistory:
 
     def merge(self, races: DataFrame, entrants: DataFrame, batch: int) -> None:
         """Add the sightings of ``races`` and rebuild the accounts seen in them. ``batch`` rises from run to run."""
-        path, footprint = f"{self.root}/sightings", Footprint.of(races.select("race_id", race_bucket()))
-        sightings = find_sightings(races, footprint.narrow(entrants))
+        path, sightings = f"{self.root}/sightings", find_sightings(races, near_races(entrants, races))
         news = materialize(sightings.withColumn("bucket", _week("seen_at")), "sightings")
         weeks = buckets_of(news)
         first_week = min(weeks, default=str(date.max))

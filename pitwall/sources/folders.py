@@ -1,6 +1,7 @@
 """Looking at folders through Hadoop's file systems, which reach every store that Spark reads."""
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, closing
 from fnmatch import fnmatchcase
@@ -15,6 +16,9 @@ LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 ENTRIES_AT_ONCE = 10_000
 
+# Listing a folder is cheaper than asking for more of its entries than this.
+MAX_PROBES = 64
+
 # How Hadoop describes an entry of a folder, from its name on. No name holds a slash, so none can imitate another entry.
 DESCRIBED_ENTRY = r"([^/]*); isDirectory=(true|false)(?:; length=(\d+); [^/]*?)?; modification_time=(-?\d+)"
 
@@ -25,10 +29,19 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 
 
 def existing(spark: SparkSession, folder: str, names: list[str]) -> list[str]:
-    """The paths of those ``names`` that exist in ``folder``, which is not listed."""
+    """The paths of those ``names`` that exist under ``folder``. A folder is listed only if many lie in it."""
     files, _ = _locate(spark, folder)
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-    return [path for name in names if files.exists(hadoop_path(path := f"{folder}/{name}"))]
+    hadoop_path, by_parent, found = spark._jvm.org.apache.hadoop.fs.Path, defaultdict(list), []
+    for name in names:
+        parent, _, child = f"{folder}/{name}".rpartition("/")
+        by_parent[parent].append(child)
+    for parent, children in by_parent.items():
+        if len(children) <= MAX_PROBES:
+            found += [path for child in children if files.exists(hadoop_path(path := f"{parent}/{child}"))]
+        elif files.exists(place := files.makeQualified(hadoop_path(parent))):
+            present = {entry.path.rpartition("/")[2] for entry in list_folder(spark, files, place.toString())}
+            found += [f"{parent}/{child}" for child in children if child in present]
+    return found
 
 
 def matching_names(spark: SparkSession, glob: str) -> list[str]:

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.sources.buckets import RACE_BITS
+from pitwall.sources.buckets import RACE_BITS, race_bucket
 from pitwall.sources.tables import DRIVE
 
 LOOKUP_TABLES = ["races", "race_entrants", "race_compounds"]
@@ -31,12 +31,12 @@ ROWS_PER_PAGE = 1000
 
 
 class Span(NamedTuple):
-    """The lowest and the highest race and driver of some rows."""
+    """The lowest and the highest race, and perhaps driver, of some rows."""
 
     first_race: int
     last_race: int
-    first_driver: int | None
-    last_driver: int | None
+    first_driver: int | None = None
+    last_driver: int | None = None
 
     def condition(self, with_drivers: bool) -> str:
         """The span as SQL."""
@@ -55,16 +55,26 @@ class Footprint:
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Footprint":
-        """Measure rows with a ``bucket``, a ``race_id`` and perhaps a ``driver_index``, in one pass."""
-        driver = F.col("driver_index") if "driver_index" in rows.columns else F.lit(None).cast("long")
-        ends = (end(key) for key in [F.col("race_id"), driver] for end in [F.min, F.max])
-        found = sorted(rows.groupBy("bucket").agg(*ends).collect())
+        """Measure rows of drives that have a ``bucket``, in one pass."""
+        found = sorted(rows.groupBy("bucket").agg(*(end(key) for key in DRIVE for end in [F.min, F.max])).collect())
         return cls([bucket for bucket, *_ in found], bridged([Span(*span) for _, *span in found], MAX_RANGES))
 
     def narrow(self, lookup: DataFrame) -> DataFrame:
         """The rows of a table of races, or of drives, that lie within the spans."""
-        conditions = dict.fromkeys(span.condition("driver_index" in lookup.columns) for span in self.spans)
-        return lookup.filter(" OR ".join(conditions) or "false")
+        return _within(lookup, self.spans)
+
+
+def near_races(lookup: DataFrame, rows: DataFrame) -> DataFrame:
+    """The part of ``lookup`` around the races of ``rows``. A backfill of over ``MAX_VALUES`` buckets gets all of it."""
+    found = rows.groupBy(race_bucket()).agg(F.min("race_id"), F.max("race_id")).limit(MAX_VALUES + 1).collect()
+    if len(found) > MAX_VALUES:
+        return lookup
+    return _within(lookup, bridged([Span(first, last) for _, first, last in found], MAX_RANGES))
+
+
+def _within(lookup: DataFrame, spans: Sequence[Span]) -> DataFrame:
+    conditions = dict.fromkeys(span.condition("driver_index" in lookup.columns) for span in spans)
+    return lookup.filter(" OR ".join(conditions) or "false")
 
 
 def bridged(spans: Sequence[Span], limit: int) -> list[Span]:

@@ -10,7 +10,7 @@ from pitwall.operators.spans import line_crossings, timed
 from pitwall.session import cached, scratch_folder
 from pitwall.sources.batches import ChangeTable, read_batches, write_batch
 from pitwall.sources.buckets import drive_bucket, merge_into, race_bucket, read_buckets, remember
-from pitwall.sources.lookups import Footprint
+from pitwall.sources.lookups import Footprint, near_races
 from pitwall.sources.tables import DRIVE, read_table, read_tables, stream_table
 from pitwall.streaming.runner import for_each_batch
 
@@ -110,8 +110,7 @@ def start_running_order(
     """Rewrite the timing board of every competitive race that a batch has news of. The board is the state."""
 
     def update_boards(rows: DataFrame, batch: int) -> None:
-        own_races = Footprint.of(rows.select("race_id", race_bucket())).narrow(races)
-        with cached(in_competition(_furthest(rows), own_races)) as news:
+        with cached(in_competition(_furthest(rows), near_races(races, rows))) as news:
             merge_into(news, batch, f"{output_dir}/{RUNNING_ORDER}", lambda progress: _board(_furthest(progress)))
 
     return for_each_batch(timed(checkpoints), update_boards, output_dir, RUNNING_ORDER, every)

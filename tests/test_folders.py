@@ -9,7 +9,7 @@ from pitwall.jobs.convert import RESULTS
 from pitwall.jobs.race_store import RaceStore
 from pitwall.sources import folders, inventory
 from pitwall.sources.deliveries import RESULT_FILES
-from pitwall.sources.folders import list_files, tree_size
+from pitwall.sources.folders import existing, list_files, tree_size
 from pitwall.sources.inventory import read_deliveries
 from pitwall.streaming.files import sweep
 from tests.support import values
@@ -81,6 +81,13 @@ def test_updating_from_a_growing_archive_takes_in_only_what_is_new(spark, tmp_pa
     assert values(store.inventory(), "batch") == ["run-1", "run-1", "run-2", "run-2"]
 
 
+@pytest.mark.parametrize("max_probes", [0, 64])
+def test_probing_and_listing_find_the_same_paths(spark, tmp_path, monkeypatch, max_probes):
+    monkeypatch.setattr(folders, "MAX_PROBES", max_probes)
+    found = existing(spark, inbox(tmp_path, ORDINARY), ["june", "july", "june/a.json", "june/b.json", "july/b.json"])
+    assert found == [f"{tmp_path}/june", f"{tmp_path}/june/b.json"]
+
+
 def test_a_glob_without_a_match_has_no_files(spark, tmp_path):
     assert list(list_files(spark, f"{tmp_path}/night-*", RESULT_FILES)) == []
 

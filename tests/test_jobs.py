@@ -238,4 +238,5 @@ def test_name_history_is_the_same_however_it_was_merged(spark, folders, tmp_path
     history = NameHistory(spark, str(tmp_path))
     for batch, part in [(0, "race_id < 30"), (1, "race_id >= 30"), (1, "race_id >= 30"), (2, "race_id = 40")]:
         history.merge(races.filter(part), entrants, batch)
+        history.compact()
     assert_same_rows(history.read().toArrow(), stated_result(folders["messy"], "player_name_history"))

@@ -19,7 +19,7 @@ from pitwall.session import run_together
 from pitwall.sources import lookups
 from pitwall.sources.batches import ChangeTable
 from pitwall.sources.buckets import DRIVER_BITS, RACE_BITS, BucketUpdate, drive_bucket, read_buckets, remember
-from pitwall.sources.lookups import LOOKUP_TABLES, Footprint, Span, bridged, is_among
+from pitwall.sources.lookups import LOOKUP_TABLES, Footprint, Span, bridged, is_among, near_races
 from pitwall.sources.tables import SCHEMAS, read_table
 from tests.event_log import labelled, run_logged
 from tests.support import NOON, arrow_table, values, write_tables
@@ -142,6 +142,8 @@ def test_the_narrowest_gaps_are_bridged():
 def test_too_many_keys_give_a_filter_that_passes_everything(spark, monkeypatch):
     monkeypatch.setattr(lookups, "MAX_VALUES", 3)
     assert [spark.range(9).filter(is_among(spark.range(keys))).count() for keys in [0, 3, 4]] == [0, 3, 9]
+    races = spark.range(0, 9000, 1000).toDF("race_id")
+    assert [near_races(races, races.filter(f"race_id < {end}")).count() for end in [0, 3000, 4000]] == [0, 3, 9]
 
 
 def test_a_bucket_keeps_two_folders_however_many_batches_touch_it(spark, tmp_path):
