@@ -159,7 +159,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
         | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words),
         "outlier": F.array_compact(F.array(*outliers)),
     }
-    judged = join_groups(measured, norms, GROUP).withColumns(verdicts).drop("norms")
+    judged = join_groups(measured, norms, GROUP, "left").withColumns(verdicts).drop("norms")
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("outlier") == 0))
 
 
