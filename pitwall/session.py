@@ -130,9 +130,11 @@ def materialize_bucketed(rows: DataFrame, label: str, key: str) -> DataFrame:
     """
     spark, name = rows.sparkSession, f"pitwall_{uuid.uuid4().hex}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows.write.bucketBy(buckets, key).saveAsTable(name, format="parquet", path=scratch_folder(spark, label))
+    # Renamed on the way back, the key is not qualified by its table, so a union sees that two such tables are alike.
+    writer = rows.withColumnRenamed(key, name).write.bucketBy(buckets, name)
+    writer.saveAsTable(name, format="parquet", path=scratch_folder(spark, label))
     try:
-        return spark.table(name)
+        return spark.table(name).withColumnRenamed(name, key)
     finally:
         spark.sql(f"DROP TABLE {name}")
 
