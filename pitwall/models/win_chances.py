@@ -14,7 +14,6 @@ from pitwall.functions.car import PIT_IN, health_percentage
 from pitwall.functions.clock import seconds
 from pitwall.models.learning import TEST_FROM, clamp, predict_probability, ramps
 from pitwall.models.race_forecasts import entries_with_form
-from pitwall.operators.joins import join_summary
 from pitwall.operators.races import competitive
 from pitwall.operators.spans import distinct_passes
 from pitwall.plans.strategy.laps import with_compound
