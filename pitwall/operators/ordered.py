@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.clock import as_column
 from pitwall.operators.joins import join_summary
-from pitwall.session import cached, materialize_with_totals
+from pitwall.session import cached, materialize, materialize_with_totals
 
 # A slice spans about a million integer values: 105 seconds of ticks, or 300,000 slices a year.
 SLICE_BITS = 20
@@ -98,6 +98,15 @@ def with_running(
     return local.join(carried, keys).withColumns(merged).select(*rows.columns, *measures)
 
 
+def with_positions(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add each row's ``position`` in its group, from 0. ``order`` identifies it there, and may be of any type or null.
+
+    The slices are Spark's own ranges. They come from a sample, and are stored so that all steps see the same ones.
+    """
+    ranged = materialize(rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()), "ranges")
+    return with_running(ranged, group, order, F.col("_range"), position=sum_before(F.lit(1))).drop("_range")
+
+
 def _sliced(rows: DataFrame, slice_by: Column) -> DataFrame:
     # A nullable key would get a null check on one side of the join only, and the sides would share no shuffle.
     return rows.withColumn(SLICE, F.coalesce(slice_by, F.lit(0)))

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from pitwall.functions.clock import utc_date
 from pitwall.sources.folders import existing
+from pitwall.sources.pages import pages
 
 # Neighbouring races, and neighbouring visits to a session that never closes, are live together and then fall quiet.
 RACE_BITS = 8
@@ -36,7 +37,7 @@ def day_bucket(timestamp: Column | str) -> Column:
 
 
 def buckets_of(rows: DataFrame) -> list[str]:
-    """The buckets that a batch touches."""
+    """The buckets of rows that are known to have few, such as one page or a range of weeks."""
     return sorted(name for (name,) in rows.select("bucket").distinct().collect())
 
 
@@ -46,7 +47,7 @@ def read_partitions(spark: SparkSession, path: str, folders: Sequence[str], sche
 
 
 class BucketUpdate:
-    """What one batch does to some buckets of the table at ``path``. Batch numbers must rise."""
+    """What one batch does to a page of buckets of the table at ``path``. Batch numbers must rise."""
 
     def __init__(self, spark: SparkSession, path: str, batch: int, buckets: list[str]):
         # A batch without rows still writes a marker, so that the table has a schema.
@@ -81,24 +82,22 @@ class BucketUpdate:
         return rows.filter(~F.col("marker")).select(*schema.names)
 
 
-def merge_into(
-    news: DataFrame, batch: int, path: str, merge: Callable[[DataFrame], DataFrame], buckets: list[str] | None = None
-) -> DataFrame:
-    """Replace the buckets of ``news`` by what ``merge`` makes of their old and new rows together, and return that.
-
-    A caller that knows the ``buckets`` already saves a pass over ``news``.
-    """
-    update = BucketUpdate(news.sparkSession, path, batch, buckets_of(news) if buckets is None else buckets)
-    return update.replace(merge(news.union(update.stored(news.schema))))
+def merge_into(news: DataFrame, batch: int, path: str, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace the buckets of ``news``, however many, by what ``merge`` makes of their old and new rows together."""
+    for rows, partitions in pages(news, ["bucket"]):
+        update = BucketUpdate(news.sparkSession, path, batch, sorted(name for (name,) in partitions))
+        update.replace(merge(rows.union(update.stored(rows.schema))))
 
 
 def remember(rows: DataFrame, batch: int, path: str, buckets: list[str] | None = None) -> DataFrame:
-    """Store each distinct row once. Returns all rows of the touched buckets, each known ``since`` some batch."""
+    """Store each distinct row of a page once. Returns all rows of its buckets, each known ``since`` some batch.
 
-    def once(copies: DataFrame) -> DataFrame:
-        return copies.groupBy(*rows.columns).agg(F.min("since").alias("since"))
-
-    return merge_into(rows.withColumn("since", F.lit(batch).cast("long")), batch, path, once, buckets)
+    A caller that knows the ``buckets`` already saves a pass over the rows.
+    """
+    news = rows.withColumn("since", F.lit(batch).cast("long"))
+    update = BucketUpdate(rows.sparkSession, path, batch, buckets_of(rows) if buckets is None else buckets)
+    copies = news.union(update.stored(news.schema))
+    return update.replace(copies.groupBy(*rows.columns).agg(F.min("since").alias("since")))
 
 
 def read_buckets(spark: SparkSession, path: str) -> DataFrame:

@@ -6,7 +6,7 @@ lie outside them are never read. That pays for tables that are stored roughly in
 when they grow by appending; :func:`store_in_race_order` arranges any other. No result depends on the order.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.sources.buckets import RACE_BITS, race_bucket
+from pitwall.sources.pages import pages
 from pitwall.sources.tables import DRIVE
 
 LOOKUP_TABLES = ["races", "race_entrants", "race_compounds"]
@@ -48,22 +49,24 @@ class Span(NamedTuple):
 
 @dataclass(frozen=True)
 class Footprint:
-    """Where the rows of a batch lie: the ``buckets`` that they touch, and at most ``MAX_RANGES`` ``spans`` of keys."""
+    """The ``rows`` of one page of a batch, the ``buckets`` that they touch, and at most ``MAX_RANGES`` ``spans``."""
 
+    rows: DataFrame
     buckets: list[str]
     spans: list[Span]
 
-    @classmethod
-    def of(cls, rows: DataFrame) -> "Footprint":
-        """Measure rows of drives that have a ``bucket``, in one pass."""
-        found = sorted(rows.groupBy("bucket").agg(*(end(key) for key in DRIVE for end in [F.min, F.max])).collect())
-        return cls([bucket for bucket, *_ in found], bridged([Span(*span) for _, *span in found], MAX_RANGES))
-
     def narrow(self, lookup: DataFrame) -> DataFrame:
         """The rows of a table of races, or of drives, that lie within the spans."""
         return _within(lookup, self.spans)
 
 
+def footprints(rows: DataFrame) -> Iterator[Footprint]:
+    """Rows of drives that have a ``bucket``, page by page. A live batch is one page, measured in one pass."""
+    for own, partitions in pages(rows, ["bucket"], *(end(key) for key in DRIVE for end in [F.min, F.max])):
+        found = sorted(partitions)
+        yield Footprint(own, [name for name, *_ in found], bridged([Span(*span) for _, *span in found], MAX_RANGES))
+
+
 def near_races(lookup: DataFrame, rows: DataFrame) -> DataFrame:
     """The part of ``lookup`` around the races of ``rows``. A backfill of over ``MAX_VALUES`` buckets gets all of it."""
     found = rows.groupBy(race_bucket()).agg(F.min("race_id"), F.max("race_id")).limit(MAX_VALUES + 1).collect()

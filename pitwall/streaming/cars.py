@@ -12,7 +12,7 @@ from pitwall.operators.lap_assembly import assemble_laps
 from pitwall.plans.strategy.laps import as_events, with_car_condition
 from pitwall.session import scratch_folder
 from pitwall.sources.buckets import BucketUpdate, drive_bucket, read_buckets, remember
-from pitwall.sources.lookups import Footprint
+from pitwall.sources.lookups import Footprint, footprints
 from pitwall.sources.tables import DRIVE, read_tables, stream_table
 from pitwall.streaming.runner import for_each_batch
 
@@ -50,13 +50,13 @@ def _keep_derived(
     path = f"{output_dir}/{table}"
 
     def derive_again(rows: DataFrame, batch: int) -> None:
-        footprint = Footprint.of(rows)
-        known = remember(rows, batch, f"{path}_events", footprint.buckets)
-        changed = known.filter(F.col("since") == batch).select(*DRIVE).distinct()
-        derived = derive(known.join(changed, DRIVE, "left_semi"), footprint)
-        update = BucketUpdate(rows.sparkSession, path, batch, footprint.buckets)
-        unchanged = update.stored(derived.schema).join(changed, DRIVE, "left_anti")
-        update.replace(derived.unionByName(unchanged).select("*", drive_bucket()))
+        for page in footprints(rows):
+            known = remember(page.rows, batch, f"{path}_events", page.buckets)
+            changed = known.filter(F.col("since") == batch).select(*DRIVE).distinct()
+            derived = derive(known.join(changed, DRIVE, "left_semi"), page)
+            update = BucketUpdate(rows.sparkSession, path, batch, page.buckets)
+            unchanged = update.stored(derived.schema).join(changed, DRIVE, "left_anti")
+            update.replace(derived.unionByName(unchanged).select("*", drive_bucket()))
 
     return for_each_batch(events.select("*", drive_bucket()), derive_again, output_dir, table, every)
 

@@ -8,7 +8,8 @@ from pitwall.functions.car import PIT_IN
 from pitwall.functions.clock import SECONDS_PER_HOUR, epoch_hour, instant, later_by_over
 from pitwall.session import cached, scratch_folder
 from pitwall.sources.buckets import day_bucket, drive_bucket, merge_into, read_buckets, remember
-from pitwall.sources.lookups import Footprint
+from pitwall.sources.lookups import Footprint, footprints
+from pitwall.sources.pages import gathered
 from pitwall.sources.tables import DRIVE, read_table, stream_table
 from pitwall.streaming.runner import for_each_batch
 
@@ -34,11 +35,11 @@ def start_host_load(
     happened_at = instant("utc_start_time", "event_ticks")
     window_start = F.window(happened_at, LOAD_WINDOW, LOAD_SLIDE)["start"]
 
-    def count(events: DataFrame, batch: int) -> None:
-        footprint, is_new = Footprint.of(events), F.col("since") == batch
+    def load_of(page: Footprint, batch: int) -> DataFrame:
+        is_new = F.col("since") == batch
         gains = (
-            remember(events, batch, f"{path}_events", footprint.buckets)
-            .join(footprint.narrow(hosted), "race_id")
+            remember(page.rows, batch, f"{path}_events", page.buckets)
+            .join(page.narrow(hosted), "race_id")
             .withColumn("window_start", window_start)
             .groupBy("host", "window_start", *DRIVE)
             .agg(
@@ -48,7 +49,10 @@ def start_host_load(
                 F.count_if(is_new & later_by_over("sent_at", happened_at, LATE_AFTER_SECONDS)).alias("late_events"),
             )
         )
-        with cached(_total_load(gains.filter("event_count > 0"))) as news:
+        return _total_load(gains.filter("event_count > 0"))
+
+    def count(events: DataFrame, batch: int) -> None:
+        with cached(gathered(load_of(page, batch) for page in footprints(events))) as news:
             merge_into(news, batch, path, _total_load)
 
     events = car_events.select(drive_bucket(), *DRIVE, "line_no", "event_type", "event_ticks", "sent_at")

@@ -13,6 +13,7 @@ from pitwall.functions.clock import utc_date
 from pitwall.session import scratch_folder
 from pitwall.sources.buckets import drive_bucket, read_partitions
 from pitwall.sources.folders import existing
+from pitwall.sources.pages import pages
 from pitwall.sources.tables import DRIVE, SCHEMAS, stream_table
 from pitwall.streaming.runner import for_each_batch
 
@@ -37,11 +38,12 @@ def start_landing(checkpoints: DataFrame, output_dir: str, every: str | None = N
 
 def _append_unseen(arrived: DataFrame, batch: int, path: str) -> None:
     spark, place = arrived.sparkSession, ["sent_day", "bucket"]
-    touched = [f"sent_day={day}/bucket={bucket}" for day, bucket in arrived.select(*place).distinct().collect()]
-    known = read_partitions(spark, path, existing(spark, path, touched), LANDED_SCHEMA).filter(F.col("batch") < batch)
-    unseen = arrived.distinct().join(known, PASS, "left_anti")
-    fresh = unseen.hint("rebalance", *place).withColumn("batch", F.lit(batch))
-    fresh.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", [*place, "batch"])
+    for rows, partitions in pages(arrived, place):
+        touched = existing(spark, path, [f"sent_day={day}/bucket={bucket}" for day, bucket in partitions])
+        known = read_partitions(spark, path, touched, LANDED_SCHEMA).filter(F.col("batch") < batch)
+        unseen = rows.distinct().join(known, PASS, "left_anti")
+        fresh = unseen.hint("rebalance", *place).withColumn("batch", F.lit(batch))
+        fresh.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", [*place, "batch"])
 
 
 def read_landing_report(spark: SparkSession, output_dir: str) -> DataFrame:

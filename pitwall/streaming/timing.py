@@ -10,7 +10,8 @@ from pitwall.operators.spans import line_crossings, timed
 from pitwall.session import cached, scratch_folder
 from pitwall.sources.batches import ChangeTable, read_batches, write_batch
 from pitwall.sources.buckets import drive_bucket, merge_into, race_bucket, read_buckets, remember
-from pitwall.sources.lookups import Footprint, near_races
+from pitwall.sources.lookups import Footprint, footprints, near_races
+from pitwall.sources.pages import gathered
 from pitwall.sources.tables import DRIVE, read_table, read_tables, stream_table
 from pitwall.streaming.runner import for_each_batch
 
@@ -29,9 +30,9 @@ def _crossings(checkpoints: DataFrame) -> DataFrame:
     return line_crossings(checkpoints).select(drive_bucket(), *DRIVE, "lap", "cp_ticks", "lap_c_flag", "sent_at")
 
 
-def _completed_laps(crossings: DataFrame, batch: int, table_path: str, buckets: list[str] | None = None) -> DataFrame:
-    """Remember a batch of crossings beside a table, and return the laps whose second crossing is new in it."""
-    known = remember(crossings, batch, f"{table_path}_crossings", buckets)
+def _completed_laps(crossings: Footprint, batch: int, table_path: str) -> DataFrame:
+    """Remember a page of crossings beside a table, and return the laps whose second crossing is new in it."""
+    known = remember(crossings.rows, batch, f"{table_path}_crossings", crossings.buckets)
     following = F.lead(F.struct("lap", "cp_ticks", "sent_at", "since")).over(Window.partitionBy(*DRIVE).orderBy("lap"))
     ticks = F.col("end.cp_ticks") - F.col("cp_ticks")
     return (
@@ -52,7 +53,7 @@ def start_lap_times(checkpoints: DataFrame, output_dir: str, every: str | None =
     path = f"{output_dir}/{LAP_TIMES}"
 
     def publish(crossings: DataFrame, batch: int) -> None:
-        write_batch(_completed_laps(crossings, batch, path), batch, path)
+        write_batch(gathered(_completed_laps(page, batch, path) for page in footprints(crossings)), batch, path)
 
     return for_each_batch(_crossings(checkpoints), publish, output_dir, LAP_TIMES, every)
 
@@ -77,11 +78,13 @@ def start_personal_bests(
     """
     bests = _personal_bests(checkpoints.sparkSession, output_dir)
 
+    def bests_of(page: Footprint, batch: int) -> DataFrame:
+        clean = _completed_laps(page, batch, bests.path).filter(F.col("c_flag") == 0)
+        candidates = with_track(with_player(clean, page.narrow(entrants)), page.narrow(races))
+        return _best_laps(candidates.withColumns({"best_lap": F.col("lap_time"), "clean_laps": F.lit(1)}))
+
     def update_bests(crossings: DataFrame, batch: int) -> None:
-        footprint = Footprint.of(crossings)
-        clean = _completed_laps(crossings, batch, bests.path, footprint.buckets).filter(F.col("c_flag") == 0)
-        candidates = with_track(with_player(clean, footprint.narrow(entrants)), footprint.narrow(races))
-        bests.append(_best_laps(candidates.withColumns({"best_lap": F.col("lap_time"), "clean_laps": F.lit(1)})), batch)
+        bests.append(gathered(bests_of(page, batch) for page in footprints(crossings)), batch)
         if batch % compact_every == 0:
             bests.compact()
 

@@ -19,7 +19,7 @@ from pitwall.session import run_together
 from pitwall.sources import lookups
 from pitwall.sources.batches import ChangeTable
 from pitwall.sources.buckets import DRIVER_BITS, RACE_BITS, BucketUpdate, drive_bucket, read_buckets, remember
-from pitwall.sources.lookups import LOOKUP_TABLES, Footprint, Span, bridged, is_among, near_races
+from pitwall.sources.lookups import LOOKUP_TABLES, Span, bridged, footprints, is_among, near_races
 from pitwall.sources.tables import SCHEMAS, read_table
 from tests.event_log import labelled, run_logged
 from tests.support import NOON, arrow_table, values, write_tables
@@ -92,7 +92,7 @@ def look_up_before_and_after_arranging(spark, folder):
     entrants = [{"race_id": n * 7919 % 60_000, "driver_index": 0} for n in range(60_000)]
     main(["arrange", write_tables(folder / "scattered", {"race_entrants": entrants}, 1000), str(folder / "arranged")])
     batch = spark.createDataFrame([(5, 0), (7, 0), (50_000, 0)], "race_id LONG, driver_index LONG")
-    footprint, found = Footprint.of(batch.select("*", drive_bucket())), []
+    [footprint], found = footprints(batch.select("*", drive_bucket())), []
     for layout in ["scattered", "arranged"]:
         with labelled(spark, layout):
             found.append(values(footprint.narrow(read_table(spark, str(folder / layout), "race_entrants")), "race_id"))
