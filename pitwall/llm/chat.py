@@ -1,9 +1,10 @@
 """Formatting conversations for training, with a loss flag on every segment.
 
 A declarative template says how each role's turn is marked, whether a model learns from it, and which role may follow
-which. The last is a finite-state machine. A conversation is handled in parts of consecutive turn numbers: each part
-works out where it would take the machine from every state, and only these small tables are chained. So no task holds a
-long conversation whole, and the texts are shuffled once.
+which. The last is a finite-state machine. An ordinary conversation is shuffled once and run through it. A long one is
+numbered range by range and cut into parts of equally many turns, whatever its turn numbers are. Each part works out
+where it would take the machine from every state, and these small tables are chained in a tree. So no task holds more
+than a part's worth of a conversation, or of its tables.
 """
 
 import re
@@ -15,14 +16,15 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.corpus import whole_text
+from pitwall.llm.corpus import join_few, join_groups, stored, whole_text
 from pitwall.llm.expressions import bind, only_if, running_sums
+from pitwall.operators.ordered import with_positions
 
 # Inside a text, ESCAPE itself is written as "&;" and the n-th control string as "&n;".
 ESCAPE = "&"
 
 REJECTED = "rejected"
-AFTER_ALL_TURNS = 2**63 - 1
+TURN_ORDER = ["unnumbered", "turn", "role", "text"]
 
 
 @dataclass(frozen=True)
@@ -136,33 +138,71 @@ def _outcome(state: Column, bad_turn: Column | None = None) -> Column:
     return F.struct(state.alias("state"), F.lit(bad_turn).cast("long").alias("bad_turn"))
 
 
-def _check_order(turns: DataFrame, template: ChatTemplate) -> DataFrame:
-    """Per part its number, the ``n_parts`` of its conversation and the ``outcome`` of the machine on all of them."""
+def _run(template: ChatTemplate, turns: Column, start: Column) -> Column:
+    """The outcome of the machine on some turns."""
 
     def take_turn(so_far: Column, turn: Column) -> Column:
         state = template.step(so_far["state"], turn["role"])
         moved = _outcome(state, F.when(state == REJECTED, turn["turn"]))
         return F.when(so_far["state"] == REJECTED, so_far).otherwise(moved)
 
-    def take_part(so_far: Column, part: Column) -> Column:
-        return F.coalesce(part["exits"][so_far["state"]], so_far)
+    return F.aggregate(turns, _outcome(start), take_turn)
+
+
+def _in_order(*columns: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(*columns)))
+
+
+def _whole_conversations(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    """``conv_id, turns, part, n_parts, outcome`` for conversations that fit one part."""
+    outcome = _run(template, F.col("turns"), F.lit(next(iter(template.transitions))))
+    parts = turns.groupBy("conv_id").agg(_in_order(*TURN_ORDER).alias("turns"))
+    return parts.withColumns({"part": F.lit(0).cast("long"), "n_parts": F.lit(1).cast("long"), "outcome": outcome})
+
+
+def _cut_conversations(turns: DataFrame, template: ChatTemplate, part_turns: int, longest: int) -> DataFrame:
+    """The same columns for each part of conversations of up to ``longest`` turns."""
+    # A number of its own lets the ranges part even between copies of one row. Storing it fixes it for retried tasks.
+    told_apart = turns.select(F.struct("conv_id").alias("key"), *TURN_ORDER, F.monotonically_increasing_id().alias("n"))
+    placed = with_positions(stored(told_apart, "chat-turns"), ["key"], [*TURN_ORDER, "n"])
+    dealt = placed.selectExpr("key.conv_id", f"position div {part_turns} AS part", *TURN_ORDER)
+    parts = stored(dealt.groupBy("conv_id", "part").agg(_in_order(*TURN_ORDER).alias("turns")), "chat-parts")
+    outcomes = _chain_parts(parts, template, max(part_turns, 2), -(-longest // part_turns))
+    return join_groups(parts, outcomes, ["conv_id"])
 
+
+def _chain_parts(parts: DataFrame, template: ChatTemplate, at_once: int, most_parts: int) -> DataFrame:
+    """``conv_id, n_parts, outcome``. Each level of the tree makes one table of ``exits`` from ``at_once`` in a row."""
     states = F.lit(list(template.transitions))
-    exits = F.transform(states, lambda state: F.aggregate("roles", _outcome(state), take_turn))
-    parts = turns.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("turn", "role"))).alias("roles"))
-    summary = F.struct("key", F.map_from_arrays(states, exits).alias("exits"))
-    in_order = F.array_sort(F.collect_list(summary), lambda a, b: F.when(a["key"] < b["key"], -1).otherwise(1))
-    conversations = parts.groupBy("key.conv_id").agg(in_order.alias("parts"))
-    walked = conversations.select(
-        F.col("parts.key").alias("keys"), F.aggregate("parts", _outcome(states[0]), take_part).alias("outcome")
-    )
-    return walked.select(F.posexplode("keys").alias("part", "key"), F.size("keys").alias("n_parts"), "outcome")
+
+    def take_part(so_far: Column, part: Column) -> Column:
+        return F.coalesce(F.map_from_arrays(states, part["exits"])[so_far["state"]], so_far)
+
+    exits = F.transform(states, lambda state: _run(template, F.col("turns"), state))
+    chained = F.transform(states, lambda state: F.aggregate("members", _outcome(state), take_part))
+    tables = parts.select("conv_id", "part", F.lit(1).cast("long").alias("n_parts"), exits.alias("exits"))
+    while most_parts > 1:
+        neighbours = tables.groupBy("conv_id", F.expr(f"part div {at_once}").alias("parent"))
+        joined = neighbours.agg(F.sum("n_parts").alias("n_parts"), _in_order("part", "exits").alias("members"))
+        tables = joined.select("conv_id", F.col("parent").alias("part"), "n_parts", chained.alias("exits"))
+        most_parts = -(-most_parts // at_once)
+    return tables.select("conv_id", "n_parts", F.col("exits")[0].alias("outcome"))
+
+
+def _parts(turns: DataFrame, template: ChatTemplate, part_turns: int) -> DataFrame:
+    """The parts of all conversations. Only those that are too long for one part are sorted across tasks."""
+    too_long = turns.groupBy("conv_id").count().filter(F.col("count") > part_turns)
+    if (longest := too_long.agg(F.max("count")).first()[0]) is None:
+        return _whole_conversations(turns, template)
+    ids, same_id = stored(too_long.select("conv_id"), "long-conversations"), {"conv_id": F.col("conv_id")}
+    cut = _cut_conversations(join_few(turns, ids, same_id, "left_semi"), template, part_turns, longest)
+    return _whole_conversations(join_few(turns, ids, same_id, "left_anti"), template).unionByName(cut)
 
 
 def format_conversations(
     conversations: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE, part_turns: int = 256
 ) -> DataFrame:
-    """Format rows of ``conv_id, turn, role, text``: one row per conversation and range of ``part_turns`` turn numbers.
+    """Format rows of ``conv_id, turn, role, text``: one row for every ``part_turns`` turns of a conversation.
 
     ``segments`` holds the texts and loss flags, ``formatted`` their concatenation and ``loss_spans`` the code points
     under the mask. Joined in the order of ``part``, the ``n_parts`` rows are the whole conversation. It is ``valid`` if
@@ -172,15 +212,15 @@ def format_conversations(
     whole. Turns without a number come last, ties go by role and then text, and a repeated row is another turn. Rows
     without ``conv_id`` are one conversation. Other columns are ignored, and an empty table gives an empty one.
     """
-    turn = F.col("turn").cast("long")
-    block = F.coalesce(F.call_function("div", turn, F.lit(part_turns)), F.lit(AFTER_ALL_TURNS))
+    if part_turns < 1:
+        raise ValueError("A part holds at least one turn.")
     turns = conversations.select(
-        F.struct("conv_id", block.alias("block")).alias("key"),
-        turn.alias("turn"),
+        "conv_id",
+        F.isnull("turn").alias("unnumbered"),
+        F.col("turn").cast("long"),
         whole_text("role").alias("role"),
         whole_text().alias("text"),
     )
-    parts = turns.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
 
     def rendered(segments: Column) -> Column:
         def span(segment: Column, end: Column) -> Column:
@@ -195,8 +235,8 @@ def format_conversations(
 
     emitted = F.flatten(F.transform("turns", lambda said: template.segments(said["role"], said["text"])))
     opening = only_if(F.col("part") == 0, F.array(_segment(template.begin)))
-    return parts.join(_check_order(turns, template), "key").select(
-        "key.conv_id",
+    return _parts(turns, template, part_turns).select(
+        "conv_id",
         "part",
         "n_parts",
         (F.col("outcome.state") != REJECTED).alias("valid"),

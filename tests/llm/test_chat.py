@@ -10,8 +10,9 @@ import pytest
 
 from pitwall.llm.chat import INSTRUCTION_TEMPLATE, TurnFormat, format_conversations
 from pitwall.llm.queries import chat_round_trip
+from pitwall.session import temporary_defaults
 from tests.llm.support import by_id
-from tests.support import values
+from tests.support import final_plan, values
 
 SCHEMA = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
 ROLES = {"s": "system", "u": "user", "a": "assistant", "t": "tool"}
@@ -64,6 +65,30 @@ def test_any_rows_survive_the_round_trip(spark):
     assert found[99].complete
 
 
+def test_parts_stay_small_when_turn_numbers_are_missing_equal_or_copied(spark):
+    rng = random.Random(1)
+    rows = [(None, None, rng.choice(["user", "assistant"]), f"text {n}") for n in range(300)]
+    rows += [(1, 7, "user", f"text {n % 90}") for n in range(300)] + [(2, 0, "user", "again")] * 300
+    rows += [(3, 1000 * n, ["user", "assistant"][n % 2], "x") for n in range(300)]
+    rows += [(4, n, ["user", "assistant"][n % 2 and n != 211], "x") for n in range(300)] + [(5, 0, "user", "short")]
+    table = spark.createDataFrame(rng.sample(rows, len(rows)), SCHEMA)
+    whole = by_id(format_conversations(table, part_turns=300), "conv_id")
+    with temporary_defaults(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        parts = sorted(format_conversations(table, part_turns=4).collect(), key=lambda row: row.part)
+    assert max(len(part.segments) for part in parts) == 1 + 3 * 4
+    assert (whole[3].complete, whole[4].bad_turn) == (True, 211)
+    for conv_id, expected in whole.items():
+        own = [part for part in parts if part.conv_id == conv_id]
+        assert [part.part for part in own] == list(range(1 if conv_id == 5 else 75))
+        assert "".join(part.formatted for part in own) == expected.formatted
+        assert {part[2:6] for part in own} == {(len(own), expected.valid, expected.complete, expected.bad_turn)}
+
+
+def test_ordinary_conversations_are_shuffled_once(spark):
+    table = spark.createDataFrame([(1, 0, "user", "hi"), (1, 9000, "assistant", "yo")], SCHEMA)
+    assert final_plan(chat_round_trip(table)).count("Exchange") == 1
+
+
 def test_a_template_can_put_the_end_marker_under_the_mask(spark):
     formats = {**INSTRUCTION_TEMPLATE.formats, "assistant": TurnFormat("[BOT]", "</s>", loss=True, closing_loss=True)}
     table = spark.createDataFrame([(1, 0, "user", "hi"), (1, 1, "assistant", "yo")], SCHEMA)
