@@ -39,6 +39,7 @@ ARGUMENTS = {
     "data": {"help": "the folder that holds the tables as <name>.parquet"},
     "--every": {"metavar": "INTERVAL", "help": "keep running with a batch every INTERVAL, such as '30 seconds'"},
     "--per-race": {"action": "store_true", "help": "write files for each race, and leave other races' files alone"},
+    "--resume": {"action": "store_true", "help": "with --per-race, skip the races that were finished from these files"},
     "--output": {"help": "write the rows to OUTPUT/result as Parquet, and a job's own tables beside it"},
 }
 
@@ -46,8 +47,10 @@ ARGUMENTS = {
 def convert(args: argparse.Namespace) -> None:
     """Convert exported files to CSV tables."""
     kind = KINDS[args.kind]
+    if args.resume and not args.per_race:
+        raise argparse.ArgumentError(None, "--resume needs --per-race")
     if args.per_race:
-        convert_per_race(kind, _read(kind, args.input), args.output)
+        convert_per_race(kind, _read(kind, args.input), args.output, args.resume)
         return
     counts = convert_to_csv(kind, _read(kind, args.input), args.output)
     counts.groupBy("table_name").sum("row_count").toDF("table", "rows").orderBy("table").show(truncate=False)
@@ -155,7 +158,7 @@ def _open_store(args: argparse.Namespace) -> RaceStore:
 
 
 COMMANDS = {
-    "convert": (convert, ["kind", "input", "output", "--per-race"]),
+    "convert": (convert, ["kind", "input", "output", "--per-race", "--resume"]),
     "unfinished": (unfinished, ["kind", "output"]),
     "validate": (validate, ["kind", "input", "output"]),
     "combine": (combine, ["results", "logs", "output"]),

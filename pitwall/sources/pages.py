@@ -28,15 +28,17 @@ class Page(NamedTuple):
     partitions: list[Row]
 
 
-def pages(rows: DataFrame, keys: Sequence[str], *summaries: Column) -> Iterator[Page]:
+def pages(rows: DataFrame, keys: Sequence[str], *summaries: Column, limit: int | None = None) -> Iterator[Page]:
     """The ``rows`` in pages of whole partitions, in the order of their ``keys``. There is always a first page.
 
     A batch that fits one page is only measured. A larger one is copied once, so that a page reads just its own rows.
+    A ``limit`` on the partitions of a page takes the place of the session's.
     """
     spark = rows.sparkSession
-    limit = int(spark.conf.get(PAGE_PARTITIONS, str(DEFAULT_PAGE_PARTITIONS)))
+    if limit is None:
+        limit = int(spark.conf.get(PAGE_PARTITIONS, str(DEFAULT_PAGE_PARTITIONS)))
     if limit < 1:
-        raise ValueError(f"{PAGE_PARTITIONS} must be at least 1.")
+        raise ValueError("A page holds at least one partition.")
 
     def partitions_of(some: DataFrame) -> DataFrame:
         return some.groupBy(*keys).agg(*summaries) if summaries else some.select(*keys).distinct()

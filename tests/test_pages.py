@@ -7,13 +7,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from pitwall.cli import main
+from pitwall.jobs import race_tables
+from pitwall.jobs.convert import RESULTS
 from pitwall.operators.ordered import with_positions
 from pitwall.session import run_together, temporary_defaults
 from pitwall.sources import buckets
+from pitwall.sources.csv_files import read_csv_per_race, write_csv_per_race
 from pitwall.sources.folders import existing
 from pitwall.sources.pages import PAGE_PARTITIONS, gathered, pages
 from pitwall.streaming import cars, hosts, landing, timing
-from tests.support import NOON, assert_same_rows, stated_result, values, write_tables
+from tests.support import NOON, assert_same_rows, deliveries, stated_result, values, write_tables
 from tests.test_streams import Feed
 from tests.test_update_costs import FEED_STREAMS, SHORT, racing
 
@@ -95,3 +99,43 @@ def test_a_backfill_that_dies_between_pages_may_resume_with_other_pages(spark, t
     folder = write_tables(tmp_path / "whole", tables)
     for query, found in zip(queries, run_together(spark, [feed.resume for feed in feeds])):
         assert_same_rows(found.toArrow(), stated_result(folder, query.__name__))
+
+
+def test_an_export_that_died_resumes_with_the_races_that_are_left(spark, tmp_path, monkeypatch):
+    def dying_at_race_c(table, races, output_dir, name, order):
+        if name == "event_summary" and "c" in values(races, "race_id"):
+            raise RuntimeError("power cut")
+        write_csv_per_race(table, races, output_dir, name, order)
+
+    def convert(files, **options):
+        return race_tables.convert_per_race(RESULTS, deliveries(spark, *files), str(tmp_path), **options)
+
+    # Made-up documents: one race is corrected, and two get a broken file last.
+    files = [(f"{race}.json", f'{{"host": "{race}"}}') for race in "abcde"]
+    files += [("a.json", '{"host": "corrected"}'), ("b.json", "{"), ("e.json", "{")]
+    journal = race_tables.journal_of(spark, RESULTS, str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
+        patch.setattr(race_tables, "write_csv_per_race", dying_at_race_c)
+        convert(files, races_at_once=LIMIT)
+    assert values(journal.races(), "race_id", "complete") == [("a", True), ("b", True), ("c", False), ("d", False)]
+    finished = set(tmp_path.glob("*/race=[ab]/*.csv"))
+
+    schemas = convert(files, resume=True)
+    assert finished and set(tmp_path.glob("*/race=[ab]/*.csv")) == finished
+    assert values(journal.races(), "run", "complete") == [(1, True)] * 2 + [(3, True)] * 3
+    summaries = read_csv_per_race(spark, f"{tmp_path}/event_summary", schemas["event_summary"])
+    assert dict(values(summaries, "race_id", "host")) == {race: race for race in "bcde"} | {"a": "corrected"}
+    assert values(spark.read.parquet(f"{tmp_path}/rejects/json"), "file_id") == [7, 8]
+    assert journal.outstanding(deliveries(spark, *files)).isEmpty()
+    assert values(journal.outstanding(deliveries(spark, *files, ("a.json", "{"))), "file_id") == [1, 6, 9]
+
+
+def test_resuming_from_the_command_line_rewrites_nothing_that_is_finished(spark, tmp_path):
+    (tmp_path / "a.json").write_text("{}")
+    command, written = ["convert", "results", str(tmp_path / "a.json"), str(tmp_path / "out"), "--resume"], []
+    with pytest.raises(SystemExit):
+        main(command)
+    for _ in ["first run", "second run"]:
+        main([*command, "--per-race"])
+        written.append(set(tmp_path.glob("out/*/race=a/*.csv")))
+    assert written[0] and written[1] == written[0]
