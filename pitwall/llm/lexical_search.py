@@ -16,6 +16,8 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -61,7 +63,17 @@ def impact(tf: np.ndarray, m: np.ndarray, k1_tenths: int) -> np.ndarray:
     return 10**9 * tf // (1000 * tf + k1_tenths * m)
 
 
-def _invert(docs: pa.Table) -> pa.Table:
+def _stretches(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The documents in order, with the number of the stretch of ``limit`` bytes in which they start."""
+    filled = 0
+    for batch in batches:
+        sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + BYTES_PER_DOCUMENT
+        numbers = (filled + np.cumsum(sizes) - sizes) // limit
+        yield from ((int(numbers[start]), batch[start:end]) for start, end in pairwise(group_edges(numbers).tolist()))
+        filled += sizes.sum()
+
+
+def _invert(docs: pa.Table, shard: int) -> pa.Table:
     """The roster and the posting lists of one segment. Documents without a term are left out."""
     docs = docs.sort_by("doc_id")
     plain = pa.array([text.translate(PLAIN_TERMS) for text in docs["text"].to_pylist()], pa.binary())
@@ -79,7 +91,7 @@ def _invert(docs: pa.Table) -> pa.Table:
     }
     roster = {"term": [ROSTER], "doc_ids": pa.array([docs["doc_id"].filter(listed).to_pylist()], pa.list_(pa.int64()))}
     rows = pa.concat_tables([pa.table(lists), pa.table(roster)], promote_options="default").combine_chunks()
-    segment = {name: pa.repeat(docs[name][0], len(rows)) for name in SEGMENT}
+    segment = {"m": pa.repeat(docs["m"][0], len(rows)), "shard": pa.repeat(shard, len(rows))}
     return pa.table(segment | dict(zip(rows.column_names, rows.columns)))
 
 
@@ -207,12 +219,19 @@ def build_index(
     """Index every term of every whole text in a new ``folder``, or else in scratch space.
 
     With ``n`` terms in a document, ``L`` in all, and ``N`` documents that have any, its stratum is
-    ``m = 100 - b_percent + (b_percent * n * N) div L``. ``segment_bytes`` bounds the texts that are inverted at once
-    and changes no result.
+    ``m = 100 - b_percent + (b_percent * n * N) div L``. A segment has about ``segment_bytes`` of texts, and never
+    more than twice that and one text, however often a row is repeated. That size changes no result.
 
     Null texts and texts without terms are never found. Every row is a document, also a repeated one or one with a null
     id. Other columns are ignored, and an empty table gives an empty index.
     """
+
+    def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for overflow, own in groupby(_stretches(batches, 2 * segment_bytes), itemgetter(0)):
+            segment = pa.Table.from_batches(batch for _, batch in own)
+            shard, shards = (segment[name][0].as_py() for name in ["shard", "shards"])
+            yield from _invert(segment, shard + overflow * shards).to_batches()
+
     spark, text = docs.sparkSession, whole_text()
     measured = docs.select(
         F.col("doc_id").cast("long"),
@@ -227,9 +246,11 @@ def build_index(
     scaled = n.cast("decimal(10)") * (b_percent * (n_documents or 0))
     m = (100 - b_percent + F.call_function("div", scaled, F.lit(n_terms or 1))).alias("m")
     strata = stored(lengths.groupBy(m).agg(F.ceil(F.sum("bytes") / segment_bytes).alias("shards")), "search-strata")
-    placed = join_groups(measured.select("doc_id", "text", m), strata, ["m"])
-    dealt = placed.select("doc_id", "text", "m", F.pmod(F.xxhash64("doc_id", "text"), "shards").alias("shard"))
+    # The partition parts repeats of one row. Unlike a row's place in it, it is the same when a task is run again.
+    lot = F.xxhash64("doc_id", "text", F.spark_partition_id()).alias("lot")
+    placed = join_groups(measured.select("doc_id", "text", m, lot), strata, ["m"])
+    dealt = placed.select("doc_id", "text", "m", "shards", F.pmod("lot", "shards").alias("shard"))
     index = LexicalIndex(spark, folder or scratch_folder(spark, "search-index"))
     with temporary_defaults(spark, STEP_SETTINGS):
-        dealt.groupBy(*SEGMENT).applyInArrow(_invert, POSTINGS).write.parquet(index.folder)
+        dealt.groupBy(*SEGMENT).applyInArrow(invert, POSTINGS).write.parquet(index.folder)
     return index

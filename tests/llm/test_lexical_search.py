@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.lexical_search import LexicalIndex, Query, Shelf, build_index
 from pitwall.llm.queries import lexical_search
+from pitwall.session import temporary_defaults
 from tests.llm.support import document_rows, documents, prose, stated
 from tests.support import assert_same_rows, values
 
@@ -81,6 +82,16 @@ def test_a_stored_index_is_stratified_and_serves_other_settings(spark, corpus, t
     assert max(map(len, rosters)) < 40
 
 
+def test_segments_stay_small_when_one_row_is_most_of_the_corpus(spark):
+    rows = [(None, "same old row", None, None, None)] * 900 + document_rows(["old news", "a row of old rows", "row"])
+    with temporary_defaults(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "25"}):
+        index = build_index(documents(spark, rows), segment_bytes=5000)
+    rosters = values(index.postings().filter("tf IS NULL").select(F.size("doc_ids").alias("size")), "size")
+    assert sum(rosters) == len(rows) and max(rosters) <= 10
+    items = [(1, "old row"), (2, "same")]
+    assert Counter(values(index.search(spark.createDataFrame(items, ITEM_SCHEMA)))) == plain_ranking(rows, items)
+
+
 def test_strata_are_visited_by_bound_until_none_can_catch_up():
     class Watched(Shelf):
         def hits(self, lists, *others):
