@@ -7,5 +7,6 @@ folder and returns the result. Started again with the same output folder, a job
 Hosts send rows days late and every row counts, so no job sets a watermark, and none keeps state inside the
 stream, where it could never be evicted. What a job has to remember lies in tables that are partitioned by a
 bucket of their key (``sources.buckets``). A batch opens only the buckets of its own rows, and reads only its own ranges
-of the lookup tables (``sources.lookups``), so its cost does not depend on how long the job has run.
+of the lookup tables (``sources.lookups``), so its cost does not depend on how long the job has run. A backfill goes
+through its buckets a page at a time (``sources.pages``).
 """
