@@ -35,6 +35,7 @@ from pitwall.session import scratch_folder, temporary_defaults
 # Every ASCII character but the letters and digits separates terms.
 SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 PLAIN_TERMS = re.sub(f"[{SEPARATORS}]".encode(), b" ", bytes(range(256)).lower())
+TERM_MARKS = re.sub(b"[^ ]", b"x", PLAIN_TERMS)
 
 # A list names its ``members`` by their places in the ``doc_ids`` of the segment's roster, the row of the empty term.
 SEGMENT = ["m", "shard"]
@@ -53,6 +54,11 @@ def split_terms(text: bytes) -> list[bytes]:
     return text.translate(PLAIN_TERMS).split()
 
 
+def count_terms(texts: pa.Array) -> pa.Array:
+    """How many terms each binary text has. Counting where they start is far cheaper than cutting them out."""
+    return pa.array([(b" " + text.as_py()).translate(TERM_MARKS).count(b" x") for text in texts], pa.int32())
+
+
 def term_weight(documents: int, holders: int) -> int:
     """A term's inverse document frequency, in thousandths."""
     return math.floor(1000 * math.log((2 * documents + 2) / (2 * holders + 1)))
@@ -232,12 +238,9 @@ def build_index(
             shard, shards = (segment[name][0].as_py() for name in ["shard", "shards"])
             yield from _invert(segment, shard + overflow * shards).to_batches()
 
-    spark, text = docs.sparkSession, whole_text()
-    measured = docs.select(
-        F.col("doc_id").cast("long"),
-        text.cast("binary").alias("text"),
-        F.regexp_count(text, F.lit(f"[^{SEPARATORS}]+")).alias("n"),
-    )
+    spark, text = docs.sparkSession, whole_text().cast("binary")
+    counted = F.arrow_udf(count_terms, "int")(text)
+    measured = docs.select(F.col("doc_id").cast("long"), text.alias("text"), counted.alias("n"))
     size = F.sum(F.length("text") + BYTES_PER_DOCUMENT).alias("bytes")
     lengths = stored(measured.groupBy("n").agg(F.count("*").alias("documents"), size), "search-lengths")
     n, documents = F.col("n"), F.col("documents")

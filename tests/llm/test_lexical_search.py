@@ -6,9 +6,11 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from pitwall.llm.lexical_search import LexicalIndex, Query, Shelf, build_index
+from pitwall.llm.lexical_search import LexicalIndex, Query, Shelf, build_index, count_terms
 from pitwall.llm.queries import lexical_search
 from pitwall.session import temporary_defaults
 from tests.llm.support import document_rows, documents, prose, stated
@@ -92,6 +94,12 @@ def test_segments_stay_small_when_one_row_is_most_of_the_corpus(spark):
     assert Counter(values(index.search(spark.createDataFrame(items, ITEM_SCHEMA)))) == plain_ranking(rows, items)
 
 
+@given(st.lists(st.text(st.characters(codec="utf-8") | st.characters(codec="ascii"))))
+@settings(database=None, deadline=None)
+def test_terms_are_counted_as_the_pattern_finds_them(texts):
+    assert count_terms(pa.array(texts, pa.binary())).to_pylist() == [bag(text).total() for text in texts]
+
+
 def test_strata_are_visited_by_bound_until_none_can_catch_up():
     class Watched(Shelf):
         def hits(self, lists, *others):
