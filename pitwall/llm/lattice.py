@@ -2,6 +2,9 @@
 
 A lattice has a node between any two bytes and an edge for every piece that fits there. Each path is one segmentation.
 The forward algorithm adds up all paths without listing them, and does so for thousands of words side by side.
+
+One endless word, such as a megabyte of the same letter, would have to be walked byte by byte. It is cut into blocks
+instead, which are worked on side by side too and then chained. The sum is the same: no segmentation is left out.
 """
 
 from collections.abc import Iterable, Iterator
@@ -14,6 +17,10 @@ import pyarrow.compute as pc
 
 from pitwall.llm.tasks import group_edges
 
+# A stretch is cut into blocks of this size if it has room for this many. Neither figure changes a sum.
+BLOCK_BYTES = 256
+MIN_BLOCKS = 16
+
 
 class Vocabulary:
     """Pieces of words as UTF-8, in a trie. A piece that starts a word begins with a space.
@@ -63,7 +70,7 @@ class Lattice:
 
     It falls into independent stretches wherever no piece spans two bytes. Each edge has one of the ``pieces`` and one
     of the ``stretches``, and each stretch one of the ``words``. Weights are logarithms, with a row per edge and a
-    column per model.
+    column per model. The edges over a cut between two blocks are a *bridge*, and these come first.
     """
 
     def __init__(self, vocabulary: Vocabulary, data: np.ndarray, offset: int, word_ends: np.ndarray):
@@ -73,16 +80,28 @@ class Lattice:
         borders = np.r_[0, np.flatnonzero(np.maximum.accumulate(reach) == np.arange(len(data))) + 1]
         numbers = np.arange(len(borders) - 1)
         stretches = np.repeat(numbers, np.diff(borders))[starts]
-        # Edges of one size that start equally deep in their stretches share no node, and are taken in one step.
-        steps = (starts - borders[stretches]) * (sizes[-1] + 1) + sizes
+        longest = int(sizes[-1])
+        block = max(BLOCK_BYTES, longest)
+        cuts, depths = _cuts(borders, block), starts - borders[stretches]
+        deep = np.flatnonzero(depths >= block - longest)
+        next_cut = cuts.searchsorted(starts[deep], "right")
+        depths[deep] = np.minimum(depths[deep], starts[deep] - np.r_[0, cuts][next_cut])
+        crosses = starts[deep] + sizes[deep] >= np.r_[cuts, len(data) + 1][next_cut]
+        # Edges of one size that start equally deep in their blocks share no node, and are taken in one step.
+        steps = depths * (longest + 1) + sizes + len(cuts)
+        steps[deep[crosses]] = next_cut[crosses]
         order = np.argsort(steps.astype(np.min_scalar_type(steps.max())), kind="stable")
-        self.steps = [slice(*ends) for ends in pairwise(group_edges(steps[order]).tolist())]
+        edges = group_edges(steps[order])
+        groups = [slice(*ends) for ends in pairwise(edges.tolist())]
+        self.bridges, self.steps = groups[: len(cuts)], groups[len(cuts) :]
+        self.block_steps = self.steps[: depths[order[edges[len(cuts) : -1]]].searchsorted(2 * block)]
         self.pieces, self.stretches = pieces[order], stretches[order]
         self.words = word_ends.searchsorted(offset + borders[:-1], "right")
         # Shifting the nodes by the number of their stretch gives each stretch a first and a last node of its own.
         self.sources = starts[order] + self.stretches
         self.targets = self.sources + sizes[order]
         self.firsts, self.lasts = borders[:-1] + numbers, borders[1:] + numbers
+        self.entrances, self.exits = _gates(borders, cuts, block, sizes[deep[crosses]].max(initial=0))
 
     def log_likelihoods(self, weights: np.ndarray) -> np.ndarray:
         """For each stretch, the sum over all its segmentations."""
@@ -95,9 +114,38 @@ class Lattice:
 
     def _sweep(self, weights: np.ndarray, *, backward: bool) -> np.ndarray:
         sources, targets = (self.targets, self.sources) if backward else (self.sources, self.targets)
-        sums = np.full((self.lasts[-1] + 1, weights.shape[1]), -np.inf)
-        sums[self.lasts if backward else self.firsts] = 0
-        for step in reversed(self.steps) if backward else self.steps:
-            arriving = sums.take(sources[step], axis=0) + weights[step]
-            sums[targets[step]] = np.logaddexp(sums.take(targets[step], axis=0), arriving)
-        return sums
+        origins, gates, direction = (self.lasts, self.exits, -1) if backward else (self.firsts, self.entrances, 1)
+
+        def starting_at(nodes: np.ndarray) -> np.ndarray:
+            sums = np.full((self.lasts[-1] + 1, weights.shape[1]), -np.inf)
+            sums[nodes] = 0
+            return sums
+
+        def spread(sums: np.ndarray, steps: list[slice]) -> np.ndarray:
+            for step in steps[::direction]:
+                arriving = sums.take(sources[step], axis=0) + weights[step]
+                sums[targets[step]] = np.logaddexp(sums.take(targets[step], axis=0), arriving)
+            return sums
+
+        entering = starting_at(origins)
+        if self.bridges:
+            # What gets from each gate of a block to its bridge is found for all blocks at once, and then passed along.
+            feet = sources[: self.bridges[-1].stop]
+            through = np.stack([spread(starting_at(nodes), self.block_steps)[feet] for nodes in gates.T])
+            for own, bridge in zip(gates[::direction], self.bridges[::direction]):
+                reaching = np.logaddexp.reduce(entering[own, None] + through[:, bridge])
+                np.logaddexp.at(entering, targets[bridge], reaching + weights[bridge])
+        return spread(entering, self.steps)
+
+
+def _cuts(borders: np.ndarray, block: int) -> np.ndarray:
+    """The bytes at which long stretches are cut. The last block of each also takes the remainder."""
+    long = np.flatnonzero(np.diff(borders) >= MIN_BLOCKS * block)
+    return np.array([at for n in long for at in range(borders[n] + block, borders[n + 1] - block + 1, block)], np.int64)
+
+
+def _gates(borders: np.ndarray, cuts: np.ndarray, block: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each cut, the ``width`` nodes at which a path may enter the block before it, and leave the block after it."""
+    numbers = borders.searchsorted(cuts) - 1
+    ends = np.where(borders[numbers + 1] - cuts < 2 * block, borders[numbers + 1], cuts + block - 1)
+    return (cuts - block + numbers)[:, None] + np.arange(width), (ends + numbers)[:, None] - np.arange(width)
