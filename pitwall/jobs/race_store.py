@@ -12,7 +12,7 @@ from pitwall.session import run_together, scratch_folder
 from pitwall.sources.batches import read_batches, read_if_there, write_batch
 from pitwall.sources.deliveries import DELIVERY, first_and_later, latest_per_race
 from pitwall.sources.folders import ListedFile
-from pitwall.sources.inventory import INVENTORY_SCHEMA, fetch_files, inventory_of
+from pitwall.sources.inventory import INVENTORY_SCHEMA, fetch_files, inventory_of, unknown_deliveries
 from pitwall.sources.tables import read_table
 
 INVENTORY = "inventory"
@@ -39,13 +39,14 @@ class RaceStore:
 
     def take_in(self, files: Iterable[ListedFile], batch: str) -> None:
         """Read and merge only those listed ``files`` that no other batch took in, and add them to the inventory."""
-        fresh = fetch_files(self.spark, files, self.inventory().filter(F.col("batch") != batch))
-        if not fresh.isEmpty():
-            self.apply(fresh, batch)
-            write_batch(inventory_of(fresh), batch, f"{self.root}/{INVENTORY}")
+        self._add(fetch_files(self.spark, files, self._inventory_without(batch)), batch)
+
+    def catch_up(self, deliveries: DataFrame, batch: str) -> None:
+        """Like :meth:`take_in`, for a growing table of ``deliveries``."""
+        self._add(unknown_deliveries(deliveries, self._inventory_without(batch)), batch)
 
     def inventory(self) -> DataFrame:
-        """The files that :meth:`take_in` has dealt with, usable or not."""
+        """The files that :meth:`take_in` and :meth:`catch_up` have dealt with, usable or not."""
         return read_if_there(self.spark, f"{self.root}/{INVENTORY}", f"{INVENTORY_SCHEMA}, batch STRING")
 
     def current_files(self) -> DataFrame:
@@ -70,6 +71,14 @@ class RaceStore:
         write_batch(self.inventory().drop("batch"), "compacted", f"{root}/{INVENTORY}")
         return target
 
+    def _inventory_without(self, batch: str) -> DataFrame:
+        return self.inventory().filter(F.col("batch") != batch)
+
+    def _add(self, fresh: DataFrame, batch: str) -> None:
+        if not fresh.isEmpty():
+            self.apply(fresh, batch)
+            write_batch(inventory_of(fresh), batch, f"{self.root}/{INVENTORY}")
+
     def _batches(self, table: str) -> DataFrame:
         return read_batches(self.spark, f"{self.root}/{table}")
 

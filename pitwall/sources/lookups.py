@@ -111,6 +111,21 @@ def is_among(keys: DataFrame) -> Column:
     return F.expr(" OR ".join(f"{keys.columns[0]} IN ({listed})" for listed in lists) or "false")
 
 
+def in_ranges_of(keys: DataFrame) -> Column:
+    """A filter that passes at least the values of a stored table with one integer column, for keys that rise with time.
+
+    However many they are, they are summed up in about ``MAX_VALUES`` bins, and these in ``MAX_RANGES`` ranges.
+    """
+    [name] = keys.columns
+    ends = [F.min(name), F.max(name)]
+    lowest, highest = keys.agg(*ends).first()
+    if lowest is None:
+        return F.lit(False)
+    bins = keys.dropna().groupBy(F.shiftright(name, ((highest - lowest) // MAX_VALUES).bit_length())).agg(*ends)
+    spans = bridged([Span(first, last) for _, first, last in sorted(bins.collect())], MAX_RANGES)
+    return F.expr(" OR ".join(f"{name} BETWEEN {first} AND {last}" for first, last, *_ in spans))
+
+
 def store_in_race_order(lookup: DataFrame, path: str) -> None:
     """Write a table to a new folder, sorted by race and driver and in small pages."""
     keys = [key for key in DRIVE if key in lookup.columns]
