@@ -15,6 +15,7 @@ from pitwall.jobs.feed_import import write_feed_tables
 from pitwall.jobs.quarantine import quarantine_files, quarantine_logs
 from pitwall.jobs.race_store import RaceStore
 from pitwall.jobs.race_tables import convert_per_race, journal_of
+from pitwall.jobs.rankings import record_corrections, store_rankings
 from pitwall.plans.logs.lines import ParsedLogs, parse_logs
 from pitwall.session import build_session
 from pitwall.sources.documents import current_documents
@@ -72,6 +73,17 @@ def validate(args: argparse.Namespace) -> None:
     verdicts.groupBy(*outcome).count().orderBy(*outcome).show()
 
 
+def audit(args: argparse.Namespace) -> None:
+    """Add to an audit trail how redelivered results changed the rankings that it has seen."""
+    changes = record_corrections(_read(RESULTS, args.results), args.output)
+    changes.groupBy("change").count().orderBy("change").show()
+
+
+def recover(args: argparse.Namespace) -> None:
+    """Write every race's final ranking, from its log where no result has one."""
+    store_rankings(*_read_both_kinds(args), args.output).groupBy("source").count().orderBy("source").show()
+
+
 def combine(args: argparse.Namespace) -> None:
     """Write one CSV lap table from both kinds of file."""
     export_combined_laps(*_read_both_kinds(args), args.output)
@@ -91,7 +103,7 @@ def update(args: argparse.Namespace) -> None:
     """Merge new and corrected files into maintained tables. Files that an earlier run took in are not read."""
     store, batch = _open_store(args), f"run-{args.batch}"
     if is_table(args.input):
-        store.apply(_read(store.kind, args.input), batch)
+        store.catch_up(_read(store.kind, args.input), batch)
         return
     files = list_files(store.spark, args.input, store.kind.pattern)
     if (first := next(files, None)) is None:
@@ -161,6 +173,8 @@ COMMANDS = {
     "convert": (convert, ["kind", "input", "output", "--per-race", "--resume"]),
     "unfinished": (unfinished, ["kind", "output"]),
     "validate": (validate, ["kind", "input", "output"]),
+    "audit": (audit, ["results", "output"]),
+    "recover": (recover, ["results", "logs", "output"]),
     "combine": (combine, ["results", "logs", "output"]),
     "sheets": (sheets, ["logs", "output"]),
     "import": (import_files, ["results", "logs", "output"]),

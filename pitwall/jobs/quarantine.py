@@ -1,36 +1,46 @@
-"""Check deliveries without converting them, and keep what fails where somebody can look at it."""
+"""Check deliveries without converting them, and keep what fails where somebody can look at it.
+
+An output folder remembers what it learned of each delivery. A run may be given the whole archive or only tonight's
+files: it parses just the new ones, judges them beside the earlier ones of their races, and adds to the quarantine.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.plans.archive.catalogue import file_statuses, file_verdicts
-from pitwall.plans.logs.checks import judge_logs
+from pitwall.plans.logs.checks import judge_logs, measure_logs
 from pitwall.plans.logs.lines import ParsedLogs, read_logs, rejected_lines
-from pitwall.session import materialize, materialize_with_totals, scratch_folder
+from pitwall.session import materialize, scratch_folder
+from pitwall.sources.batches import append_new, missing_from
 from pitwall.sources.deliveries import faulty_logs
 from pitwall.sources.documents import parse_documents, unreadable_files
+from pitwall.sources.inventory import pick_deliveries, race_histories
 from pitwall.sources.tables import read_table
 
-# Up to this many faults are broadcast, so that the texts of sound logs stay where they lie.
-MAX_BROADCAST_FAULTS = 2_000_000
+REJECT_KEY = ["race_id", "file_id"]
 
 
 def quarantine_files(result_files: DataFrame, output_dir: str) -> DataFrame:
-    """Write unreadable result files, with reason and text, to ``rejected_files``; return every file's status."""
-    verdicts = materialize(file_verdicts(parse_documents(result_files)), "file-verdicts")
-    unreadable_files(verdicts).write.parquet(f"{output_dir}/rejected_files", mode="overwrite")
+    """Add unreadable result files, once and with reason and text, to ``rejected_files``.
+
+    Returns the status of every known file of the races in ``result_files``.
+    """
+    path = f"{output_dir}/checked_files"
+    verdicts = race_histories(result_files, path, lambda news: file_verdicts(parse_documents(news)))
+    append_new(unreadable_files(verdicts), f"{output_dir}/rejected_files", REJECT_KEY)
     return file_statuses(verdicts)
 
 
 def quarantine_logs(log_files: DataFrame, output_dir: str) -> DataFrame:
-    """Copy every log that has a fault, with the reason and its bytes, to ``rejected_logs``; return every log's verdict.
+    """Add the logs that have a fault, once and with their bytes, to ``rejected_logs``.
 
-    That table is replaced, so after any number of runs it has one row per faulty delivery.
+    Returns the verdict on every known log of the races in ``log_files``. A late delivery can show that a log of an
+    earlier run had shrunk. That log is copied when it is next given, unless it is there already for another reason.
     """
-    verdicts, totals = materialize_with_totals(judge_logs(log_files), "log-verdicts", faults=F.count("fault"))
-    faults = verdicts.select("file_id", "fault").dropna()
-    faulty = log_files.join(F.broadcast(faults) if totals["faults"] <= MAX_BROADCAST_FAULTS else faults, "file_id")
-    faulty_logs(faulty).write.parquet(f"{output_dir}/rejected_logs", mode="overwrite")
+    measured = race_histories(log_files, f"{output_dir}/checked_logs", measure_logs)
+    verdicts, path = materialize(judge_logs(measured), "log-verdicts"), f"{output_dir}/rejected_logs"
+    faults = missing_from(verdicts.filter(F.isnotnull("fault")), path, REJECT_KEY).select("file_id", "fault")
+    faulty_logs(pick_deliveries(log_files, faults)).write.parquet(path, mode="append")
     return verdicts
 
 

@@ -14,10 +14,14 @@ from pitwall.session import materialize, scratch_folder
 from pitwall.sources.batches import append_new
 from pitwall.sources.deliveries import DELIVERY
 from pitwall.sources.documents import parse_documents, readable
+from pitwall.sources.inventory import race_histories
 from pitwall.sources.tables import DRIVE, read_table
 
 COMPLETED_RANKINGS = "completed_rankings"
 CORRECTIONS = "corrections"
+DELIVERED_RANKINGS = "delivered_rankings"
+
+CHANGE_KEY = ["file_id", "previous_file_id", "driver_index"]
 
 
 def _logged_standings(logs: ParsedLogs) -> DataFrame:
@@ -58,15 +62,25 @@ def complete_rankings(documents: DataFrame, logs: ParsedLogs) -> DataFrame:
     )
 
 
-def find_corrections(result_files: DataFrame) -> DataFrame:
-    """How each readable delivery changed the ranking of the readable one before it, by driver.
+def store_rankings(documents: DataFrame, logs: ParsedLogs, output_dir: str) -> DataFrame:
+    """Replace the table ``completed_rankings``, and return it."""
+    rankings, path = complete_rankings(documents, logs), f"{output_dir}/{COMPLETED_RANKINGS}"
+    rankings.write.parquet(path, mode="overwrite")
+    return rankings.sparkSession.read.schema(rankings.schema).parquet(path)
+
+
+def delivered_rankings(result_files: DataFrame) -> DataFrame:
+    """Every delivery with its ``race_ranking``, or with the ``fault`` that makes it unreadable."""
+    return parse_documents(result_files).select(*DELIVERY, "file_name", "fault", "race_ranking")
+
+
+def find_corrections(delivered: DataFrame) -> DataFrame:
+    """How each of the readable :func:`delivered_rankings` changed the readable one before it, by driver.
 
     A driver is ``added``, ``removed``, ``amended`` in time or distance, or else only ``moved`` by what happened to
     others. Of a driver who is listed twice, the first entry counts.
     """
-    documents = readable(parse_documents(result_files))
-    rankings = materialize(documents.select(*DELIVERY, "race_ranking"), "delivered-rankings")
-    in_time = ["received_at", "file_id"]
+    rankings, in_time = readable(delivered), ["received_at", "file_id"]
     previous = max_before(F.struct(*in_time, "race_ranking"))
     compared = with_running(rankings, ["race_id"], in_time, epoch_hour("received_at"), previous=previous)
     before, after, old, new = map(F.col, ["previous.race_ranking", "race_ranking", "old", "new"])
@@ -107,18 +121,23 @@ def find_corrections(result_files: DataFrame) -> DataFrame:
 
 
 def record_corrections(result_files: DataFrame, output_dir: str) -> DataFrame:
-    """Add the changes that the audit table ``corrections`` lacks, and return that table. Nothing is replaced."""
-    changes, path = find_corrections(result_files), f"{output_dir}/{CORRECTIONS}"
-    append_new(changes, path, ["file_id", "previous_file_id", "driver_index"])
-    return result_files.sparkSession.read.schema(changes.schema).parquet(path)
+    """Add the changes that the audit table ``corrections`` lacks, and return its rows in force for the given races.
+
+    The rankings are kept beside it, so a run parses only new deliveries and need not be given the earlier ones. One
+    that comes late and falls between two others is compared with both. Their old comparison stays in the table, from
+    which nothing is removed, but is no longer in force.
+    """
+    delivered = race_histories(result_files, f"{output_dir}/{DELIVERED_RANKINGS}", delivered_rankings)
+    changes, path = materialize(find_corrections(delivered), "corrections"), f"{output_dir}/{CORRECTIONS}"
+    append_new(changes, path, CHANGE_KEY)
+    trail = result_files.sparkSession.read.schema(changes.schema).parquet(path)
+    return trail.join(changes, CHANGE_KEY, "left_semi").select(*changes.columns)
 
 
 def recover_race_results(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a final ranking for every race: the game's own, or else one that is rebuilt from the log."""
-    path = f"{output_dir or scratch_folder(spark, 'rankings')}/{COMPLETED_RANKINGS}"
-    rankings = complete_rankings(read_documents(spark, data_dir), read_logs(spark, data_dir))
-    rankings.write.parquet(path, mode="overwrite")
-    return spark.read.schema(rankings.schema).parquet(path)
+    output_dir = output_dir or scratch_folder(spark, "rankings")
+    return store_rankings(read_documents(spark, data_dir), read_logs(spark, data_dir), output_dir)
 
 
 def result_corrections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -38,18 +38,18 @@ def measure_logs(log_files: DataFrame) -> DataFrame:
     logs = ParsedLogs(checked.filter(F.isnull("fault")).select(own_key, "file_text").repartition("race_id"))
     with cached(logs.files):
         counts = _count_contents(logs).select(F.col("race_id").cast("long").alias("file_id"), *LOG_COUNTS)
-        measured = checked.select(*DELIVERY, "fault").join(counts, "file_id", "left")
+        measured = checked.select(*DELIVERY, "file_name", "fault").join(counts, "file_id", "left")
         return materialize(measured.fillna(0, LOG_COUNTS), "log-counts")
 
 
-def judge_logs(log_files: DataFrame) -> DataFrame:
-    """Every delivery with its ``status``, its ``fault`` and its counts.
+def judge_logs(measured: DataFrame) -> DataFrame:
+    """Every delivery that :func:`measure_logs` has ``measured``, with its ``status``, its ``fault`` and its counts.
 
     A log that is ``empty`` or has a ``bad_encoding`` is ``rejected``. Of the others a race's latest is ``current`` and
     the rest are ``superseded``, whatever else is wrong with them: ``no_events``; ``shrunk``, if an earlier delivery
     of the race had more events; or ``no_laps``.
     """
-    measured, events, in_time = measure_logs(log_files), F.col("event_count"), ["received_at", "file_id"]
+    events, in_time = F.col("event_count"), ["received_at", "file_id"]
     latest = measured.filter(F.isnull("fault")).groupBy("race_id").agg(F.max(arrival()).alias("latest"))
     compared = with_running(measured, ["race_id"], in_time, epoch_hour("received_at"), most_before=max_before(events))
     status = F.when(F.isnotnull("fault"), "rejected").when(arrival() == F.col("latest"), "current")
