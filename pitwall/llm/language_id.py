@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm.corpus import spare_name, stored, whole_text
@@ -151,6 +151,24 @@ def train_languages(docs: DataFrame, vocabulary: Vocabulary, training: Training
     return LanguageModels(vocabulary, languages, log_priors, log_probs.compress(learned, axis=1))
 
 
+def save_languages(spark: SparkSession, models: LanguageModels, folder: str) -> None:
+    """Write the models and their vocabulary to a new ``folder``, as the Parquet tables ``pieces`` and ``languages``."""
+    log_probs = pa.array(list(models.log_probs), pa.list_(pa.float64()))
+    pieces = pa.table({"piece": models.vocabulary.pieces, "log_probs": log_probs})
+    spark.createDataFrame(pieces).write.parquet(f"{folder}/pieces")
+    languages = [(n, lang, float(models.log_priors[n])) for n, lang in enumerate(models.languages)]
+    spark.createDataFrame(languages, "number INT, lang STRING, log_prior DOUBLE").write.parquet(f"{folder}/languages")
+
+
+def load_languages(spark: SparkSession, folder: str) -> LanguageModels:
+    """What :func:`save_languages` wrote, for scoring another corpus without training again."""
+    pieces = spark.read.parquet(f"{folder}/pieces").toArrow().sort_by("piece")
+    languages = spark.read.parquet(f"{folder}/languages").toArrow().sort_by("number")
+    vocabulary = Vocabulary(piece.decode() for piece in pieces["piece"].to_pylist() if len(piece) > 1)
+    log_probs = pc.list_flatten(pieces["log_probs"]).to_numpy().reshape(len(pieces), len(languages))
+    return LanguageModels(vocabulary, languages["lang"].to_pylist(), languages["log_prior"].to_numpy(), log_probs)
+
+
 def with_language(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """Add ``lang_pred``, the likeliest language of the whole text, and ``score``, its posterior probability.
 
