@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.sources.buckets import RACE_BITS, race_bucket
+from pitwall.sources.buckets import RACE_BITS, drive_bucket, race_bucket
 from pitwall.sources.pages import pages
 from pitwall.sources.tables import DRIVE
 
@@ -75,6 +75,15 @@ def near_races(lookup: DataFrame, rows: DataFrame) -> DataFrame:
     return _within(lookup, bridged([Span(first, last) for _, first, last in found], MAX_RANGES))
 
 
+def near_drives(lookup: DataFrame, rows: DataFrame) -> DataFrame:
+    """Like :func:`near_races`, and of a session that never closes only the part around the visits of ``rows``."""
+    ends = [end(key) for key in DRIVE for end in [F.min, F.max]]
+    found = rows.groupBy(drive_bucket()).agg(*ends).limit(MAX_VALUES + 1).collect()
+    if len(found) > MAX_VALUES:
+        return lookup
+    return _within(lookup, bridged([Span(*span) for _, *span in found if None not in span], MAX_RANGES))
+
+
 def _within(lookup: DataFrame, spans: Sequence[Span]) -> DataFrame:
     conditions = dict.fromkeys(span.condition("driver_index" in lookup.columns) for span in spans)
     return lookup.filter(" OR ".join(conditions) or "false")

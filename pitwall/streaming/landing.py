@@ -2,7 +2,8 @@
 
 A copy can come at any time, so remembering keys in the stream's state would mean a second copy of the
 largest table. But a copy carries the ``sent_at`` of its original. The stored table serves as the memory: it is
-partitioned by day of sending and by range of races, and a batch opens only the partitions of its own rows.
+partitioned by day of sending, and a batch opens only the days of its own rows. The files are sorted by race and
+driver, so it reads just those pages of a day that lie around its own drives.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitwall.functions.clock import utc_date
-from pitwall.session import scratch_folder
-from pitwall.sources.buckets import drive_bucket, read_partitions
+from pitwall.session import SMALL_TASK_DEFAULTS, scratch_folder, small_tasks, temporary_defaults
+from pitwall.sources.buckets import read_partitions
 from pitwall.sources.folders import existing
+from pitwall.sources.lookups import near_drives
 from pitwall.sources.pages import pages
 from pitwall.sources.tables import DRIVE, SCHEMAS, stream_table
 from pitwall.streaming.runner import for_each_batch
@@ -21,6 +23,9 @@ PASS = [*DRIVE, "lap", "cp"]
 STORED = "passes"
 QUARANTINED = "untimed_passes"
 
+# One process commits and lists every folder, so a day is parted only between races that are very far apart.
+LANDING_RACE_BITS = 20
+
 LANDED_SCHEMA = f"{SCHEMAS['checkpoint_times']}, sent_day DATE, bucket STRING, batch BIGINT"
 
 
@@ -32,18 +37,24 @@ def start_landing(checkpoints: DataFrame, output_dir: str, every: str | None = N
         for table, arrived in {STORED: rows.filter(has_time), QUARANTINED: rows.filter(~has_time)}.items():
             _append_unseen(arrived, batch, f"{output_dir}/{table}")
 
-    placed = checkpoints.select("*", utc_date("sent_at").alias("sent_day"), drive_bucket())
-    return for_each_batch(placed, land, output_dir, "landing", every)
+    bucket = F.shiftright("race_id", LANDING_RACE_BITS).cast("string")
+    placed = checkpoints.withColumns({"sent_day": utc_date("sent_at"), "bucket": bucket})
+    # A stream keeps the settings that it starts with, and cuts its files into tasks before a batch is handed over.
+    with temporary_defaults(checkpoints.sparkSession, SMALL_TASK_DEFAULTS):
+        return for_each_batch(placed, land, output_dir, "landing", every)
 
 
 def _append_unseen(arrived: DataFrame, batch: int, path: str) -> None:
     spark, place = arrived.sparkSession, ["sent_day", "bucket"]
-    for rows, partitions in pages(arrived, place):
-        touched = existing(spark, path, [f"sent_day={day}/bucket={bucket}" for day, bucket in partitions])
-        known = read_partitions(spark, path, touched, LANDED_SCHEMA).filter(F.col("batch") < batch)
-        unseen = rows.distinct().join(known, PASS, "left_anti")
-        fresh = unseen.hint("rebalance", *place).withColumn("batch", F.lit(batch))
-        fresh.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", [*place, "batch"])
+    for rows, days in pages(arrived, ["sent_day"]):
+        with small_tasks(rows):
+            unseen = rows.distinct()
+            if touched := existing(spark, path, [f"sent_day={day}" for (day,) in days]):
+                known = read_partitions(spark, path, touched, LANDED_SCHEMA).filter(F.col("batch") < batch)
+                unseen = unseen.join(near_drives(known, rows), PASS, "left_anti")
+            in_order = unseen.hint("rebalance", *place).sortWithinPartitions(*place, *PASS)
+            writer = in_order.withColumn("batch", F.lit(batch)).write.option("partitionOverwriteMode", "dynamic")
+            writer.parquet(path, "overwrite", [*place, "batch"])
 
 
 def read_landing_report(spark: SparkSession, output_dir: str) -> DataFrame:

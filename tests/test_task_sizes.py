@@ -4,7 +4,8 @@ import pytest
 
 from pitwall.catalog import QUERIES
 from pitwall.session import TASK_ROWS, temporary_defaults
-from tests.support import delivery_rows, write_tables
+from tests.support import NOON, delivery_rows, values, write_tables
+from tests.test_streams import Feed
 
 
 @pytest.fixture
@@ -19,3 +20,32 @@ def test_more_documents_are_converted_by_more_tasks(spark, tiny_tasks, tmp_path)
     QUERIES["convert_results"](spark, write_tables(tmp_path / "in", {"result_files": files}), str(tmp_path))
     races_by_task = [len(path.read_text().splitlines()) - 1 for path in tmp_path.glob("event_summary/*.csv")]
     assert sum(races_by_task) == 80 and max(races_by_task) < 10
+
+
+def drive(race_id, driver_index, laps, leg_ticks=10_000):
+    """Made-up passes of a car on a track of ten checkpoints, with a collision in its second lap."""
+    car = {"race_id": race_id, "driver_index": driver_index, "sent_at": NOON}
+    points = ((step // 10 + 1, step % 10, step * leg_ticks + step**2 * race_id % 499) for step in range(laps * 10))
+    return [car | {"lap": lap, "cp": cp, "cp_ticks": ticks, "lap_c_flag": int(lap == 2)} for lap, cp, ticks in points]
+
+
+def feed_of(folder, passes):
+    header = {"track_id": 1, "hotlapping": False, "utc_start_time": NOON}
+    races = [header | {"race_id": race_id} for race_id in {row["race_id"] for row in passes}]
+    tracks = [{"track_id": 1, "checkpoint_to_sector": [-1] * 10}]
+    return write_tables(folder, {"checkpoint_times": passes, "races": races, "tracks": tracks})
+
+
+def test_a_day_of_many_races_lands_in_one_file(spark, tmp_path):
+    data = feed_of(tmp_path / "in", [row for race in range(20) for row in drive(race * 300, 0, 1)] * 2)
+    report = QUERIES["stream_store_checkpoints"](spark, data, str(tmp_path))
+    assert values(report, "stored_rows") == [10] * 20
+    assert len(list(tmp_path.glob("passes/**/*.parquet"))) == 1
+
+
+def test_a_copy_is_found_in_whichever_bucket_of_its_day_the_pass_was_stored(spark, tmp_path):
+    feed = Feed(spark, QUERIES["stream_store_checkpoints"], tmp_path, {})
+    feed.send(drive(300, 0, 1)).resume()
+    [bucket] = feed.output.glob("passes/*/bucket=*")
+    bucket.rename(bucket.with_name("bucket=1_0"))
+    assert values(feed.send(drive(300, 0, 2)).resume(), "stored_rows") == [20]
