@@ -2,6 +2,7 @@
 
 The points of a drive are numbered as steps from the start. A lost line crossing is taken from the car's events. Any
 other gap between two known times is shared out in proportion to how long its legs usually take on that track.
+Only the gaps and the passes at their edges are shuffled and sorted for that.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,7 +12,7 @@ from pitwall.functions.car import FINISHED, LAP
 from pitwall.functions.clock import seconds
 from pitwall.operators.joins import join_summary
 from pitwall.operators.races import layouts
-from pitwall.session import materialize, scratch_folder
+from pitwall.session import materialize, materialize_with_totals, scratch_folder, small_tasks, tasks_for
 from pitwall.sources.tables import DRIVE, read_tables
 
 REPAIRED = "repaired_checkpoints"
@@ -31,46 +32,56 @@ def _numbered_drives(checkpoints: DataFrame, races: DataFrame, tracks: DataFrame
     return drives.join(layouts(races, tracks), "race_id").withColumn("passes", passes)
 
 
-def _leg_weights(drives: DataFrame) -> DataFrame:
-    """Per track, a map from each checkpoint to the mean measured time to the next."""
+def _passes(drives: DataFrame) -> DataFrame:
+    """One row per pass, with the ``previous`` and the ``next`` pass of its drive."""
+    passes = drives.select("*", F.posexplode("passes").alias("at", "own"))
+    previous, following = (F.get("passes", F.col("at") + offset) for offset in [-1, 1])
+    return passes.select(
+        *DRIVE, "track_id", "cps_per_lap", "own.*", previous.alias("previous"), following.alias("next")
+    )
+
+
+def _is_clear_of_gaps() -> Column:
+    """Whether a pass is timed, as are the points just before and after it if there are any."""
+
+    def timed(neighbour: str, offset: int) -> Column:
+        return F.isnotnull(f"{neighbour}.feed") & (F.col(f"{neighbour}.step") == F.col("step") + offset)
+
+    behind, ahead = (F.col("step") == 0) | timed("previous", -1), F.isnull("next") | timed("next", 1)
+    return F.isnotnull("feed") & behind & ahead
 
-    def leg(start: Column, at: Column) -> Column:
-        end = F.get("passes", at + 1)
-        ticks = F.when(end["step"] == start["step"] + 1, end["feed"] - start["feed"])
-        return F.struct((start["step"] % F.col("cps_per_lap")).alias("cp"), ticks.alias("ticks"))
 
-    legs = drives.select("track_id", F.inline(F.transform("passes", leg))).filter("ticks > 0")
-    means = legs.groupBy("track_id", "cp").agg(F.avg("ticks").alias("weight"))
-    return means.groupBy("track_id").agg(F.map_from_entries(F.collect_list(F.struct("cp", "weight"))).alias("weights"))
+def _leg_weights(passes: DataFrame) -> DataFrame:
+    """Per track and ``leg``, named after its first checkpoint, the mean measured time."""
+    leg, ticks = F.col("step") % F.col("cps_per_lap"), F.col("next.feed") - F.col("feed")
+    measured = passes.filter((F.col("next.step") == F.col("step") + 1) & (ticks > 0))
+    return measured.groupBy("track_id", leg.alias("leg")).agg(F.avg(ticks).alias("weight"))
 
 
-def _points(drives: DataFrame, car_events: DataFrame) -> DataFrame:
-    """Every step of every drive with its ``feed`` and ``event`` ticks, and the ``weight`` of the leg up to it."""
+def _lap_and_cp(step: Column) -> list[Column]:
+    laps_done, cp = F.call_function("div", step, F.col("cps_per_lap")), step % F.col("cps_per_lap")
+    return [(laps_done + 1).cast("int").alias("lap"), cp.cast("int").alias("cp")]
+
+
+def _points(passes: DataFrame, weights: DataFrame, car_events: DataFrame) -> DataFrame:
+    """These passes and the steps lost before them, with ``feed`` and ``event`` ticks and the last leg's ``weight``."""
     crossings = (
         car_events.filter(F.col("event_type").isin(LAP, FINISHED))
-        .groupBy(*DRIVE)
-        .agg(F.collect_set(F.struct("laps", "event_ticks")).alias("crossings"))
+        .groupBy(*DRIVE, (F.col("laps").cast("long") + 1).alias("lap"))
+        .agg(F.max("event_ticks").alias("logged"))
+    )
+    point, first = F.col("point"), F.coalesce(F.col("previous.step") + 1, F.lit(0))
+    points = passes.withColumn("point", F.explode(F.sequence(first, "step"))).select(
+        *DRIVE,
+        *_lap_and_cp(point),
+        "track_id",
+        F.pmod(point - 1, "cps_per_lap").alias("leg"),
+        F.when(point == F.col("step"), F.col("feed")).alias("feed"),
     )
-
-    def with_its_gap(passed: Column, at: Column) -> Column:
-        return passed.withField("first", F.coalesce(F.get("passes", at - 1)["step"] + 1, F.lit(0)))
-
-    point, cps_per_lap = F.col("point"), F.col("cps_per_lap")
-    laps_done, cp = F.call_function("div", point, cps_per_lap), point % cps_per_lap
-    logged = F.array_max(F.filter("crossings", lambda event: event["laps"] == laps_done)["event_ticks"])
     return (
-        join_summary(drives, _leg_weights(drives), ["track_id"], "left")
-        .join(crossings, DRIVE, "left")
-        .select(*DRIVE, cps_per_lap, "weights", "crossings", F.inline(F.transform("passes", with_its_gap)))
-        .withColumn("point", F.explode(F.sequence("first", "step")))
-        .select(
-            *DRIVE,
-            (laps_done + 1).cast("int").alias("lap"),
-            cp.cast("int").alias("cp"),
-            F.when(point == F.col("step"), F.col("feed")).alias("feed"),
-            F.when(cp == 0, logged).alias("event"),
-            F.try_element_at("weights", F.pmod(point - 1, cps_per_lap)).alias("weight"),
-        )
+        join_summary(points, weights, ["track_id", "leg"], "left")
+        .join(crossings, [*DRIVE, "lap"], "left")
+        .select(*DRIVE, "lap", "cp", "feed", F.when(F.col("cp") == 0, F.col("logged")).alias("event"), "weight")
     )
 
 
@@ -79,7 +90,18 @@ def repair_times(checkpoints: DataFrame, car_events: DataFrame, races: DataFrame
 
     A gap with a leg that nobody has been timed on is shared out equally.
     """
-    points = _points(materialize(_numbered_drives(checkpoints, races, tracks), "numbered-drives"), car_events)
+    spark, is_clear = checkpoints.sparkSession, _is_clear_of_gaps()
+    with small_tasks(checkpoints):
+        passes = _passes(materialize(_numbered_drives(checkpoints, races, tracks), "numbered-drives"))
+        around_gaps = _points(passes.filter(~is_clear), _leg_weights(passes), car_events)
+        points, totals = materialize_with_totals(around_gaps, "gap-points", size=F.count("*"))
+    tasks = max(tasks_for(spark, totals["size"]), spark.sparkContext.defaultParallelism)
+    clear = passes.filter(is_clear).select(*DRIVE, *_lap_and_cp(F.col("step")), seconds("feed"), F.lit("feed"))
+    return _filled(points.repartition(tasks, *DRIVE)).union(clear)
+
+
+def _filled(points: DataFrame) -> DataFrame:
+    """The time and source of points. An estimate looks no further than the known points on both sides of its gap."""
     so_far = Window.partitionBy(*DRIVE).orderBy("lap", "cp").rowsBetween(Window.unboundedPreceding, 0)
     from_the_end = so_far.orderBy(F.desc("lap"), F.desc("cp"))
     known = F.coalesce("feed", "event")

@@ -3,8 +3,9 @@
 import pytest
 
 from pitwall.catalog import QUERIES
+from pitwall.jobs import repair
 from pitwall.session import TASK_ROWS, temporary_defaults
-from tests.support import NOON, delivery_rows, values, write_tables
+from tests.support import NOON, assert_same_rows, delivery_rows, stated_result, values, write_tables
 from tests.test_streams import Feed
 
 
@@ -49,3 +50,16 @@ def test_a_copy_is_found_in_whichever_bucket_of_its_day_the_pass_was_stored(spar
     [bucket] = feed.output.glob("passes/*/bucket=*")
     bucket.rename(bucket.with_name("bucket=1_0"))
     assert values(feed.send(drive(300, 0, 2)).resume(), "stored_rows") == [20]
+
+
+def test_repair_sorts_only_gaps_and_their_edges(spark, tmp_path, monkeypatch):
+    def watched(points, fill=repair._filled):
+        seen.extend(values(points, "lap", "cp"))
+        return fill(points)
+
+    passes, seen = drive(7, 0, 50), []
+    data = feed_of(tmp_path, [*passes[1:29], *passes[31:-1], passes[-1] | {"cp_ticks": None}])
+    monkeypatch.setattr(repair, "_filled", watched)
+    repaired = repair.repair_checkpoint_times(spark, data).toArrow()
+    assert_same_rows(repaired, stated_result(data, "repair_checkpoint_times"))
+    assert seen == [(1, 0), (1, 1), (3, 8), (3, 9), (4, 0), (4, 1), (50, 8), (50, 9)]
