@@ -6,8 +6,9 @@ from pitwall.plans.archive.pairing import combined_lap_table
 from pitwall.plans.logs.laps import lap_detail_table
 from pitwall.plans.logs.lines import ParsedLogs, read_logs
 from pitwall.plans.results.tables import driver_table, read_documents
-from pitwall.session import scratch_folder
+from pitwall.session import scratch_folder, small_tasks
 from pitwall.sources.csv_files import read_csv, read_csv_per_race, write_csv, write_csv_per_race
+from pitwall.sources.deliveries import ROWS_PER_FILE
 
 RACE_SHEETS = "race_sheets"
 
@@ -27,7 +28,8 @@ def export_sheets(logs: ParsedLogs, output_dir: str) -> None:
 
     Only the sheets of the races in ``logs`` are replaced, also where a corrected log has no laps left.
     """
-    write_csv_per_race(lap_detail_table(logs), logs.files, output_dir, RACE_SHEETS, ["lap", "driver_id"])
+    with small_tasks(logs.files, ROWS_PER_FILE):
+        write_csv_per_race(lap_detail_table(logs), logs.files, output_dir, RACE_SHEETS, ["lap", "driver_id"])
 
 
 def export_drivers(documents: DataFrame, output_dir: str) -> DataFrame:

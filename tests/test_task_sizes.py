@@ -5,6 +5,8 @@ import pytest
 from pitwall.catalog import QUERIES
 from pitwall.jobs import repair
 from pitwall.session import TASK_ROWS, temporary_defaults
+from pitwall.sources import csv_files
+from tests.demo_race import LOG
 from tests.support import NOON, assert_same_rows, delivery_rows, stated_result, values, write_tables
 from tests.test_streams import Feed
 
@@ -63,3 +65,15 @@ def test_repair_sorts_only_gaps_and_their_edges(spark, tmp_path, monkeypatch):
     repaired = repair.repair_checkpoint_times(spark, data).toArrow()
     assert_same_rows(repaired, stated_result(data, "repair_checkpoint_times"))
     assert seen == [(1, 0), (1, 1), (3, 8), (3, 9), (4, 0), (4, 1), (50, 8), (50, 9)]
+
+
+def test_more_logs_become_sheets_in_more_tasks(spark, tiny_tasks, tmp_path, monkeypatch):
+    def watched(files, root, write=csv_files.write_small_files):
+        sheets_by_task.extend(files.rdd.glom().map(len).collect())
+        write(files, root)
+
+    logs, sheets_by_task = delivery_rows(*((f"{race}.log", LOG) for race in range(80))), []
+    monkeypatch.setattr(csv_files, "write_small_files", watched)
+    lines = QUERIES["export_race_sheets"](spark, write_tables(tmp_path / "in", {"log_files": logs}), str(tmp_path))
+    assert lines.count() == 80 * 5 and max(sheets_by_task) < 10
+    assert len(list(tmp_path.glob("race_sheets/*/*"))) == 80
