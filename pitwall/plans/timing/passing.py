@@ -16,17 +16,21 @@ from pitwall.functions.clock import seconds
 from pitwall.operators.pairs import inversions
 from pitwall.operators.races import in_competition
 from pitwall.operators.spans import timed
-from pitwall.session import materialize
+from pitwall.session import materialize, small_tasks
 from pitwall.sources.tables import DRIVE, read_tables
 
 PAIR = ["race_id", "passer", "passed"]
 OVERTAKE = [*PAIR, "step", "passer_ticks", "passed_ticks", "passed_before"]
 
+# A rough figure, by which the work is sized without a further scan of the passes.
+PASSES_PER_RACE = 1000
+
 
 def racing_drives(checkpoints: DataFrame, races: DataFrame) -> DataFrame:
     """One stored row per drive of a competitive race, with its distinct timed ``passes``. This is the only scan."""
     drives = timed(checkpoints).groupBy(*DRIVE).agg(F.collect_set(F.struct("lap", "cp", "cp_ticks")).alias("passes"))
-    return materialize(in_competition(drives, races), "racing-drives")
+    with small_tasks(races, PASSES_PER_RACE):
+        return materialize(in_competition(drives, races), "racing-drives")
 
 
 def find_overtakes(drives: DataFrame, car_events: DataFrame) -> DataFrame:

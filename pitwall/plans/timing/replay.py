@@ -7,40 +7,77 @@ from pitwall.functions.clock import TICKS_PER_SECOND, seconds
 from pitwall.operators.joins import join_summary
 from pitwall.operators.races import layouts
 from pitwall.plans.timing.passing import racing_drives
+from pitwall.session import materialize_with_totals, tasks_for
 from pitwall.sources.tables import DRIVE, read_tables
 
+# A long race is replayed in periods of 4,096 seconds, which different tasks can take.
+PERIOD_BITS = 12
+
+
+def _second(ticks: Column) -> Column:
+    return F.ceil(seconds(ticks))
+
+
+def _in_periods(drives: DataFrame) -> DataFrame:
+    """Each drive once per period, which ``opens`` and ``closes`` at a second, with the passes in and next to it."""
+
+    def is_needed(_: Column, at: Column) -> Column:
+        before, after = (_second(F.get("passes", at + offset)["cp_ticks"]) for offset in [-1, 1])
+        return F.coalesce((before <= F.col("closes")) & (after > F.col("opens")), F.lit(True))
+
+    first, last = (F.shiftright(end, PERIOD_BITS) for end in [_second(F.col("passes")[0]["cp_ticks"]), "last_second"])
+    opens = F.shiftleft("period", PERIOD_BITS)
+    return (
+        drives.withColumn("period", F.explode(F.sequence(first, last)))
+        .withColumns({"opens": opens, "closes": F.least(opens + (1 << PERIOD_BITS) - 1, "last_second")})
+        .withColumn("passes", F.when(first == last, F.col("passes")).otherwise(F.filter("passes", is_needed)))
+        .select(*DRIVE, "cps_per_lap", "opens", "closes", "passes")
+    )
+
 
 def replay_races(checkpoints: DataFrame, races: DataFrame, tracks: DataFrame) -> DataFrame:
     """Each car's ``distance`` in laps and its position at every whole second of a competitive race.
 
     Between two passes a car moves evenly. After its last it is no longer ``running`` and stays where it is until the
     race ends. Positions go by the last checkpoint passed and by who passed it first.
+
+    A pass unfolds into many seconds. So the drives are dealt out before that, to as many tasks as their seconds need,
+    and each task ranks its own in memory.
     """
-    drives = racing_drives(checkpoints, races)
-    ends = drives.groupBy("race_id").agg(F.ceil(seconds(F.max(F.array_max("passes.cp_ticks")))).alias("last_second"))
+    spark, drives, ticks = checkpoints.sparkSession, racing_drives(checkpoints, races), F.col("passes.cp_ticks")
+    last_second, first_seconds = _second(F.max(F.array_max(ticks))), F.sum(_second(F.array_min(ticks)))
+    size = (last_second + 1) * F.count("*") - first_seconds
+    ends = drives.groupBy("race_id").agg(last_second.alias("last_second"), size.alias("size"))
+    ends, totals = materialize_with_totals(ends.join(layouts(races, tracks), "race_id"), "ends", size=F.sum("size"))
+    tasks = max(tasks_for(spark, totals["size"] or 0), spark.sparkContext.defaultParallelism)
+
     in_time = F.sort_array(F.arrays_zip("passes.cp_ticks", "passes.lap", "passes.cp"))
-    hops = F.transform("passes", lambda passed, at: F.struct(passed.alias("at"), F.get("passes", at + 1).alias("to")))
     at, to = F.col("at"), F.col("to")
-    first, last = F.ceil(seconds(at["cp_ticks"])), F.coalesce(F.ceil(seconds(to["cp_ticks"])) - 1, "last_second")
+    first, last = F.greatest(_second(at["cp_ticks"]), "opens"), F.least(_second(to["cp_ticks"]) - 1, "closes")
 
     def laps_at(passed: Column) -> Column:
         return passed["lap"] - 1 + passed["cp"] / F.col("cps_per_lap")
 
     elapsed = (F.col("race_second") * TICKS_PER_SECOND - at["cp_ticks"]) / (to["cp_ticks"] - at["cp_ticks"])
-    leader_first = Window.partitionBy("race_id", "race_second").orderBy(F.desc("lap"), F.desc("cp"), "cp_ticks")
+    leader_first = Window.partitionBy("race_id", "opens", "race_second").orderBy(
+        F.desc("lap"), F.desc("cp"), "cp_ticks"
+    )
     return (
-        join_summary(drives.withColumn("passes", in_time), ends.join(layouts(races, tracks), "race_id"), ["race_id"])
-        .select(*DRIVE, "cps_per_lap", "last_second", F.inline(hops))
+        _in_periods(join_summary(drives.withColumn("passes", in_time), ends, ["race_id"]))
+        .repartition(tasks, "race_id", "opens")
+        .select("*", F.posexplode("passes").alias("number", "at"))
+        .withColumn("to", F.get("passes", F.col("number") + 1))
         .withColumn("race_second", F.explode(F.when(first <= last, F.sequence(first, last))))
         .select(
             *DRIVE,
+            "opens",
             "race_second",
             "at.*",
             (laps_at(at) + F.coalesce((laps_at(to) - laps_at(at)) * elapsed, F.lit(0.0))).alias("distance"),
             to.isNotNull().alias("running"),
         )
         .withColumn("position", F.dense_rank().over(leader_first))
-        .drop("cp_ticks")
+        .drop("opens", "cp_ticks")
     )
 
 

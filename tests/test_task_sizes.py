@@ -1,5 +1,7 @@
 """More data makes more tasks and not larger ones, and the largest tables are not moved more often than needed."""
 
+import re
+
 import pytest
 
 from pitwall.catalog import QUERIES
@@ -7,7 +9,7 @@ from pitwall.jobs import repair
 from pitwall.session import TASK_ROWS, temporary_defaults
 from pitwall.sources import csv_files
 from tests.demo_race import LOG
-from tests.support import NOON, assert_same_rows, delivery_rows, stated_result, values, write_tables
+from tests.support import NOON, assert_same_rows, delivery_rows, final_plan, stated_result, values, write_tables
 from tests.test_streams import Feed
 
 
@@ -77,3 +79,14 @@ def test_more_logs_become_sheets_in_more_tasks(spark, tiny_tasks, tmp_path, monk
     lines = QUERIES["export_race_sheets"](spark, write_tables(tmp_path / "in", {"log_files": logs}), str(tmp_path))
     assert lines.count() == 80 * 5 and max(sheets_by_task) < 10
     assert len(list(tmp_path.glob("race_sheets/*/*"))) == 80
+
+
+def test_a_long_race_is_replayed_by_several_tasks_without_a_shuffle_of_its_seconds(spark, tiny_tasks, tmp_path):
+    # One car passes exactly where periods part, one skips whole periods, and one retires in the first.
+    passes = drive(0, 0, 1, 2048 * 10_000) + drive(0, 1, 1, 9000 * 10_000)[:3] + drive(0, 2, 1) + drive(5, 0, 1, -7000)
+    data = feed_of(tmp_path, passes)
+    replay = QUERIES["race_replay"](spark, data)
+    assert_same_rows(replay.toArrow(), stated_result(data, "race_replay"))
+    assert not re.search("Exchange.*race_second", final_plan(replay))
+    seconds_by_task = replay.rdd.glom().map(len).collect()
+    assert len(seconds_by_task) >= sum(seconds_by_task) / 2000 and max(seconds_by_task) < sum(seconds_by_task) / 2
