@@ -60,8 +60,22 @@ def flying_laps(checkpoints: DataFrame) -> DataFrame:
 
 
 def legs(checkpoints: DataFrame) -> DataFrame:
-    """The stretches from checkpoint ``cp`` to the next one of the same lap, however long they took."""
-    return _to_next(timed(checkpoints), [*DRIVE, "lap"], "cp").filter(F.col("ticks").isNotNull())
+    """The ``ticks`` from checkpoint ``cp`` to the next one of the same lap, however long they took.
+
+    Passes are folded into one row per lap, so each is shuffled once and no task keeps a table of its legs.
+    """
+    laps = timed(checkpoints).groupBy(*DRIVE, "lap")
+    laps = laps.agg(F.sort_array(F.collect_set(F.struct("cp", "cp_ticks")), asc=False).alias("passes"))
+
+    def is_latest(passed: Column, at: Column) -> Column:
+        return ~F.get("passes", at - 1)["cp"].eqNullSafe(passed["cp"])
+
+    agree = F.size(F.array_distinct("passes.cp")) == F.size("passes")
+    laps = laps.withColumn("passes", F.when(agree, F.col("passes")).otherwise(F.filter("passes", is_latest)))
+    passes = laps.select("*", F.posexplode_outer("passes").alias("at", "start"))
+    start, end = F.col("start"), F.get("passes", F.col("at") - 1)
+    ticks = (end["cp_ticks"] - start["cp_ticks"]).alias("ticks")
+    return passes.filter(end["cp"] - 1 == start["cp"]).select(*DRIVE, "lap", "start.cp", ticks)
 
 
 def sectors(checkpoints: DataFrame, races: DataFrame, tracks: DataFrame) -> DataFrame:

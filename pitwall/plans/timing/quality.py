@@ -7,7 +7,7 @@ from pitwall.functions.clock import instant, later_by_over, seconds
 from pitwall.operators.ordered import exact_median
 from pitwall.operators.races import with_track
 from pitwall.operators.spans import legs
-from pitwall.session import materialize
+from pitwall.session import materialize, small_tasks
 from pitwall.sources.tables import DRIVE, read_tables
 
 MIN_LEGS_FOR_A_NORM = 20
@@ -20,9 +20,11 @@ def find_shortcuts(checkpoints: DataFrame, races: DataFrame, min_legs: int = MIN
     A stretch that was driven fewer than ``min_legs`` times has no reliable norm and flags nothing.
     """
     stretch = ["track_id", "cp"]
-    driven = materialize(with_track(legs(checkpoints), races).select(*DRIVE, "lap", *stretch, "ticks"), "legs")
-    # Once stored, the norms have a known size, which spares the legs a shuffle when that size is small.
-    norms = materialize(exact_median(driven, stretch, "ticks").filter(F.col("size") >= min_legs), "leg-norms")
+    with small_tasks(checkpoints):
+        driven = materialize(with_track(legs(checkpoints), races).select(*DRIVE, "lap", *stretch, "ticks"), "legs")
+        # Once stored, the norms have a known size, which spares the legs a shuffle when that size is small.
+        norms = exact_median(driven, stretch, "ticks").filter(F.col("size") >= min_legs)
+        norms = materialize(norms, "leg-norms")
     too_quick = driven.join(norms, stretch).filter(F.col("ticks") * 2 < F.col("median"))
     return too_quick.select(
         *DRIVE, "lap", "cp", "track_id", seconds("ticks").alias("leg_time"), seconds("median").alias("median_time")

@@ -9,6 +9,7 @@ from pitwall.jobs import repair
 from pitwall.session import TASK_ROWS, temporary_defaults
 from pitwall.sources import csv_files
 from tests.demo_race import LOG
+from tests.event_log import evaluate, labelled, run_logged
 from tests.support import NOON, assert_same_rows, delivery_rows, final_plan, stated_result, values, write_tables
 from tests.test_streams import Feed
 
@@ -90,3 +91,20 @@ def test_a_long_race_is_replayed_by_several_tasks_without_a_shuffle_of_its_secon
     assert not re.search("Exchange.*race_second", final_plan(replay))
     seconds_by_task = replay.rdd.glom().map(len).collect()
     assert len(seconds_by_task) >= sum(seconds_by_task) / 2000 and max(seconds_by_task) < sum(seconds_by_task) / 2
+
+
+def run_labelled(spark, folder, name, data_dir):
+    with labelled(spark, name):
+        evaluate(QUERIES[name](spark, data_dir))
+
+
+def shuffled_per_pass(name, folder, broadcast_limit):
+    """The rows that the tasks of a query receive from shuffles, for each pass in the feed."""
+    passes = [row for race in range(1, 21) for car in range(10) for row in drive(race, car, 10, 10_000 + 97 * car)]
+    settings = {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}
+    log, _ = run_logged(run_labelled, folder, name, feed_of(folder / "in", passes), settings=settings)
+    return log.total(name, "rows_received") / len(passes)
+
+
+def test_shortcuts_shuffle_laps_and_bins_instead_of_legs_and_their_times(tmp_path):
+    assert shuffled_per_pass("suspected_shortcuts", tmp_path, "10m") < 1.6
