@@ -157,14 +157,14 @@ def materialize(rows: DataFrame, label: str, partition_by: str | None = None) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_bucketed(rows: DataFrame, label: str, key: str) -> DataFrame:
+def materialize_bucketed(rows: DataFrame, label: str, key: str, buckets: int | None = None) -> DataFrame:
     """Like :func:`materialize`, but Spark still knows that the rows are partitioned by ``key``.
 
-    There is a bucket per shuffle partition, so joins and windows on the key need no shuffle. Only a catalog can tell
-    Spark of buckets. The table is entered there under a new name just for as long as it takes to open it.
+    By default there is a bucket per shuffle partition, so joins and windows on the key need no shuffle. Only a catalog
+    can tell Spark of buckets. The table is entered there under a new name just for as long as it takes to open it.
     """
     spark, name = rows.sparkSession, f"pitwall_{uuid.uuid4().hex}"
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Renamed on the way back, the key is not qualified by its table, so a union sees that two such tables are alike.
     writer = rows.withColumnRenamed(key, name).write.bucketBy(buckets, name)
     writer.saveAsTable(name, format="parquet", path=scratch_folder(spark, label))

@@ -16,9 +16,12 @@ from tests.test_streams import Feed
 
 @pytest.fixture
 def tiny_tasks(spark):
-    sizes = ["advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize"]
-    with temporary_defaults(spark, {TASK_ROWS: "2000"} | {f"spark.sql.adaptive.{size}": "1" for size in sizes}):
+    smallest = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    usual = spark.conf.get(smallest)
+    spark.conf.set(smallest, "1")
+    with temporary_defaults(spark, {TASK_ROWS: "2000", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1"}):
         yield
+    spark.conf.set(smallest, usual)
 
 
 def test_more_documents_are_converted_by_more_tasks(spark, tiny_tasks, tmp_path):
@@ -108,3 +111,7 @@ def shuffled_per_pass(name, folder, broadcast_limit):
 
 def test_shortcuts_shuffle_laps_and_bins_instead_of_legs_and_their_times(tmp_path):
     assert shuffled_per_pass("suspected_shortcuts", tmp_path, "10m") < 1.6
+
+
+def test_collisions_move_a_pass_only_to_drop_copies_and_to_gather_its_race(tmp_path):
+    assert shuffled_per_pass("attribute_collisions", tmp_path, "-1") < 2.2
